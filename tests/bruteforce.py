@@ -116,7 +116,7 @@ def by_batch(posts):
 
 
 def stored_model(data_dir, name):
-    """The current 18-bit version of a model: its header row and one dict per slot."""
+    """The current default version of a model: its two row counts, and one dict per slot."""
     setting = (name, 18, 5000 if name == "KM" else 10000)
     version = max(
         (
@@ -125,12 +125,13 @@ def stored_model(data_dir, name):
             if (row["model"], row["feature_bits"], row["batch_size"]) == setting
         ),
         key=lambda row: (row["saved_at"], row["model_id"]),
+        default={"model_id": None, "rows_0": 0, "rows_1": 0},
     )
     slots = [{}, {}]
     for row in table(data_dir, "model_weights"):
         if row["model_id"] == version["model_id"]:
             slots[row["slot"]][row["feature"]] = row["weight"]
-    return version, slots
+    return [version["rows_0"], version["rows_1"]], slots
 
 
 class Classifier:
@@ -217,6 +218,9 @@ class HingeSgd(Classifier):
             self.intercept += 0.01 * eta * y
 
 
+CLASSIFIERS = {"NB": NaiveBayes, "SGD": HingeSgd, "PA": PassiveAggressive}
+
+
 def sq_distances(vectors, centres):
     lengths = [dot(centre, centre) for centre in centres]
     return [
@@ -251,12 +255,36 @@ def kmeans_step(centres, counts, posts):
     return move(centres, counts, vectors, assign(vectors, centres))
 
 
-def dense(vectors, features=None):
-    """The vectors as a matrix over `features`, by default those that they use."""
-    features = features or sorted({feature for x in vectors for feature in x})
-    column = {feature: place for place, feature in enumerate(features)}
-    matrix = np.zeros((len(vectors), len(features)))
+def _by_feature(vectors):
+    """For each bucket, the rows that hit it and their values."""
+    entries = defaultdict(list)
     for row, x in enumerate(vectors):
-        for feature in x.keys() & column.keys():
-            matrix[row, column[feature]] = x[feature]
-    return matrix, features
+        for feature, value in x.items():
+            entries[feature].append((row, value))
+    return {feature: tuple(map(np.array, zip(*hits))) for feature, hits in entries.items()}
+
+
+def products(left, right):
+    """The dot products of all `left` with all `right` vectors."""
+    result = np.zeros((len(left), len(right)))
+    left, right = _by_feature(left), _by_feature(right)
+    for feature in left.keys() & right.keys():
+        (rows, values), (other_rows, other_values) = left[feature], right[feature]
+        result[np.ix_(rows, other_rows)] += np.outer(values, other_values)
+    return result
+
+
+def project(fitted, vectors):
+    """The coordinates of `vectors` on the top three axes of `fitted`, and its top singular values.
+
+    It works on the matrix of all pairwise products, with far more steps than it takes to converge.
+    """
+    gram = products(fitted, fitted)
+    basis = np.random.default_rng(1).normal(size=(len(fitted), 30))
+    for _ in range(30):
+        basis = np.linalg.qr(gram @ basis).Q
+    mixes, squares, _ = np.linalg.svd(basis.T @ gram @ basis, hermitian=True)
+    singular_values = np.sqrt(squares[squares > 1e-9])
+    left = (basis @ mixes)[:, : len(singular_values)]
+    coordinates = products(vectors, fitted) @ left / singular_values
+    return np.pad(coordinates, [(0, 0), (0, 3)])[:, :3], np.pad(singular_values, (0, 3))
