@@ -14,10 +14,17 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, Unix sockets spare every Python task a TCP delay of some 40 ms.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave `master` out under `spark-submit`."""
-    builder = SparkSession.builder.appName("moodmill").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("moodmill").config(map=DEFAULTS)
+    if master:
+        builder = builder.master(master)
+    if master and master.partition("[")[0] == "local":
+        builder = builder.config(map=LOCAL_DEFAULTS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
