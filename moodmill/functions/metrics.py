@@ -7,6 +7,7 @@ from moodmill.settings import LABELS
 
 # The first digit is the true label, the second the prediction.
 CONFUSION = ("cm00", "cm04", "cm40", "cm44")
+CONFUSION_SCHEMA = ", ".join(f"{name} long" for name in CONFUSION)
 METRICS = ("accuracy", "recall_0", "recall_4", "precision_0", "precision_4", "f1_0", "f1_4")
 
 
@@ -42,10 +43,12 @@ def share_or_zero(part: Column | str, whole: Column | str) -> Column:
 
 
 def recall(label: int) -> Column:
+    """Right predictions of a label over the posts that have it; 0 if there are none."""
     return share_or_zero(f"cm{label}{label}", F.expr(f"cm{label}0 + cm{label}4"))
 
 
 def precision(label: int) -> Column:
+    """Right predictions of a label over all predictions of it; 0 if there are none."""
     return share_or_zero(f"cm{label}{label}", F.expr(f"cm0{label} + cm4{label}"))
 
 

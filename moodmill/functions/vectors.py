@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodmill.functions.arrays import tagged
+
 
 def buckets(vector: str = "vector") -> Column:
     """The vector's non-zero buckets, ascending."""
@@ -23,13 +25,7 @@ def cells(vector: str = "vector", extras: Mapping[int, Column] | None = None) ->
     per-post quantities, such as a count or an intercept, along with the buckets.
     """
     pairs = F.arrays_zip(buckets(vector).alias("feature"), coordinates(vector).alias("value"))
-    if not extras:
-        return pairs
-    added = [
-        F.struct(F.lit(feature).alias("feature"), value.alias("value"))
-        for feature, value in extras.items()
-    ]
-    return F.concat(pairs, F.array(*added))
+    return F.concat(pairs, tagged("feature", "value", extras)) if extras else pairs
 
 
 def coordinate_sum(vector: str = "vector") -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from moodmill.settings import (
     CLASSIFIER_BATCH_SIZE,
@@ -61,6 +62,8 @@ class Weights:
     @classmethod
     def side_by_side(cls, parts: Sequence[Weights]) -> Weights:
         """One matrix with the slots of all `parts`, in order."""
+        if all(np.array_equal(part.features, parts[0].features) for part in parts):
+            return cls(parts[0].features, np.hstack([part.values for part in parts]))
         features = np.unique(np.concatenate([part.features for part in parts]))
         return cls(features, np.hstack([part.at(features) for part in parts]))
 
@@ -88,9 +91,10 @@ class Weights:
         firsts = np.cumsum([0, *slot_counts])
         return [self.slots(first, count) for first, count in zip(firsts, slot_counts)]
 
-    def with_tallies(self, tallies: Mapping[int, Sequence[float]]) -> Weights:
+    def with_tallies(self, tallies: Mapping[int, ArrayLike]) -> Weights:
+        """Add tallies, each with one value per slot or one value for all slots."""
         keys = sorted(tallies)
-        rows = [tallies[key] for key in keys]
+        rows = [np.broadcast_to(tallies[key], self.n_slots) for key in keys]
         return Weights(np.concatenate([keys, self.features]), np.vstack([rows, self.values]))
 
     def without_tallies(self) -> Weights:

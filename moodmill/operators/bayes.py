@@ -14,23 +14,25 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import finite_or_null, label_of_slot
+from moodmill.functions.labels import finite_or_null
 from moodmill.functions.vectors import cells, coordinate_sum
 from moodmill.models import COUNT, Model, bucket_count, label_scores
 from moodmill.operators import scoring
-from moodmill.operators.blocks import cached
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import preceding, sum_over
 from moodmill.settings import FEATURE_BITS, LABELS, NB_SMOOTHING
+from moodmill.storage.reuse import cached, checkpoint
 
 TOTAL = -2
 MASSES = tuple(f"mass_{label}" for label in LABELS)
 
 
 def evidence(vectors: DataFrame, *kept: str) -> DataFrame:
-    """One row per post and cell of its evidence: the `kept` columns, `label`, `feature`, `value`."""
-    extras = {COUNT: F.lit(1.0), TOTAL: coordinate_sum()}
-    return vectors.select(*kept, "label", F.inline(cells(extras=extras)))
+    """One row per post and cell of evidence: the `kept` columns, `label`, `feature` and `value`."""
+    # Summing in a step of its own keeps the generator within whole-stage code generation.
+    summed = vectors.withColumn("total", coordinate_sum())
+    extras = {COUNT: F.lit(1.0), TOTAL: F.col("total")}
+    return summed.select(*kept, "label", F.inline(cells(extras=extras)))
 
 
 def value_by_label() -> dict[str, Column]:
@@ -38,10 +40,13 @@ def value_by_label() -> dict[str, Column]:
     return {name: F.expr(f"if(label = {label}, value, 0D)") for name, label in zip(MASSES, LABELS)}
 
 
+def mass_sums() -> list[Column]:
+    return [F.sum(value).alias(name) for name, value in value_by_label().items()]
+
+
 def label_masses(vectors: DataFrame, *by: str) -> DataFrame:
     """The `MASSES` of every feature, for each value of `by`."""
-    sums = [F.sum(value).alias(name) for name, value in value_by_label().items()]
-    return evidence(vectors, *by).groupBy(*by, "feature").agg(*sums)
+    return evidence(vectors, *by).groupBy(*by, "feature").agg(*mass_sums())
 
 
 def log_odds(
@@ -93,69 +98,56 @@ def predict(model: Model, vectors: DataFrame) -> DataFrame:
     return predicted.withColumns({name: finite_or_null(F.col(name)) for name in names})
 
 
-def describe_masses(versions: DataFrame, weights: DataFrame) -> DataFrame:
-    """Saved versions as `label`, `feature` and `mass`, with the label's `n_docs` and `total`."""
-    totals = weights.groupBy("model_id", "slot").agg(F.sum("weight").alias("total"))
-    return weights.join(totals.join(versions, "model_id"), ["model_id", "slot"]).select(
-        label_of_slot(F.col("slot")).alias("label"),
-        "feature",
-        F.col("weight").alias("mass"),
-        F.expr("if(slot = 0, rows_0, rows_1)").alias("n_docs"),
-        "total",
-    )
-
-
 def predict_from_earlier(
-    vectors: DataFrame, order: Sequence[str] = ("batch_no",), bits: int = FEATURE_BITS
+    vectors: DataFrame,
+    order: Sequence[str] = ("batch_no",),
+    only: Column | None = None,
+    bits: int = FEATURE_BITS,
 ) -> DataFrame:
-    """Predict each labelled post with the model of all posts that come strictly earlier in `order`.
+    """Predict labelled posts, all or `only` some, with the model of those earlier in `order`.
 
     Returns `row_id`, the `order` columns, `label`, `margin` and `prediction`. The window holds one
     row per step for a bucket, not its posts, and the weights at most one row per step and bucket.
     """
     earlier = preceding(["feature"], *order)
-    weights = (
-        label_masses(vectors, *order)
-        .withColumns({name: sum_over(name, earlier) for name in MASSES})
-        .select(*order, "feature", log_odds(bits=bits).alias("margin"))
-        .where(F.col("margin") != 0)
-    )
-    margins = scoring.join_dot_products(
-        evidence(vectors, "row_id", *order), broadcast_if_small(weights), ["margin"], on=order
-    )
-    return scoring.with_prediction(margins)
+    with cached(vectors.select("row_id", *order, "label", "vector")) as posts:
+        weights = (
+            label_masses(posts, *order)
+            .withColumns({name: sum_over(name, earlier) for name in MASSES})
+            .select(*order, "feature", log_odds(bits=bits).alias("margin"))
+            .where("margin != 0")
+        )
+        wanted = evidence(posts if only is None else posts.where(only), "row_id", *order)
+        margins = scoring.join_dot_products(wanted, broadcast_if_small(weights), ["margin"], order)
+        return scoring.with_prediction(checkpoint(margins))
 
 
 def predict_from_other_folds(
     vectors: DataFrame, n_folds: int, alphas: Mapping[str, float], bits: int = FEATURE_BITS
 ) -> DataFrame:
     """Predict each labelled post, once per named `alpha`, with the model of the other folds."""
-    folded = vectors.withColumn("fold", F.pmod("row_id", F.lit(n_folds)).cast("int"))
+    fold = F.pmod("row_id", n_folds).cast("int").alias("fold")
     all_folds = Window.partitionBy("feature")
-    weights = (
-        label_masses(folded, "fold")
-        .withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in MASSES})
-        .withColumns({name: log_odds(alpha, bits) for name, alpha in alphas.items()})
-        .drop(*MASSES)
-    )
-    margins = scoring.join_dot_products(
-        evidence(folded, "row_id", "fold"),
-        broadcast_if_small(weights, n_folds * max_features(bits)),
-        list(alphas),
-        on=["fold"],
-    )
-    return scoring.stack_margins(margins, list(alphas), "alpha")
+    with cached(vectors.select("row_id", fold, "label", "vector")) as posts:
+        weights = (
+            label_masses(posts, "fold")
+            .withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in MASSES})
+            .withColumns({name: log_odds(alpha, bits) for name, alpha in alphas.items()})
+            .drop(*MASSES)
+        )
+        margins = scoring.join_dot_products(
+            evidence(posts, "row_id", "fold"), broadcast_if_small(weights), list(alphas), ["fold"]
+        )
+        return scoring.stack_margins(checkpoint(margins), list(alphas), "alpha")
 
 
 def predict_per_variant(
-    masses: DataFrame, vectors: DataFrame, variant: str, bits: int | Column = FEATURE_BITS
+    masses: DataFrame, trials: DataFrame, variant: str, bits: int | Column = FEATURE_BITS
 ) -> DataFrame:
-    """Predict each vector with the `label_masses` that have its value of `variant`."""
+    """Predict posts from their `evidence`, each with the masses of its value of `variant`."""
     weights = masses.select(variant, "feature", log_odds(bits=bits).alias("margin"))
-    margins = scoring.join_dot_products(
-        evidence(vectors, "row_id", variant), broadcast_if_small(weights), ["margin"], on=[variant]
-    )
-    return scoring.with_prediction(margins)
+    table = broadcast_if_small(weights, masses.count())
+    return scoring.with_prediction(scoring.join_dot_products(trials, table, ["margin"], [variant]))
 
 
 def max_features(bits: int) -> int:

@@ -10,18 +10,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from functools import cached_property
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import random_long
 from moodmill.functions.vectors import buckets, coordinates
 from moodmill.models import COUNT, Weights
 from moodmill.operators.scoring import collect_weights
 from moodmill.settings import POSITIVE
+from moodmill.storage.reuse import cached
 
 ARRAY_TYPES = {
     "signs": np.float64,
@@ -30,14 +32,16 @@ ARRAY_TYPES = {
     "values": np.float64,
     "features": np.int64,
 }
-BLOCK_SCHEMA = ", ".join(["part long", *(f"`{name}` binary" for name in ARRAY_TYPES)])
+BLOCK_SCHEMA = ", ".join(["part long, width long", *(f"`{name}` binary" for name in ARRAY_TYPES)])
 
 # A task folds this many block results into its running sum at a time.
 MERGED_AT_ONCE = 16
 
-# The sums of up to this many tasks are fetched as they are; those of more are first added up by
-# a shuffle on the bucket.
-MAX_FETCHED_TASKS = 16
+# If the tasks' sums cannot exceed this many numbers, they are fetched as they are. Otherwise they
+# are first added up by a shuffle on the bucket.
+MAX_FETCHED_VALUES = 500_000
+
+ARROW_BATCHES_PER_BLOCK = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,28 +58,32 @@ class Block:
     def __len__(self) -> int:
         return len(self.signs)
 
-    def rows(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Each row's columns, values and sign."""
-        columns = self.columns.astype(np.intp)
-        for (start, end), sign in zip(pairwise(self.offsets.tolist()), self.signs.tolist()):
-            yield columns[start:end], self.values[start:end], sign
+    @cached_property
+    def rows(self) -> list[tuple[list[int], list[float], float]]:
+        """Each row's columns, values and sign. On rows this short, lists beat NumPy slices."""
+        columns, values = self.columns.tolist(), self.values.tolist()
+        return [
+            (columns[start:end], values[start:end], sign)
+            for (start, end), sign in zip(pairwise(self.offsets.tolist()), self.signs.tolist())
+        ]
 
+    @cached_property
     def owners(self) -> np.ndarray:
         """The row that each entry of `values` belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
     def dot(self, per_feature: np.ndarray) -> np.ndarray:
         """The block times a matrix with one row per entry of `features`."""
-        return self._product(per_feature, self.columns.astype(np.intp), self.owners(), len(self))
+        return self._product(per_feature, self.columns.astype(np.intp), self.owners, len(self))
 
     def transposed_dot(self, per_row: np.ndarray) -> np.ndarray:
         """The transposed block times a matrix with one row per row of the block."""
         columns = self.columns.astype(np.intp)
-        return self._product(per_row, self.owners(), columns, len(self.features))
+        return self._product(per_row, self.owners, columns, len(self.features))
 
     def sums_by(self, slots: np.ndarray, n_slots: int) -> Weights:
         """The sum, and the `COUNT`, of the rows in each slot, given every row's slot."""
-        places = self.columns.astype(np.intp) * n_slots + slots[self.owners()]
+        places = self.columns.astype(np.intp) * n_slots + slots[self.owners]
         sums = np.bincount(places, self.values, len(self.features) * n_slots)
         counts = np.bincount(slots, minlength=n_slots)
         return Weights(self.features, sums.reshape(-1, n_slots)).with_tallies({COUNT: counts})
@@ -95,15 +103,18 @@ Kernel = Callable[[Block, Weights], Weights]
 
 @dataclass(frozen=True)
 class VectorBlocks:
-    """A cached table of `Block`s, with the `parts` that it holds in ascending order."""
+    """A cached table of `Block`s. `widths` gives, per part, its blocks' buckets added up."""
 
     table: DataFrame
-    parts: list[int]
-    n_partitions: int
+    widths: dict[int, int]
+
+    @property
+    def parts(self) -> list[int]:
+        return sorted(self.widths)
 
     def of_part(self, *parts: int) -> VectorBlocks:
         chosen = self.table.where(F.col("part").isin(*parts))
-        return VectorBlocks(chosen, list(parts), self.n_partitions)
+        return VectorBlocks(chosen, {part: self.widths.get(part, 0) for part in parts})
 
     def total(self, kernel: Kernel, weights: Weights, n_slots: int) -> Weights:
         """The sum over all blocks of `kernel(block, weights)`, which has `n_slots` slots."""
@@ -122,7 +133,7 @@ class VectorBlocks:
 
         schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
         sums = self.table.mapInArrow(task_total, schema)
-        if self.n_partitions > MAX_FETCHED_TASKS:
+        if n_slots * sum(self.widths.values()) > MAX_FETCHED_VALUES:
             sums = sums.groupBy("feature").sum(*names)
         try:
             return collect_weights(sums)
@@ -130,16 +141,6 @@ class VectorBlocks:
             shared.destroy()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` in executor memory, spilling to disk, for the length of a `with` block."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def packed(vectors: DataFrame, part: str | None = None) -> AbstractContextManager[VectorBlocks]:
     """Pack vectors where they lie, keeping the values of the column `part` in separate blocks.
 
@@ -148,28 +149,16 @@ def packed(vectors: DataFrame, part: str | None = None) -> AbstractContextManage
     rows = vectors.select(*_block_columns(vectors, F.col(part) if part else F.lit(0)))
     if part:
         rows = rows.sortWithinPartitions("part")
-    return _cached_blocks(rows.mapInArrow(_pack_runs, BLOCK_SCHEMA))
+    return _cached_blocks(rows.mapInArrow(_pack_parts, BLOCK_SCHEMA))
 
 
-def packed_shards(
-    vectors: DataFrame, part: Column, n_shards: Column, n_partitions: int
-) -> AbstractContextManager[VectorBlocks]:
-    """Deal each part's vectors out to `n_shards` blocks, in shuffled order.
+def packed_shards(vectors: DataFrame) -> AbstractContextManager[VectorBlocks]:
+    """Pack each run of rows with the same `shard` into one block, ordered by `draw`.
 
-    Members and order of a block follow from the row ids alone, so kernels may be sequential.
+    Members and order of a block are then fixed by the caller, so kernels may be sequential.
     """
-    draw = random_long("shard")
-    rows = vectors.select(
-        *_block_columns(vectors, part), draw.alias("draw"), F.pmod(draw, n_shards).alias("shard")
-    )
-    # Consecutive shards of a part go to different partitions, so each pass is evenly spread.
-    partition = F.pmod(F.hash("part") + F.col("shard"), F.lit(n_partitions)).cast("int")
-    return _cached_blocks(
-        rows.withColumn("partition", partition)
-        .repartitionById(n_partitions, "partition")
-        .groupBy("partition", "part", "shard")
-        .applyInArrow(_pack_shard, BLOCK_SCHEMA)
-    )
+    rows = vectors.select(*_block_columns(vectors, F.col("part")), "shard", "draw")
+    return _cached_blocks(rows.mapInArrow(_pack_shards, BLOCK_SCHEMA))
 
 
 def _block_columns(vectors: DataFrame, part: Column) -> list[Column]:
@@ -185,36 +174,41 @@ def _block_columns(vectors: DataFrame, part: Column) -> list[Column]:
 @contextmanager
 def _cached_blocks(table: DataFrame) -> Iterator[VectorBlocks]:
     with cached(table):
-        located = table.select("part", F.spark_partition_id().alias("partition"))
-        last_partitions = dict(located.groupBy("part").max("partition").collect())
-        n_partitions = max(last_partitions.values(), default=0) + 1
-        yield VectorBlocks(table, sorted(last_partitions), n_partitions)
+        yield VectorBlocks(table, dict(table.groupBy("part").sum("width").collect()))
 
 
-def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
-    features, columns = np.unique(rows["buckets"].flatten().to_numpy(), return_inverse=True)
-    offsets = rows["buckets"].offsets.to_numpy()
+def _pack(rows: pa.Table) -> pa.RecordBatch:
+    features, columns = np.unique(pc.list_flatten(rows["buckets"]), return_inverse=True)
     arrays = {
         "signs": rows["sign"].to_numpy(),
-        "offsets": offsets - offsets[0],
+        "offsets": np.append(0, np.cumsum(pc.list_value_length(rows["buckets"]))),
         "columns": columns,
-        "values": rows["coordinates"].flatten().to_numpy(),
+        "values": pc.list_flatten(rows["coordinates"]).to_numpy(),
         "features": features,
     }
     encoded = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in ARRAY_TYPES.items()}
-    return pa.record_batch({"part": rows["part"][:1], **encoded})
+    return pa.record_batch({"part": [rows["part"][0]], "width": [len(features)], **encoded})
+
+
+def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The runs of consecutive rows with the same `key`, also where they span Arrow batches."""
+
+    def pieces(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+        ends = np.flatnonzero(np.diff(rows[key].to_numpy())) + 1
+        return [rows[start:end] for start, end in pairwise([0, *ends, len(rows)]) if start < end]
+
+    for _, run in groupby(chain.from_iterable(map(pieces, batches)), lambda rows: rows[key][0]):
+        yield pa.Table.from_batches(run)
 
 
-def _pack_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        _, starts = np.unique(rows["part"].to_numpy(), return_index=True)
-        for start, end in pairwise([*starts, len(rows)]):
-            yield _pack(rows[start:end])
+def _pack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, ARROW_BATCHES_PER_BLOCK):
+        yield from map(_pack, _runs(some, "part"))
 
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    (shuffled,) = rows.sort_by("draw").combine_chunks().to_batches()
-    return pa.Table.from_batches([_pack(shuffled)])
+def _pack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in _runs(batches, "shard"):
+        yield _pack(shard.sort_by("draw"))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:

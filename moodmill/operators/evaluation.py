@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
+from moodmill.functions.arrays import tagged
 from moodmill.functions.labels import predicted_label
-from moodmill.operators.features import variants
 from moodmill.operators.ranking import top_rows, with_totals_before
 from moodmill.settings import NEGATIVE, POSITIVE
-from moodmill.storage.folders import checkpoint
+from moodmill.storage.reuse import checkpoint
 
 # Margins are compared at this many decimals, so that rounding noise never separates equal ones.
 MARGIN_DECIMALS = 6
@@ -173,7 +173,7 @@ def margin_quantiles(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
             F.percentile_approx("margin", fractions, QUANTILE_ACCURACY).alias("margins"),
         )
         .where("n_rows > 0")
-        .select("*", variants("pct", "margin", by_percent))
+        .select("*", F.inline(tagged("pct", "margin", by_percent)))
         .select("batch_no", "classifier", "pct", "n_rows", "margin")
     )
 

@@ -12,16 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
-from moodmill.models import COUNT, Model, ModelKey, decision_score
+from moodmill.functions.arrays import tagged
+from moodmill.functions.vectors import buckets
+from moodmill.models import COUNT, Model, ModelKey, bucket_count, decision_score
 from moodmill.operators import bayes, evaluation, features, online, scoring
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import preceding, sum_over, with_totals_before
 from moodmill.settings import FEATURE_BITS
-from moodmill.storage.folders import checkpoint
+from moodmill.storage.reuse import checkpoint
+from moodmill.storage.tables import small_table
 
 # Models applied in one scan of the test posts.
 MODELS_PER_SCAN = 32
 
+# The hash width of a vector that stands for itself at every width.
+ANY_WIDTH = 0
+
 # Re-cut batches are scored in segments of consecutive posts, one task handling whole segments.
 MIN_SEGMENT_ROWS = 10_000
 MAX_SEGMENT_ROWS = 1_000_000
@@ -43,6 +49,24 @@ def prequential_metrics(vectors: DataFrame) -> DataFrame:
     ).where("n_trained > 0")
 
 
+def online_prequential_metrics(train: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The same as `prequential_metrics` for all three classifiers, from a single training pass."""
+    blanks = [Model.blank(ModelKey(name)) for name in online.DEFAULT_RULES]
+    history = online.learn_in_batch_order(
+        blanks, list(online.DEFAULT_RULES.values()), train, stop_words
+    )
+    counts = small_table(
+        train.sparkSession,
+        (
+            (batch_no, model.key.model, model.n_learned - sum(outcomes), *outcomes)
+            for batch_no, steps in history
+            for model, outcomes in steps
+        ),
+        f"batch_no long, classifier string, n_trained long, {metrics.CONFUSION_SCHEMA}",
+    )
+    return counts.where("n_trained > 0").withColumns(metrics.class_metrics())
+
+
 def cross_validation(vectors: DataFrame, n_folds: int, alphas: Sequence[str]) -> DataFrame:
     """Naive Bayes accuracy per smoothing and fold; `is_best` prefers more smoothing in a tie."""
     scored = bayes.predict_from_other_folds(vectors, n_folds, {a: float(a) for a in alphas})
@@ -106,20 +130,29 @@ def _test_after_batches(masses: DataFrame, test: DataFrame, batches: list[int])
 def hash_width_sweep(
     train: DataFrame, test: DataFrame, stop_words: Collection[str], widths: Sequence[int]
 ) -> DataFrame:
-    """Naive Bayes test results and buckets in use, for each hash width."""
+    """Naive Bayes test results and buckets in use, for each hash width.
 
-    def at_every_width(posts: DataFrame) -> DataFrame:
-        rows = features.with_terms(posts, stop_words)
-        for bits in widths:
-            rows = features.with_vector(rows, bits, f"vector_{bits}")
-        by_width = {bits: F.col(f"vector_{bits}") for bits in widths}
-        return rows.select("row_id", "label", features.variants("feature_bits", "vector", by_width))
+    A post whose terms collide at no width has the same coordinates at all of them, in buckets that
+    are the low bits of its widest ones. Nearly all posts are like that, and are hashed and summed
+    only once.
+    """
 
-    masses = checkpoint(bayes.label_masses(at_every_width(train), "feature_bits"))
-    in_use = masses.groupBy("feature_bits").agg(F.expr("count_if(feature >= 0) AS n_buckets"))
-    predictions = bayes.predict_per_variant(
-        masses, at_every_width(test), "feature_bits", F.col("feature_bits")
+    def per_width(rows: DataFrame) -> DataFrame:
+        applies_to = F.when(F.col("bits") == ANY_WIDTH, F.lit(list(widths))).otherwise(F.array("bits"))
+        return (
+            rows.withColumn("feature_bits", F.explode(applies_to))
+            .withColumn("feature", F.expr("if(feature < 0, feature, feature % (1 << feature_bits))"))
+            .drop("bits")
+        )
+
+    masses = checkpoint(
+        per_width(bayes.label_masses(_hash_at_widths(train, stop_words, widths), "bits"))
+        .groupBy("feature_bits", "feature")
+        .agg(*(F.sum(name).alias(name) for name in bayes.MASSES))
     )
+    in_use = masses.groupBy("feature_bits").agg(F.expr("count_if(feature >= 0) AS n_buckets"))
+    trials = per_width(bayes.evidence(_hash_at_widths(test, stop_words, widths), "row_id", "bits"))
+    predictions = bayes.predict_per_variant(masses, trials, "feature_bits", F.col("feature_bits"))
     return (
         evaluation.for_each_of(in_use, "feature_bits", widths)
         .fillna(0)
@@ -127,6 +160,26 @@ def hash_width_sweep(
     )
 
 
+def _hash_at_widths(
+    posts: DataFrame, stop_words: Collection[str], widths: Sequence[int]
+) -> DataFrame:
+    """Per post, its widest `vector` under `ANY_WIDTH`, or if terms collide one for each `bits`."""
+    *narrower, widest = sorted(widths)
+    folded = F.transform(buckets(), lambda bucket: bucket % bucket_count(min(widths)))
+    rows = (
+        features.with_vector(features.with_terms(posts, stop_words), widest)
+        .withColumn("collides", F.size(F.array_distinct(folded)) < F.size(buckets()))
+        .withColumn("terms", F.when(F.col("collides"), F.col("terms")).otherwise(F.array()))
+    )
+    vectors = {widest: F.col("vector")}
+    for bits in narrower:
+        rows = features.with_vector(rows, bits, f"vector_{bits}")
+        vectors[bits] = F.col(f"vector_{bits}")
+    shared = tagged("bits", "vector", {ANY_WIDTH: vectors[widest]})
+    chosen = F.when(F.col("collides"), tagged("bits", "vector", vectors)).otherwise(shared)
+    return rows.select("row_id", "label", F.inline(chosen))
+
+
 def cleaning_ablation(
     train: DataFrame, test: DataFrame, cleanings: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
@@ -138,14 +191,17 @@ def cleaning_ablation(
         rows = posts.select("row_id", "label", F.posexplode(terms).alias("way", "terms"))
         return features.with_vector(rows)
 
-    learned = cleaned_every_way(train)
-    kept = learned.groupBy("way").agg(
-        F.sum(F.size("terms")).alias("n_train_terms"),
-        F.count_if(F.size("terms") == 0).alias("n_zero_rows"),
-    )
-    predictions = bayes.predict_per_variant(
-        bayes.label_masses(learned, "way"), cleaned_every_way(test), "way"
+    learned = cleaned_every_way(train).withColumn("n_terms", F.size("terms"))
+    sizes = {"n_train_terms": F.sum("n_terms"), "n_zero_rows": F.expr("count_if(n_terms = 0)")}
+    masses = checkpoint(
+        bayes.evidence(learned, "way", "n_terms")
+        .groupBy("way", "feature")
+        .agg(*bayes.mass_sums(), *(size.alias(name) for name, size in sizes.items()))
     )
+    # Every post has one `COUNT` cell, so that feature's row holds the sizes of the whole table.
+    kept = masses.where(F.col("feature") == COUNT).select("way", *sizes)
+    trials = bayes.evidence(cleaned_every_way(test), "row_id", "way")
+    predictions = bayes.predict_per_variant(masses, trials, "way")
     return (
         evaluation.for_each_of(kept, "way", range(len(names)))
         .fillna(0)
@@ -156,13 +212,17 @@ def cleaning_ablation(
 
 
 def linear_setting_sweep(
-    train: DataFrame, test: DataFrame, rules: Mapping[tuple[str, str], online.Rule]
+    train: DataFrame,
+    test: DataFrame,
+    stop_words: Collection[str],
+    rules: Mapping[tuple[str, str], online.Rule],
 ) -> DataFrame:
-    """Test results of one blank model per (classifier, setting). Both tables hold vectors."""
+    """Test results of one blank model per (classifier, setting), all trained in one pass."""
     blanks = [Model.blank(ModelKey(classifier)) for classifier, _ in rules]
-    models = online.fit_in_batch_order(blanks, list(rules.values()), train)
+    models = online.fit_in_batch_order(blanks, list(rules.values()), train, stop_words)
     scores = {str(place): decision_score(model) for place, model in enumerate(models)}
-    predictions = scoring.stack_margins(scoring.with_scores(test, scores), list(scores), "place")
+    margins = scoring.with_scores(features.vectorize(test, stop_words), scores)
+    predictions = scoring.stack_margins(margins, list(scores), "place")
     description = F.lit([list(key) for key in rules])[F.col("place").cast("int")]
     return _pooled(predictions, "place", list(scores)).select(
         description[0].alias("classifier"),

@@ -10,17 +10,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
-from moodmill.functions.labels import predicted_label
-from moodmill.models import (
-    CLASSIFIERS,
-    KM,
-    LinearScore,
-    Model,
-    ModelKey,
-    Weights,
-    cluster_key,
-    decision_score,
-)
+from moodmill.functions.labels import label_of_slot, predicted_label
+from moodmill.models import CLASSIFIERS, KM, LinearScore, Model, ModelKey, Weights, decision_score
 from moodmill.operators import evaluation, features, scoring, vocabulary
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import top_rows
@@ -171,10 +162,22 @@ def version_flips(
     )
 
 
-def current_centres(store: ModelStore, key: ModelKey | None = None) -> DataFrame:
+def current_masses(catalog: ModelCatalog, key: ModelKey) -> DataFrame:
+    """The current naive Bayes masses, each with its label's `n_docs` and `total` mass."""
+    masses = catalog.current_weights(key)
+    totals = masses.groupBy("slot").agg(F.sum("weight").alias("total"))
+    return masses.join(broadcast_if_small(totals, len(LABELS)), "slot").select(
+        label_of_slot(F.col("slot")).alias("label"),
+        "feature",
+        F.col("weight").alias("mass"),
+        rows_of_slot(F.col("slot")).alias("n_docs"),
+        "total",
+    )
+
+
+def current_centres(store: ModelStore, key: ModelKey) -> DataFrame:
     """The current centres' coordinates, with each cluster's `n_rows` and its `origin` as JSON."""
-    version = store.current_versions().where(has_key(key or cluster_key()))
-    return store.weights().join(broadcast_if_small(version, 1), "model_id").select(
+    return store.current_weights(key).select(
         F.col("slot").alias("cluster"),
         "feature",
         F.col("weight").alias("value"),
@@ -183,6 +186,21 @@ def current_centres(store: ModelStore, key: ModelKey | None = None) -> DataFrame
     )
 
 
+def mass_history(store: ModelStore, key: ModelKey) -> DataFrame:
+    """Per saved naive Bayes `version`, from 0, and label: its posts, buckets and total mass."""
+    sizes = [F.count("*").alias("n_features"), F.sum("weight").alias("total")]
+    return (
+        store.versions()
+        .where(has_key(key))
+        .withColumn("version", F.row_number().over(version_history()).cast("long") - 1)
+        .select("*", F.posexplode(F.array("rows_0", "rows_1")).alias("slot", "n_docs"))
+        .join(store.weights().groupBy("model_id", "slot").agg(*sizes), ["model_id", "slot"], "left")
+        .withColumn("label", label_of_slot(F.col("slot")))
+        .select("version", "label", "batch_no", "n_docs", "n_features", "total")
+        .fillna(0, ["n_features", "total"])
+    )
+
+
 def cluster_versions(catalog: ModelCatalog) -> DataFrame:
     """The saved cluster models, with `version_no` and the id of the version that follows."""
     return (

@@ -281,4 +281,4 @@ def _reassigned_sums(
         clusters = _nearest(to_current)
         arrivals = np.bincount(clusters[clusters != _nearest(to_earlier)], minlength=k)
         results.append(block.sums_by(clusters, k).with_tallies({ARRIVALS: arrivals}))
-    return Weights(results[0].features, np.hstack([result.values for result in results]))
+    return Weights.side_by_side(results)

@@ -10,23 +10,29 @@ shards are added.
 """
 
 import math
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Protocol
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.models import COUNT, NB, PA, SGD, Model, Weights, decision_score
+from moodmill.functions.draws import random_long
+from moodmill.models import NB, PA, SGD, Model, Weights, decision_score
+from moodmill.operators import features
 from moodmill.operators.blocks import Block, VectorBlocks, packed_shards
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.settings import SVM_PENALTY, TIE
+from moodmill.storage.tables import small_table
 
-# Tallies: the change of the intercepts, and the number of positive posts.
+# Tallies: the change of the intercept, and the four confusion counts.
 INTERCEPT = -2
-POSITIVES = -3
+OUTCOMES = (-6, -5, -4, -3)
 
 # Every post touches the intercept but only a few buckets, so it learns at a fraction of the rate.
 INTERCEPT_RATE = 0.01
@@ -37,33 +43,36 @@ MAX_SHARD_ROWS = 65_536
 ROWS_PER_PARTITION = 1_000_000
 
 
-class Rule(Protocol):
+class Start(NamedTuple):
+    """The model as a shard finds it, with the `weights` of the shard's buckets only."""
+
+    weights: np.ndarray
+    intercept: float
+    n_learned: int
+
+
+class Rule(ABC):
     """How a classifier learns from a shard."""
 
+    @abstractmethod
+    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
+        """The shard's part in the batch's change of the weights and of the intercept."""
+
     def retention(self, n_learned: int, n_batch: int) -> float:
         """The factor by which learning a batch shrinks the old weights."""
-
-    def change(
-        self, shard: Block, weights: np.ndarray, intercept: float, n_learned: int, n_batch: int
-    ) -> tuple[np.ndarray, float]:
-        """The shard's part in the batch's change of `weights`, at its buckets, and `intercept`."""
+        return 1.0
 
 
 @dataclass(frozen=True)
-class NaiveBayes:
+class NaiveBayes(Rule):
     """Adds each vector to its label's masses. Exact however the batch is dealt."""
 
-    def retention(self, n_learned: int, n_batch: int) -> float:
-        return 1.0
-
-    def change(
-        self, shard: Block, weights: np.ndarray, intercept: float, n_learned: int, n_batch: int
-    ) -> tuple[np.ndarray, float]:
+    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
         return shard.transposed_dot(np.column_stack([shard.signs < 0, shard.signs > 0])), 0.0
 
 
 @dataclass(frozen=True)
-class PassiveAggressive:
+class PassiveAggressive(Rule):
     """Moves just far enough to give each post a margin of 1, but never further than `c`."""
 
     c: float = 1.0
@@ -72,25 +81,21 @@ class PassiveAggressive:
         if self.c <= 0:
             raise ValueError(f"c must be positive, got {self.c}")
 
-    def retention(self, n_learned: int, n_batch: int) -> float:
-        return 1.0
-
-    def change(
-        self, shard: Block, weights: np.ndarray, intercept: float, n_learned: int, n_batch: int
-    ) -> tuple[np.ndarray, float]:
+    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
         share = n_batch / len(shard)
-        w, b = weights[:, 0].copy(), intercept
-        for columns, x, y in shard.rows():
-            loss = 1.0 - y * (float(w[columns].dot(x)) + b)
-            if loss > 0 and len(x):
+        w, b = start.weights[:, 0].tolist(), start.intercept
+        for columns, x, y in shard.rows:
+            loss = 1.0 - y * (math.sumprod([w[column] for column in columns], x) + b)
+            if loss > 0 and x:
                 step = y * min(share * self.c, loss)
-                w[columns] += step * x
+                for column, value in zip(columns, x):
+                    w[column] += step * value
                 b += INTERCEPT_RATE * step
-        return (w[:, None] - weights) / share, (b - intercept) / share
+        return (np.array(w)[:, None] - start.weights) / share, (b - start.intercept) / share
 
 
 @dataclass(frozen=True)
-class HingeSgd:
+class HingeSgd(Rule):
     """Gradient steps on the hinge loss with an L2 penalty of `alpha`, at a falling rate.
 
     Each step shrinks the weights by exactly the ratio of its rate to the one before. So the
@@ -104,113 +109,143 @@ class HingeSgd:
         if not 0 < self.alpha < 1:
             raise ValueError(f"alpha must lie between 0 and 1, got {self.alpha}")
 
-    def rate(self, step: float) -> float:
+    def rate(self, step: float | np.ndarray) -> float | np.ndarray:
         return 1.0 / (self.alpha * (self.alpha**-0.75 + step - 1))
 
     def retention(self, n_learned: int, n_batch: int) -> float:
         return self.rate(n_learned + n_batch) / self.rate(n_learned)
 
-    def change(
-        self, shard: Block, weights: np.ndarray, intercept: float, n_learned: int, n_batch: int
-    ) -> tuple[np.ndarray, float]:
+    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
         share = n_batch / len(shard)
-        rate = self.rate(n_learned)
-        start = weights / rate
-        violators, b = start[:, 0].copy(), intercept
-        for seen, (columns, x, y) in enumerate(shard.rows(), 1):
-            margin = rate * float(violators[columns].dot(x)) + b
-            rate = self.rate(n_learned + seen * share)
+        rates = self.rate(start.n_learned + share * np.arange(len(shard) + 1)).tolist()
+        old_sum = start.weights / rates[0]
+        violators, b = old_sum[:, 0].tolist(), start.intercept
+        for (columns, x, y), (last_rate, rate) in zip(shard.rows, pairwise(rates)):
+            margin = last_rate * math.sumprod([violators[column] for column in columns], x) + b
             if y * margin <= 1:
-                violators[columns] += share * y * x
-                b += INTERCEPT_RATE * rate * share * y
-        return rate * (violators[:, None] - start) / share, (b - intercept) / share
+                step = share * y
+                for column, value in zip(columns, x):
+                    violators[column] += step * value
+                b += INTERCEPT_RATE * rate * step
+        added = np.array(violators)[:, None] - old_sum
+        return rates[-1] * added / share, (b - start.intercept) / share
 
 
 DEFAULT_RULES: dict[str, Rule] = {NB: NaiveBayes(), SGD: HingeSgd(), PA: PassiveAggressive()}
 
 
+class Learned(NamedTuple):
+    """A model after a batch, and its confusion counts on that batch from just before."""
+
+    model: Model
+    outcomes: list[int]
+
+
+class _Learner(NamedTuple):
+    """What a task needs to know of a model besides its weights and those of its margin."""
+
+    rule: Rule
+    n_slots: int
+    intercept: float
+    n_learned: int
+    margin_bias: float
+    margin_base: float
+
+
 def shard_count(n_rows: Column) -> Column:
     """The number of shards for a batch. It depends on the data alone, so results do too."""
     return F.ceil(F.greatest(F.sqrt(n_rows / SINGLE_SHARD_ROWS), n_rows / MAX_SHARD_ROWS))
 
 
-def partition_count(spark: SparkSession, batch_sizes: Sequence[int]) -> int:
-    """Partitions to keep the shards in: enough for all cores that the largest batch can occupy."""
-    most_shards = math.sqrt(max(batch_sizes) / SINGLE_SHARD_ROWS)
-    busy_cores = min(most_shards, spark.sparkContext.defaultParallelism)
-    return math.ceil(max(busy_cores, sum(batch_sizes) / ROWS_PER_PARTITION))
+def sharded(
+    posts: DataFrame, n_posts: int, stop_words: Collection[str], bits: int
+) -> AbstractContextManager[VectorBlocks]:
+    """Deal labelled posts out to shards by their ids, in one shuffle, and cache them as vectors.
+
+    `posts` has `part`, a small number for each set of posts to be learned together, and that
+    set's size `n_part`.
+    """
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(cores, math.ceil(n_posts / ROWS_PER_PARTITION))
+    part, number = F.col("part").cast("long"), F.pmod("draw", shard_count(F.col("n_part")))
+    dealt = (
+        posts.withColumn("draw", random_long("shard"))
+        # Consecutive shards go to different partitions, so that every pass is evenly spread.
+        .repartitionById(n_partitions, F.pmod(F.hash(part) + number, n_partitions).cast("int"))
+        .withColumn("shard", F.shiftleft(part, 32) + number)
+        .sortWithinPartitions("shard")
+    )
+    return packed_shards(features.vectorize(dealt, stop_words, bits))
 
 
 def learn_batch(
     models: Sequence[Model], rules: Sequence[Rule], shards: VectorBlocks, n_batch: int
-) -> list[Model]:
-    """The models after one shared pass over the `n_batch` posts in `shards`, each by its rule."""
-    if not n_batch:
-        return list(models)
-    learners = [
-        (rule, model.weights.n_slots, model.intercept, model.n_learned)
-        for rule, model in zip(rules, models, strict=True)
-    ]
-    weights = Weights.side_by_side([model.weights for model in models])
-    total = shards.total(partial(_shard_changes, learners, n_batch), weights, weights.n_slots)
-
-    n_positive = total.tally(POSITIVES)[0]
-    changes = total.split([model.weights.n_slots for model in models])
-    return [
-        replace(
-            model,
-            weights=model.weights * rule.retention(model.n_learned, n_batch)
-            + change.without_tallies(),
-            intercept=model.intercept + float(change.tally(INTERCEPT)[0]),
-            rows=model.rows_plus([n_batch - n_positive, n_positive]),
+) -> list[Learned]:
+    """Test every model on the `n_batch` posts in `shards`, then let it learn them, in one pass."""
+    learners, matrices = [], []
+    for model, rule in zip(models, rules, strict=True):
+        margin, n_slots = decision_score(model), model.weights.n_slots
+        learners.append(
+            _Learner(rule, n_slots, model.intercept, model.n_learned, margin.bias, margin.base)
         )
-        for model, rule, change in zip(models, rules, changes)
-    ]
+        matrices += [margin.weights, model.weights]
+    slot_counts = [learner.n_slots for learner in learners]
+    kernel = partial(_test_and_learn, learners, n_batch)
+    total = shards.total(kernel, Weights.side_by_side(matrices), sum(slot_counts))
+    return list(map(_updated, models, rules, total.split(slot_counts)))
 
 
-def _shard_changes(
-    learners: Sequence[tuple[Rule, int, float, int]], n_batch: int, shard: Block, weights: Weights
+def _test_and_learn(
+    learners: Sequence[_Learner], n_batch: int, shard: Block, matrices: Weights
 ) -> Weights:
-    remaining = weights.at(shard.features)
-    changes, intercept_changes = [], []
-    for rule, n_slots, intercept, n_learned in learners:
-        own, remaining = np.hsplit(remaining, [n_slots])
-        change, intercept_change = rule.change(shard, own, intercept, n_learned, n_batch)
-        changes.append(change)
-        intercept_changes += [intercept_change] * n_slots
-    positives = [np.count_nonzero(shard.signs > 0)] * weights.n_slots
-    tallies = {INTERCEPT: intercept_changes, POSITIVES: positives}
-    return Weights(shard.features, np.hstack(changes)).with_tallies(tallies)
-
-
-def count_outcomes(models: Sequence[Model], shards: VectorBlocks) -> list[list[int]]:
-    """Each classifier's confusion counts on `shards`, in the order of `metrics.CONFUSION`."""
-    scores = [decision_score(model) for model in models]
-    biases, bases = np.array([(score.bias, score.base) for score in scores]).T
-
-    def confusion(shard: Block, weights: Weights) -> Weights:
-        margins = shard.dot(weights.at(shard.features) + bases) + biases
-        outcomes = 2 * (shard.signs > 0)[:, None] + (margins > TIE)
-        counts = np.concatenate([np.bincount(column, minlength=4) for column in outcomes.T])
-        return Weights.empty(len(counts)).with_tallies({COUNT: counts})
-
-    weights = Weights.side_by_side([score.weights for score in scores])
-    counts = shards.total(confusion, weights, 4 * len(models)).tally(COUNT)
-    return counts.astype(np.int64).reshape(-1, 4).tolist()
+    remaining, results = matrices.at(shard.features), []
+    for learner in learners:
+        margin_weights, weights, remaining = np.hsplit(remaining, [1, 1 + learner.n_slots])
+        margins = shard.dot(margin_weights + learner.margin_base)[:, 0] + learner.margin_bias
+        outcomes = np.bincount(2 * (shard.signs > 0) + (margins > TIE), minlength=len(OUTCOMES))
+        start = Start(weights, learner.intercept, learner.n_learned)
+        change, intercept_change = learner.rule.change(shard, start, n_batch)
+        tallies = {INTERCEPT: intercept_change, **dict(zip(OUTCOMES, outcomes))}
+        results.append(Weights(shard.features, change).with_tallies(tallies))
+    return Weights.side_by_side(results)
+
+
+def _updated(model: Model, rule: Rule, total: Weights) -> Learned:
+    outcomes = [round(total.tally(outcome)[0]) for outcome in OUTCOMES]
+    kept = model.weights * rule.retention(model.n_learned, sum(outcomes))
+    learned = replace(
+        model,
+        weights=kept + total.without_tallies(),
+        intercept=model.intercept + float(total.tally(INTERCEPT)[0]),
+        rows=model.rows_plus([sum(outcomes[:2]), sum(outcomes[2:])]),
+    )
+    return Learned(learned, outcomes)
+
+
+def learn_in_batch_order(
+    models: Sequence[Model], rules: Sequence[Rule], posts: DataFrame, stop_words: Collection[str]
+) -> Iterator[tuple[int, list[Learned]]]:
+    """Each `batch_no` of the labelled `posts` in turn, and what models of one width made of it."""
+    sizes = sorted(posts.groupBy("batch_no").count().collect())
+    parts = small_table(
+        posts.sparkSession,
+        [(part, *size) for part, size in enumerate(sizes)],
+        "part long, batch_no long, n_part long",
+    )
+    numbered = posts.join(broadcast_if_small(parts, len(sizes)), "batch_no")
+    n_posts = sum(n_batch for _, n_batch in sizes)
+    with sharded(numbered, n_posts, stop_words, models[0].key.feature_bits) as shards:
+        for part, (batch_no, n_batch) in enumerate(sizes):
+            steps = learn_batch(models, rules, shards.of_part(part), n_batch)
+            models = [step.model for step in steps]
+            yield batch_no, steps
 
 
 def fit_in_batch_order(
-    models: Sequence[Model], rules: Sequence[Rule], vectors: DataFrame
+    models: Sequence[Model], rules: Sequence[Rule], posts: DataFrame, stop_words: Collection[str]
 ) -> list[Model]:
-    """The models after learning every labelled vector once, in ascending `batch_no`."""
-    spark = vectors.sparkSession
-    sizes = vectors.groupBy("batch_no").agg(F.count("*").alias("n_batch")).toArrow()
-    if not len(sizes):
-        return list(models)
-    sized = vectors.join(broadcast_if_small(spark.createDataFrame(sizes), len(sizes)), "batch_no")
-    n_partitions = partition_count(spark, sizes["n_batch"].to_pylist())
-    n_shards = shard_count(F.col("n_batch"))
-    with packed_shards(sized, F.col("batch_no"), n_shards, n_partitions) as shards:
-        for batch in sizes.sort_by("batch_no").to_pylist():
-            models = learn_batch(models, rules, shards.of_part(batch["batch_no"]), batch["n_batch"])
-    return models
+    """The models at the end of `learn_in_batch_order`."""
+    fitted = list(models)
+    for _, steps in learn_in_batch_order(models, rules, posts, stop_words):
+        fitted = [step.model for step in steps]
+    return fitted

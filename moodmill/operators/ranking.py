@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.storage.folders import checkpoint
+from moodmill.storage.reuse import checkpoint
 
 # A range is narrowed, 2**SPLIT_BITS ways per pass, until it has few enough rows to sort.
 MAX_SORTED_ROWS = 20_000
@@ -76,46 +76,47 @@ def mark_lowest(
     on the last row inside the quota, and every row is then compared with that one.
     """
     keys = rows.select("batch_no", position.alias("position"), "row_id")
-    ranges = broadcast_if_small(
-        keys.groupBy("batch_no")
-        .agg(*_range_summary())
-        .withColumns({"n_batch": F.col("n"), "wanted": F.least(quota(F.col("n")), F.col("n"))})
+    ranges = _range_with_wanted_row(
+        _histogram(keys, F.lit(64 - SPLIT_BITS))
+        .withColumn("n_batch", F.sum("n").over(Window.partitionBy("batch_no")))
+        .withColumn("wanted", F.least(quota(F.col("n_batch")), "n_batch"))
     )
-    too_large = (F.col("n") > MAX_SORTED_ROWS) & (F.col("low") < F.col("high"))
-    while not ranges.where(too_large).isEmpty():
-        ranges = broadcast_if_small(_narrow(_within(keys, ranges)))
+    n_batches = ranges.count()
+
+    def within(table: DataFrame) -> DataFrame:
+        joined = keys.join(broadcast_if_small(table, n_batches), "batch_no")
+        return joined.where("position BETWEEN low AND high")
+
+    shift = F.expr(f"greatest(ceil(log2(cast(high AS decimal(20)) - low + 1)) - {SPLIT_BITS}, 0)")
+    while not ranges.where(f"n > {MAX_SORTED_ROWS} AND low < high").isEmpty():
+        ranges = _range_with_wanted_row(_histogram(within(ranges), shift, "n_batch", "wanted"))
 
     place = F.row_number().over(Window.partitionBy("batch_no", "low").orderBy("position", "row_id"))
     cutoffs = (
-        _within(keys, ranges)
+        within(ranges)
         .withColumn("place", place)
-        .where(F.col("place") == F.col("wanted"))
+        .where("place = wanted")
         .select("batch_no", "n_batch", F.struct("position", "row_id").alias("cutoff"))
     )
     return (
-        rows.join(broadcast_if_small(cutoffs), "batch_no")
+        rows.join(broadcast_if_small(checkpoint(cutoffs), n_batches), "batch_no")
         .withColumn(name, F.struct(position.alias("position"), "row_id") <= F.col("cutoff"))
         .drop("cutoff")
     )
 
 
-def _range_summary() -> list[Column]:
-    return [F.count("*").alias("n"), F.min("position").alias("low"), F.max("position").alias("high")]
-
-
-def _within(keys: DataFrame, ranges: DataFrame) -> DataFrame:
-    return keys.join(ranges, "batch_no").where("position BETWEEN low AND high")
-
-
-def _narrow(candidates: DataFrame) -> DataFrame:
-    """Split each batch's range into equal parts and keep the one that holds the wanted row."""
-    width = F.col("high").cast("decimal(20)") - F.col("low") + 1
-    shift = F.greatest(F.ceil(F.log2(width)) - SPLIT_BITS, F.lit(0)).cast("int")
+def _histogram(keys: DataFrame, shift: Column, *kept: str) -> DataFrame:
+    """Per batch, the size and the bounds of each range of positions that agree above `shift`."""
+    high_bits = F.call_function("shiftright", F.col("position"), shift.cast("int"))
     return (
-        candidates.withColumn("part", F.call_function("shiftright", F.col("position"), shift))
-        .groupBy("batch_no", "n_batch", "wanted", "part")
-        .agg(*_range_summary())
-        .withColumn("wanted", F.col("wanted") - sum_over("n", preceding(["batch_no"], "part")))
-        .where("wanted BETWEEN 1 AND n")
-        .drop("part")
+        keys.groupBy("batch_no", *kept, high_bits.alias("range"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(position) AS low"), F.expr("max(position) AS high"))
+        .drop("range")
     )
+
+
+def _range_with_wanted_row(histogram: DataFrame) -> DataFrame:
+    """Per batch, the range that holds the row at place `wanted`, and its place in that range."""
+    in_lower_ranges = sum_over("n", preceding(["batch_no"], "low"))
+    placed = histogram.withColumn("wanted", F.col("wanted") - in_lower_ranges)
+    return checkpoint(placed.where("wanted BETWEEN 1 AND n"))

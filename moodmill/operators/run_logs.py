@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodmill.functions import metrics
 from moodmill.operators.ranking import preceding, sum_over
 from moodmill.sources.logs import EVALUATION_LOG, Layout
-from moodmill.storage import folders
+from moodmill.storage.reuse import checkpoint
 from moodmill.storage.tables import MergedTable, newest_per_key, read_published
 
 # Logged metrics may differ this much from those that their confusion counts give.
@@ -130,7 +130,7 @@ def learning_curves(entries: DataFrame) -> DataFrame:
     page = [*curve, "page"]
     in_order = Window.partitionBy(*page).orderBy("line_no")
     latest = in_order.rowsBetween(1 - SMOOTHED_LINES, 0)
-    within = folders.checkpoint(
+    within = checkpoint(
         entries.withColumn("page", F.shiftright("line_no", PAGE_BITS))
         .withColumn("restarted", F.col("batch_no") <= F.lag("batch_no").over(in_order))
         .select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodmill.functions import text
 from moodmill.operators import evaluation, features
 from moodmill.settings import FEATURE_BITS, LABELS
-from moodmill.storage.folders import checkpoint
+from moodmill.storage.reuse import checkpoint
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -20,8 +20,8 @@ MERGE_LANES = 256
 
 def _uses(posts: DataFrame, stop_words: Collection[str], *kept: str | Column) -> DataFrame:
     """One row per use of a term, and one with a null term for a post that has none."""
-    terms = text.terms(F.col("text"), stop_words)
-    return posts.select(*kept, F.explode_outer(terms).alias("term"))
+    listed = posts.select(*kept, text.terms(F.col("text"), stop_words).alias("terms"))
+    return listed.withColumn("term", F.explode_outer("terms")).drop("terms")
 
 
 def _merge_lane() -> Column:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from moodmill.models import Model
 from moodmill.operators import cluster_quality, features, inspection, kmeans, scoring, svd
-from moodmill.operators.blocks import cached, packed
+from moodmill.operators.blocks import packed
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
+from moodmill.storage.reuse import cached, checkpoint
+from moodmill.storage.tables import small_table
 
 CLUSTER_COUNTS = (2, 4, 8)
 
@@ -16,43 +18,39 @@ def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     batches = kmeans.batch_numbers(inputs.stored_posts(TRAIN))
     batch_no, starts = kmeans.first_starts(inputs.vectors(TRAIN), batches)
-    return spark.createDataFrame(
-        [
-            (cluster, feature, value, post.row_id, batch_no)
-            for cluster, post in enumerate(starts)
-            for feature, value in zip(post.vector.indices.tolist(), post.vector.values.tolist())
-        ],
-        "cluster int, feature int, value double, row_id long, batch_no long",
-    )
+    rows = [
+        (cluster, feature, value, post.row_id, batch_no)
+        for cluster, post in enumerate(starts)
+        for feature, value in zip(post.vector.indices, post.vector.values)
+    ]
+    return small_table(spark, rows, "cluster int, feature int, value double, row_id long, batch_no long")
 
 
 def kmeans_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centres after one mini-batch step per training batch, saved as a new version."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.filled_store()
-    store.save([kmeans.fit_in_batch_order(inputs.clusters(), inputs.vectors(TRAIN))])
-    return inspection.current_centres(store).drop("origin")
+    store, stored = inputs.filled_store(), inputs.clusters()
+    store.save([kmeans.fit_in_batch_order(stored, inputs.vectors(TRAIN))])
+    return inspection.current_centres(store, stored.key).drop("origin")
 
 
 def kmeans_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the stored centres on all training posts until they settle; each post's cluster."""
     inputs = Inputs(spark, data_dir)
-    stored, vectors = inputs.clusters(), inputs.vectors(TRAIN)
-    with packed(vectors) as blocks:
+    stored, vectors = inputs.clusters(), inputs.vectors(TRAIN).select("row_id", "vector")
+    with cached(vectors), packed(vectors) as blocks:
         clustering = kmeans.refine(blocks, stored.weights)
+        members = checkpoint(kmeans.describe_members(vectors, [clustering]).drop("k"))
     sizes = Model.blank(stored.key).rows_plus(clustering.sizes)
     inputs.filled_store().save([Model(stored.key, clustering.means, sizes)])
-    return kmeans.describe_members(vectors, [clustering]).select(
-        "row_id", "cluster", "sq_distance", F.lit(clustering.n_passes).alias("n_rounds")
-    )
+    return members.withColumn("n_rounds", F.lit(clustering.n_passes))
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training posts in two, four and eight clusters, to see whether two are enough."""
     vectors = Inputs(spark, data_dir).vectors(TRAIN).select("row_id", "vector")
     with cached(vectors):
-        clusterings = kmeans.settle(vectors, CLUSTER_COUNTS)
-    return kmeans.describe_members(vectors, clusterings)
+        return checkpoint(kmeans.describe_members(vectors, kmeans.settle(vectors, CLUSTER_COUNTS)))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:

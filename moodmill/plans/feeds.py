@@ -31,6 +31,13 @@ def microbatch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("batch_no", "batch_start", "n_lines", "n_records", "n_labelled")
 
 
+def feed_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch of the test feed and kind of fault, the lines or records that jobs skip."""
+    inputs = Inputs(spark, data_dir)
+    ledger = batches.number_batches(inputs.feed(TEST), inputs.new_folder("batches"))
+    return batches.fault_shares(ledger)
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled records of both feeds, streamed into one table."""
     inputs = Inputs(spark, data_dir)

@@ -1,15 +1,3 @@
 WITH feed AS (FROM train_feed),
-${records}
-SELECT line_id, -1 AS pos, received_at, if(members IS NULL, 'bad_line', 'empty_envelope') AS reason
-FROM lines WHERE members IS NULL OR len(members) = 0
-UNION ALL
-SELECT
-    line_id,
-    pos,
-    received_at,
-    CASE
-        WHEN text IS NULL THEN 'no_text'
-        WHEN label IS NULL THEN 'no_label'
-        WHEN label NOT IN (0, 4) THEN 'unknown_label'
-    END AS reason
-FROM records WHERE reason IS NOT NULL
+${rejects}
+SELECT line_id, pos, received_at, fault AS reason FROM rejects

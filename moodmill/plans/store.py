@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import label_of_slot
 from moodmill.models import NB, SLOTS, Model, ModelKey, classifier_keys, cluster_key
-from moodmill.operators import bayes, evaluation
+from moodmill.operators import bayes, evaluation, inspection
 from moodmill.plans.inputs import TRAIN, Inputs
-from moodmill.storage.model_store import KEY_COLUMNS, RESET_TARGETS, has_key, version_history
+from moodmill.storage.background import background_writer
+from moodmill.storage.model_store import KEY_COLUMNS, RESET_TARGETS, has_key
 
 
 def model_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,21 +40,8 @@ def model_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save naive Bayes when blank and after every training batch, then describe each version."""
     inputs = Inputs(spark, data_dir)
     store, blank = inputs.empty_store(), Model.blank(ModelKey(NB))
-    store.save([blank])
-    for batch_no, model in bayes.fit_batch_by_batch(blank, inputs.labelled_vectors(TRAIN)):
-        store.save([model], batch_no=batch_no)
-
-    masses = store.weights().groupBy("model_id", "slot")
-    return (
-        store.versions()
-        .withColumn("version", F.row_number().over(version_history()).cast("long") - 1)
-        .select("*", F.posexplode(F.array("rows_0", "rows_1")).alias("slot", "n_docs"))
-        .join(
-            masses.agg(F.count("*").alias("n_features"), F.sum("weight").alias("total")),
-            ["model_id", "slot"],
-            "left",
-        )
-        .withColumn("label", label_of_slot(F.col("slot")))
-        .select("version", "label", "batch_no", "n_docs", "n_features", "total")
-        .fillna(0, ["n_features", "total"])
-    )
+    with background_writer(spark) as submit:
+        submit(store.save, [blank])
+        for batch_no, model in bayes.fit_batch_by_batch(blank, inputs.labelled_vectors(TRAIN)):
+            submit(store.save, [model], batch_no)
+    return inspection.mass_history(store, blank.key)

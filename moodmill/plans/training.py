@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.labels import is_labelled
 from moodmill.models import NB, PA, SGD, Model, ModelKey
-from moodmill.operators import bayes, experiments, features, online, sampling, scoring, svm
+from moodmill.operators import (
+    bayes,
+    experiments,
+    features,
+    inspection,
+    online,
+    sampling,
+    scoring,
+    svm,
+)
 from moodmill.operators.blocks import packed
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
 
@@ -17,14 +27,14 @@ def nb_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.filled_store()
     (stored,) = store.load_current(ModelKey(NB))
-    (model_id,) = store.save([bayes.partial_fit(stored, inputs.labelled_vectors(TRAIN))])
-    is_new = F.col("model_id") == model_id
-    return bayes.describe_masses(store.versions().where(is_new), store.weights().where(is_new))
+    store.save([bayes.partial_fit(stored, inputs.labelled_vectors(TRAIN))])
+    return inspection.current_masses(store, stored.key)
 
 
 def _one_pass(inputs: Inputs, name: str) -> DataFrame:
+    posts = inputs.stored_posts(TRAIN).where(is_labelled())
     blank, rule = Model.blank(ModelKey(name)), online.DEFAULT_RULES[name]
-    models = online.fit_in_batch_order([blank], [rule], inputs.labelled_vectors(TRAIN))
+    models = online.fit_in_batch_order([blank], [rule], posts, inputs.stop_words)
     inputs.empty_store().save(models)
     predictions = scoring.classify(inputs.vectors(TEST), models)
     return predictions.select("row_id", "label", "margin", "prediction")
@@ -45,10 +55,13 @@ def linear_svm_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     with packed(inputs.labelled_vectors(TRAIN)) as blocks:
         fit = svm.fit_svm(blocks, ModelKey(SGD))
-    inputs.empty_store().save([fit.model])
-    weights = fit.model.weights.with_tallies({INTERCEPT_ROW: [fit.model.intercept]})
+    store = inputs.empty_store()
+    store.save([fit.model])
+    intercept = store.versions().select(F.lit(INTERCEPT_ROW), "intercept")
     return (
-        scoring.weights_table(spark, weights, ["weight"])
+        store.weights()
+        .select("feature", "weight")
+        .union(intercept)
         .withColumn("n_rows", F.lit(fit.model.n_learned).cast("long"))
         .withColumn("objective", F.lit(fit.objective))
         .where("n_rows > 0")
@@ -60,13 +73,17 @@ def nb_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     split = sampling.with_holdout(inputs.labelled_posts(TRAIN))
     vectors = features.vectorize(split, inputs.stop_words)
-    return (
-        bayes.predict_from_earlier(vectors, ["batch_no", "is_test"])
-        .where("is_test")
-        .select("row_id", "batch_no", "label", "margin", "prediction")
-    )
+    predictions = bayes.predict_from_earlier(vectors, ["batch_no", "is_test"], F.col("is_test"))
+    return predictions.drop("is_test")
 
 
 def nb_prequential_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes quality over time: every batch scored by the model of all earlier ones."""
     return experiments.prequential_metrics(Inputs(spark, data_dir).labelled_vectors(TRAIN))
+
+
+def online_prequential_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three classifiers' quality over time: every batch is scored, then learned."""
+    inputs = Inputs(spark, data_dir)
+    posts = inputs.stored_posts(TRAIN).where(is_labelled())
+    return experiments.online_prequential_metrics(posts, inputs.stop_words)

@@ -65,9 +65,8 @@ def linear_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         **{(PA, c): online.PassiveAggressive(float(c)) for c in PA_STEP_LIMITS},
         **{(SGD, alpha): online.HingeSgd(float(alpha)) for alpha in SGD_PENALTIES},
     }
-    return experiments.linear_setting_sweep(
-        inputs.labelled_vectors(TRAIN), inputs.labelled_vectors(TEST), rules
-    )
+    train, test = inputs.stored_posts(TRAIN).where(is_labelled()), inputs.labelled_posts(TEST)
+    return experiments.linear_setting_sweep(train, test, inputs.stop_words, rules)
 
 
 def cleaning_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

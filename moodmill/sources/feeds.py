@@ -20,6 +20,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Why a whole line, or one record, is of no use to the classifiers.
 LINE_FAULTS = ("bad_line", "empty_envelope")
 RECORD_FAULTS = ("no_text", "no_label", "unknown_label")
+FAULTS = LINE_FAULTS + RECORD_FAULTS
 
 # The `pos` of a row that stands for a whole line.
 WHOLE_LINE = -1

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -70,20 +70,18 @@ def shared_folder(spark: SparkSession) -> str:
     It lies below `spark.checkpoint.dir`. Only a single-machine session may leave that unset.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        file_system, location = _locate(spark, configured)
+        if not (in_use or "").startswith(file_system.makeQualified(location).toString()):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or _local_scratch().name)
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(_local_scratch().name)
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()

@@ -1,6 +1,7 @@
 """Versioned models: a read-only catalog over two tables, and a store that jobs save to."""
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,17 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from moodmill.models import (
-    CLASSIFIERS,
-    KM,
-    NB,
-    PA,
-    SGD,
-    SLOTS,
-    Model,
-    ModelKey,
-    Weights,
-)
+from moodmill.models import CLASSIFIERS, KM, NB, PA, SGD, SLOTS, Model, ModelKey, Weights
 from moodmill.settings import CLASSIFIER_BATCH_SIZE, CLUSTER_BATCH_SIZE, FEATURE_BITS
 from moodmill.storage import folders
 from moodmill.storage.tables import read_published
@@ -66,16 +57,16 @@ def key_of(version: Row) -> ModelKey:
     return ModelKey(version.model, version.feature_bits, version.batch_size)
 
 
-class ModelCatalog:
+class ModelCatalog(ABC):
     """Finds and loads models. Subclasses say where the two tables come from."""
 
+    @abstractmethod
     def versions(self) -> DataFrame:
         """One row per saved version, as of now."""
-        raise NotImplementedError
 
+    @abstractmethod
     def weights(self) -> DataFrame:
         """One row per `model_id`, `slot` and `feature` with a `weight`, as of now."""
-        raise NotImplementedError
 
     def current_versions(self) -> DataFrame:
         """The last version of every key, with `n_versions`, the number of all its versions."""
@@ -87,6 +78,11 @@ class ModelCatalog:
             .drop("next_id")
         )
 
+    def current_weights(self, key: ModelKey) -> DataFrame:
+        """The weights of a key's current version, each with that version's columns."""
+        only_row = self.current_versions().where(has_key(key))
+        return self.weights().join(F.broadcast(only_row), "model_id")
+
     def describe_current(self) -> DataFrame:
         """The current versions with `n_learned` and `n_weights`."""
         sizes = self.weights().groupBy("model_id").count()
@@ -142,7 +138,7 @@ class ModelStore(ModelCatalog):
         folders.publish(self.spark, self.root, "imported", versions.write.parquet)
 
     def save(
-        self, models: Sequence[Model], run_id: str | None = None, batch_no: int | None = None
+        self, models: Sequence[Model], batch_no: int | None = None, run_id: str | None = None
     ) -> list[int]:
         """Make `models` current, all of them or none, and return their new ids."""
         ids, saved_micros = self._next_versions(len(models))

@@ -1,14 +1,23 @@
 """Parquet tables that take each load exactly once, however often a job repeats it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.storage import folders
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a one-partition table. Going through Arrow spares a Python task per use."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    return spark.createDataFrame(table).coalesce(1)
+
+
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """All Parquet files below `paths`; an empty table if there are none."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)

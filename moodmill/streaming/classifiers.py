@@ -5,24 +5,28 @@ they carry on with the next batch number, and neither learn nor log a batch twic
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
 from moodmill.functions.labels import is_labelled
 from moodmill.models import Model, classifier_keys
 from moodmill.operators import evaluation, features, online, sampling, scoring
-from moodmill.operators.blocks import packed_shards
+from moodmill.operators.blocks import VectorBlocks
 from moodmill.settings import CLASSIFIER_BATCH_SIZE, FEATURE_BITS
 from moodmill.sources.feeds import Feed
 from moodmill.sources.logs import EVALUATION_LOG, TRAINING_LOG
+from moodmill.storage.background import background_writer
 from moodmill.storage.model_store import ModelCatalog, ModelStore
+from moodmill.storage.tables import small_table
 from moodmill.streaming.batches import NO_LIMITS, BatchGroup, FeedBatches, Limits, output_name
 from moodmill.streaming.runner import state_folder
 
+HOLDOUT_SCHEMA = f"batch_no long, classifier string, batch_size long, {metrics.CONFUSION_SCHEMA}"
+
 
 def train_classifiers(
     feed: Feed,
@@ -45,56 +49,52 @@ def train_classifiers(
             last_saved = store.last_batch(group.run_id)
         batches = [b for b in group.batches if b.n_labelled and b.batch_no > last_saved]
         if batches:
-            posts = group.posts.where(is_labelled() & (F.col("batch_no") > last_saved))
-            vectors = features.vectorize(sampling.with_holdout(posts), stop_words, feature_bits)
-            models = _train_on_batches(models, vectors, batches, group, store, log_dir)
+            with _split_and_sharded(group, batches, stop_words, feature_bits) as shards:
+                models = _train(models, shards, group.in_time(batches), store, log_dir)
     return TRAINING_LOG.read(feed.spark, log_dir)
 
 
-def _train_on_batches(
-    models: list[Model],
-    vectors: DataFrame,
-    batches: Sequence[Row],
-    group: BatchGroup,
-    store: ModelStore,
-    log_dir: str,
-) -> list[Model]:
-    rules = [online.DEFAULT_RULES[model.key.model] for model in models]
+def _split_and_sharded(
+    group: BatchGroup, batches: Sequence[Row], stop_words: Collection[str], feature_bits: int
+) -> AbstractContextManager[VectorBlocks]:
+    """Shards in which part `2 * batch_no` is a batch's bulk, and the next part its holdout."""
+    posts = group.posts.where(is_labelled() & (F.col("batch_no") >= batches[0].batch_no))
     held_out = sampling.holdout_size(F.col("n_batch"))
-    part_size = F.when(F.col("is_test"), held_out).otherwise(F.col("n_batch") - held_out)
-    part = 2 * F.col("batch_no") + F.col("is_test").cast("int")
-    n_partitions = online.partition_count(store.spark, [batch.n_labelled for batch in batches])
+    parts = sampling.with_holdout(posts).withColumns(
+        {
+            "part": F.expr("2 * batch_no + int(is_test)"),
+            "n_part": F.when(F.col("is_test"), held_out).otherwise(F.col("n_batch") - held_out),
+        }
+    )
+    return online.sharded(parts, sum(b.n_labelled for b in batches), stop_words, feature_bits)
 
-    with packed_shards(vectors, part, online.shard_count(part_size), n_partitions) as shards:
+
+def _train(
+    models: list[Model], shards: VectorBlocks, batches: Iterable[Row], store: ModelStore, log_dir: str
+) -> list[Model]:
+    rules = [online.DEFAULT_RULES[model.key.model] for model in models]
+    with background_writer(store.spark) as submit:
         for batch in batches:
-            if group.deadline.has_passed:
-                break
             n_holdout = math.ceil(batch.n_labelled / sampling.HOLDOUT_ONE_IN)
-            bulk, holdout = (shards.of_part(2 * batch.batch_no + is_test) for is_test in (0, 1))
-            models = online.learn_batch(models, rules, bulk, batch.n_labelled - n_holdout)
-            outcomes = online.count_outcomes(models, holdout)
-            models = online.learn_batch(models, rules, holdout, n_holdout)
-            # The save marks the batch as done, so it comes last.
-            entries = _holdout_metrics(store.spark, batch.batch_no, models, outcomes)
-            TRAINING_LOG.write(entries, log_dir, output_name(batch.batch_no, batch.batch_no))
-            store.save(models, group.run_id, batch.batch_no)
+            for part, size in enumerate([batch.n_labelled - n_holdout, n_holdout], 2 * batch.batch_no):
+                steps = online.learn_batch(models, rules, shards.of_part(part), size)
+                models = [step.model for step in steps]
+            submit(_log_and_save, batch, steps, store, log_dir)
     return models
 
 
-def _holdout_metrics(
-    spark: SparkSession, batch_no: int, models: Sequence[Model], outcomes: Sequence[Sequence[int]]
-) -> DataFrame:
-    rows = [
-        {
-            "batch_no": batch_no,
-            "classifier": model.key.model,
-            "batch_size": model.key.batch_size,
-            **dict(zip(metrics.CONFUSION, counts)),
-        }
-        for model, counts in zip(models, outcomes)
-    ]
-    counts = spark.createDataFrame(pa.Table.from_pylist(rows))
-    return counts.withColumns(metrics.class_metrics()).coalesce(1)
+def _log_and_save(
+    batch: Row, holdout_steps: Sequence[online.Learned], store: ModelStore, log_dir: str
+) -> None:
+    counts = small_table(
+        store.spark,
+        [(batch.batch_no, m.key.model, m.key.batch_size, *outcomes) for m, outcomes in holdout_steps],
+        HOLDOUT_SCHEMA,
+    )
+    entries = counts.withColumns(metrics.class_metrics())
+    TRAINING_LOG.write(entries, log_dir, output_name(batch.batch_no, batch.batch_no))
+    # The save marks the batch as done, so it comes last.
+    store.save([step.model for step in holdout_steps], batch.batch_no, batch.run_id)
 
 
 def evaluate_classifiers(

@@ -92,15 +92,17 @@ def ingest_feed(
 
 
 def _unseen(lines: DataFrame, name: str, table: RecordTable) -> DataFrame:
-    lines, earlier_loads = lines.dropDuplicates(["line_id"]), table.loads.names()
-    if not earlier_loads:
-        return lines
+    """The lines that are new, each once. Only ids are shuffled unless some do repeat."""
+    lowest, highest, has_repeats = lines.selectExpr(
+        "min(line_id)", "max(line_id)", "count(DISTINCT line_id) < count(*)"
+    ).first()
+    if has_repeats:
+        lines = lines.dropDuplicates(["line_id"])
     # The id range reaches the Parquet scan, which then skips nearly all of a long history.
-    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    known = table.loads.read(earlier_loads, "feed string, line_id long, pos int").where(
+    known = table.loads.read(table.loads.names(), "feed string, line_id long, pos int").where(
         (F.col("feed") == name) & F.col("line_id").between(lowest, highest) & (F.col("pos") <= 0)
     )
-    return lines.join(known, "line_id", "left_anti")
+    return lines if known.isEmpty() else lines.join(known, "line_id", "left_anti")
 
 
 def score_feed(

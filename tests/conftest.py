@@ -1,22 +1,33 @@
 import os
+from collections import namedtuple
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Row
 
+from moodmill.plans.registry import QUERIES
 from moodmill.session import build_session
 from tests import odd_tables
+from tests.helpers import plan_of
+
+Result = namedtuple("Result", "table plan")
+
+MADE_TABLES = {"handmade": odd_tables.awkward_tables, "empty": dict}
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,handmade",
-        help="table sets for the query tests: folders of TEST_DATA_DIR, or 'handmade'",
+        default="sf0.01,handmade,empty",
+        help="table sets for the query tests: folders of TEST_DATA_DIR, 'handmade' or 'empty'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         names = metafunc.config.getoption("tables").split(",")
+        if metafunc.definition.get_closest_marker("needs_rows"):
+            names = [name for name in names if name != "empty"]
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
@@ -39,11 +50,35 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def handmade_dir(tmp_path_factory):
-    return odd_tables.write_all(tmp_path_factory.mktemp("handmade"), odd_tables.awkward_tables())
+    return odd_tables.write_all(tmp_path_factory.mktemp("tables"), odd_tables.awkward_tables())
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    if request.param == "handmade":
-        return request.getfixturevalue("handmade_dir")
+def data_dir(request, tmp_path_factory):
+    if request.param in MADE_TABLES:
+        return odd_tables.write_all(tmp_path_factory.mktemp("tables"), MADE_TABLES[request.param]())
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture(scope="session")
+def query_results(request, spark, data_dir):
+    """Runs each query that a selected test names, a few at a time: at this size they mostly wait."""
+
+    def run(name):
+        frame = QUERIES[name](spark, data_dir)
+        return Result(plan=plan_of(frame), table=frame.toArrow())
+
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(query_results, query):
+    return query_results[query].result()
+
+
+@pytest.fixture
+def rows(result):
+    return [Row(**row) for row in result.table.to_pylist()]

@@ -1,7 +1,6 @@
 """Comparing results and looking at plans."""
 
 import contextlib
-import io
 import math
 from pathlib import Path
 
@@ -53,9 +52,7 @@ def tuples(frame, *columns):
 
 def plan_of(frame):
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextlib.contextmanager

@@ -8,10 +8,16 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from moodmill.plans import batches, clusters, quality, sql, streams, text, training, tuning
+from moodmill.plans import sql
 from tests import bruteforce as brute
 from tests.helpers import run_sql
 
+pytestmark = pytest.mark.needs_rows
+
+
+def for_query(name):
+    return pytest.mark.parametrize("query", [name])
+
 
 def labelled_posts(data_dir, table="train_tweets"):
     return brute.labelled(brute.table_posts(data_dir, table))
@@ -40,14 +46,16 @@ def assert_exact_holdout(posts, held_out):
             assert_balanced([p for p in batch if p.label == label], held_out, size / len(batch))
 
 
-def test_holdout_takes_exactly_a_fifth_of_each_batch(spark, data_dir):
-    rows, posts = batches.holdout_split(spark, data_dir).collect(), labelled_posts(data_dir)
+@for_query("holdout_split")
+def test_holdout_takes_exactly_a_fifth_of_each_batch(rows, data_dir):
+    posts = labelled_posts(data_dir)
     assert sorted((r.batch_no, r.row_id, r.label) for r in rows) == [post[:3] for post in posts]
     assert_exact_holdout(posts, {row.row_id for row in rows if row.is_test})
 
 
-def test_approximate_holdout_takes_about_a_fifth(spark, data_dir):
-    rows, posts = batches.approx_holdout_split(spark, data_dir).collect(), labelled_posts(data_dir)
+@for_query("approx_holdout_split")
+def test_approximate_holdout_takes_about_a_fifth(rows, data_dir):
+    posts = labelled_posts(data_dir)
     assert sorted((r.batch_no, r.row_id, r.label) for r in rows) == [post[:3] for post in posts]
     by_label = [[post for post in posts if post.label == label] for label in (0, 4)]
     for group in (posts, *by_label, *brute.by_batch(posts).values()):
@@ -59,8 +67,9 @@ def terms_of(rows, data_dir):
     return [term for row in rows for term in brute.terms(row["feature1"] or "", stop_words)]
 
 
-def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
-    rows = sorted(text.approx_vocabulary_size(spark, data_dir).collect())
+@for_query("approx_vocabulary_size")
+def test_vocabulary_estimates_are_within_five_percent(rows, data_dir):
+    rows = sorted(rows)
     posts, so_far = grouped(brute.table(data_dir, "train_tweets"), "batch_no"), set()
     assert [row.batch_no for row in rows] == sorted(posts)
     for row in rows:
@@ -71,8 +80,9 @@ def test_vocabulary_estimates_are_within_five_percent(spark, data_dir):
         assert row.approx_terms_so_far == approx(len(so_far), rel=0.05)
 
 
-def test_frequent_terms_are_complete_and_close(spark, data_dir):
-    found = grouped(text.approx_frequent_terms(spark, data_dir).collect(), "label")
+@for_query("approx_frequent_terms")
+def test_frequent_terms_are_complete_and_close(rows, data_dir):
+    found = grouped(rows, "label")
     posts = grouped(brute.table(data_dir, "train_tweets"), "feature0")
     assert set(found) == {0, 4}
     for label, rows in found.items():
@@ -84,10 +94,10 @@ def test_frequent_terms_are_complete_and_close(spark, data_dir):
             assert uses[row.term] >= 0.0005 * total >= abs(row.approx_uses - uses[row.term])
 
 
-def test_margin_quantiles_hold_their_ranks(spark, data_dir):
+@for_query("approx_margin_quantiles")
+def test_margin_quantiles_hold_their_ranks(rows, data_dir):
     statement = "WITH ${test_posts}, ${classified} FROM scored WHERE margin IS NOT NULL"
     exact = grouped(run_sql(sql.expand(statement), data_dir).to_pylist(), "batch_no", "classifier")
-    rows = quality.approx_margin_quantiles(spark, data_dir).collect()
     found = grouped(sorted(rows), "batch_no", "classifier")
     assert found.keys() == exact.keys()
     for key, quantiles in found.items():
@@ -101,8 +111,9 @@ def test_margin_quantiles_hold_their_ranks(spark, data_dir):
             assert first + 1 - slack <= row.pct * len(margins) / 100 <= last + slack
 
 
-def test_holdout_predictions_use_everything_but_the_holdout(spark, data_dir):
-    found = {row.row_id: row for row in training.nb_holdout_predictions(spark, data_dir).collect()}
+@for_query("nb_holdout_predictions")
+def test_holdout_predictions_use_everything_but_the_holdout(rows, data_dir):
+    found = {row.row_id: row for row in rows}
     posts, model = labelled_posts(data_dir), brute.NaiveBayes()
     assert_exact_holdout(posts, found)
     for batch in brute.by_batch(posts).values():
@@ -116,10 +127,10 @@ def test_holdout_predictions_use_everything_but_the_holdout(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query, rule",
-    [(training.pa_partial_fit, brute.PassiveAggressive), (training.sgd_partial_fit, brute.HingeSgd)],
+    [("pa_partial_fit", brute.PassiveAggressive), ("sgd_partial_fit", brute.HingeSgd)],
 )
-def test_sharded_pass_is_as_accurate_as_a_sequential_one(spark, data_dir, query, rule):
-    found = {row.row_id: row for row in query(spark, data_dir).collect()}
+def test_sharded_pass_is_as_accurate_as_a_sequential_one(rows, data_dir, rule):
+    found = {row.row_id: row for row in rows}
     assert found.keys() == {post.key for post in brute.table_posts(data_dir, "test_tweets")}
     assert all(row.prediction == (4 if row.margin > 1e-9 else 0) for row in found.values())
     test = labelled_posts(data_dir, "test_tweets")
@@ -128,8 +139,8 @@ def test_sharded_pass_is_as_accurate_as_a_sequential_one(spark, data_dir, query,
     assert accuracy >= sequential - 0.02 - 1 / math.sqrt(len(test))
 
 
-def test_every_linear_setting_keeps_up_with_its_sequential_rule(spark, data_dir):
-    rows = tuning.linear_setting_sweep(spark, data_dir).collect()
+@for_query("linear_setting_sweep")
+def test_every_linear_setting_keeps_up_with_its_sequential_rule(rows, data_dir):
     train, test = labelled_posts(data_dir), labelled_posts(data_dir, "test_tweets")
     assert len({(row.classifier, row.setting) for row in rows}) == 6
     for row in rows:
@@ -140,13 +151,29 @@ def test_every_linear_setting_keeps_up_with_its_sequential_rule(spark, data_dir)
         assert row.n_tested_4 == sum(post.label == 4 for post in test)
 
 
+@for_query("online_prequential_metrics")
+def test_every_batch_is_scored_before_it_is_learned(rows, data_dir):
+    found = grouped(sorted(rows), "classifier")
+    first, *later = brute.by_batch(labelled_posts(data_dir)).values()
+    for name, rule in brute.CLASSIFIERS.items():
+        model, n_trained, shortfall = rule().learn_all(first), len(first), 0
+        for row, batch in zip(found[name], later, strict=True):
+            assert (row.batch_no, row.n_trained) == (batch[0].batch_no, n_trained)
+            shortfall += model.n_correct(batch) - row.cm00 - row.cm44
+            assert name != "NB" or shortfall == 0
+            n_trained += len(batch)
+            model.learn_all(batch)
+        assert shortfall / n_trained <= 0.02 + 1 / math.sqrt(n_trained)
+
+
 def svm_objective(posts, weights, intercept):
     margins = ((brute.dot(p.vector, weights) + intercept) * (p.label / 2 - 1) for p in posts)
     return sum(max(0, 1 - m) for m in margins) / len(posts) + 5e-5 * brute.dot(weights, weights)
 
 
-def test_converged_svm_reports_its_true_objective_and_beats_many_epochs(spark, data_dir):
-    rows, posts = training.linear_svm_converged(spark, data_dir).collect(), labelled_posts(data_dir)
+@for_query("linear_svm_converged")
+def test_converged_svm_reports_its_true_objective_and_beats_many_epochs(rows, data_dir):
+    posts = labelled_posts(data_dir)
     weights = {row.feature: row.weight for row in rows}
     intercept = weights.pop(-1)
     assert weights.keys() <= {feature for post in posts for feature in post.vector}
@@ -158,8 +185,9 @@ def test_converged_svm_reports_its_true_objective_and_beats_many_epochs(spark, d
     assert objective <= svm_objective(posts, rival.weights, rival.intercept) + 0.02
 
 
-def test_stream_training_keeps_up_with_learning_one_by_one(spark, data_dir):
-    found = grouped(streams.stream_train_classifiers(spark, data_dir).collect(), "classifier")
+@for_query("stream_train_classifiers")
+def test_stream_training_keeps_up_with_learning_one_by_one(rows, data_dir):
+    found = grouped(rows, "classifier")
     feed = brute.by_batch(brute.labelled(brute.feed_posts(data_dir, "train_feed")))
     sizes = [(number, len(batch), math.ceil(len(batch) / 5)) for number, batch in feed.items()]
     held_out = sum(size[2] for size in sizes)
@@ -174,8 +202,9 @@ def test_stream_training_keeps_up_with_learning_one_by_one(spark, data_dir):
         assert accuracy >= n_correct / held_out - 0.03 - 1.5 / math.sqrt(held_out)
 
 
-def test_resumed_classifiers_learn_and_log_every_batch_once(spark, data_dir):
-    found = grouped(sorted(streams.resume_train_classifiers(spark, data_dir).collect()), "classifier")
+@for_query("resume_train_classifiers")
+def test_resumed_classifiers_learn_and_log_every_batch_once(rows, data_dir):
+    found = grouped(sorted(rows), "classifier")
     feed = brute.labelled(brute.feed_posts(data_dir, "train_feed"))
     for name in brute.CLASSIFIERS:
         counts, slots = brute.stored_model(data_dir, name)
@@ -190,8 +219,8 @@ def test_resumed_classifiers_learn_and_log_every_batch_once(spark, data_dir):
             assert row.n_log_lines == 1 and 0 <= row.accuracy <= 1
 
 
-def test_classifier_experiment(spark, data_dir):
-    rows = streams.train_then_test_classifiers(spark, data_dir).collect()
+@for_query("train_then_test_classifiers")
+def test_classifier_experiment(rows, data_dir):
     train, test = (brute.labelled(brute.feed_posts(data_dir, f"{r}_feed")) for r in ("train", "test"))
     assert sorted(row.classifier for row in rows) == sorted(brute.CLASSIFIERS)
     for row in rows:
@@ -217,8 +246,8 @@ def first_varied_batch(posts):
     )
 
 
-def test_starting_centres_are_two_different_posts_of_the_first_varied_batch(spark, data_dir):
-    rows = clusters.kmeans_seed(spark, data_dir).collect()
+@for_query("kmeans_seed")
+def test_starting_centres_are_two_different_posts_of_the_first_varied_batch(rows, data_dir):
     posts = brute.table_posts(data_dir, "train_tweets")
     candidates = {p.key: p.vector for p in brute.by_batch(posts)[first_varied_batch(posts)]}
     drawn = {row.cluster: candidates[row.row_id] for row in rows}
@@ -231,11 +260,12 @@ def assert_centres(rows, centres, counts):
     assert all(row.n_rows == counts[row.cluster] for row in rows)
 
 
-def test_mini_batch_steps_from_the_stored_centres(spark, data_dir):
+@for_query("kmeans_partial_fit")
+def test_mini_batch_steps_from_the_stored_centres(rows, data_dir):
     counts, centres = brute.stored_model(data_dir, "KM")
     for batch in brute.by_batch(brute.table_posts(data_dir, "train_tweets")).values():
         centres, counts = brute.kmeans_step(centres, counts, batch)
-    assert_centres(clusters.kmeans_partial_fit(spark, data_dir).collect(), centres, counts)
+    assert_centres(rows, centres, counts)
 
 
 def centres_learned_from(rows, data_dir):
@@ -252,12 +282,13 @@ def centres_learned_from(rows, data_dir):
     return centres, counts
 
 
-def test_clusters_learned_from_the_feed(spark, data_dir):
-    rows = streams.stream_train_clusters(spark, data_dir).collect()
+@for_query("stream_train_clusters")
+def test_clusters_learned_from_the_feed(rows, data_dir):
     assert_centres(rows, *centres_learned_from(rows, data_dir))
 
 
-def test_resumed_clusters_move_as_in_one_run(spark, data_dir):
+@for_query("resume_train_clusters")
+def test_resumed_clusters_move_as_in_one_run(rows, data_dir):
     counts, centres = brute.stored_model(data_dir, "KM")
     expected = []
     for batch_no, batch in brute.by_batch(brute.feed_posts(data_dir, "train_feed")).items():
@@ -267,7 +298,7 @@ def test_resumed_clusters_move_as_in_one_run(spark, data_dir):
             shift = math.hypot(*(new.get(f, 0) - old.get(f, 0) for f in old.keys() | new.keys()))
             expected.append((batch_no, c, sizes[c] - counts[c], sizes[c], brute.dot(new, new), shift))
         centres, counts = moved, sizes
-    rows = sorted(streams.resume_train_clusters(spark, data_dir).collect())
+    rows = sorted(rows)
     assert [tuple(row) for row in rows] == [approx(row, abs=0, rel=1e-8) for row in expected]
 
 
@@ -275,8 +306,9 @@ def cluster_accuracy(posts, assigned):
     return np.mean([cluster == (post.label != 4) for post, cluster in zip(posts, assigned)])
 
 
-def test_cluster_experiment(spark, data_dir):
-    rows = sorted(streams.train_then_test_clusters(spark, data_dir).collect())
+@for_query("train_then_test_clusters")
+def test_cluster_experiment(rows, data_dir):
+    rows = sorted(rows)
     centres, _ = centres_learned_from(rows, data_dir)
     expected = []
     for batch_no, batch in brute.by_batch(brute.feed_posts(data_dir, "test_feed")).items():
@@ -288,7 +320,8 @@ def test_cluster_experiment(spark, data_dir):
     assert [row[:6] for row in rows] == [approx(row) for row in expected]
 
 
-def test_refining_stops_when_assignments_settle(spark, data_dir):
+@for_query("kmeans_converged")
+def test_refining_stops_when_assignments_settle(rows, data_dir):
     posts = sorted(brute.table_posts(data_dir, "train_tweets"), key=lambda post: post.key)
     vectors, (_, centres) = [post.vector for post in posts], brute.stored_model(data_dir, "KM")
     assigned = None
@@ -297,15 +330,16 @@ def test_refining_stops_when_assignments_settle(spark, data_dir):
         centres, _ = brute.move(centres, [0, 0], vectors, assigned)
         if n_passes > 1 and 1000 * np.count_nonzero(earlier != assigned) <= len(posts):
             break
-    rows = sorted(clusters.kmeans_converged(spark, data_dir).collect())
+    rows = sorted(rows)
     distances = [both[own] for both, own in zip(brute.sq_distances(vectors, centres), assigned)]
     assert [(r.row_id, r.cluster) for r in rows] == [(p.key, c) for p, c in zip(posts, assigned)]
     assert [row.sq_distance for row in rows] == approx(distances)
     assert {row.n_rounds for row in rows} == {n_passes}
 
 
-def test_every_clustering_of_the_sweep_has_settled(spark, data_dir):
-    found = grouped(sorted(clusters.kmeans_k_sweep(spark, data_dir).collect()), "k")
+@for_query("kmeans_k_sweep")
+def test_every_clustering_of_the_sweep_has_settled(rows, data_dir):
+    found = grouped(sorted(rows), "k")
     posts = sorted(brute.table_posts(data_dir, "train_tweets"), key=lambda post: post.key)
     vectors = [post.vector for post in posts]
     assert list(found) == [2, 4, 8]
@@ -319,7 +353,8 @@ def test_every_clustering_of_the_sweep_has_settled(spark, data_dir):
         assert np.mean(own > distances.min(axis=1) + 1e-9) <= 0.01
 
 
-def test_silhouette_equals_that_from_all_pairs(spark, data_dir):
+@for_query("cluster_silhouette")
+def test_silhouette_equals_that_from_all_pairs(rows, data_dir):
     vectors = [post.vector for post in brute.table_posts(data_dir, "test_tweets")]
     _, centres = brute.stored_model(data_dir, "KM")
     assigned, products = np.array(brute.assign(vectors, centres)), brute.products(vectors, vectors)
@@ -332,7 +367,7 @@ def test_silhouette_equals_that_from_all_pairs(spark, data_dir):
         b = distances[own][:, ~own].mean(axis=1)
         width = np.mean((b - a) / np.maximum(a, b))
         expected.append(approx((cluster, own.sum(), to_centres[own, cluster].sum(), width)))
-    assert sorted(map(tuple, clusters.cluster_silhouette(spark, data_dir).collect())) == expected
+    assert sorted(map(tuple, rows)) == expected
 
 
 def assert_projection(rows, exact, singular_values):
@@ -347,8 +382,9 @@ def assert_projection(rows, exact, singular_values):
     return found
 
 
-def test_each_batch_is_projected_on_its_own_axes(spark, data_dir):
-    found = grouped(sorted(clusters.svd_project(spark, data_dir).collect()), "batch_no")
+@for_query("svd_project")
+def test_each_batch_is_projected_on_its_own_axes(rows, data_dir):
+    found = grouped(sorted(rows), "batch_no")
     by_batch = brute.by_batch(brute.table_posts(data_dir, "test_tweets"))
     assert found.keys() == by_batch.keys()
     for batch_no, batch in by_batch.items():
@@ -359,8 +395,9 @@ def test_each_batch_is_projected_on_its_own_axes(spark, data_dir):
         assert columns.T @ columns == approx(np.diag(singular_values[:3] ** 2), rel=0.02, abs=1e-6)
 
 
-def test_test_posts_are_projected_on_the_training_axes(spark, data_dir):
-    rows = sorted(clusters.svd_shared_axes(spark, data_dir).collect(), key=lambda r: (r[1], r[0]))
+@for_query("svd_shared_axes")
+def test_test_posts_are_projected_on_the_training_axes(rows, data_dir):
+    rows = sorted(rows, key=lambda r: (r[1], r[0]))
     train, test = (brute.table_posts(data_dir, f"{role}_tweets") for role in ("train", "test"))
     exact, singular_values = brute.project([p.vector for p in train], [p.vector for p in test])
     assert [row.row_id for row in rows] == [post.key for post in test]
@@ -369,8 +406,9 @@ def test_test_posts_are_projected_on_the_training_axes(spark, data_dir):
     assert sigmas == approx(singular_values[:3], rel=0.01)
 
 
-def test_exported_points_of_the_feed(spark, data_dir):
-    found = grouped(sorted(streams.stream_eval_clusters(spark, data_dir).collect()), "batch_no")
+@for_query("stream_eval_clusters")
+def test_exported_points_of_the_feed(rows, data_dir):
+    found = grouped(sorted(rows), "batch_no")
     _, centres = brute.stored_model(data_dir, "KM")
     feed = brute.by_batch(brute.feed_posts(data_dir, "test_feed"))
     assert found.keys() == feed.keys()
