@@ -1,12 +1,17 @@
-"""Comparing results and looking at plans."""
+"""Building small inputs, comparing results and looking at plans."""
 
 import contextlib
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
+from moodmill.models import Weights
+from moodmill.operators import features
+from moodmill.storage.tables import small_table
+
 
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the tables of `data_dir`."""
@@ -66,3 +71,29 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def posts_of(spark, records, batch_no=1, first_id=0):
+    """A table of posts from (label, text) pairs."""
+    rows = [(row_id, batch_no, *record) for row_id, record in enumerate(records, first_id)]
+    return small_table(spark, rows, "row_id long, batch_no long, label int, text string")
+
+
+def vectors_of(spark, texts, bits=18):
+    """Unlabelled vectors of the given texts, with ids from 0."""
+    return features.vectorize(posts_of(spark, [(None, text) for text in texts]), (), bits)
+
+
+def as_dict(weights, slot=0):
+    chosen = weights.slots(slot)
+    return dict(zip(chosen.features.tolist(), chosen.values[:, 0].tolist()))
+
+
+def weights_of(*slots):
+    """`Weights` from one {bucket: value} dict per slot."""
+    return Weights.side_by_side(
+        [
+            Weights.summed(np.array(list(slot), np.int64), np.array([*slot.values()])[:, None])
+            for slot in slots
+        ]
+    )

@@ -8,3 +8,49 @@ from moodmill.plans.registry import QUERIES
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_runs_without_cross_joins_or_row_wise_python(result):
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in result.plan]
+
+
+@pytest.mark.needs_rows
+@pytest.mark.parametrize(
+    "query",
+    [
+        "clean_text",
+        "token_trace",
+        "hashed_term_counts",
+        "l2_normalize",
+        "nb_predict",
+        "linear_predict",
+        "kmeans_assign",
+        "svd_shared_axes",
+    ],
+)
+def test_row_wise_work_scans_each_text_once_and_needs_no_shuffle(result):
+    # The only exchange is the one that spreads a small table over the cores.
+    assert result.plan.count("Exchange") == result.plan.count("REPARTITION_BY_NUM") <= 1
+    assert result.plan.count("regexp_extract_all") == 1
+    assert "posted_at" not in result.plan
+
+
+@pytest.mark.needs_rows
+@pytest.mark.parametrize(
+    "query",
+    [
+        "class_metrics",
+        "classifier_agreement",
+        "majority_vote",
+        "nb_calibration",
+        "confident_errors",
+        "top_weighted_terms",
+        "model_coverage",
+        "approx_margin_quantiles",
+        "stored_model_grid_eval",
+        "model_version_flips",
+        "cluster_accuracy",
+        "term_dictionary",
+        "hash_collision_report",
+        "approx_vocabulary_size",
+        "approx_frequent_terms",
+    ],
+)
+def test_reports_scan_each_text_once_however_many_models_they_apply(result):
+    assert result.plan.count("regexp_extract_all") == 1
