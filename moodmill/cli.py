@@ -1,15 +1,15 @@
 """Train and evaluate sentiment classifiers and clusters on a feed of posts."""
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.models import ModelKey, cluster_key
-from moodmill.operators import inspection
+from moodmill.operators import model_reports
 from moodmill.operators.sampling import EXPORT_LIMIT
 from moodmill.plans.registry import QUERIES
 from moodmill.session import build_session
@@ -74,7 +74,7 @@ def _run_classifier_job(
         args.batch_size or CLASSIFIER_BATCH_SIZE,
         _limits(args),
     )
-    return log.orderBy("batch_no", "classifier", ascending=[False, True])
+    return log.orderBy(F.desc("batch_no"), "classifier")
 
 
 def train_classifiers(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,9 +89,10 @@ def evaluate_classifiers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn two clusters batch by batch, and show how the centres moved."""
-    feed, store = open_feed(spark, args), ModelStore(spark, args.store)
-    clusters.train_clusters(feed, store, _stop_words(spark, args), _cluster_key(args), _limits(args))
-    return inspection.centre_movement(store).orderBy("batch_no", "cluster", ascending=[False, True])
+    feed, store, key = open_feed(spark, args), ModelStore(spark, args.store), _cluster_key(args)
+    stop_words = _stop_words(spark, args)
+    clusters.train_clusters(feed, store, stop_words, key, _limits(args), state_dir=args.state)
+    return model_reports.centre_movement(store, key).orderBy(F.desc("batch_no"), "cluster")
 
 
 def evaluate_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -105,7 +106,7 @@ def evaluate_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
         _limits(args),
         args.points_per_batch,
     )
-    return export.accuracy().orderBy("batch_no", ascending=False)
+    return export.accuracy().orderBy(F.desc("batch_no"))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -139,7 +140,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _host_and_port(text: str) -> tuple[str, int]:
     address = urlsplit(f"//{text}")
     if not address.hostname or not address.port:
-        raise argparse.ArgumentTypeError(f"expected HOST:PORT, got {text!r}")
+        raise ArgumentTypeError(f"expected HOST:PORT, got {text!r}")
     return address.hostname, address.port
 
 
@@ -195,7 +196,8 @@ def build_parser() -> ArgumentParser:
 
     add_command(train_classifiers, _batch_job_options, _output_option)
     add_command(evaluate_classifiers, _batch_job_options, _output_option)
-    add_command(train_clusters, _batch_job_options)
+    clustering = add_command(train_clusters, _batch_job_options)
+    clustering.add_argument("--state", help="folder for the progress; default: inside the store")
     exporting = add_command(evaluate_clusters, _batch_job_options, _output_option)
     exporting.add_argument("--points-per-batch", type=int, default=EXPORT_LIMIT)
     ingesting = add_command(ingest, _feed_options, _output_option)

@@ -45,7 +45,8 @@ def for_each_of(summary: DataFrame, name: str, values: Sequence[int | str]) -> D
 
 def pairwise_agreement(margins: DataFrame, classifiers: Sequence[str]) -> DataFrame:
     """For every two classifiers, who is right on the same posts, and McNemar's statistic."""
-    verdicts = [(predicted_label(F.col(name)) == F.col("label")).alias(name) for name in classifiers]
+    label = F.col("label")
+    verdicts = [(predicted_label(F.col(name)) == label).alias(name) for name in classifiers]
     pairs = [
         F.struct(
             F.lit(a).alias("classifier_a"),
@@ -62,6 +63,7 @@ def pairwise_agreement(margins: DataFrame, classifiers: Sequence[str]) -> DataFr
         "both_wrong": "NOT a AND NOT b",
     }
     agreed, disagreed = F.expr("both_right + both_wrong"), F.expr("only_a_right + only_b_right")
+    lead = F.expr("only_a_right - only_b_right")
     return (
         margins.groupBy(*verdicts)
         .agg(F.count("*").alias("n"))
@@ -69,26 +71,24 @@ def pairwise_agreement(margins: DataFrame, classifiers: Sequence[str]) -> DataFr
         .groupBy("classifier_a", "classifier_b")
         .agg(*(F.expr(f"sum(if({test}, n, 0))").alias(name) for name, test in outcomes.items()))
         .withColumn("agreement", agreed / (agreed + disagreed))
-        .withColumn("mcnemar", F.try_divide(F.expr("pow(only_a_right - only_b_right, 2)"), disagreed))
+        .withColumn("mcnemar", F.try_divide(F.pow(lead, 2), disagreed))
     )
 
 
 def majority_vote(margins: DataFrame, classifiers: Sequence[str]) -> DataFrame:
-    """Per batch, the quality of the label that most classifiers predict, and how often all agree."""
+    """Per batch, the quality of the majority's label, and how often all classifiers agree."""
     votes = sum((predicted_label(F.col(name)) == POSITIVE).cast("int") for name in classifiers)
     majority = F.when(2 * F.col("votes") > len(classifiers), POSITIVE).otherwise(NEGATIVE)
     unanimous = F.col("votes").isin(0, len(classifiers))
+    is_right = F.expr("prediction = label")
+    agreed = {"n_unanimous": unanimous, "n_unanimous_right": unanimous & is_right}
     return (
         margins.withColumn("votes", votes)
         .withColumn("prediction", majority)
         .groupBy("batch_no")
-        .agg(
-            *metrics.confusion_counts(),
-            F.count_if(unanimous).alias("n_unanimous"),
-            F.count_if(unanimous & F.expr("prediction = label")).alias("n_unanimous_right"),
-        )
+        .agg(*metrics.confusion_counts(), *(F.count_if(c).alias(n) for n, c in agreed.items()))
         .withColumns(metrics.class_metrics())
-        .select("batch_no", *metrics.CONFUSION, *metrics.METRICS, "n_unanimous", "n_unanimous_right")
+        .select("batch_no", *metrics.CONFUSION, *metrics.METRICS, *agreed)
     )
 
 
@@ -98,7 +98,8 @@ def _margin_ladder(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == NEGATIVE).alias("n_0"),
         F.count_if(F.col("label") == POSITIVE).alias("n_4"),
     )
-    ranged = checkpoint(counts).dropna().withColumn("range", F.floor(F.col("margin") / MARGIN_RANGE))
+    margin_range = F.floor(F.col("margin") / MARGIN_RANGE)
+    ranged = checkpoint(counts).dropna().withColumn("range", margin_range)
     totals = {"below_0": "n_0", "below_4": "n_4"}
     return with_totals_before(ranged, ["classifier"], ["range", "margin"], totals)
 

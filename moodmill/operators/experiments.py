@@ -3,7 +3,6 @@
 `train` and `test` are labelled posts. The models of a series share their scans of the data.
 """
 
-import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from itertools import batched
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from moodmill.functions import metrics
 from moodmill.functions.arrays import tagged
 from moodmill.functions.vectors import buckets
-from moodmill.models import COUNT, Model, ModelKey, bucket_count, decision_score
+from moodmill.models import COUNT, Model, ModelKey, bucket_count, classifier_keys, decision_score
 from moodmill.operators import bayes, evaluation, features, online, scoring
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.operators.ranking import preceding, sum_over, with_totals_before
+from moodmill.operators.ranking import preceding, sum_over
 from moodmill.settings import FEATURE_BITS
 from moodmill.storage.reuse import checkpoint
 from moodmill.storage.tables import small_table
@@ -28,10 +27,6 @@ MODELS_PER_SCAN = 32
 # The hash width of a vector that stands for itself at every width.
 ANY_WIDTH = 0
 
-# Re-cut batches are scored in segments of consecutive posts, one task handling whole segments.
-MIN_SEGMENT_ROWS = 10_000
-MAX_SEGMENT_ROWS = 1_000_000
-
 
 def _pooled(predictions: DataFrame, variant: str, values: Sequence[int | str]) -> DataFrame:
     """Confusion counts and accuracy for each value of `variant`, also without any test post."""
@@ -51,10 +46,8 @@ def prequential_metrics(vectors: DataFrame) -> DataFrame:
 
 def online_prequential_metrics(train: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The same as `prequential_metrics` for all three classifiers, from a single training pass."""
-    blanks = [Model.blank(ModelKey(name)) for name in online.DEFAULT_RULES]
-    history = online.learn_in_batch_order(
-        blanks, list(online.DEFAULT_RULES.values()), train, stop_words
-    )
+    blanks = [Model.blank(key) for key in classifier_keys()]
+    history = online.learn_in_batch_order(blanks, train, stop_words)
     counts = small_table(
         train.sparkSession,
         (
@@ -98,12 +91,12 @@ def learning_curve(train: DataFrame, test: DataFrame) -> DataFrame:
     counts = evaluation.confusion_matrix(
         reduce(DataFrame.unionByName, results, no_predictions), "batch_no"
     )
-    return (
-        learned.join(counts, "batch_no", "left").fillna(0).withColumn("accuracy", metrics.accuracy())
-    )
+    curve = learned.join(counts, "batch_no", "left").fillna(0)
+    return curve.withColumn("accuracy", metrics.accuracy())
 
 
 def _test_after_batches(masses: DataFrame, test: DataFrame, batches: list[int]) -> DataFrame:
+    """Predict `test` with the model after each of `batches`, joined as one column per model."""
     history = Window.partitionBy("feature").orderBy("batch_no")
     until_next_change = F.filter(
         F.lit(batches),
@@ -138,10 +131,11 @@ def hash_width_sweep(
     """
 
     def per_width(rows: DataFrame) -> DataFrame:
-        applies_to = F.when(F.col("bits") == ANY_WIDTH, F.lit(list(widths))).otherwise(F.array("bits"))
+        applies_to = F.when(F.col("bits") == ANY_WIDTH, F.lit(list(widths)))
+        low_bits = F.expr("if(feature < 0, feature, feature % (1 << feature_bits))")
         return (
-            rows.withColumn("feature_bits", F.explode(applies_to))
-            .withColumn("feature", F.expr("if(feature < 0, feature, feature % (1 << feature_bits))"))
+            rows.withColumn("feature_bits", F.explode(applies_to.otherwise(F.array("bits"))))
+            .withColumn("feature", low_bits)
             .drop("bits")
         )
 
@@ -219,7 +213,7 @@ def linear_setting_sweep(
 ) -> DataFrame:
     """Test results of one blank model per (classifier, setting), all trained in one pass."""
     blanks = [Model.blank(ModelKey(classifier)) for classifier, _ in rules]
-    models = online.fit_in_batch_order(blanks, list(rules.values()), train, stop_words)
+    models = online.fit_in_batch_order(blanks, train, stop_words, list(rules.values()))
     scores = {str(place): decision_score(model) for place, model in enumerate(models)}
     margins = scoring.with_scores(features.vectorize(test, stop_words), scores)
     predictions = scoring.stack_margins(margins, list(scores), "place")
@@ -233,88 +227,3 @@ def linear_setting_sweep(
         *metrics.CONFUSION,
         "accuracy",
     )
-
-
-def batch_size_sweep(
-    train: DataFrame, stop_words: Collection[str], batch_sizes: Sequence[int]
-) -> DataFrame:
-    """Re-cut the posts into batches of each size and score every batch before it is learned.
-
-    Here the number of models grows with the data, so they are never tabulated. The sequence is
-    split into segments that hold whole batches of every size. Each segment gets the masses of all
-    earlier ones and adds its own posts by windows, without any further shuffle.
-    """
-    common = math.lcm(*batch_sizes)
-    if common > MAX_SEGMENT_ROWS:
-        raise ValueError(f"the batch sizes need a common multiple of at most {MAX_SEGMENT_ROWS}")
-    segment_rows = common * math.ceil(MIN_SEGMENT_ROWS / common)
-    segment = F.expr(f"position div {segment_rows}")
-    numbered = _with_position(train).withColumn("segment", segment).repartition("segment")
-    vectors = checkpoint(
-        features.vectorize(numbered, stop_words).select("segment", "position", "label", "vector")
-    )
-
-    names = [str(size) for size in batch_sizes]
-    steps = checkpoint(
-        scoring.stack_margins(_margins_by_batch_size(vectors, batch_sizes), names, "batch_size")
-        .withColumn("batch_size", F.col("batch_size").cast("long"))
-        .groupBy("batch_size", F.expr("position div batch_size + 1 AS step"))
-        .agg(*metrics.hit_counts())
-    )
-    pooled = with_totals_before(
-        steps.where("step > 1").withColumn("stretch", F.shiftright("step", 16)),
-        ["batch_size"],
-        ["stretch", "step"],
-        {"rows_before": "n_rows", "correct_before": "n_correct"},
-    )
-    return pooled.selectExpr(
-        "batch_size",
-        "step",
-        "n_rows",
-        "n_correct",
-        "n_correct / n_rows AS accuracy",
-        "(correct_before + n_correct) / (rows_before + n_rows) AS accuracy_so_far",
-    )
-
-
-def _with_position(posts: DataFrame) -> DataFrame:
-    """Number the posts from 0 by (batch_no, row_id). Ids are unique, so id ranges are bounded."""
-    ranged = posts.withColumns(
-        {"coarse": F.shiftright("row_id", 38), "fine": F.shiftright("row_id", 16), "one": F.lit(1)}
-    )
-    levels = ["batch_no", "coarse", "fine", "row_id"]
-    return with_totals_before(ranged, [], levels, {"position": "one"}).drop("coarse", "fine", "one")
-
-
-def _margins_by_batch_size(vectors: DataFrame, batch_sizes: Sequence[int]) -> DataFrame:
-    per_segment = checkpoint(bayes.label_masses(vectors, "segment"))
-    earlier = {f"earlier_{name}": name for name in bayes.MASSES}
-    carried_in = with_totals_before(
-        per_segment.withColumn("stretch", F.shiftright("segment", 14)),
-        ["feature"],
-        ["stretch", "segment"],
-        earlier,
-    ).select("segment", "feature", *(F.col(total).alias(name) for total, name in earlier.items()))
-
-    # What is carried in has no position, so it sorts ahead of the segment's first batch.
-    rows = (
-        bayes.evidence(vectors, "segment", "position")
-        .withColumns(bayes.value_by_label())
-        .unionByName(carried_in, allowMissingColumns=True)
-        .repartition("segment")
-    )
-    parts = {}
-    for size in batch_sizes:
-        earlier_batches = (
-            Window.partitionBy("segment", "feature")
-            .orderBy(F.expr(f"position div {size}"))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        masses = {f"{name}_{size}": F.sum(name).over(earlier_batches) for name in bayes.MASSES}
-        rows = rows.withColumns(masses)
-        parts[str(size)] = F.col("value") * bayes.log_odds(masses=list(masses))
-    return (
-        rows.where(F.col("position").isNotNull())
-        .groupBy("segment", "position", "label")
-        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
-    )

@@ -35,6 +35,11 @@ def vectorize(posts: DataFrame, stop_words: Collection[str], bits: int = FEATURE
     return with_vector(with_terms(posts, stop_words), bits).drop("terms")
 
 
+def n_buckets(vectors: DataFrame) -> int:
+    """The length of the `vector` column, which MLlib notes in the column's metadata."""
+    return vectors.schema["vector"].metadata["ml_attr"]["num_attrs"]
+
+
 def with_feature(vocabulary: DataFrame, bits: int = FEATURE_BITS) -> DataFrame:
     """Add `feature`, the bucket of each `term`; a null term has none."""
     alone = vocabulary.withColumn("alone", F.array_compact(F.array("term")))

@@ -1,4 +1,4 @@
-"""Looking into saved models: what they know, how they compare, and how they changed."""
+"""Trying saved classifiers on posts: which words they go by, and how their versions compare."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
@@ -6,24 +6,16 @@ from functools import reduce
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
-from moodmill.functions.labels import label_of_slot, predicted_label
-from moodmill.models import CLASSIFIERS, KM, LinearScore, Model, ModelKey, Weights, decision_score
+from moodmill.functions.labels import predicted_label
+from moodmill.models import CLASSIFIERS, LinearScore, Model, Weights, decision_score
 from moodmill.operators import evaluation, features, scoring, vocabulary
-from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import top_rows
 from moodmill.settings import LABELS, POSITIVE
-from moodmill.storage.model_store import (
-    ModelCatalog,
-    ModelStore,
-    has_key,
-    n_learned,
-    rows_of_slot,
-    version_history,
-)
+from moodmill.storage.model_store import ModelCatalog, n_learned, version_history
 
 # Versions loaded, and applied in one scan of the posts.
 VERSIONS_PER_SCAN = 32
@@ -79,7 +71,13 @@ def coverage(
     )
 
 
-def _with_predictions(terms: DataFrame, catalog: ModelCatalog, versions: Sequence[Row]) -> DataFrame:
+def _is_trained_classifier() -> Column:
+    return F.col("model").isin(*CLASSIFIERS) & (n_learned() > 0)
+
+
+def _with_predictions(
+    terms: DataFrame, catalog: ModelCatalog, versions: Sequence[Row]
+) -> DataFrame:
     """Add `predictions`, a map from each version's id to its label, hashing once per width."""
     models = dict(zip((version.model_id for version in versions), catalog.load(versions)))
     for bits in sorted({model.key.feature_bits for model in models.values()}):
@@ -94,7 +92,7 @@ def _with_predictions(terms: DataFrame, catalog: ModelCatalog, versions: Sequenc
     return terms.select("label", predictions.alias("predictions"))
 
 
-def _in_scans(versions: Sequence, size: int) -> list[Sequence]:
+def _in_scans(versions: Sequence[Row], size: int) -> list[Sequence[Row]]:
     """The versions in groups; one empty group if there are none, so that results keep a schema."""
     return list(batched(versions, size)) or [()]
 
@@ -103,7 +101,7 @@ def rank_current_classifiers(
     labelled: DataFrame, stop_words: Collection[str], catalog: ModelCatalog
 ) -> DataFrame:
     """Test the current version of every classifier and setting, and rank them by accuracy."""
-    current = catalog.current_versions().where(F.col("model").isin(*CLASSIFIERS) & (n_learned() > 0))
+    current = catalog.current_versions().where(_is_trained_classifier())
     terms = features.with_terms(labelled, stop_words)
     scans = [
         _with_predictions(terms, catalog, versions).select(
@@ -127,7 +125,7 @@ def version_flips(
     labelled: DataFrame, stop_words: Collection[str], catalog: ModelCatalog
 ) -> DataFrame:
     """For each trained classifier version, the posts it fixed or broke against the one before."""
-    trained = catalog.versions().where(F.col("model").isin(*CLASSIFIERS) & (n_learned() > 0))
+    trained = catalog.versions().where(_is_trained_classifier())
     history = trained.withColumn("previous_id", F.lag("model_id").over(version_history())).collect()
     by_id = {version.model_id: version for version in history}
     successors = [version for version in history if version.previous_id is not None]
@@ -160,95 +158,3 @@ def version_flips(
     return counts.join(names, "model_id").select(
         "model_id", "previous_id", "classifier", "n_rows", "n_correct", "n_fixed", "n_broken"
     )
-
-
-def current_masses(catalog: ModelCatalog, key: ModelKey) -> DataFrame:
-    """The current naive Bayes masses, each with its label's `n_docs` and `total` mass."""
-    masses = catalog.current_weights(key)
-    totals = masses.groupBy("slot").agg(F.sum("weight").alias("total"))
-    return masses.join(broadcast_if_small(totals, len(LABELS)), "slot").select(
-        label_of_slot(F.col("slot")).alias("label"),
-        "feature",
-        F.col("weight").alias("mass"),
-        rows_of_slot(F.col("slot")).alias("n_docs"),
-        "total",
-    )
-
-
-def current_centres(store: ModelStore, key: ModelKey) -> DataFrame:
-    """The current centres' coordinates, with each cluster's `n_rows` and its `origin` as JSON."""
-    return store.current_weights(key).select(
-        F.col("slot").alias("cluster"),
-        "feature",
-        F.col("weight").alias("value"),
-        rows_of_slot(F.col("slot")).alias("n_rows"),
-        F.get("origins", "slot").alias("origin"),
-    )
-
-
-def mass_history(store: ModelStore, key: ModelKey) -> DataFrame:
-    """Per saved naive Bayes `version`, from 0, and label: its posts, buckets and total mass."""
-    sizes = [F.count("*").alias("n_features"), F.sum("weight").alias("total")]
-    return (
-        store.versions()
-        .where(has_key(key))
-        .withColumn("version", F.row_number().over(version_history()).cast("long") - 1)
-        .select("*", F.posexplode(F.array("rows_0", "rows_1")).alias("slot", "n_docs"))
-        .join(store.weights().groupBy("model_id", "slot").agg(*sizes), ["model_id", "slot"], "left")
-        .withColumn("label", label_of_slot(F.col("slot")))
-        .select("version", "label", "batch_no", "n_docs", "n_features", "total")
-        .fillna(0, ["n_features", "total"])
-    )
-
-
-def cluster_versions(catalog: ModelCatalog) -> DataFrame:
-    """The saved cluster models, with `version_no` and the id of the version that follows."""
-    return (
-        catalog.versions()
-        .where(F.col("model") == KM)
-        .withColumn("version_no", F.row_number().over(version_history()))
-        .withColumn("next_id", F.lead("model_id").over(version_history()))
-    )
-
-
-def centre_changes(catalog: ModelCatalog) -> DataFrame:
-    """Every saved centre coordinate, and its `change` since the version before."""
-    versions = cluster_versions(catalog)
-    # A coordinate counts for its own version and against the next, which spares an outer join.
-    roles = F.expr("stack(2, model_id, weight, weight, next_id, 0D, -weight)")
-    coordinates = (
-        catalog.weights()
-        .join(versions.select("model_id", "next_id"), "model_id")
-        .select(F.col("slot").alias("cluster"), "feature", roles.alias("model_id", "value", "change"))
-        .groupBy("model_id", "cluster", "feature")
-        .agg(F.sum("value").alias("value"), F.sum("change").alias("change"))
-    )
-    return coordinates.join(versions, "model_id").select(
-        "model_id",
-        "cluster",
-        "feature",
-        "version_no",
-        rows_of_slot(F.col("cluster")).alias("n_rows"),
-        "value",
-        "change",
-    )
-
-
-def centre_movement(store: ModelCatalog) -> DataFrame:
-    """For every version that a streaming run saved, what each centre received and how it moved."""
-    shapes = (
-        centre_changes(store)
-        .groupBy("model_id", "cluster")
-        .agg(F.expr("sum(value * value) AS sq_norm"), F.expr("sqrt(sum(change * change)) AS moved"))
-    )
-    rows = F.array("rows_0", "rows_1")
-    return (
-        cluster_versions(store)
-        .withColumn("rows_before", F.lag(rows).over(version_history()))
-        .where(F.col("batch_no").isNotNull())
-        .select("*", F.posexplode(rows).alias("cluster", "n_rows"))
-        .withColumn("n_assigned", F.expr("n_rows - coalesce(rows_before[cluster], 0)"))
-        .join(shapes, ["model_id", "cluster"], "left")
-        .select("batch_no", "cluster", "n_assigned", "n_rows", "sq_norm", "moved")
-        .fillna(0.0)
-    )

@@ -1,4 +1,4 @@
-"""The one place that decides whether the small side of a join is broadcast."""
+"""Deciding, by its size, whether the small side of a join is broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

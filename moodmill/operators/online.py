@@ -179,9 +179,13 @@ def sharded(
 
 
 def learn_batch(
-    models: Sequence[Model], rules: Sequence[Rule], shards: VectorBlocks, n_batch: int
+    models: Sequence[Model], shards: VectorBlocks, n_batch: int, rules: Sequence[Rule] = ()
 ) -> list[Learned]:
-    """Test every model on the `n_batch` posts in `shards`, then let it learn them, in one pass."""
+    """Test every model on the `n_batch` posts in `shards`, then let it learn them, in one pass.
+
+    `rules` has one rule per model. Without it, each model follows the default rule of its kind.
+    """
+    rules = rules or [DEFAULT_RULES[model.key.model] for model in models]
     learners, matrices = [], []
     for model, rule in zip(models, rules, strict=True):
         margin, n_slots = decision_score(model), model.weights.n_slots
@@ -223,7 +227,10 @@ def _updated(model: Model, rule: Rule, total: Weights) -> Learned:
 
 
 def learn_in_batch_order(
-    models: Sequence[Model], rules: Sequence[Rule], posts: DataFrame, stop_words: Collection[str]
+    models: Sequence[Model],
+    posts: DataFrame,
+    stop_words: Collection[str],
+    rules: Sequence[Rule] = (),
 ) -> Iterator[tuple[int, list[Learned]]]:
     """Each `batch_no` of the labelled `posts` in turn, and what models of one width made of it."""
     sizes = sorted(posts.groupBy("batch_no").count().collect())
@@ -236,16 +243,19 @@ def learn_in_batch_order(
     n_posts = sum(n_batch for _, n_batch in sizes)
     with sharded(numbered, n_posts, stop_words, models[0].key.feature_bits) as shards:
         for part, (batch_no, n_batch) in enumerate(sizes):
-            steps = learn_batch(models, rules, shards.of_part(part), n_batch)
+            steps = learn_batch(models, shards.of_part(part), n_batch, rules)
             models = [step.model for step in steps]
             yield batch_no, steps
 
 
 def fit_in_batch_order(
-    models: Sequence[Model], rules: Sequence[Rule], posts: DataFrame, stop_words: Collection[str]
+    models: Sequence[Model],
+    posts: DataFrame,
+    stop_words: Collection[str],
+    rules: Sequence[Rule] = (),
 ) -> list[Model]:
     """The models at the end of `learn_in_batch_order`."""
     fitted = list(models)
-    for _, steps in learn_in_batch_order(models, rules, posts, stop_words):
+    for _, steps in learn_in_batch_order(models, posts, stop_words, rules):
         fitted = [step.model for step in steps]
     return fitted

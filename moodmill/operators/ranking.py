@@ -17,6 +17,8 @@ from moodmill.storage.reuse import checkpoint
 MAX_SORTED_ROWS = 20_000
 SPLIT_BITS = 10
 
+MERGE_LANES = 256
+
 
 def preceding(partition: Sequence[str], *order: str | Column) -> WindowSpec:
     """The rows of a partition that come before the current one."""
@@ -29,14 +31,25 @@ def sum_over(amount: str | Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(window), F.lit(0))
 
 
+def merge_lane() -> Column:
+    """An extra grouping key under which a group's per-partition results are merged first.
+
+    Otherwise one task would receive a sketch, or a top list, from every input partition.
+    """
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first `k` rows of each group, with their `place`.
+    """The first `k` rows of each group, with their `place`. `order` must not have ties.
 
-    For `k` up to 1,000 Spark applies the limit within every input partition before it shuffles,
-    so the final sort sees `k` rows per partition however large the group is.
+    The best of each lane are found first, so a group's final sort sees `k * MERGE_LANES` rows at
+    most. For `k` up to 1,000, Spark also applies the limit in every partition before it shuffles.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    rows = rows.select("*", merge_lane())
+    for partition in ([*group, "lane"], group):
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.drop("lane")
 
 
 def with_totals_before(
@@ -108,11 +121,9 @@ def mark_lowest(
 def _histogram(keys: DataFrame, shift: Column, *kept: str) -> DataFrame:
     """Per batch, the size and the bounds of each range of positions that agree above `shift`."""
     high_bits = F.call_function("shiftright", F.col("position"), shift.cast("int"))
-    return (
-        keys.groupBy("batch_no", *kept, high_bits.alias("range"))
-        .agg(F.expr("count(*) AS n"), F.expr("min(position) AS low"), F.expr("max(position) AS high"))
-        .drop("range")
-    )
+    bounds = [F.min("position").alias("low"), F.max("position").alias("high")]
+    ranges = keys.groupBy("batch_no", *kept, high_bits.alias("range"))
+    return ranges.agg(F.count("*").alias("n"), *bounds).drop("range")
 
 
 def _range_with_wanted_row(histogram: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null, predicted_label
 from moodmill.functions.vectors import cells, coordinate_sum, squared_length
-from moodmill.models import LinearScore, Model, Weights, decision_score
+from moodmill.models import LinearScore, Model, Weights, bucket_count, decision_score
+from moodmill.operators.features import n_buckets
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.settings import TIE
 
@@ -47,10 +48,11 @@ def join_dot_products(
 def with_scores(vectors: DataFrame, scores: Mapping[str, LinearScore]) -> DataFrame:
     """Add one column per score.
 
-    Normally this is a projection, without shuffle or state, so it also applies to a stream.
+    This is a projection, without shuffle or state, unless there are too many weights to ship. A
+    stream cannot be regrouped by post, so there the hash width alone bounds what is shipped.
     """
     n_weights = sum(len(score.weights.features) for score in scores.values())
-    can_ship = n_weights <= MAX_SHIPPED_WEIGHTS
+    can_ship = n_weights <= MAX_SHIPPED_WEIGHTS or vectors.isStreaming
     dotted = (_shipped_dot_products if can_ship else _joined_dot_products)(vectors, scores)
     columns = {}
     for name, score in scores.items():
@@ -61,12 +63,11 @@ def with_scores(vectors: DataFrame, scores: Mapping[str, LinearScore]) -> DataFr
 
 
 def _shipped_dot_products(vectors: DataFrame, scores: Mapping[str, LinearScore]) -> DataFrame:
-    n_buckets = vectors.schema["vector"].metadata["ml_attr"]["num_attrs"]
     weighted = vectors
     for name, score in scores.items():
         features, values = score.weights.features, score.weights.values[:, 0]
         weighted = ElementwiseProduct(
-            scalingVec=SparseVector(n_buckets, features, values),
+            scalingVec=SparseVector(n_buckets(vectors), features, values),
             inputCol="vector",
             outputCol=name,
         ).transform(weighted)
@@ -85,6 +86,9 @@ def _joined_dot_products(vectors: DataFrame, scores: Mapping[str, LinearScore])
 
 def with_margins(vectors: DataFrame, classifiers: Sequence[Model]) -> DataFrame:
     """Add each classifier's margin, in a column named after it."""
+    for model in classifiers:
+        if bucket_count(model.key.feature_bits) != n_buckets(vectors):
+            raise ValueError(f"{model.key} does not fit vectors of {n_buckets(vectors)} buckets")
     return with_scores(vectors, {model.key.model: decision_score(model) for model in classifiers})
 
 

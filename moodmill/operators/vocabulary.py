@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import text
 from moodmill.operators import evaluation, features
+from moodmill.operators.ranking import merge_lane
 from moodmill.settings import FEATURE_BITS, LABELS
 from moodmill.storage.reuse import checkpoint
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
-# The sketches of a group's input partitions are merged in this many lanes before they meet.
-MERGE_LANES = 256
-
 
 def _uses(posts: DataFrame, stop_words: Collection[str], *kept: str | Column) -> DataFrame:
     """One row per use of a term, and one with a null term for a post that has none."""
@@ -24,10 +22,6 @@ def _uses(posts: DataFrame, stop_words: Collection[str], *kept: str | Column) ->
     return listed.withColumn("term", F.explode_outer("terms")).drop("terms")
 
 
-def _merge_lane() -> Column:
-    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
-
-
 def term_frequencies(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Per term, its uses and the posts that hold it, in all and per label."""
     # A post lists its terms twice: once with repeats, to count uses, then once without.
@@ -107,7 +101,7 @@ def growth(posts: DataFrame, stop_words: Collection[str], bits: int = FEATURE_BI
 def approximate_size(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """HyperLogLog estimates of the distinct terms per batch and so far. No term is shuffled."""
     return (
-        _uses(posts, stop_words, "batch_no", _merge_lane())
+        _uses(posts, stop_words, "batch_no", merge_lane())
         .groupBy("batch_no", "lane")
         .agg(F.count("term").alias("n"), F.hll_sketch_agg("term", HLL_REGISTER_BITS).alias("terms"))
         .groupBy("batch_no")
@@ -132,7 +126,7 @@ def frequent_terms(
     """
     tracked, listed = math.ceil(16 / min_share), math.ceil(2 / min_share)
     return (
-        _uses(labelled, stop_words, "label", _merge_lane())
+        _uses(labelled, stop_words, "label", merge_lane())
         .dropna()
         .groupBy("label", "lane")
         .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models import Model
-from moodmill.operators import cluster_quality, features, inspection, kmeans, scoring, svd
+from moodmill.operators import cluster_quality, features, kmeans, model_reports, scoring, svd
 from moodmill.operators.blocks import packed
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
 from moodmill.storage.reuse import cached, checkpoint
@@ -23,7 +23,8 @@ def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
         for cluster, post in enumerate(starts)
         for feature, value in zip(post.vector.indices, post.vector.values)
     ]
-    return small_table(spark, rows, "cluster int, feature int, value double, row_id long, batch_no long")
+    schema = "cluster int, feature int, value double, row_id long, batch_no long"
+    return small_table(spark, rows, schema)
 
 
 def kmeans_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def kmeans_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store, stored = inputs.filled_store(), inputs.clusters()
     store.save([kmeans.fit_in_batch_order(stored, inputs.vectors(TRAIN))])
-    return inspection.current_centres(store, stored.key).drop("origin")
+    return model_reports.current_centres(store, stored.key).drop("origin")
 
 
 def kmeans_converged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of every saved cluster model, and how they changed since the save before."""
-    return inspection.centre_changes(Inputs(spark, data_dir).catalog)
+    return model_reports.centre_changes(Inputs(spark, data_dir).catalog)
 
 
 def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:

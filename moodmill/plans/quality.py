@@ -83,7 +83,9 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_weighted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 words that push each classifier hardest towards each label."""
     inputs = Inputs(spark, data_dir)
-    return inspection.top_weighted_terms(inputs.posts(TEST), inputs.stop_words, inputs.classifiers())
+    return inspection.top_weighted_terms(
+        inputs.posts(TEST), inputs.stop_words, inputs.classifiers()
+    )
 
 
 def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 SELECT
     batch_no,
     coalesce(
-        list_sort(list(DISTINCT feature0) FILTER (feature0 IS NOT NULL AND feature1 IS NOT NULL)), []
+        list_sort(list(DISTINCT feature0) FILTER (feature0 IS NOT NULL AND feature1 IS NOT NULL)),
+        []
     ) AS classes,
     count(*) AS n_rows,
     count(*) FILTER (feature1 IS NULL) AS n_no_text,

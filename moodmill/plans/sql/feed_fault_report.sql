@@ -1,6 +1,8 @@
 WITH feed AS (FROM test_feed),
 ${rejects},
-sizes AS (SELECT batch_no, count(*) AS n_lines, sum(len(members)) AS n_records FROM lines GROUP BY ALL)
+sizes AS (
+    SELECT batch_no, count(*) AS n_lines, sum(len(members)) AS n_records FROM lines GROUP BY ALL
+)
 SELECT
     batch_no,
     fault,

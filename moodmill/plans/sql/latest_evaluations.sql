@@ -1,5 +1,6 @@
 WITH ${evaluation_entries}
-SELECT classifier, features, batch_size, batch_no, file_id, line_no, accuracy, cm00, cm04, cm40, cm44
+SELECT
+    classifier, features, batch_size, batch_no, file_id, line_no, accuracy, cm00, cm04, cm40, cm44
 FROM entries
 WHERE is_consistent
 QUALIFY row_number() OVER (

@@ -2,7 +2,9 @@ WITH ${test_posts},
 ${terms},
 ${hashes},
 ${default_models},
-masses AS (SELECT model, slot, feature, weight FROM default_models JOIN model_weights USING (model_id)),
+masses AS (
+    SELECT model, slot, feature, weight FROM default_models JOIN model_weights USING (model_id)
+),
 vocabulary AS (
     SELECT term, default_feature AS feature, count(DISTINCT row_id) AS n_rows
     FROM posts JOIN terms USING (text) JOIN hashes USING (term)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models import NB, SLOTS, Model, ModelKey, classifier_keys, cluster_key
-from moodmill.operators import bayes, evaluation, inspection
+from moodmill.operators import bayes, evaluation, model_reports
 from moodmill.plans.inputs import TRAIN, Inputs
 from moodmill.storage.background import background_writer
 from moodmill.storage.model_store import KEY_COLUMNS, RESET_TARGETS, has_key
@@ -44,4 +44,4 @@ def model_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
         submit(store.save, [blank])
         for batch_no, model in bayes.fit_batch_by_batch(blank, inputs.labelled_vectors(TRAIN)):
             submit(store.save, [model], batch_no)
-    return inspection.mass_history(store, blank.key)
+    return model_reports.mass_history(store, blank.key)

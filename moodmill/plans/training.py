@@ -9,7 +9,7 @@ from moodmill.operators import (
     bayes,
     experiments,
     features,
-    inspection,
+    model_reports,
     online,
     sampling,
     scoring,
@@ -28,13 +28,12 @@ def nb_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.filled_store()
     (stored,) = store.load_current(ModelKey(NB))
     store.save([bayes.partial_fit(stored, inputs.labelled_vectors(TRAIN))])
-    return inspection.current_masses(store, stored.key)
+    return model_reports.current_masses(store, stored.key)
 
 
 def _one_pass(inputs: Inputs, name: str) -> DataFrame:
     posts = inputs.stored_posts(TRAIN).where(is_labelled())
-    blank, rule = Model.blank(ModelKey(name)), online.DEFAULT_RULES[name]
-    models = online.fit_in_batch_order([blank], [rule], posts, inputs.stop_words)
+    models = online.fit_in_batch_order([Model.blank(ModelKey(name))], posts, inputs.stop_words)
     inputs.empty_store().save(models)
     predictions = scoring.classify(inputs.vectors(TEST), models)
     return predictions.select("row_id", "label", "margin", "prediction")

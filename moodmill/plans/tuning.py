@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.functions import text
 from moodmill.functions.labels import is_labelled
 from moodmill.models import PA, SGD
-from moodmill.operators import experiments, inspection, online
+from moodmill.operators import experiments, inspection, online, rebatching
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
 from moodmill.plans.text import HASH_WIDTHS
 
@@ -43,7 +43,7 @@ def batch_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes accuracy over time when the same posts are cut into batches of other sizes."""
     inputs = Inputs(spark, data_dir)
     labelled = inputs.stored_posts(TRAIN).where(is_labelled())
-    return experiments.batch_size_sweep(labelled, inputs.stop_words, BATCH_SIZES)
+    return rebatching.batch_size_sweep(labelled, inputs.stop_words, BATCH_SIZES)
 
 
 def nb_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

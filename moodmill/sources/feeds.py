@@ -67,8 +67,8 @@ def text_feed(
     otherwise when their file was last modified.
     """
     files = file_stream(spark, files_per_read).text(folder, recursiveFileLookup=True)
-    named_second = F.regexp_extract("_metadata.file_path", r".*/second=(-?\d+)/", 1).try_cast("long")
-    received_at = F.coalesce(F.timestamp_seconds(named_second), "_metadata.file_modification_time")
+    second = F.regexp_extract("_metadata.file_path", r".*/second=(-?\d+)/", 1).try_cast("long")
+    received_at = F.coalesce(F.timestamp_seconds(second), "_metadata.file_modification_time")
     lines = files.select(received_at.alias("received_at"), F.col("value").alias("payload"))
     return Feed(lines, f"text:{folder}", live)
 

@@ -1,5 +1,6 @@
 """The stored tables: posts, log lines, stop words and exported models."""
 
+import math
 import re
 
 from pyspark.ml.feature import StopWordsRemover
@@ -31,16 +32,19 @@ CONTRACTION_PIECES = """
     ve wasn weren won wouldn y
 """.split()
 
-# Below this many bytes per core, a table has too few row groups to keep every core busy.
-SPREAD_BYTES_PER_CORE = 8 * 2**20
+# With fewer bytes per core than the first, a table has too few row groups to keep every core busy.
+# A partition smaller than the second is not worth a task.
+SPREAD_BELOW_BYTES = 8 * 2**20
+MIN_PARTITION_BYTES = 2**18
 
 
 def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal a small table out to all cores ahead of the costly text work; leave a large one be."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = folders.size_in_bytes(spark, path) < cores * SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores, key) if is_small else rows
+    """Deal a small table out to the cores ahead of the costly text work; leave a large one be."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = folders.size_in_bytes(rows.sparkSession, path)
+    if not MIN_PARTITION_BYTES < size < cores * SPREAD_BELOW_BYTES:
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / MIN_PARTITION_BYTES)), key)
 
 
 def file_stream(spark: SparkSession, files_per_read: int | None) -> DataStreamReader:

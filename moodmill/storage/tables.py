@@ -14,8 +14,8 @@ from moodmill.storage import folders
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a one-partition table. Going through Arrow spares a Python task per use."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
-    return spark.createDataFrame(table).coalesce(1)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(1)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -36,29 +36,34 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
 
 
 class LoadFolder:
-    """A folder of numbered loads, filled by one job at a time."""
+    """A folder of numbered loads, filled by one job at a time.
+
+    `names` lists the loads, oldest first. The folder is listed once, when it is opened, so adding
+    a load takes no longer after thousands of them.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-
-    def names(self) -> list[str]:
-        """The loads' folder names, oldest first."""
-        return folders.visible_names(self.spark, self.root)
+        self.names = folders.visible_names(spark, root)
+        self._load_ids = {name.partition("-")[2] for name in self.names}
 
     def add(self, load_id: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill the next folder if this load is new, and say whether it was."""
-        names = self.names()
-        is_new = load_id not in (name.partition("-")[2] for name in names)
-        if is_new:
-            folders.publish(self.spark, self.root, f"{len(names):09d}-{load_id}", write)
-        return is_new
+        if load_id in self._load_ids:
+            return False
+        last_number = int(self.names[-1].partition("-")[0]) if self.names else 0
+        name = f"{last_number + 1:09d}-{load_id}"
+        folders.publish(self.spark, self.root, name, write)
+        self.names.append(name)
+        self._load_ids.add(load_id)
+        return True
 
     def read(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         return read_folders(self.spark, [f"{self.root}/{name}" for name in names], schema)
 
     def read_last(self, schema: StructType | str) -> DataFrame:
-        return self.read(self.names()[-1:], schema)
+        return self.read(self.names[-1:], schema)
 
 
 class MergedTable:

@@ -5,7 +5,7 @@ they carry on with the next batch number, and neither learn nor log a batch twic
 """
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row
@@ -48,9 +48,16 @@ def train_classifiers(
             models = store.load_current(*classifier_keys(feature_bits, batch_size))
             last_saved = store.last_batch(group.run_id)
         batches = [b for b in group.batches if b.n_labelled and b.batch_no > last_saved]
-        if batches:
-            with _split_and_sharded(group, batches, stop_words, feature_bits) as shards:
-                models = _train(models, shards, group.in_time(batches), store, log_dir)
+        if not batches:
+            continue
+        with (
+            _split_and_sharded(group, batches, stop_words, feature_bits) as shards,
+            background_writer(feed.spark) as submit,
+        ):
+            for batch in group.in_time(batches):
+                steps = _learn_and_test(models, shards, batch)
+                models = [step.model for step in steps]
+                submit(_log_and_save, batch, steps, store, log_dir)
     return TRAINING_LOG.read(feed.spark, log_dir)
 
 
@@ -69,32 +76,27 @@ def _split_and_sharded(
     return online.sharded(parts, sum(b.n_labelled for b in batches), stop_words, feature_bits)
 
 
-def _train(
-    models: list[Model], shards: VectorBlocks, batches: Iterable[Row], store: ModelStore, log_dir: str
-) -> list[Model]:
-    rules = [online.DEFAULT_RULES[model.key.model] for model in models]
-    with background_writer(store.spark) as submit:
-        for batch in batches:
-            n_holdout = math.ceil(batch.n_labelled / sampling.HOLDOUT_ONE_IN)
-            for part, size in enumerate([batch.n_labelled - n_holdout, n_holdout], 2 * batch.batch_no):
-                steps = online.learn_batch(models, rules, shards.of_part(part), size)
-                models = [step.model for step in steps]
-            submit(_log_and_save, batch, steps, store, log_dir)
-    return models
+def _learn_and_test(
+    models: Sequence[Model], shards: VectorBlocks, batch: Row
+) -> list[online.Learned]:
+    """The models after the whole batch, with their outcomes on its holdout before learning that."""
+    bulk, holdout = shards.of_part(2 * batch.batch_no), shards.of_part(2 * batch.batch_no + 1)
+    n_holdout = math.ceil(batch.n_labelled / sampling.HOLDOUT_ONE_IN)
+    after_bulk = online.learn_batch(models, bulk, batch.n_labelled - n_holdout)
+    return online.learn_batch([step.model for step in after_bulk], holdout, n_holdout)
 
 
 def _log_and_save(
-    batch: Row, holdout_steps: Sequence[online.Learned], store: ModelStore, log_dir: str
+    batch: Row, steps: Sequence[online.Learned], store: ModelStore, log_dir: str
 ) -> None:
-    counts = small_table(
-        store.spark,
-        [(batch.batch_no, m.key.model, m.key.batch_size, *outcomes) for m, outcomes in holdout_steps],
-        HOLDOUT_SCHEMA,
-    )
-    entries = counts.withColumns(metrics.class_metrics())
+    counts = [
+        (batch.batch_no, model.key.model, model.key.batch_size, *outcomes)
+        for model, outcomes in steps
+    ]
+    entries = small_table(store.spark, counts, HOLDOUT_SCHEMA).withColumns(metrics.class_metrics())
     TRAINING_LOG.write(entries, log_dir, output_name(batch.batch_no, batch.batch_no))
     # The save marks the batch as done, so it comes last.
-    store.save([step.model for step in holdout_steps], batch.batch_no, batch.run_id)
+    store.save([step.model for step in steps], batch.batch_no, batch.run_id)
 
 
 def evaluate_classifiers(

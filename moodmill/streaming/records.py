@@ -15,7 +15,9 @@ from moodmill.storage.model_store import ModelCatalog
 from moodmill.storage.tables import LoadFolder, read_folders
 from moodmill.streaming import runner
 
-INGESTED_SCHEMA = "feed string, line_id long, pos int, batch_start timestamp, label int, text string"
+INGESTED_SCHEMA = """
+    feed string, line_id long, pos int, batch_start timestamp, label int, text string
+"""
 SCORED_SCHEMA = """
     line_id long, pos int, received_at timestamp, label int,
     nb_prediction int, sgd_prediction int, pa_prediction int, cluster int
@@ -70,7 +72,7 @@ class RecordTable:
 
     def _read_part(self, part: str, schema: str) -> DataFrame:
         spark = self.loads.spark
-        paths = (f"{self.loads.root}/{name}/{part}" for name in self.loads.names())
+        paths = (f"{self.loads.root}/{name}/{part}" for name in self.loads.names)
         return read_folders(spark, [path for path in paths if folders.exists(spark, path)], schema)
 
 
@@ -99,7 +101,7 @@ def _unseen(lines: DataFrame, name: str, table: RecordTable) -> DataFrame:
     if has_repeats:
         lines = lines.dropDuplicates(["line_id"])
     # The id range reaches the Parquet scan, which then skips nearly all of a long history.
-    known = table.loads.read(table.loads.names(), "feed string, line_id long, pos int").where(
+    known = table.loads.read(table.loads.names, "feed string, line_id long, pos int").where(
         (F.col("feed") == name) & F.col("line_id").between(lowest, highest) & (F.col("pos") <= 0)
     )
     return lines if known.isEmpty() else lines.join(known, "line_id", "left_anti")
@@ -122,9 +124,10 @@ def score_feed(
         # Rejects are scored as empty texts and sorted out on writing, so lines are decoded once.
         posts = feeds.as_posts(feeds.decode(lines)).withColumn("has_text", has_text())
         vectors = features.vectorize(posts.fillna("", "text"), stop_words, feature_bits)
-        scored = scoring.assign_clusters(scoring.with_margins(vectors, classifiers), clusters.weights)
-        kept = ["line_id", "pos", "received_at", "label", "cluster", "has_text", "fault", "raw_line"]
-        return scored.select(*kept, *predictions)
+        margins = scoring.with_margins(vectors, classifiers)
+        record = ["line_id", "pos", "received_at", "label", "has_text", "fault", "raw_line"]
+        assigned = scoring.assign_clusters(margins, clusters.weights)
+        return assigned.select(*record, *predictions, "cluster")
 
     table = RecordTable(feed.spark, table_dir, SCORED_SCHEMA)
     table.follow(feed, convert, F.col("has_text"), time_limit)

@@ -106,7 +106,7 @@ def with_line_ids(lines: DataFrame, landed: LoadFolder) -> DataFrame:
         return lines
     last_ids = (
         landed.read([name], "line_id long").agg(F.max("line_id")).first()[0]
-        for name in reversed(landed.names())
+        for name in reversed(landed.names)
     )
     last_id = next((line_id for line_id in last_ids if line_id is not None), 0)
     placed = lines.withColumns(

@@ -62,7 +62,7 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def query_results(request, spark, data_dir):
-    """Runs each query that a selected test names, a few at a time: at this size they mostly wait."""
+    """Runs the queries of the selected tests a few at a time: at this size they mostly wait."""
 
     def run(name):
         frame = QUERIES[name](spark, data_dir)

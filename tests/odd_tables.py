@@ -47,13 +47,13 @@ WORDS = {
 ODD_TEXTS = [
     None,
     "",
-    " \t　",
+    " \t\u3000",
     "the a I",
     "Great day. I DON'T mind!",
     "@bob #fun http://x.example/y well, so-so a_b",
-    "GOOD\x1fgood\x85bad Café\xa0ÜBER",
+    "GOOD\x1fgood\x85bad\u2028Café\xa0ÜBER",
     "u r 2 gr8 𠮷 𠮷川 ½² ٣٤",
-    "don’t café zero​width 😀 love😀",
+    "don’t cafe\u0301 zero\u200bwidth 😀 love😀",
     "... !!! ?'?",
     "null nan",
     "good " * 3000 + "bad",
@@ -158,8 +158,8 @@ def _models(rng):
         is_linear = model in ("SGD", "PA")
         for slot in [0] if is_linear else [slot for slot in (0, 1) if rows[slot]]:
             for word in rng.sample(vocabulary, 15):
-                weight = rng.uniform(-2, 2) if is_linear else rng.uniform(0.01, 0.2)
-                weights[model_id, slot, murmur3(word) % 2**bits] = weight * (40 if model == "NB" else 1)
+                low, high = {"NB": (0.4, 8), "KM": (0.01, 0.2)}.get(model, (-2, 2))
+                weights[model_id, slot, murmur3(word) % 2**bits] = rng.uniform(low, high)
     return versions, [(*key, weight) for key, weight in weights.items()]
 
 
@@ -190,7 +190,12 @@ def awkward_tables():
         "0.25,0.5,0.5,0.5,0.5,0.5,nan": "1,1,1,1",
         "0,0,0,0,0,nan,nan": "0,0,0,0",
     }
-    metric_lines = [(f"{n},{c},{m}", cm) for n in (1, 2) for c in ("NB", "PA") for m, cm in results.items()]
+    metric_lines = [
+        (f"{batch_no},{classifier},{shares}", counts)
+        for batch_no in (1, 2)
+        for classifier in ("NB", "PA")
+        for shares, counts in results.items()
+    ]
     header = "batch_no,classifier,accuracy,recall_0,recall_4,precision_0,precision_4,f1_0,f1_4"
     return {
         "train_tweets": _posts(rng, -200),

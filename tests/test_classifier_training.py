@@ -7,13 +7,12 @@ from pytest import approx
 
 from moodmill.functions.draws import random_long
 from moodmill.models import NB, SGD, Model, ModelKey, classifier_keys
-from moodmill.operators import bayes, blocks, experiments, features, online, svm
+from moodmill.operators import bayes, blocks, features, online, rebatching, svm
 from tests import bruteforce as brute
 from tests import odd_tables
 from tests.helpers import as_dict, posts_of, session_settings, tuples
 
 BLANKS = [Model.blank(key) for key in classifier_keys()]
-RULES = [online.DEFAULT_RULES[model.key.model] for model in BLANKS]
 
 
 def batches_of(spark, *sizes):
@@ -34,7 +33,7 @@ def assert_same_models(found, expected):
 
 def test_one_shard_applies_exactly_the_sequential_rules(spark):
     posts = batches_of(spark, 200, 1, 150)
-    _, *linear = online.fit_in_batch_order(BLANKS, RULES, posts, ())
+    _, *linear = online.fit_in_batch_order(BLANKS, posts, ())
     for model in linear:
         sequential = brute.CLASSIFIERS[model.key.model]()
         for post in posts.orderBy("batch_no", random_long("shard")).collect():
@@ -45,7 +44,7 @@ def test_one_shard_applies_exactly_the_sequential_rules(spark):
 
 def test_sharded_models_ignore_partitioning_and_interruptions(spark, monkeypatch):
     posts = batches_of(spark, 3000, 700)
-    expected = online.fit_in_batch_order(BLANKS, RULES, posts, ())
+    expected = online.fit_in_batch_order(BLANKS, posts, ())
     assert_same_models(expected[:1], [bayes.partial_fit(BLANKS[0], features.vectorize(posts, ()))])
 
     monkeypatch.setattr(online, "ROWS_PER_PARTITION", 250)
@@ -54,16 +53,16 @@ def test_sharded_models_ignore_partitioning_and_interruptions(spark, monkeypatch
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         for batch_no in (1, 2):
             batch = posts.where(F.col("batch_no") == batch_no).repartition(5)
-            models = online.fit_in_batch_order(models, RULES, batch, ())
+            models = online.fit_in_batch_order(models, batch, ())
     assert_same_models(models, expected)
 
 
 def test_blocks_lost_with_an_executor_are_rebuilt_the_same(spark):
     posts = batches_of(spark, 2000).withColumns({"part": F.lit(0), "n_part": F.lit(2000)})
     with online.sharded(posts, 2000, (), 18) as shards:
-        before = online.learn_batch(BLANKS, RULES, shards, 2000)
+        before = online.learn_batch(BLANKS, shards, 2000)
         shards.table.unpersist(blocking=True)
-        after = online.learn_batch(BLANKS, RULES, shards, 2000)
+        after = online.learn_batch(BLANKS, shards, 2000)
     assert_same_models([step.model for step in after], [step.model for step in before])
 
 
@@ -103,7 +102,7 @@ def test_svm_of_a_single_label_has_almost_no_loss(spark):
 
 
 def test_recut_batches_are_scored_across_segments(spark, monkeypatch):
-    monkeypatch.setattr(experiments, "MIN_SEGMENT_ROWS", 1)
+    monkeypatch.setattr(rebatching, "MIN_SEGMENT_ROWS", 1)
     table = batches_of(spark, 40, 33)
     rows = tuples(table, "batch_no", "row_id", "label", "text")
     posts = [brute.Post(*row[:3], brute.vector(row[3])) for row in rows]
@@ -112,5 +111,5 @@ def test_recut_batches_are_scored_across_segments(spark, monkeypatch):
         for step, first in enumerate(range(size, len(posts), size), 2):
             model = brute.CLASSIFIERS[NB]().learn_all(posts[:first])
             expected.append((size, step, model.n_correct(posts[first : first + size])))
-    found = experiments.batch_size_sweep(table, (), (1, 4, 6))
+    found = rebatching.batch_size_sweep(table, (), (1, 4, 6))
     assert tuples(found, "batch_size", "step", "n_correct") == expected

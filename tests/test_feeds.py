@@ -17,12 +17,15 @@ DECODED = {
         (0, 4, "", None),
         (1, None, None, "no_text"),
     ],
-    r'{"0": {"feature0": -1, "feature1": "😀\n"}}': [(0, -1, "😀\n", "unknown_label")],
+    r'{"0": {"feature0": -1, "feature1": "\ud83d\ude00\n"}}': [(0, -1, "😀\n", "unknown_label")],
     '{"0": {"feature0": "pos", "feature1": "a"}}': [(0, None, "a", "no_label")],
     '{"0": {"feature0": 4.0, "feature1": "a"}}': [(0, None, "a", "no_label")],
     '{"0": {"feature0": 2147483648, "feature1": "a"}}': [(0, None, "a", "no_label")],
     '{"0": {"feature0": 4}}': [(0, 4, None, "no_text")],
-    '{"n": 1, "0": {"feature0": 0, "feature1": "a"}}': [(0, None, None, "no_text"), (1, 0, "a", None)],
+    '{"n": 1, "0": {"feature0": 0, "feature1": "a"}}': [
+        (0, None, None, "no_text"),
+        (1, 0, "a", None),
+    ],
     " {} ": [(-1, None, None, "empty_envelope")],
     '{"0": {"feature0": 4, "feature1": "a"}, "1": ': BAD,
     '{"0": {"feature0": 4, "feature1": "a"}} x': BAD,

@@ -32,8 +32,7 @@ def test_the_only_different_post_is_found_among_thousands_of_copies(spark):
 
 def test_starts_ignore_partitioning(spark):
     vectors = vectors_of(spark, [f"word{n} word{n % 7}" for n in range(300)])
-    drawn = [[post.row_id for post in kmeans.draw_starts(vectors.repartition(n), 4)] for n in (1, 6)]
-    assert drawn[0] == drawn[1]
+    assert kmeans.draw_starts(vectors, 4) == kmeans.draw_starts(vectors.repartition(6), 4)
 
 
 def test_the_second_start_prefers_distant_posts(spark):

@@ -221,7 +221,8 @@ def test_resumed_classifiers_learn_and_log_every_batch_once(rows, data_dir):
 
 @for_query("train_then_test_classifiers")
 def test_classifier_experiment(rows, data_dir):
-    train, test = (brute.labelled(brute.feed_posts(data_dir, f"{r}_feed")) for r in ("train", "test"))
+    train = brute.labelled(brute.feed_posts(data_dir, "train_feed"))
+    test = brute.labelled(brute.feed_posts(data_dir, "test_feed"))
     assert sorted(row.classifier for row in rows) == sorted(brute.CLASSIFIERS)
     for row in rows:
         model = brute.CLASSIFIERS[row.classifier]().learn_all(train)
@@ -296,7 +297,8 @@ def test_resumed_clusters_move_as_in_one_run(rows, data_dir):
         for c in (0, 1):
             old, new = centres[c], moved[c]
             shift = math.hypot(*(new.get(f, 0) - old.get(f, 0) for f in old.keys() | new.keys()))
-            expected.append((batch_no, c, sizes[c] - counts[c], sizes[c], brute.dot(new, new), shift))
+            received = sizes[c] - counts[c]
+            expected.append((batch_no, c, received, sizes[c], brute.dot(new, new), shift))
         centres, counts = moved, sizes
     rows = sorted(rows)
     assert [tuple(row) for row in rows] == [approx(row, abs=0, rel=1e-8) for row in expected]

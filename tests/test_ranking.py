@@ -61,7 +61,8 @@ def test_holdout_depends_on_the_seed(spark):
 
 
 def test_approximate_holdout_holds_as_a_batch_grows(spark):
-    small, large = (sampling.with_approximate_holdout(id_table(spark, {1: range(n)})) for n in (50, 90))
+    small = sampling.with_approximate_holdout(id_table(spark, {1: range(50)}))
+    large = sampling.with_approximate_holdout(id_table(spark, {1: range(90)}))
     assert tuples(small) == tuples(large)[:50]
 
 
@@ -79,5 +80,5 @@ def test_totals_carry_across_every_level(spark):
 def test_top_rows_are_limited_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("side", F.col("id") % 2)
     top = ranking.top_rows(rows, ["side"], [F.desc("id")], 2)
-    assert "Partial" in plan_of(top).partition("Exchange")[2]
+    assert "Partial" in plan_of(top).rpartition("Exchange")[2]
     assert tuples(top, "id", "place") == [(996, 2), (997, 2), (998, 1), (999, 1)]

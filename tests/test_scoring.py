@@ -7,10 +7,17 @@ from moodmill.operators import bayes, cluster_quality, joins, scoring
 from moodmill.plans.inputs import TEST, Inputs
 from moodmill.storage.tables import small_table
 from tests.bruteforce import vector
-from tests.helpers import assert_same_rows, plan_of, session_settings, tuples, vectors_of, weights_of
+from tests.helpers import (
+    assert_same_rows,
+    plan_of,
+    session_settings,
+    tuples,
+    vectors_of,
+    weights_of,
+)
 
 
-def test_models_too_large_to_ship_or_broadcast_give_the_same_scores(spark, handmade_dir, monkeypatch):
+def test_models_too_large_to_ship_or_broadcast_score_the_same(spark, handmade_dir, monkeypatch):
     inputs = Inputs(spark, handmade_dir)
     vectors, models = inputs.vectors(TEST), inputs.classifiers()
     shipped = scoring.classify(vectors, models)
@@ -26,6 +33,11 @@ def test_models_too_large_to_ship_or_broadcast_give_the_same_scores(spark, handm
         assert_same_rows(shuffled, shipped)
 
 
+def test_a_model_of_another_width_is_refused(spark):
+    with pytest.raises(ValueError, match="does not fit"):
+        scoring.classify(vectors_of(spark, ["good"], bits=20), [Model.blank(ModelKey(NB))])
+
+
 def test_a_bucket_in_every_post_is_split_in_the_shuffle_join(spark):
     cells = spark.range(0, 60_000, 1, 8).selectExpr(
         "id div 3 AS row_id", "int(if(id % 3 = 0, 0, id % 500)) AS feature", "1D AS value"

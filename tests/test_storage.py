@@ -13,7 +13,7 @@ from moodmill.storage.reuse import cached
 from moodmill.storage.tables import MergedTable
 from tests.helpers import as_dict, session_settings, tuples, weights_of
 
-CENTRES = Model(cluster_key(), weights_of({3: 0.1, 9: 1 / 3}, {9: 2.0}), (5, 2**40), 0.0, ("1", "7"))
+CENTRES = Model(cluster_key(), weights_of({3: 0.1, 9: 1 / 3}, {9: 2.0}), (5, 2**40), 0, ("1", "7"))
 
 
 def test_every_version_loads_back_unchanged(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from pytest import approx
 
 from moodmill.models import Model, classifier_keys, cluster_key
-from moodmill.operators import inspection
+from moodmill.operators import model_reports
 from moodmill.plans import sql
 from moodmill.plans.inputs import Inputs
 from moodmill.sources import feeds, tables
@@ -158,7 +158,7 @@ def test_no_holdout_post_is_learned_before_it_is_scored(spark, landing, tmp_path
     assert [row.accuracy for row in log.collect()] == approx([0.5] * 3, abs=0.1)
 
 
-def test_cluster_training_keeps_its_starts_across_a_crash(spark, three_seconds, tmp_path, crash_once):
+def test_cluster_training_keeps_its_starts_in_a_crash(spark, three_seconds, tmp_path, crash_once):
     def train(name):
         store = ModelStore(spark, f"{tmp_path}/{name}")
         clusters.train_clusters(three_seconds.feed(), store, ())
@@ -168,8 +168,8 @@ def test_cluster_training_keeps_its_starts_across_a_crash(spark, three_seconds,
     with crash_once(ModelStore, "save"):
         train("troubled")
     found = train("troubled")
-    assert_same_rows(inspection.centre_movement(found), inspection.centre_movement(expected))
-    assert_same_rows(*(inspection.current_centres(s, cluster_key()) for s in (found, expected)))
+    for report in (model_reports.centre_movement, model_reports.current_centres):
+        assert_same_rows(report(found, cluster_key()), report(expected, cluster_key()))
 
 
 def test_evaluation_logs_and_exports_each_batch_once_and_saves_nothing(
@@ -235,12 +235,15 @@ def test_a_replayed_read_and_late_rows_leave_tables_right(
     inputs, folder = Inputs(spark, handmade_dir), f"{tmp_path}/job"
     posts, feed = tables.stream_posts(spark, str(landing.folder)), landing.feed()
     models = inputs.classifiers()
-    run = {
-        "stream_score_feed": lambda: records.score_feed(feed, inputs.catalog, folder, STOP_WORDS).read(),
-        "stream_nb_upsert": lambda: aggregates.maintain_naive_bayes(feed, folder, STOP_WORDS),
-        "stream_running_metrics": lambda: aggregates.monitor_accuracy(posts, models, folder, STOP_WORDS),
-        "stream_sentiment_windows": lambda: aggregates.track_sentiment(posts, models[0], folder, STOP_WORDS),
-    }[statement]
+
+    def run():
+        if statement == "stream_score_feed":
+            return records.score_feed(feed, inputs.catalog, folder, STOP_WORDS).read()
+        if statement == "stream_nb_upsert":
+            return aggregates.maintain_naive_bayes(feed, folder, STOP_WORDS)
+        if statement == "stream_running_metrics":
+            return aggregates.monitor_accuracy(posts, models, folder, STOP_WORDS)
+        return aggregates.track_sentiment(posts, models[0], folder, STOP_WORDS)
 
     rows = odd_tables.awkward_tables()[table]
     landing.deliver(rows[::2], odd_tables.SCHEMAS[table])

@@ -27,13 +27,13 @@ CLEANED = {
     "Café ÜBER ΟΔΟΣ İz": "café über οδος",
     "could would won re": "could would",
     "don’t stop": "stop",
-    "good day\tbad\nnight\x1cx　y": "good day bad night x",
+    "good day\tbad\nnight\x1cx\u3000y": "good day bad night x",
     "... !!! the": "",
     "": "",
     None: None,
 }
 
-TRICKY_CHARACTERS = "abAB1 \t\n\x1f\x85\xa0 ​.!?'’,_éΣß́𠮷²😀"
+TRICKY_CHARACTERS = "abAB1 \t\n\x1f\x85\xa0 \u200b.!?'’,_éΣß\u0301𠮷²😀"
 
 
 def test_cleaning_with_the_built_in_stop_list(spark):
@@ -49,7 +49,8 @@ def test_every_white_space_character_and_no_other_splits(spark):
     characters = [chr(code) for code in range(0x3100)]
     posts = posts_of(spark, [(None, f"a{character}b") for character in characters])
     splitting = posts.where(F.size(text.tokenize(F.col("text"))) == 2)
-    assert {chr(code) for (code,) in tuples(splitting, "row_id")} == set(filter(str.isspace, characters))
+    found = [chr(code) for (code,) in tuples(splitting, "row_id")]
+    assert found == list(filter(str.isspace, characters))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
