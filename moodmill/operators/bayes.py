@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null
 from moodmill.functions.vectors import cells, coordinate_sum
-from moodmill.models import COUNT, Model, bucket_count, label_scores
+from moodmill.models import COUNT, Model, label_scores
 from moodmill.operators import scoring
+from moodmill.operators.features import n_buckets
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import preceding, sum_over
-from moodmill.settings import FEATURE_BITS, LABELS, NB_SMOOTHING
-from moodmill.storage.reuse import cached, checkpoint
+from moodmill.settings import LABELS, NB_SMOOTHING
+from moodmill.storage.reuse import cached
 
 TOTAL = -2
+EXTRA_CELLS = (COUNT, TOTAL)
 MASSES = tuple(f"mass_{label}" for label in LABELS)
 
 
@@ -50,15 +52,16 @@ def label_masses(vectors: DataFrame, *by: str) -> DataFrame:
 
 
 def log_odds(
-    alpha: float = NB_SMOOTHING, bits: int | Column = FEATURE_BITS, masses: Sequence[str] = MASSES
+    buckets: int | Column, alpha: float = NB_SMOOTHING, masses: Sequence[str] = MASSES
 ) -> Column:
     """What one unit of `feature` adds to the margin, given the model's two `masses` for it.
 
-    The prior's part is infinite while a label has not been seen, so that the other one wins.
+    Smoothing covers the given number of `buckets`. The prior's part is infinite while a label has
+    not been seen, so that the other one wins.
     """
     negative, positive = (F.col(name) for name in masses)
     prior = F.when(positive == 0, -math.inf).when(negative == 0, math.inf)
-    smoothing = alpha * F.pow(2.0, bits)
+    smoothing = alpha * buckets
     return (
         F.when(F.col("feature") == COUNT, prior.otherwise(F.ln(positive / negative)))
         .when(F.col("feature") == TOTAL, F.ln((negative + smoothing) / (positive + smoothing)))
@@ -99,57 +102,50 @@ def predict(model: Model, vectors: DataFrame) -> DataFrame:
 
 
 def predict_from_earlier(
-    vectors: DataFrame,
-    order: Sequence[str] = ("batch_no",),
-    only: Column | None = None,
-    bits: int = FEATURE_BITS,
+    vectors: DataFrame, order: Sequence[str] = ("batch_no",), only: Column | None = None
 ) -> DataFrame:
     """Predict labelled posts, all or `only` some, with the model of those earlier in `order`.
 
-    Returns `row_id`, the `order` columns, `label`, `margin` and `prediction`. The window holds one
-    row per step for a bucket, not its posts, and the weights at most one row per step and bucket.
+    Returns `row_id`, the `order` columns, `label`, `margin` and `prediction`. A bucket's window
+    holds one row per step, not per post. `vectors` is read twice and is worth caching.
     """
     earlier = preceding(["feature"], *order)
-    with cached(vectors.select("row_id", *order, "label", "vector")) as posts:
-        weights = (
-            label_masses(posts, *order)
-            .withColumns({name: sum_over(name, earlier) for name in MASSES})
-            .select(*order, "feature", log_odds(bits=bits).alias("margin"))
-            .where("margin != 0")
-        )
-        wanted = evidence(posts if only is None else posts.where(only), "row_id", *order)
-        margins = scoring.join_dot_products(wanted, broadcast_if_small(weights), ["margin"], order)
-        return scoring.with_prediction(checkpoint(margins))
+    weights = (
+        label_masses(vectors, *order)
+        .withColumns({name: sum_over(name, earlier) for name in MASSES})
+        .select(*order, "feature", log_odds(n_buckets(vectors)).alias("margin"))
+        .where("margin != 0")
+    )
+    trials = evidence(vectors if only is None else vectors.where(only), "row_id", *order)
+    margins = scoring.join_dot_products(trials, broadcast_if_small(weights), ["margin"], on=order)
+    return scoring.with_prediction(margins)
 
 
 def predict_from_other_folds(
-    vectors: DataFrame, n_folds: int, alphas: Mapping[str, float], bits: int = FEATURE_BITS
+    vectors: DataFrame, n_folds: int, alphas: Mapping[str, float]
 ) -> DataFrame:
-    """Predict each labelled post, once per named `alpha`, with the model of the other folds."""
-    fold = F.pmod("row_id", n_folds).cast("int").alias("fold")
+    """Predict each labelled post, once per named `alpha`, with the model of the other folds.
+
+    `vectors` is read twice and is worth caching.
+    """
+    folded = vectors.withColumn("fold", F.pmod("row_id", n_folds).cast("int"))
     all_folds = Window.partitionBy("feature")
-    with cached(vectors.select("row_id", fold, "label", "vector")) as posts:
-        weights = (
-            label_masses(posts, "fold")
-            .withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in MASSES})
-            .withColumns({name: log_odds(alpha, bits) for name, alpha in alphas.items()})
-            .drop(*MASSES)
-        )
-        margins = scoring.join_dot_products(
-            evidence(posts, "row_id", "fold"), broadcast_if_small(weights), list(alphas), ["fold"]
-        )
-        return scoring.stack_margins(checkpoint(margins), list(alphas), "alpha")
+    weights = (
+        label_masses(folded, "fold")
+        .withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in MASSES})
+        .withColumns({name: log_odds(n_buckets(vectors), alpha) for name, alpha in alphas.items()})
+        .drop(*MASSES)
+    )
+    margins = scoring.join_dot_products(
+        evidence(folded, "row_id", "fold"), broadcast_if_small(weights), list(alphas), on=["fold"]
+    )
+    return scoring.stack_margins(margins, list(alphas), "alpha")
 
 
 def predict_per_variant(
-    masses: DataFrame, trials: DataFrame, variant: str, bits: int | Column = FEATURE_BITS
+    masses: DataFrame, trials: DataFrame, variant: str, buckets: int | Column
 ) -> DataFrame:
     """Predict posts from their `evidence`, each with the masses of its value of `variant`."""
-    weights = masses.select(variant, "feature", log_odds(bits=bits).alias("margin"))
+    weights = masses.select(variant, "feature", log_odds(buckets).alias("margin"))
     table = broadcast_if_small(weights, masses.count())
     return scoring.with_prediction(scoring.join_dot_products(trials, table, ["margin"], [variant]))
-
-
-def max_features(bits: int) -> int:
-    """The most rows that one model's `label_masses` can have."""
-    return bucket_count(bits) + len((COUNT, TOTAL))

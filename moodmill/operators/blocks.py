@@ -58,14 +58,11 @@ class Block:
     def __len__(self) -> int:
         return len(self.signs)
 
-    @cached_property
-    def rows(self) -> list[tuple[list[int], list[float], float]]:
+    def rows(self) -> Iterator[tuple[list[int], list[float], float]]:
         """Each row's columns, values and sign. On rows this short, lists beat NumPy slices."""
-        columns, values = self.columns.tolist(), self.values.tolist()
-        return [
-            (columns[start:end], values[start:end], sign)
-            for (start, end), sign in zip(pairwise(self.offsets.tolist()), self.signs.tolist())
-        ]
+        columns, values = memoryview(self.columns), memoryview(self.values)
+        for (start, end), sign in zip(pairwise(self.offsets.tolist()), self.signs.tolist()):
+            yield columns[start:end].tolist(), values[start:end].tolist(), sign
 
     @cached_property
     def owners(self) -> np.ndarray:

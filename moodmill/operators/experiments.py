@@ -17,8 +17,7 @@ from moodmill.models import COUNT, Model, ModelKey, bucket_count, classifier_key
 from moodmill.operators import bayes, evaluation, features, online, scoring
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import preceding, sum_over
-from moodmill.settings import FEATURE_BITS
-from moodmill.storage.reuse import checkpoint
+from moodmill.storage.reuse import cached, checkpoint
 from moodmill.storage.tables import small_table
 
 # Models applied in one scan of the test posts.
@@ -37,7 +36,9 @@ def _pooled(predictions: DataFrame, variant: str, values: Sequence[int | str]) -
 
 def prequential_metrics(vectors: DataFrame) -> DataFrame:
     """Naive Bayes metrics for every batch but the first, from the model of all earlier batches."""
-    per_batch = evaluation.class_metrics(bayes.predict_from_earlier(vectors), "batch_no")
+    with cached(vectors.select("row_id", "batch_no", "label", "vector")) as posts:
+        predictions = bayes.predict_from_earlier(posts)
+        per_batch = checkpoint(evaluation.class_metrics(predictions, "batch_no"))
     n_trained = sum_over(metrics.n_scored(), preceding([], "batch_no"))
     return per_batch.select(
         "batch_no", n_trained.alias("n_trained"), *metrics.CONFUSION, *metrics.METRICS
@@ -62,13 +63,13 @@ def online_prequential_metrics(train: DataFrame, stop_words: Collection[str]) ->
 
 def cross_validation(vectors: DataFrame, n_folds: int, alphas: Sequence[str]) -> DataFrame:
     """Naive Bayes accuracy per smoothing and fold; `is_best` prefers more smoothing in a tie."""
-    scored = bayes.predict_from_other_folds(vectors, n_folds, {a: float(a) for a in alphas})
+    with cached(vectors.select("row_id", "label", "vector")) as posts:
+        scored = bayes.predict_from_other_folds(posts, n_folds, {a: float(a) for a in alphas})
+        per_fold = checkpoint(scored.groupBy("alpha", "fold").agg(*metrics.hit_counts()))
     all_folds = Window.partitionBy("alpha")
     standing = Window.orderBy(F.desc("all_correct"), F.col("alpha").cast("double").desc())
     return (
-        scored.groupBy("alpha", "fold")
-        .agg(*metrics.hit_counts())
-        .withColumn("accuracy", F.expr("n_correct / n_rows"))
+        per_fold.withColumn("accuracy", F.expr("n_correct / n_rows"))
         .withColumn("all_correct", F.sum("n_correct").over(all_folds))
         .withColumn("pooled_accuracy", F.col("all_correct") / F.sum("n_rows").over(all_folds))
         .withColumn("is_best", F.rank().over(standing) == 1)
@@ -97,6 +98,7 @@ def learning_curve(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def _test_after_batches(masses: DataFrame, test: DataFrame, batches: list[int]) -> DataFrame:
     """Predict `test` with the model after each of `batches`, joined as one column per model."""
+    n_buckets = features.n_buckets(test)
     history = Window.partitionBy("feature").orderBy("batch_no")
     until_next_change = F.filter(
         F.lit(batches),
@@ -104,18 +106,16 @@ def _test_after_batches(masses: DataFrame, test: DataFrame, batches: list[int])
     )
     weights = (
         masses.withColumns({name: F.sum(name).over(history) for name in bayes.MASSES})
-        .withColumns({"weight": bayes.log_odds(), "next_batch": F.lead("batch_no").over(history)})
+        .withColumn("weight", bayes.log_odds(n_buckets))
+        .withColumn("next_batch", F.lead("batch_no").over(history))
         .select("feature", "weight", F.explode(until_next_change).alias("model"))
         .groupBy("feature")
         .pivot("model", batches)
         .sum("weight")
     )
     names = [str(batch_no) for batch_no in batches]
-    margins = scoring.join_dot_products(
-        bayes.evidence(test, "row_id"),
-        broadcast_if_small(weights, bayes.max_features(FEATURE_BITS)),
-        names,
-    )
+    table = broadcast_if_small(weights, n_buckets + len(bayes.EXTRA_CELLS))
+    margins = scoring.join_dot_products(bayes.evidence(test, "row_id"), table, names)
     scored = scoring.stack_margins(margins, names, "batch_no")
     return scored.selectExpr("bigint(batch_no) AS batch_no", "label", "prediction")
 
@@ -146,7 +146,8 @@ def hash_width_sweep(
     )
     in_use = masses.groupBy("feature_bits").agg(F.expr("count_if(feature >= 0) AS n_buckets"))
     trials = per_width(bayes.evidence(_hash_at_widths(test, stop_words, widths), "row_id", "bits"))
-    predictions = bayes.predict_per_variant(masses, trials, "feature_bits", F.col("feature_bits"))
+    n_buckets = F.expr("1 << feature_bits")
+    predictions = bayes.predict_per_variant(masses, trials, "feature_bits", n_buckets)
     return (
         evaluation.for_each_of(in_use, "feature_bits", widths)
         .fillna(0)
@@ -195,7 +196,7 @@ def cleaning_ablation(
     # Every post has one `COUNT` cell, so that feature's row holds the sizes of the whole table.
     kept = masses.where(F.col("feature") == COUNT).select("way", *sizes)
     trials = bayes.evidence(cleaned_every_way(test), "row_id", "way")
-    predictions = bayes.predict_per_variant(masses, trials, "way")
+    predictions = bayes.predict_per_variant(masses, trials, "way", features.n_buckets(learned))
     return (
         evaluation.for_each_of(kept, "way", range(len(names)))
         .fillna(0)

@@ -102,7 +102,9 @@ def _race(
         random_fraction(f"{heat}-luck", seed).alias("luck"),
     )
     finish = F.when(F.col("weight") > TIE, -F.ln(random_fraction(heat, seed)) / F.col("weight"))
-    leaders = runners.orderBy(finish.asc_nulls_last(), "row_id").take(SHORTLIST)
+    # Every partition sends in its own leaders, so there must be no more of them than cores.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    leaders = runners.coalesce(cores).orderBy(finish.asc_nulls_last(), "row_id").take(SHORTLIST)
     return [post for post in leaders if post.weight > TIE]
 
 

@@ -40,7 +40,10 @@ INTERCEPT_RATE = 0.01
 # Shards grow in number and in size with the square root of the batch, up to a fixed size.
 SINGLE_SHARD_ROWS = 256
 MAX_SHARD_ROWS = 65_536
+
+# How the shards are spread. This affects only speed.
 ROWS_PER_PARTITION = 1_000_000
+MAX_PARTITIONS_PER_CORE = 16
 
 
 class Start(NamedTuple):
@@ -84,7 +87,7 @@ class PassiveAggressive(Rule):
     def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
         share = n_batch / len(shard)
         w, b = start.weights[:, 0].tolist(), start.intercept
-        for columns, x, y in shard.rows:
+        for columns, x, y in shard.rows():
             loss = 1.0 - y * (math.sumprod([w[column] for column in columns], x) + b)
             if loss > 0 and x:
                 step = y * min(share * self.c, loss)
@@ -120,7 +123,7 @@ class HingeSgd(Rule):
         rates = self.rate(start.n_learned + share * np.arange(len(shard) + 1)).tolist()
         old_sum = start.weights / rates[0]
         violators, b = old_sum[:, 0].tolist(), start.intercept
-        for (columns, x, y), (last_rate, rate) in zip(shard.rows, pairwise(rates)):
+        for (columns, x, y), (last_rate, rate) in zip(shard.rows(), pairwise(rates)):
             margin = last_rate * math.sumprod([violators[column] for column in columns], x) + b
             if y * margin <= 1:
                 step = share * y
@@ -166,7 +169,7 @@ def sharded(
     set's size `n_part`.
     """
     cores = posts.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(cores, math.ceil(n_posts / ROWS_PER_PARTITION))
+    n_partitions = cores * min(1 + n_posts // (cores * ROWS_PER_PARTITION), MAX_PARTITIONS_PER_CORE)
     part, number = F.col("part").cast("long"), F.pmod("draw", shard_count(F.col("n_part")))
     dealt = (
         posts.withColumn("draw", random_long("shard"))

@@ -104,5 +104,6 @@ def _margins_by_batch_size(vectors: DataFrame, batch_sizes: Sequence[int]) -> Da
         )
         masses = {f"{name}_{size}": F.sum(name).over(earlier_batches) for name in bayes.MASSES}
         rows = rows.withColumns(masses)
-        margins.append(F.sum(F.col("value") * bayes.log_odds(masses=list(masses))).alias(str(size)))
+        weight = bayes.log_odds(features.n_buckets(vectors), masses=list(masses))
+        margins.append(F.sum(F.col("value") * weight).alias(str(size)))
     return rows.dropna(subset="position").groupBy("segment", "position", "label").agg(*margins)

@@ -17,6 +17,7 @@ from moodmill.operators import (
 )
 from moodmill.operators.blocks import packed
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
+from moodmill.storage.reuse import cached, checkpoint
 
 # The `feature` under which a linear model's intercept is listed with its weights.
 INTERCEPT_ROW = -1
@@ -72,8 +73,10 @@ def nb_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     split = sampling.with_holdout(inputs.labelled_posts(TRAIN))
     vectors = features.vectorize(split, inputs.stop_words)
-    predictions = bayes.predict_from_earlier(vectors, ["batch_no", "is_test"], F.col("is_test"))
-    return predictions.drop("is_test")
+    order = ["batch_no", "is_test"]
+    with cached(vectors.select("row_id", *order, "label", "vector")) as posts:
+        predictions = bayes.predict_from_earlier(posts, order, only=F.col("is_test"))
+        return checkpoint(predictions.drop("is_test"))
 
 
 def nb_prequential_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,9 @@ CONTRACTION_PIECES = """
 SPREAD_BELOW_BYTES = 8 * 2**20
 MIN_PARTITION_BYTES = 2**18
 
+# How much a stream reads before it records its progress, and so repeats at most after a crash.
+READ_BYTES_PER_CORE = 2**29
+
 
 def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Deal a small table out to the cores ahead of the costly text work; leave a large one be."""
@@ -48,9 +51,12 @@ def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, files_per_read: int | None) -> DataStreamReader:
-    """A stream reader that skips no file for its age, as Spark would after a week."""
+    """A stream reader that takes a backlog in bounded reads, and skips no file for its age."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_read) if files_per_read else reader
+    if files_per_read:
+        return reader.option("maxFilesPerTrigger", files_per_read)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * READ_BYTES_PER_CORE)
 
 
 def stream_parquet(

@@ -6,14 +6,15 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.operators.ranking import with_totals_before
+from moodmill.operators.joins import broadcast_if_small
 from moodmill.sources.feeds import Feed
-from moodmill.storage.tables import LoadFolder, MergedTable, newest_per_key
+from moodmill.storage.tables import LoadFolder, MergedTable, newest_per_key, small_table
 
 LIVE_INTERVAL = "1 second"
 
@@ -109,9 +110,14 @@ def with_line_ids(lines: DataFrame, landed: LoadFolder) -> DataFrame:
         for name in reversed(landed.names)
     )
     last_id = next((line_id for line_id in last_ids if line_id is not None), 0)
-    placed = lines.withColumns(
-        {"split": F.spark_partition_id(), "place": F.monotonically_increasing_id(), "one": F.lit(1)}
-    )
-    return with_totals_before(placed, [], ["split", "place"], {"ahead": "one"}).select(
-        (F.col("ahead") + last_id + 1).alias("line_id"), *lines.columns
+
+    # A read splits the same way whenever it is evaluated, so each split can count on by itself.
+    split = F.spark_partition_id().alias("split")
+    sizes = dict(sorted(lines.select(split).groupBy("split").count().collect()))
+    first_ids = zip(sizes, accumulate(sizes.values(), initial=last_id + 1))
+    starts = small_table(lines.sparkSession, first_ids, "split int, first_id long")
+    return (
+        lines.select("*", split, (F.monotonically_increasing_id() % 2**33).alias("place"))
+        .join(broadcast_if_small(starts, len(sizes)), "split")
+        .selectExpr("first_id + place AS line_id", *lines.columns)
     )
