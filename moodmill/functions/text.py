@@ -51,7 +51,8 @@ def token_fate(normalized: Column, stop_words: Collection[str]) -> Column:
 
 def alphanumeric_tokens(text: Column, min_length: int = 1) -> Column:
     """The normalised tokens that hold only letters and digits, found in one scan of the text."""
-    whole_token = f"(?<![^{WHITE_SPACE}])[{ALPHANUMERIC}]{{{min_length},}}(?![^{WHITE_SPACE}])"
+    run = f"(?>[{ALPHANUMERIC}]{{{min_length},}})"
+    whole_token = f"(?<![^{WHITE_SPACE}]){run}(?![^{WHITE_SPACE}])"
     return F.regexp_extract_all(_fold(text), F.lit(whole_token), 0)
 
 

@@ -62,9 +62,8 @@ class Weights:
     @classmethod
     def side_by_side(cls, parts: Sequence[Weights]) -> Weights:
         """One matrix with the slots of all `parts`, in order."""
-        if all(np.array_equal(part.features, parts[0].features) for part in parts):
-            return cls(parts[0].features, np.hstack([part.values for part in parts]))
-        features = np.unique(np.concatenate([part.features for part in parts]))
+        features = np.sort(np.concatenate([part.features for part in parts]))
+        features = features[np.diff(features, prepend=features[:1] - 1) > 0]
         return cls(features, np.hstack([part.at(features) for part in parts]))
 
     @property
@@ -73,6 +72,8 @@ class Weights:
 
     def at(self, features: np.ndarray) -> np.ndarray:
         """A fresh dense matrix with the rows of the given buckets."""
+        if np.array_equal(features, self.features):
+            return self.values.copy()
         if not len(self.features):
             return np.zeros((len(features), self.n_slots))
         places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)

@@ -11,18 +11,18 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null
 from moodmill.functions.vectors import cells, coordinate_sum
-from moodmill.models import COUNT, Model, label_scores
+from moodmill.models import COUNT, Model, Weights, label_scores
 from moodmill.operators import scoring
 from moodmill.operators.features import n_buckets
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import preceding, sum_over
 from moodmill.settings import LABELS, NB_SMOOTHING
-from moodmill.storage.reuse import cached
 
 TOTAL = -2
 EXTRA_CELLS = (COUNT, TOTAL)
@@ -71,20 +71,24 @@ def log_odds(
 
 def partial_fit(model: Model, vectors: DataFrame) -> Model:
     """`model` after learning the labelled `vectors`."""
-    return _with_masses(model, label_masses(vectors))
+    return _with_masses(model, scoring.collect_weights(label_masses(vectors)))
 
 
 def fit_batch_by_batch(model: Model, vectors: DataFrame) -> Iterator[tuple[int, Model]]:
     """Each `batch_no` in turn and the model after learning it, from one scan of `vectors`."""
-    with cached(label_masses(vectors, "batch_no")) as masses:
-        batches = masses.where(F.col("feature") == COUNT).collect()
-        for batch_no in sorted(batch.batch_no for batch in batches):
-            model = _with_masses(model, masses.where(F.col("batch_no") == batch_no))
-            yield batch_no, model
+    # A batch's masses are already summed per feature, so each list is at most model-sized.
+    batches = (
+        label_masses(vectors, "batch_no")
+        .groupBy("batch_no")
+        .agg(F.collect_list(F.struct("feature", *MASSES)).alias("sums"))
+        .select("batch_no", "sums.feature", *(f"sums.{name}" for name in MASSES))
+    )
+    for batch_no, features, *masses in batches.orderBy("batch_no").toLocalIterator():
+        model = _with_masses(model, Weights.summed(np.array(features), np.array(masses).T))
+        yield batch_no, model
 
 
-def _with_masses(model: Model, table: DataFrame) -> Model:
-    masses = scoring.collect_weights(table.select("feature", *MASSES))
+def _with_masses(model: Model, masses: Weights) -> Model:
     return replace(
         model,
         weights=model.weights + masses.without_tallies(),

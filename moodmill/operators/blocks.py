@@ -114,7 +114,10 @@ class VectorBlocks:
         return VectorBlocks(chosen, {part: self.widths.get(part, 0) for part in parts})
 
     def total(self, kernel: Kernel, weights: Weights, n_slots: int) -> Weights:
-        """The sum over all blocks of `kernel(block, weights)`, which has `n_slots` slots."""
+        """The sum over all blocks of `kernel(block, weights)`, which has `n_slots` slots.
+
+        Both `weights` and the sum have a row per bucket, so the hash width bounds their size.
+        """
         names = [f"slot_{slot}" for slot in range(n_slots)]
         shared = self.table.sparkSession.sparkContext.broadcast((weights.features, weights.values))
 

@@ -16,7 +16,7 @@ from moodmill.functions.vectors import buckets
 from moodmill.models import COUNT, Model, ModelKey, bucket_count, classifier_keys, decision_score
 from moodmill.operators import bayes, evaluation, features, online, scoring
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.operators.ranking import preceding, sum_over
+from moodmill.operators.ranking import over_summary
 from moodmill.storage.reuse import cached, checkpoint
 from moodmill.storage.tables import small_table
 
@@ -39,7 +39,7 @@ def prequential_metrics(vectors: DataFrame) -> DataFrame:
     with cached(vectors.select("row_id", "batch_no", "label", "vector")) as posts:
         predictions = bayes.predict_from_earlier(posts)
         per_batch = checkpoint(evaluation.class_metrics(predictions, "batch_no"))
-    n_trained = sum_over(metrics.n_scored(), preceding([], "batch_no"))
+    n_trained = F.sum(metrics.n_scored()).over(over_summary("batch_no")) - metrics.n_scored()
     return per_batch.select(
         "batch_no", n_trained.alias("n_trained"), *metrics.CONFUSION, *metrics.METRICS
     ).where("n_trained > 0")
@@ -67,7 +67,7 @@ def cross_validation(vectors: DataFrame, n_folds: int, alphas: Sequence[str]) ->
         scored = bayes.predict_from_other_folds(posts, n_folds, {a: float(a) for a in alphas})
         per_fold = checkpoint(scored.groupBy("alpha", "fold").agg(*metrics.hit_counts()))
     all_folds = Window.partitionBy("alpha")
-    standing = Window.orderBy(F.desc("all_correct"), F.col("alpha").cast("double").desc())
+    standing = over_summary(F.desc("all_correct"), F.col("alpha").cast("double").desc())
     return (
         per_fold.withColumn("accuracy", F.expr("n_correct / n_rows"))
         .withColumn("all_correct", F.sum("n_correct").over(all_folds))
@@ -80,13 +80,12 @@ def cross_validation(vectors: DataFrame, n_folds: int, alphas: Sequence[str]) ->
 def learning_curve(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test results of naive Bayes after each training batch. Both tables hold vectors."""
     masses = checkpoint(bayes.label_masses(train, "batch_no"))
-    learned = masses.where(F.col("feature") == COUNT).select(
-        "batch_no", F.expr("bigint(sum(mass_0 + mass_4) OVER (ORDER BY batch_no)) AS n_trained")
-    )
-    progress = learned.collect()
+    n_trained = F.sum(F.expr("bigint(mass_0 + mass_4)")).over(over_summary("batch_no"))
+    per_batch = masses.where(F.col("feature") == COUNT)
+    learned = per_batch.select("batch_no", n_trained.alias("n_trained"))
     results = [
         _test_after_batches(masses, test, [row.batch_no for row in some])
-        for some in batched(progress, MODELS_PER_SCAN)
+        for some in batched(per_batch.collect(), MODELS_PER_SCAN)
     ]
     no_predictions = test.selectExpr("batch_no", "label", "label AS prediction").limit(0)
     counts = evaluation.confusion_matrix(

@@ -6,14 +6,14 @@ from functools import reduce
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
 from moodmill.functions.labels import predicted_label
 from moodmill.models import CLASSIFIERS, LinearScore, Model, Weights, decision_score
 from moodmill.operators import evaluation, features, scoring, vocabulary
-from moodmill.operators.ranking import top_rows
+from moodmill.operators.ranking import over_summary, top_rows
 from moodmill.settings import LABELS, POSITIVE
 from moodmill.storage.model_store import ModelCatalog, n_learned, version_history
 
@@ -117,7 +117,7 @@ def rank_current_classifiers(
         "model_id",
         *metrics.CONFUSION,
         metrics.accuracy().alias("accuracy"),
-        F.rank().over(Window.orderBy(metrics.n_correct().desc())).alias("place"),
+        F.rank().over(over_summary(metrics.n_correct().desc())).alias("place"),
     )
 
 

@@ -1,32 +1,24 @@
-"""K-means: drawing starts, mini-batch steps (Sculley 2010), and full passes until it settles."""
+"""K-means: mini-batch steps (Sculley 2010), and full passes until the clusters settle."""
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import random_fraction
 from moodmill.functions.vectors import cells, squared_length
 from moodmill.models import COUNT, Model, Weights
-from moodmill.operators import scoring
+from moodmill.operators import scoring, seeding
 from moodmill.operators.blocks import Block, VectorBlocks, packed
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.settings import SEED, TIE
+from moodmill.settings import TIE
 
 # Tally of the posts that entered each cluster.
 ARRIVALS = -2
 
-# Vectors have no negative coordinates and at most unit length.
-MAX_SQ_DISTANCE = 2.0
-
-# Candidates fetched per pass while drawing starts.
-SHORTLIST = 64
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -53,82 +45,6 @@ class Clustering:
         return self.n_passes > 1 and self.n_changed * one_in <= self.sizes.sum()
 
 
-def centres_at(posts: Sequence[Row]) -> Weights:
-    """One centre at the `vector` of each post."""
-    return Weights.side_by_side(
-        [Weights.summed(post.vector.indices, post.vector.values[:, None]) for post in posts]
-    )
-
-
-def draw_starts(
-    vectors: DataFrame,
-    count: int,
-    away_from: Weights | None = None,
-    skip_zero: bool = False,
-    seed: int = SEED,
-) -> list[Row]:
-    """Draw posts by k-means++ (Arthur and Vassilvitskii 2007); fewer if too few vectors differ.
-
-    One pass lines the posts up by an exponential race, weighted by their squared distance from the
-    centres so far, and fetches the leaders. Each is accepted in proportion to the weight it has
-    left after those accepted before it, so a single pass usually yields all the starts.
-    """
-    starts: list[Row] = []
-    while len(starts) < count:
-        centres = [c for c in (away_from, centres_at(starts) if starts else None) if c is not None]
-        leaders = _race(vectors, centres, skip_zero, f"start-{len(starts)}", seed)
-        if not leaders:
-            break
-        accepted = leaders[:1]
-        for post in leaders[1:]:
-            left = min(post.vector.squared_distance(other.vector) for other in accepted)
-            if left > max(post.luck * post.weight, TIE) and len(starts) + len(accepted) < count:
-                accepted.append(post)
-        starts += accepted
-    return starts
-
-
-def _race(
-    vectors: DataFrame, centres: Sequence[Weights], skip_zero: bool, heat: str, seed: int
-) -> list[Row]:
-    weight = F.lit(MAX_SQ_DISTANCE)
-    if centres:
-        vectors = scoring.with_distances(vectors, Weights.side_by_side(centres))
-        weight = F.array_min("distances")
-    runners = vectors.select(
-        "row_id",
-        "vector",
-        (weight * squared_length() if skip_zero else weight).alias("weight"),
-        random_fraction(f"{heat}-luck", seed).alias("luck"),
-    )
-    finish = F.when(F.col("weight") > TIE, -F.ln(random_fraction(heat, seed)) / F.col("weight"))
-    # Every partition sends in its own leaders, so there must be no more of them than cores.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    leaders = runners.coalesce(cores).orderBy(finish.asc_nulls_last(), "row_id").take(SHORTLIST)
-    return [post for post in leaders if post.weight > TIE]
-
-
-def first_starts(
-    vectors: DataFrame, batch_numbers: Iterable[int], count: int = 2
-) -> tuple[int | None, list[Row]]:
-    """The first batch with `count` different non-zero vectors, and starts drawn from it."""
-    for batch_no in batch_numbers:
-        starts = draw_starts(vectors.where(F.col("batch_no") == batch_no), count, skip_zero=True)
-        if len(starts) == count:
-            return batch_no, starts
-    return None, []
-
-
-def started_at(model: Model, starts: Sequence[Row]) -> Model:
-    """`model` with its centres at the drawn posts and nothing learned."""
-    ids = [post.asDict(recursive=True)["row_id"] for post in starts]
-    return Model(model.key, centres_at(starts), origins=tuple(map(json.dumps, ids)))
-
-
-def batch_numbers(posts: DataFrame) -> list[int]:
-    return sorted(row.batch_no for row in posts.select("batch_no").distinct().collect())
-
-
 def partial_fit(model: Model, batch: VectorBlocks) -> Model:
     """One mini-batch step: every centre becomes the mean of all posts it has ever received."""
     centres = model.weights
@@ -168,13 +84,14 @@ def settle(
     """
     settled = {}
     with packed(vectors) as blocks:
-        starts = draw_starts(vectors, max(cluster_counts))
+        starts = seeding.draw_starts(vectors, max(cluster_counts))
         running = {
-            k: Clustering.starting_at(centres_at(starts[:k]))
+            k: Clustering.starting_at(seeding.centres_at(starts[:k]))
             for k in cluster_counts
             if k <= len(starts)
         }
         while running:
+            # Only the following pass tells how many posts a clustering's means would move.
             following = _next_clusterings(blocks, list(running.values()))
             for (k, clustering), check in zip(list(running.items()), following):
                 if clustering.sizes.all() and check.changed_at_most(one_in):
@@ -227,10 +144,10 @@ def _refill_empty(clustering: Clustering, vectors: DataFrame) -> Clustering:
     if filled.all():
         return clustering
     kept = Weights(clustering.means.features, clustering.means.values[:, filled])
-    starts = draw_starts(vectors, np.count_nonzero(~filled), away_from=kept)
+    starts = seeding.draw_starts(vectors, np.count_nonzero(~filled), away_from=[kept])
     if kept.n_slots + len(starts) < len(filled):
         raise RuntimeError(f"the vectors lie too close together to fill {len(filled)} clusters")
-    return replace(clustering, means=Weights.side_by_side([kept, centres_at(starts)]))
+    return replace(clustering, means=Weights.side_by_side([kept, seeding.centres_at(starts)]))
 
 
 def _next_clusterings(blocks: VectorBlocks, clusterings: Sequence[Clustering]) -> list[Clustering]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import random_long
 from moodmill.models import NB, PA, SGD, Model, Weights, decision_score
-from moodmill.operators import features
+from moodmill.operators import features, profiling
 from moodmill.operators.blocks import Block, VectorBlocks, packed_shards
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.settings import SVM_PENALTY, TIE
@@ -236,7 +236,7 @@ def learn_in_batch_order(
     rules: Sequence[Rule] = (),
 ) -> Iterator[tuple[int, list[Learned]]]:
     """Each `batch_no` of the labelled `posts` in turn, and what models of one width made of it."""
-    sizes = sorted(posts.groupBy("batch_no").count().collect())
+    sizes = profiling.batch_sizes(posts).items()
     parts = small_table(
         posts.sparkSession,
         [(part, *size) for part, size in enumerate(sizes)],

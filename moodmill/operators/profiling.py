@@ -10,6 +10,11 @@ from moodmill.functions.labels import has_text
 from moodmill.settings import LABELS
 
 
+def batch_sizes(posts: DataFrame) -> dict[int, int]:
+    """The number of posts by `batch_no`, ascending, for jobs that step through the batches."""
+    return dict(sorted(posts.groupBy("batch_no").count().collect()))
+
+
 def distinct_classes(posts: DataFrame) -> DataFrame:
     """Per batch, the labels of its posts with text, and whether they are just the expected two."""
     label = F.col("label")

@@ -26,6 +26,11 @@ def preceding(partition: Sequence[str], *order: str | Column) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def over_summary(*order: str | Column) -> WindowSpec:
+    """A window over a whole table. Only for summaries, with a row per batch, model or setting."""
+    return Window.orderBy(*order)
+
+
 def sum_over(amount: str | Column, window: WindowSpec) -> Column:
     """A window sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(amount).over(window), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
-from moodmill.operators.ranking import preceding, sum_over
+from moodmill.operators.ranking import over_summary, preceding, sum_over
 from moodmill.sources.logs import EVALUATION_LOG, Layout
 from moodmill.storage.reuse import checkpoint
 from moodmill.storage.tables import MergedTable, newest_per_key, read_published
@@ -115,7 +115,7 @@ def rank_settings(evaluations: DataFrame) -> DataFrame:
             metrics.f1(0).alias("f1_0"),
             metrics.f1(4).alias("f1_4"),
         )
-        .withColumn("place", F.rank().over(Window.orderBy(F.round("pooled_accuracy", 9).desc())))
+        .withColumn("place", F.rank().over(over_summary(F.round("pooled_accuracy", 9).desc())))
     )
 
 

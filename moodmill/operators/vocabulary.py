@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import text
 from moodmill.operators import evaluation, features
-from moodmill.operators.ranking import merge_lane
+from moodmill.operators.ranking import merge_lane, over_summary
 from moodmill.settings import FEATURE_BITS, LABELS
 from moodmill.storage.reuse import checkpoint
 
@@ -81,7 +81,7 @@ def growth(posts: DataFrame, stop_words: Collection[str], bits: int = FEATURE_BI
         .groupBy("batch_no")
         .agg(F.count("*").alias("n_new_terms"), F.count_if("opens_bucket").alias("n_new_buckets"))
     )
-    so_far = Window.orderBy("batch_no")
+    so_far = over_summary("batch_no")
     return (
         seen.groupBy("batch_no")
         .agg(F.count("term").alias("n_terms"))
@@ -106,7 +106,7 @@ def approximate_size(posts: DataFrame, stop_words: Collection[str]) -> DataFrame
         .agg(F.count("term").alias("n"), F.hll_sketch_agg("term", HLL_REGISTER_BITS).alias("terms"))
         .groupBy("batch_no")
         .agg(F.sum("n").alias("n_uses"), F.hll_union_agg("terms").alias("terms"))
-        .withColumn("terms_so_far", F.hll_union_agg("terms").over(Window.orderBy("batch_no")))
+        .withColumn("terms_so_far", F.hll_union_agg("terms").over(over_summary("batch_no")))
         .select(
             "batch_no",
             "n_uses",

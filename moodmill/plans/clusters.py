@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models import Model
-from moodmill.operators import cluster_quality, features, kmeans, model_reports, scoring, svd
+from moodmill.operators import (
+    cluster_quality,
+    features,
+    kmeans,
+    model_reports,
+    profiling,
+    scoring,
+    seeding,
+    svd,
+)
 from moodmill.operators.blocks import packed
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
 from moodmill.storage.reuse import cached, checkpoint
@@ -16,8 +25,10 @@ CLUSTER_COUNTS = (2, 4, 8)
 def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two well-spread starting centres from the first training batch that can supply them."""
     inputs = Inputs(spark, data_dir)
-    batches = kmeans.batch_numbers(inputs.stored_posts(TRAIN))
-    batch_no, starts = kmeans.first_starts(inputs.vectors(TRAIN), batches)
+    vectors, batches = inputs.vectors(TRAIN), profiling.batch_sizes(inputs.stored_posts(TRAIN))
+    batch_no, starts = seeding.first_starts(
+        (number, vectors.where(F.col("batch_no") == number)) for number in batches
+    )
     rows = [
         (cluster, feature, value, post.row_id, batch_no)
         for cluster, post in enumerate(starts)

@@ -39,6 +39,7 @@ class Feed:
     lines: DataFrame
     identity: str
     live: bool = False
+    is_resumable: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -86,7 +87,7 @@ def socket_feed(spark: SparkSession, host: str, port: int) -> Feed:
 def stamped_feed(stream: DataFrame, live: bool = True) -> Feed:
     """A feed over any stream of `value` and `timestamp` that cannot be resumed."""
     lines = stream.selectExpr("timestamp AS received_at", "string(value) AS payload")
-    return Feed(lines, f"connection:{uuid.uuid4()}", live)
+    return Feed(lines, f"connection:{uuid.uuid4()}", live, is_resumable=False)
 
 
 def write_text_feed(lines: DataFrame, folder: str) -> None:

@@ -4,7 +4,7 @@ import math
 import re
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from moodmill.storage import folders
@@ -69,6 +69,18 @@ def stream_parquet(
     return file_stream(spark, files_per_read).schema(schema).parquet(path)
 
 
+def select_posts(
+    table: DataFrame, row_id: Column, batch_no: Column, label: Column, text: Column
+) -> DataFrame:
+    """Any table as posts. `row_id` must be unique; a label that is no integer becomes null."""
+    return table.select(
+        row_id.cast("long").alias("row_id"),
+        batch_no.cast("long").alias("batch_no"),
+        label.cast("string").try_cast("int").alias("label"),
+        text.cast("string").alias("text"),
+    )
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Stored posts as `row_id`, `batch_no`, `posted_at`, `label` and `text`."""
     return spark.read.schema(POST_SCHEMA).parquet(path).withColumnsRenamed(POST_FIELDS)

@@ -43,6 +43,12 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
     """Make `folder/name` appear whole, unless it is there already, and return its path.
 

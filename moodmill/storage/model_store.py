@@ -129,6 +129,7 @@ class ModelStore(ModelCatalog):
         """Copy every version of `catalog`, with its id and save time, into this empty store."""
         if folders.visible_names(self.spark, self.root):
             raise ValueError(f"the store at {self.root} already holds models")
+        # Each list is one model, which the hash width bounds.
         packed = (
             catalog.weights()
             .groupBy("model_id")

@@ -65,7 +65,7 @@ def _split_and_sharded(
     group: BatchGroup, batches: Sequence[Row], stop_words: Collection[str], feature_bits: int
 ) -> AbstractContextManager[VectorBlocks]:
     """Shards in which part `2 * batch_no` is a batch's bulk, and the next part its holdout."""
-    posts = group.posts.where(is_labelled() & (F.col("batch_no") >= batches[0].batch_no))
+    posts = group.posts(batches).where(is_labelled())
     held_out = sampling.holdout_size(F.col("n_batch"))
     parts = sampling.with_holdout(posts).withColumns(
         {
@@ -112,10 +112,11 @@ def evaluate_classifiers(
     models = catalog.load_current(*classifier_keys(feature_bits, batch_size))
     setting = {"features": F.lit(feature_bits), "batch_size": F.lit(batch_size)}
     for group in FeedBatches(feed, state_folder(log_dir), limits):
-        vectors = features.vectorize(group.posts.where(is_labelled()), stop_words, feature_bits)
+        vectors = features.vectorize(group.posts().where(is_labelled()), stop_words, feature_bits)
         results = evaluation.class_metrics(
             scoring.classify(vectors, models), "batch_no", "classifier"
         )
+        # Three rows for each batch of the group, which make one log file.
         entries = results.coalesce(1).sortWithinPartitions("batch_no", "classifier")
         EVALUATION_LOG.write(entries.withColumns(setting), log_dir, group.name)
     return EVALUATION_LOG.read(feed.spark, log_dir)

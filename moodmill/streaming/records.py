@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import has_text, predicted_label
@@ -27,15 +27,20 @@ QUARANTINE_SCHEMA = """
     label int, text string, raw_line string
 """
 
+# Turns decoded records into a table's rows, with `accepted` telling them from rejects.
+Converter = Callable[[DataFrame], DataFrame]
+
 
 class RecordTable:
     """A growing table of records, and its quarantine of the lines and records it rejected.
 
-    Both parts of a load are written by one job and appear together.
+    Both parts of a load appear together. Every feed name has its own folder of loads, so jobs for
+    different names can fill the table at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self.loads = LoadFolder(spark, root)
+        self._spark = spark
+        self._root = root
         self._schema = schema
 
     def read(self) -> DataFrame:
@@ -47,66 +52,57 @@ class RecordTable:
     def fault_counts(self) -> DataFrame:
         return self.quarantine().groupBy("fault").count()
 
-    def add(self, load_id: str, rows: Callable[[], DataFrame], is_accepted: Column) -> None:
-        """Add the decoded `rows()`, unless this load was added before."""
-
-        def write(path: str) -> None:
-            rows().withColumn("accepted", is_accepted).write.partitionBy("accepted").parquet(path)
-
-        self.loads.add(load_id, write)
-
     def follow(
-        self,
-        feed: feeds.Feed,
-        convert: Callable[[DataFrame], DataFrame],
-        is_accepted: Column,
-        time_limit: float | None,
+        self, feed: feeds.Feed, name: str, convert: Converter, time_limit: float | None
     ) -> None:
-        """Add `convert(lines)` for every read of `feed`, resuming after the last one added."""
+        """Add the records of `feed` under `name`. A line delivered again adds nothing."""
+        loads = LoadFolder(self._spark, f"{self._root}/{name}")
 
         def add_read(lines: DataFrame, load_id: str) -> None:
-            self.add(load_id, lambda: convert(runner.with_line_ids(lines, self.loads)), is_accepted)
+            def write(path: str) -> None:
+                decoded = feeds.decode(_new_lines(lines, loads))
+                rows = convert(decoded).withColumn("feed", F.lit(name))
+                rows.write.partitionBy("accepted").parquet(path)
 
-        checkpoint = runner.checkpoint_folder(runner.state_folder(self.loads.root), feed)
+            loads.add(load_id, write)
+
+        checkpoint = runner.checkpoint_folder(runner.state_folder(loads.root), feed)
         runner.run(feed.lines, add_read, checkpoint, feed.live, time_limit)
 
     def _read_part(self, part: str, schema: str) -> DataFrame:
-        spark = self.loads.spark
-        paths = (f"{self.loads.root}/{name}/{part}" for name in self.loads.names)
-        return read_folders(spark, [path for path in paths if folders.exists(spark, path)], schema)
-
-
-def ingest_feed(
-    feed: feeds.Feed, name: str, table_dir: str, time_limit: float | None = None
-) -> RecordTable:
-    """Land a feed's labelled records under `name`, in a table that several feeds may fill in turn.
-
-    A line that the table already has under that name adds nothing, however it is delivered again.
-    """
-    table = RecordTable(feed.spark, table_dir, INGESTED_SCHEMA)
+        paths = folders.matching(self._spark, f"{self._root}/*/[0-9]*/{part}")
+        return read_folders(self._spark, paths, schema)
 
-    def convert(lines: DataFrame) -> DataFrame:
-        records = feeds.decode(_unseen(lines, name, table))
-        return records.select("*", F.lit(name).alias("feed"), feeds.batch_start())
 
-    table.follow(feed, convert, F.col("fault").isNull(), time_limit)
-    return table
-
-
-def _unseen(lines: DataFrame, name: str, table: RecordTable) -> DataFrame:
-    """The lines that are new, each once. Only ids are shuffled unless some do repeat."""
+def _new_lines(lines: DataFrame, loads: LoadFolder) -> DataFrame:
+    """The lines that `loads` lack, each once. Only ids are shuffled, unless some do repeat."""
+    if "line_id" not in lines.columns:
+        return runner.with_line_ids(lines, loads)
     lowest, highest, has_repeats = lines.selectExpr(
         "min(line_id)", "max(line_id)", "count(DISTINCT line_id) < count(*)"
     ).first()
     if has_repeats:
         lines = lines.dropDuplicates(["line_id"])
     # The id range reaches the Parquet scan, which then skips nearly all of a long history.
-    known = table.loads.read(table.loads.names, "feed string, line_id long, pos int").where(
-        (F.col("feed") == name) & F.col("line_id").between(lowest, highest) & (F.col("pos") <= 0)
+    known = loads.read(loads.names, "line_id long, pos int").where(
+        F.col("line_id").between(lowest, highest) & (F.col("pos") <= 0)
     )
     return lines if known.isEmpty() else lines.join(known, "line_id", "left_anti")
 
 
+def ingest_feed(
+    feed: feeds.Feed, name: str, table_dir: str, time_limit: float | None = None
+) -> RecordTable:
+    """Land a feed's labelled records under `name`, so that later jobs can replay them."""
+
+    def validate(decoded: DataFrame) -> DataFrame:
+        return decoded.select("*", feeds.batch_start(), F.col("fault").isNull().alias("accepted"))
+
+    table = RecordTable(feed.spark, table_dir, INGESTED_SCHEMA)
+    table.follow(feed, name, validate, time_limit)
+    return table
+
+
 def score_feed(
     feed: feeds.Feed,
     catalog: ModelCatalog,
@@ -120,15 +116,15 @@ def score_feed(
     *classifiers, clusters = catalog.load_current(*keys)
     predictions = [predicted_label(F.col(c)).alias(f"{c.lower()}_prediction") for c in CLASSIFIERS]
 
-    def convert(lines: DataFrame) -> DataFrame:
+    def score(decoded: DataFrame) -> DataFrame:
         # Rejects are scored as empty texts and sorted out on writing, so lines are decoded once.
-        posts = feeds.as_posts(feeds.decode(lines)).withColumn("has_text", has_text())
+        posts = feeds.as_posts(decoded).withColumn("accepted", has_text())
         vectors = features.vectorize(posts.fillna("", "text"), stop_words, feature_bits)
         margins = scoring.with_margins(vectors, classifiers)
-        record = ["line_id", "pos", "received_at", "label", "has_text", "fault", "raw_line"]
+        record = ["line_id", "pos", "received_at", "label", "accepted", "fault", "raw_line"]
         assigned = scoring.assign_clusters(margins, clusters.weights)
         return assigned.select(*record, *predictions, "cluster")
 
     table = RecordTable(feed.spark, table_dir, SCORED_SCHEMA)
-    table.follow(feed, convert, F.col("has_text"), time_limit)
+    table.follow(feed, "scored", score, time_limit)
     return table

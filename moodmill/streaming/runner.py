@@ -32,9 +32,9 @@ class Deadline:
     def has_passed(self) -> bool:
         return time.monotonic() >= self._at
 
-    def wait_for(self, query: StreamingQuery, at_most: float = math.inf) -> bool:
+    def wait_for(self, query: StreamingQuery) -> bool:
         """Whether `query` ends in time. Raises the error of one that failed."""
-        seconds = min(self._at - time.monotonic(), at_most)
+        seconds = self._at - time.monotonic()
         if seconds == math.inf:
             query.awaitTermination()
             return True

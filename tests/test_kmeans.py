@@ -4,7 +4,7 @@ import numpy as np
 from pytest import approx
 
 from moodmill.models import Model, cluster_key
-from moodmill.operators import kmeans
+from moodmill.operators import kmeans, seeding
 from moodmill.operators.blocks import packed
 from tests.bruteforce import vector
 from tests.helpers import as_dict, tuples, vectors_of, weights_of
@@ -26,18 +26,18 @@ def test_a_centre_is_the_mean_of_all_it_has_received(spark):
 
 def test_the_only_different_post_is_found_among_thousands_of_copies(spark):
     vectors = vectors_of(spark, ["free coffee", "", "free coffee " * 3] * 1500 + ["tea"])
-    starts = kmeans.draw_starts(vectors, 3, skip_zero=True)
+    starts = seeding.draw_starts(vectors, 3, skip_zero=True)
     assert sorted(len(post.vector.indices) for post in starts) == [1, 2]
 
 
 def test_starts_ignore_partitioning(spark):
     vectors = vectors_of(spark, [f"word{n} word{n % 7}" for n in range(300)])
-    assert kmeans.draw_starts(vectors, 4) == kmeans.draw_starts(vectors.repartition(6), 4)
+    assert seeding.draw_starts(vectors, 4) == seeding.draw_starts(vectors.repartition(6), 4)
 
 
 def test_the_second_start_prefers_distant_posts(spark):
     vectors = vectors_of(spark, ["cat " * 9 + "one", "cat " * 9 + "two", "dog"]).cache()
-    draws = [kmeans.draw_starts(vectors, 2, seed=seed) for seed in range(30)]
+    draws = [seeding.draw_starts(vectors, 2, seed=seed) for seed in range(30)]
     vectors.unpersist()
     assert min(Counter(first.row_id for first, _ in draws)[row_id] for row_id in range(3)) >= 4
     assert sum(2 in (first.row_id, second.row_id) for first, second in draws) >= 28
@@ -54,12 +54,12 @@ def test_cluster_counts_above_the_different_vectors_are_left_out(spark):
 
 def test_a_cluster_that_runs_empty_is_restarted(spark, monkeypatch):
     vectors = vectors_of(spark, ["cat", "cat", "dog", "fish"])
-    draw_starts = kmeans.draw_starts
+    draw_starts = seeding.draw_starts
 
     def equal_starts_once(*args, **kwargs):
-        monkeypatch.setattr(kmeans, "draw_starts", draw_starts)
+        monkeypatch.setattr(seeding, "draw_starts", draw_starts)
         return draw_starts(vectors, 1) * 3
 
-    monkeypatch.setattr(kmeans, "draw_starts", equal_starts_once)
+    monkeypatch.setattr(seeding, "draw_starts", equal_starts_once)
     (clustering,) = kmeans.settle(vectors, (3,))
     assert np.sort(clustering.sizes).tolist() == [1, 1, 2]

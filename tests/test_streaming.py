@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from moodmill.models import Model, classifier_keys, cluster_key
@@ -15,7 +16,7 @@ from moodmill.plans.inputs import Inputs
 from moodmill.sources import feeds, tables
 from moodmill.storage.model_store import ModelStore
 from moodmill.storage.tables import LoadFolder
-from moodmill.streaming import aggregates, batches, classifiers, clusters, records
+from moodmill.streaming import aggregates, batches, classifiers, clusters, records, runner
 from moodmill.streaming.batches import FeedBatches, Limits
 from tests import bruteforce as brute
 from tests import odd_tables
@@ -100,7 +101,7 @@ def test_a_live_feed_is_cut_as_it_arrives(landing, tmp_path):
     landing.deliver([line(1, 0), line(2, 0.9), line(3, 60)])
     seen = []
     for group in FeedBatches(landing.feed(live=True), f"{tmp_path}/state", Limits(120, batches=3)):
-        seen += tuples(group.posts.select("batch_no", "row_id.line_id"))
+        seen += tuples(group.posts().select("batch_no", "row_id.line_id"))
         if group.batches[-1].batch_no == 2:
             landing.deliver([line(4, 61)])
     assert seen == [(1, 1), (1, 2), (2, 3), (3, 4)]
@@ -114,6 +115,21 @@ def test_a_live_feed_stops_at_its_time_limit(landing, tmp_path):
     assert ledger.isEmpty() and not landing.spark.streams.active
 
 
+def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(spark, tmp_path):
+    # Like a socket, the rate source delivers bare, time-stamped lines until it is stopped.
+    ticks = spark.readStream.format("rate").load(rowsPerSecond=20, numPartitions=3)
+    feed = feeds.stamped_feed(ticks.withColumn("value", F.lit(envelope([(4, "good"), (0, "bad")]))))
+    store, log_dir = ModelStore(spark, f"{tmp_path}/store"), f"{tmp_path}/log"
+    log = classifiers.train_classifiers(feed, store, log_dir, (), limits=Limits(seconds=12))
+
+    inbox = LoadFolder(spark, f"{runner.state_folder(log_dir)}/inbox")
+    line_ids = tuples(inbox.read(inbox.names, "line_id long, pos int").where("pos = 0"), "line_id")
+    n_lines = len(line_ids)
+    assert n_lines and line_ids == [(n + 1,) for n in range(n_lines)]
+    assert {model.rows for model in store.load_current(*classifier_keys())} == {(n_lines, n_lines)}
+    assert log.count() == store.versions().count()
+
+
 def test_text_files_get_unique_line_ids_and_their_arrival_time(spark, tmp_path):
     folder, line_ids = tmp_path / "text", set()
     folder.mkdir()
@@ -123,7 +139,7 @@ def test_text_files_get_unique_line_ids_and_their_arrival_time(spark, tmp_path):
             file.write_text(f"{envelope([(4, 'good')])}\n" * 3)
             os.utime(file, (0, 1_000_000_000 + second * 86_400))
         for group in FeedBatches(feeds.text_feed(spark, str(folder)), f"{tmp_path}/state"):
-            line_ids.update(tuples(group.posts.select("row_id.line_id", "batch_no")))
+            line_ids.update(tuples(group.posts().select("row_id.line_id", "batch_no")))
     assert sorted(line_ids) == [(n, 1 if n <= 6 else 2) for n in range(1, 10)]
 
 

@@ -92,3 +92,9 @@ def test_an_oversized_stop_list_is_refused(spark, handmade_dir, monkeypatch):
     monkeypatch.setattr(tables, "MAX_STOP_WORDS", 3)
     with pytest.raises(ValueError, match="stop words"):
         tables.read_stop_words(spark, f"{handmade_dir}/stop_words.parquet")
+
+
+def test_any_table_can_supply_posts(spark):
+    table = spark.range(3).selectExpr("id", "array('4', 'pos', '0.5')[id] AS mood", "'hi' AS body")
+    posts = tables.select_posts(table, F.col("id"), F.lit(1), F.col("mood"), F.col("body"))
+    assert tuples(posts) == [(0, 1, 4, "hi"), (1, 1, None, "hi"), (2, 1, None, "hi")]
