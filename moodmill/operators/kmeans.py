@@ -6,7 +6,7 @@ from functools import partial
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.functions.vectors import cells, squared_length
@@ -84,7 +84,7 @@ def settle(
     """
     settled = {}
     with packed(vectors) as blocks:
-        starts = seeding.draw_starts(vectors, max(cluster_counts))
+        starts = _draw_zero_last(vectors, max(cluster_counts))
         running = {
             k: Clustering.starting_at(seeding.centres_at(starts[:k]))
             for k in cluster_counts
@@ -138,6 +138,18 @@ def _centres_and_means(clusterings: Sequence[Clustering]) -> Weights:
     return Weights.side_by_side([w for c in clusterings for w in (c.centres, c.means)])
 
 
+def _draw_zero_last(vectors: DataFrame, count: int) -> list[Row]:
+    """Starts that include the zero vector only if there are too few others.
+
+    Short posts share so few words that nearly all would be nearest to a start at zero.
+    """
+    starts = seeding.draw_starts(vectors, count, skip_zero=True)
+    if len(starts) < count:
+        taken = [seeding.centres_at([start]) for start in starts]
+        starts += seeding.draw_starts(vectors, 1, away_from=taken)
+    return starts
+
+
 def _refill_empty(clustering: Clustering, vectors: DataFrame) -> Clustering:
     """Restart the clusters that received nothing at posts far from all other means."""
     filled = clustering.sizes > 0

@@ -8,12 +8,12 @@ A segment is handed the masses of all earlier segments, and adds its own posts b
 import math
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
 from moodmill.operators import bayes, features, scoring
-from moodmill.operators.ranking import with_totals_before
+from moodmill.operators.ranking import sum_over, with_totals_before
 from moodmill.storage.reuse import cached, checkpoint
 
 MIN_SEGMENT_ROWS = 10_000
@@ -95,15 +95,24 @@ def _margins_by_batch_size(vectors: DataFrame, batch_sizes: Sequence[int]) -> Da
         .unionByName(_masses_carried_in(vectors), allowMissingColumns=True)
         .repartition("segment")
     )
-    margins = []
-    for size in batch_sizes:
-        earlier_batches = (
-            Window.partitionBy("feature", "segment")
-            .orderBy(F.expr(f"position div {size}"))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        masses = {f"{name}_{size}": F.sum(name).over(earlier_batches) for name in bayes.MASSES}
-        rows = rows.withColumns(masses)
-        weight = bayes.log_odds(features.n_buckets(vectors), masses=list(masses))
-        margins.append(F.sum(F.col("value") * weight).alias(str(size)))
-    return rows.dropna(subset="position").groupBy("segment", "position", "label").agg(*margins)
+    in_order = Window.partitionBy("feature", "segment").orderBy("position")
+    earlier_posts = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = (
+        rows.withColumns({name: sum_over(name, earlier_posts) for name in bayes.MASSES})
+        .withColumn("previous", F.lag("position").over(in_order))
+        .withColumn("weight", bayes.log_odds(features.n_buckets(vectors)))
+    )
+
+    # A batch's first post with a feature has seen only earlier batches; the others take its weight.
+    def weight_at_batch_start(size: int) -> Column:
+        is_first = F.expr(f"previous div {size} IS DISTINCT FROM position div {size}")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(F.when(is_first, F.col("weight")), ignorenulls=True).over(so_far)
+
+    parts = {str(size): F.col("value") * weight_at_batch_start(size) for size in batch_sizes}
+    return (
+        rows.withColumns(parts)
+        .dropna(subset="position")
+        .groupBy("segment", "position", "label")
+        .agg(*(F.sum(name).alias(name) for name in parts))
+    )

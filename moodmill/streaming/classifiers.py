@@ -4,6 +4,7 @@ Both jobs keep their progress in `state_folder(log_dir)`. Started again with the
 they carry on with the next batch number, and neither learn nor log a batch twice.
 """
 
+import logging
 import math
 from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
@@ -25,6 +26,8 @@ from moodmill.storage.tables import small_table
 from moodmill.streaming.batches import NO_LIMITS, BatchGroup, FeedBatches, Limits, output_name
 from moodmill.streaming.runner import state_folder
 
+logger = logging.getLogger(__name__)
+
 HOLDOUT_SCHEMA = f"batch_no long, classifier string, batch_size long, {metrics.CONFUSION_SCHEMA}"
 
 
@@ -97,6 +100,7 @@ def _log_and_save(
     TRAINING_LOG.write(entries, log_dir, output_name(batch.batch_no, batch.batch_no))
     # The save marks the batch as done, so it comes last.
     store.save([step.model for step in steps], batch.batch_no, batch.run_id)
+    logger.info("learned batch %d, %d posts", batch.batch_no, batch.n_labelled)
 
 
 def evaluate_classifiers(
@@ -119,4 +123,5 @@ def evaluate_classifiers(
         # Three rows for each batch of the group, which make one log file.
         entries = results.coalesce(1).sortWithinPartitions("batch_no", "classifier")
         EVALUATION_LOG.write(entries.withColumns(setting), log_dir, group.name)
+        logger.info("evaluated up to batch %d", group.batches[-1].batch_no)
     return EVALUATION_LOG.read(feed.spark, log_dir)

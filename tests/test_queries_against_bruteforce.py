@@ -353,6 +353,7 @@ def test_every_clustering_of_the_sweep_has_settled(rows, data_dir):
         assert [row.row_id for row in rows] == [post.key for post in posts] and all(sizes)
         assert [row.sq_distance for row in rows] == approx(own, abs=1e-9)
         assert np.mean(own > distances.min(axis=1) + 1e-9) <= 0.01
+        assert sorted(sizes)[-2] >= len(posts) / 100
 
 
 @for_query("cluster_silhouette")
