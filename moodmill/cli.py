@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.text import ENGLISH_STOP_WORDS
 from moodmill.models import ModelKey, cluster_key
 from moodmill.operators import model_reports
 from moodmill.operators.sampling import EXPORT_LIMIT
@@ -30,10 +31,10 @@ def open_feed(spark: SparkSession, args: Namespace) -> feeds.Feed:
     return feeds.table_feed(spark, args.feed_table, args.follow, args.files_per_read)
 
 
-def _stop_words(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
+def _stop_words(spark: SparkSession, args: Namespace) -> Sequence[str]:
     if args.stop_words:
         return tables.read_stop_words(spark, args.stop_words)
-    return tables.english_stop_words()
+    return ENGLISH_STOP_WORDS
 
 
 def _limits(args: Namespace) -> Limits:

@@ -29,6 +29,7 @@ def finite_or_null(score: Column) -> Column:
 
 
 def label_of_slot(slot: Column) -> Column:
+    """The label whose masses a naive Bayes model keeps in `slot`."""
     return F.when(slot == 0, NEGATIVE).otherwise(POSITIVE)
 
 

@@ -102,6 +102,7 @@ class Weights:
         return Weights(self.features[self.features >= 0], self.values[self.features >= 0])
 
     def tally(self, key: int) -> np.ndarray:
+        """One tally's value per slot; zeros if nothing was counted."""
         return self.at(np.array([key]))[0]
 
     def squared_lengths(self) -> np.ndarray:
@@ -174,6 +175,7 @@ class Model:
         return sum(self.rows)
 
     def rows_plus(self, counts: Sequence[float]) -> tuple[int, int]:
+        """`rows` after learning `counts` more posts per label or cluster."""
         return self.rows[0] + round(counts[0]), self.rows[1] + round(counts[1])
 
 

@@ -43,6 +43,7 @@ def value_by_label() -> dict[str, Column]:
 
 
 def mass_sums() -> list[Column]:
+    """The aggregates that turn cells of evidence into `MASSES`."""
     return [F.sum(value).alias(name) for name, value in value_by_label().items()]
 
 
@@ -108,19 +109,21 @@ def predict(model: Model, vectors: DataFrame) -> DataFrame:
 def predict_from_earlier(
     vectors: DataFrame, order: Sequence[str] = ("batch_no",), only: Column | None = None
 ) -> DataFrame:
-    """Predict labelled posts, all or `only` some, with the model of those earlier in `order`.
+    """Predict labelled posts with the model of all those that come earlier in `order`.
 
-    Returns `row_id`, the `order` columns, `label`, `margin` and `prediction`. A bucket's window
-    holds one row per step, not per post. `vectors` is read twice and is worth caching.
+    `only`, a condition on the `order` columns, picks the steps to predict. The result has `row_id`,
+    the `order` columns, `label`, `margin` and `prediction`. A bucket's window holds one row per
+    step, not per post. `vectors` is read twice and is worth caching.
     """
+    is_wanted = F.lit(True) if only is None else only
     earlier = preceding(["feature"], *order)
     weights = (
         label_masses(vectors, *order)
         .withColumns({name: sum_over(name, earlier) for name in MASSES})
         .select(*order, "feature", log_odds(n_buckets(vectors)).alias("margin"))
-        .where("margin != 0")
+        .where(is_wanted & (F.col("margin") != 0))
     )
-    trials = evidence(vectors if only is None else vectors.where(only), "row_id", *order)
+    trials = evidence(vectors.where(is_wanted), "row_id", *order)
     margins = scoring.join_dot_products(trials, broadcast_if_small(weights), ["margin"], on=order)
     return scoring.with_prediction(margins)
 

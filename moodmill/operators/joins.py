@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from moodmill.storage.reuse import checkpoint
 
 # Rows times columns. The tables in question hold only numbers and short tags, so this is about
-# 160 MB; it admits two dozen per-batch models with every default-width bucket in use.
-MAX_BROADCAST_VALUES = 20_000_000
+# 250 MB; it admits two dozen per-batch models with every default-width bucket in use.
+MAX_BROADCAST_VALUES = 32_000_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -42,6 +42,7 @@ class Clustering:
         return self.means.n_slots
 
     def changed_at_most(self, one_in: int) -> bool:
+        """Whether at most one post in `one_in` changed cluster; the first pass never counts."""
         return self.n_passes > 1 and self.n_changed * one_in <= self.sizes.sum()
 
 

@@ -113,6 +113,7 @@ class HingeSgd(Rule):
             raise ValueError(f"alpha must lie between 0 and 1, got {self.alpha}")
 
     def rate(self, step: float | np.ndarray) -> float | np.ndarray:
+        """The learning rate at a step, counted from 1."""
         return 1.0 / (self.alpha * (self.alpha**-0.75 + step - 1))
 
     def retention(self, n_learned: int, n_batch: int) -> float:

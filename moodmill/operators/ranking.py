@@ -91,7 +91,8 @@ def mark_lowest(
 
     Rows are ordered by `position`, a long, and then by `row_id`. `n_batch`, the size of the row's
     batch, is added too. The rows themselves are not shuffled: histograms of `position` close in
-    on the last row inside the quota, and every row is then compared with that one.
+    on the last row inside the quota, and every row is then compared with that one. A quota is at
+    least 1.
     """
     keys = rows.select("batch_no", position.alias("position"), "row_id")
     ranges = _range_with_wanted_row(

@@ -20,7 +20,7 @@ MIN_SEGMENT_ROWS = 10_000
 MAX_SEGMENT_ROWS = 1_000_000
 
 # Running totals over steps or segments are taken in stretches of 2**STRETCH_BITS of them.
-STRETCH_BITS = 16
+STRETCH_BITS = 13
 
 
 def batch_size_sweep(

@@ -22,9 +22,11 @@ RESULT_SCHEMA = """
 """
 
 # A curve is worked through in pages of 2**PAGE_BITS line numbers, so no file is one task's.
-PAGE_BITS = 16
-SMOOTHED_LINES = 5
+PAGE_BITS = 12
+CURVE = ("file_id", "classifier")
+PAGE = (*CURVE, "page")
 
+SMOOTHED_LINES = 5
 GRID_CELLS_PER_UNIT = 16
 
 
@@ -126,15 +128,35 @@ def learning_curves(entries: DataFrame) -> DataFrame:
     wherever `batch_no` does not. Running values are first taken within a page of lines; what the
     earlier pages contribute comes from a window over one summary row per page.
     """
-    curve = ["file_id", "classifier"]
-    page = [*curve, "page"]
-    in_order = Window.partitionBy(*page).orderBy("line_no")
+    within = checkpoint(_running_within_pages(entries))
+    recent = F.slice(F.reverse(F.concat("earlier_tail", "tail")), 1, SMOOTHED_LINES)
+    return (
+        within.join(_carried_into_pages(within), list(PAGE))
+        .withColumn("recent", recent)
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "classifier",
+            "int(first_run + restarts) AS run_no",
+            "batch_no",
+            "earlier_steps + steps AS step",
+            "earlier_rows + rows AS nominal_rows",
+            "accuracy",
+            "aggregate(recent, 0D, (total, x) -> total + x) / size(recent) AS smooth_accuracy",
+            "greatest(earlier_best, best) AS best_accuracy",
+        )
+    )
+
+
+def _running_within_pages(entries: DataFrame) -> DataFrame:
+    """Each line's running values since the start of its page; `tail` is the latest accuracies."""
+    in_order = Window.partitionBy(*PAGE).orderBy("line_no")
     latest = in_order.rowsBetween(1 - SMOOTHED_LINES, 0)
-    within = checkpoint(
+    return (
         entries.withColumn("page", F.shiftright("line_no", PAGE_BITS))
         .withColumn("restarted", F.col("batch_no") <= F.lag("batch_no").over(in_order))
         .select(
-            *page,
+            *PAGE,
             "line_no",
             "batch_no",
             "accuracy",
@@ -146,20 +168,23 @@ def learning_curves(entries: DataFrame) -> DataFrame:
         )
     )
 
-    pages, earlier = Window.partitionBy(*curve).orderBy("page"), preceding(curve, "page")
+
+def _carried_into_pages(within: DataFrame) -> DataFrame:
+    """Per page, the run that its first line belongs to, and what the earlier pages add up to."""
+    pages, earlier = Window.partitionBy(*CURVE).orderBy("page"), preceding(CURVE, "page")
     opens_run = F.coalesce(F.col("first_batch") <= F.lag("batch_no").over(pages), F.lit(True))
     earlier_tails = F.collect_list("tail").over(pages.rowsBetween(1 - SMOOTHED_LINES, -1))
     at_end = F.struct("batch_no", "steps", "restarts", "rows", "best", "tail")
-    carried = (
-        within.groupBy(*page)
+    return (
+        within.groupBy(*PAGE)
         .agg(
             F.min_by("batch_no", "line_no").alias("first_batch"),
             F.max_by(at_end, "line_no").alias("end"),
         )
-        .select(*page, "first_batch", "end.*")
+        .select(*PAGE, "first_batch", "end.*")
         .withColumn("opened", opens_run.cast("long"))
         .select(
-            *page,
+            *PAGE,
             (F.col("opened") + sum_over(F.expr("opened + restarts"), earlier)).alias("first_run"),
             sum_over("steps", earlier).alias("earlier_steps"),
             sum_over("rows", earlier).alias("earlier_rows"),
@@ -167,23 +192,6 @@ def learning_curves(entries: DataFrame) -> DataFrame:
             F.flatten(earlier_tails).alias("earlier_tail"),
         )
     )
-    recent = F.slice(F.reverse(F.concat("earlier_tail", "tail")), 1, SMOOTHED_LINES)
-    return (
-        within.join(carried, page)
-        .withColumn("recent", recent)
-        .selectExpr(
-            "file_id",
-            "line_no",
-            "classifier",
-            "int(first_run + restarts) AS run_no",
-            "batch_no",
-            "earlier_steps + steps AS step",
-            "earlier_rows + rows AS nominal_rows",
-            "accuracy",
-            "aggregate(recent, 0D, (total, x) -> total + x) / size(recent) AS smooth_accuracy",
-            "greatest(earlier_best, best) AS best_accuracy",
-        )
-    )
 
 
 def point_density(points: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ class Inputs:
         return tables.read_posts(self.spark, self.path(f"{role}_tweets"))
 
     def posts(self, role: str) -> DataFrame:
+        """Posts in enough partitions to share the text work among all cores."""
         return tables.spread(self.stored_posts(role), self.path(f"{role}_tweets"), "row_id")
 
     def labelled_posts(self, role: str) -> DataFrame:
@@ -73,6 +74,7 @@ class Inputs:
         return self.catalog.load_current(cluster_key())[0]
 
     def new_folder(self, purpose: str) -> str:
+        """A place for a query's output, outside `data_dir`."""
         return scratch_folder(self.spark, purpose)
 
     def empty_store(self) -> ModelStore:

@@ -3,7 +3,6 @@
 import math
 import re
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,14 +23,6 @@ POST_FIELDS = {"feature0": "label", "feature1": "text"}
 # A stop list becomes part of the cleaning expression, so it has to be small.
 MAX_STOP_WORDS = 100_000
 
-# The built-in stop list is Spark's English one without four modal verbs, plus the pieces that
-# contractions break into.
-KEPT_MODALS = "cannot could ought would".split()
-CONTRACTION_PIECES = """
-    ain aren couldn d didn doesn hadn hasn haven isn ll m ma mightn mustn needn o re shan shouldn
-    ve wasn weren won wouldn y
-""".split()
-
 # With fewer bytes per core than the first, a table has too few row groups to keep every core busy.
 # A partition smaller than the second is not worth a task.
 SPREAD_BELOW_BYTES = 8 * 2**20
@@ -105,12 +96,6 @@ def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(sorted(row.word for row in rows))
 
 
-def english_stop_words() -> tuple[str, ...]:
-    """The built-in stop list. Needs an active session."""
-    words = {word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalnum()}
-    return tuple(sorted(words.difference(KEPT_MODALS).union(CONTRACTION_PIECES)))
-
-
 class ModelTables(ModelCatalog):
     """Read-only models, given as a table of versions and a table of weights."""
 

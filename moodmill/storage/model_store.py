@@ -1,5 +1,6 @@
 """Versioned models: a read-only catalog over two tables, and a store that jobs save to."""
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from moodmill.settings import CLASSIFIER_BATCH_SIZE, CLUSTER_BATCH_SIZE, FEATURE
 from moodmill.storage import folders
 from moodmill.storage.tables import read_published
 
+logger = logging.getLogger(__name__)
+
 KEY_COLUMNS = ("model", "feature_bits", "batch_size")
 
 # One row per saved version. `run_id` and `batch_no` say which streaming run saved it, and when.
@@ -38,6 +41,7 @@ def n_learned() -> Column:
 
 
 def rows_of_slot(slot: Column) -> Column:
+    """The posts that a version has learned for one label or cluster."""
     return F.when(slot == 0, F.col("rows_0")).otherwise(F.col("rows_1"))
 
 
@@ -108,6 +112,14 @@ class ModelCatalog(ABC):
         found = {model.key: model for model in self.load(versions)}
         return [found.get(key) or Model.blank(key) for key in keys]
 
+    def load_for_scoring(self, *keys: ModelKey) -> list[Model]:
+        """`load_current`, with a warning about blank models: usually a wrong store or setting."""
+        models = self.load_current(*keys)
+        for model in models:
+            if not model.n_learned:
+                logger.warning("%s has learned nothing and will treat all posts alike", model.key)
+        return models
+
 
 class ModelStore(ModelCatalog):
     """A folder of model versions. Saving adds a version and never touches an earlier one."""

@@ -113,7 +113,7 @@ def evaluate_classifiers(
     limits: Limits = NO_LIMITS,
 ) -> DataFrame:
     """Score every batch with the frozen classifiers of one setting, and return the log."""
-    models = catalog.load_current(*classifier_keys(feature_bits, batch_size))
+    models = catalog.load_for_scoring(*classifier_keys(feature_bits, batch_size))
     setting = {"features": F.lit(feature_bits), "batch_size": F.lit(batch_size)}
     for group in FeedBatches(feed, state_folder(log_dir), limits):
         vectors = features.vectorize(group.posts().where(is_labelled()), stop_words, feature_bits)

@@ -113,7 +113,7 @@ def score_feed(
 ) -> RecordTable:
     """Write three predictions and a cluster for every record with text, labelled or not."""
     keys = [*classifier_keys(feature_bits), cluster_key(feature_bits)]
-    *classifiers, clusters = catalog.load_current(*keys)
+    *classifiers, clusters = catalog.load_for_scoring(*keys)
     predictions = [predicted_label(F.col(c)).alias(f"{c.lower()}_prediction") for c in CLASSIFIERS]
 
     def score(decoded: DataFrame) -> DataFrame:

@@ -49,10 +49,11 @@ def test_train_and_evaluate_clusters(spark, run, job_options, tmp_path):
     assert ClusterExport(spark, f"{tmp_path}/export").point_log().count() == 9
 
 
-def test_ingest_and_score_report_what_they_set_aside(run, job_options, tmp_path):
+def test_ingest_and_score_report_what_they_set_aside(run, job_options, tmp_path, caplog):
     expected = [{"fault": "bad_line", "count": "1"}]
     assert run(f"ingest --text-folder {tmp_path}/feed --name a --output {tmp_path}/in") == expected
     assert run(f"score {job_options} --output {tmp_path}/scored") == expected
+    assert caplog.text.count("has learned nothing") == 4
 
 
 def test_import_models_and_run_a_query(spark, run, handmade_dir, tmp_path):

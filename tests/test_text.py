@@ -37,7 +37,7 @@ TRICKY_CHARACTERS = "abAB1 \t\n\x1f\x85\xa0 \u200b.!?'’,_éΣß\u0301𠮷²
 
 
 def test_cleaning_with_the_built_in_stop_list(spark):
-    stop_words = tables.english_stop_words()
+    stop_words = text.ENGLISH_STOP_WORDS
     once = text.clean_text(F.col("text"), stop_words)
     posts = posts_of(spark, [(None, raw) for raw in CLEANED])
     rows = posts.select("text", once, text.clean_text(once, stop_words)).collect()
