@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodmill.functions import metrics
 from moodmill.functions.labels import is_labelled
 from moodmill.models import Model, classifier_keys
-from moodmill.operators import evaluation, features, online, sampling, scoring
+from moodmill.operators import evaluation, online, sampling, scoring
 from moodmill.operators.blocks import VectorBlocks
 from moodmill.settings import CLASSIFIER_BATCH_SIZE, FEATURE_BITS
 from moodmill.sources.feeds import Feed
@@ -116,7 +116,7 @@ def evaluate_classifiers(
     models = catalog.load_for_scoring(*classifier_keys(feature_bits, batch_size))
     setting = {"features": F.lit(feature_bits), "batch_size": F.lit(batch_size)}
     for group in FeedBatches(feed, state_folder(log_dir), limits):
-        vectors = features.vectorize(group.posts().where(is_labelled()), stop_words, feature_bits)
+        vectors = group.vectors(stop_words, feature_bits).where(is_labelled())
         results = evaluation.class_metrics(
             scoring.classify(vectors, models), "batch_no", "classifier"
         )
