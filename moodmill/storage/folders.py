@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, as Spark would resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -78,8 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if configured:
-        file_system, location = _locate(spark, configured)
-        if not (in_use or "").startswith(file_system.makeQualified(location).toString()):
+        if not (in_use or "").startswith(qualified(spark, configured)):
             context.setCheckpointDir(configured)
     elif in_use is None:
         if context.master.partition("[")[0] != "local":
@@ -91,3 +97,15 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove that folder at the end of the `with` block."""
+    path = scratch_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
