@@ -1,0 +1,90 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from moodmill.llm.staging import Workspace, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# What a row costs in a hash table besides its fields.
+ROW_OVERHEAD_BYTES = 40
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About the room that a value takes in Spark's row format."""
+    if isinstance(kind, T.StructType):
+        inner = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        start = F.lit(16).cast("long")
+        inner = F.aggregate(value, start, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        inner = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return F.coalesce(inner, F.lit(0)) + 8
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether `table` may be broadcast. It is measured, so it should be a stored table."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+    total = table.select(F.sum(row_bytes + ROW_OVERHEAD_BYTES)).first()[0]
+    return (total or 0) < MAX_BROADCAST_BYTES
+
+
+def hinted(table: DataFrame) -> DataFrame:
+    """`table`, marked for broadcast if it is small: for joins on keys that cannot be hot."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, whose `key` may be hot, with a stored `table` that has one row per key.
+
+    A small table is broadcast. Otherwise rows are salted by their `spread_by` column, and a row of
+    the table is copied only for the salts that ask for it.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def straggler_tiles(
+    members: DataFrame, capacity: int, work: Workspace
+) -> tuple[DataFrame, DataFrame] | None:
+    """Lay out the comparisons that are still open in groups too large for one task.
+
+    `members` has `group`, `member`, `weight` and `label`, the class that a member is known to be
+    in. Within the heaviest class of a group nothing is left to compare, so only the others, the
+    stragglers, have to meet everyone. Returns the stragglers and all members, each copied into
+    tiles (`group`, `tile_row`, `tile_column`) with about `capacity` weight a side, and flagged by
+    `is_straggler`. Every straggler meets every member in one tile. Without stragglers: None.
+    """
+    classes = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    grids = classes.groupBy("group").agg(
+        F.max(F.struct("weight", "label"))["label"].alias("main_label"),
+        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("tile_rows"),
+        F.ceil(F.sum("weight") / capacity).alias("tile_columns"),
+    )
+    grids = work.store(grids.where(F.col("tile_rows") > 0), "grids")
+    if grids.isEmpty():
+        return None
+    placed = lookup(members, grids, "group", spread_by="member").withColumn(
+        "is_straggler", F.col("label") != F.col("main_label")
+    )
+
+    def side(rows: DataFrame, own: str, across: str) -> DataFrame:
+        return rows.select(
+            *members.columns,
+            "is_straggler",
+            F.pmod(F.xxhash64("member"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{across}s") - 1)).alias(across),
+        )
+
+    stragglers = side(placed.where("is_straggler"), "tile_row", "tile_column")
+    return stragglers, side(placed, "tile_column", "tile_row")

@@ -1,0 +1,54 @@
+"""Intermediate tables in the shared folder, where they outlive any executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodmill.storage.folders import scratch_folder, temporary_folder
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Rows may hold megabytes, and a reader loads a row group whole, so row groups are kept small.
+PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    """Nothing needs a step's shuffle files once its result is written, so Spark frees them."""
+    spark = frame.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.options(**PARQUET_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute `frame` now into a table that stays, for results that are read later."""
+    return _write(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+class Workspace:
+    """The tables of one run of an operator."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+        self._steps = count(1)
+
+    def store(self, frame: DataFrame, purpose: str) -> DataFrame:
+        """Compute `frame` now into a table that lasts as long as the workspace."""
+        return _write(frame, f"{self._folder}/{next(self._steps)}-{purpose}")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A new workspace, whose tables are removed at the end of the `with` block."""
+    with temporary_folder(spark, purpose) as folder:
+        yield Workspace(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
