@@ -1,6 +1,7 @@
 """Which posts are usable, and how margins and clusters relate to sentiment labels."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ def has_text() -> Column:
     return F.col("text").isNotNull()
 
 
-def is_labelled() -> Column:
-    """Whether a classifier can learn from a post, or be tested on it."""
-    return has_text() & F.col("label").isin(*LABELS)
+def is_labelled(classes: Sequence[int] = LABELS) -> Column:
+    """Whether a classifier of these `classes` can learn from a post, or be tested on it."""
+    return has_text() & F.col("label").isin(*classes)
 
 
 def predicted_label(margin: Column) -> Column:
@@ -28,11 +29,6 @@ def finite_or_null(score: Column) -> Column:
     return F.when(F.abs(score) < math.inf, score)
 
 
-def label_of_slot(slot: Column) -> Column:
-    """The label whose masses a naive Bayes model keeps in `slot`."""
-    return F.when(slot == 0, NEGATIVE).otherwise(POSITIVE)
-
-
 def expected_cluster(label: Column) -> Column:
     """The cluster that a label is compared with: 0 for positive, 1 for anything else."""
     return F.when(label == POSITIVE, 0).otherwise(1)

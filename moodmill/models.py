@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -18,16 +18,21 @@ from moodmill.settings import (
     CLASSIFIER_BATCH_SIZE,
     CLUSTER_BATCH_SIZE,
     FEATURE_BITS,
+    LABELS,
     MAX_FEATURE_BITS,
+    MAX_SLOTS,
+    N_CLUSTERS,
     NB_SMOOTHING,
+    PA_STEP_LIMIT,
+    SVM_PENALTY,
 )
 
 # Naive Bayes, linear SVM by stochastic gradient, passive-aggressive, and k-means.
 NB, SGD, PA, KM = "NB", "SGD", "PA", "KM"
 CLASSIFIERS = (NB, SGD, PA)
+KINDS = (*CLASSIFIERS, KM)
 
-# Weight vectors per model: one per label, a single hyperplane, or one per cluster.
-SLOTS = {NB: 2, SGD: 1, PA: 1, KM: 2}
+DEFAULT_SETTINGS = {NB: NB_SMOOTHING, SGD: SVM_PENALTY, PA: PA_STEP_LIMIT}
 
 # Sums that belong to no bucket travel with the per-bucket sums as *tallies*, under negative
 # feature numbers. This one counts posts.
@@ -135,10 +140,14 @@ class ModelKey:
     batch_size: int = CLASSIFIER_BATCH_SIZE
 
     def __post_init__(self) -> None:
-        if self.model not in SLOTS:
-            raise ValueError(f"unknown model {self.model!r}; choose from {', '.join(SLOTS)}")
+        if self.model not in KINDS:
+            raise ValueError(f"unknown model {self.model!r}; choose from {', '.join(KINDS)}")
         bucket_count(self.feature_bits)
 
+    @property
+    def name(self) -> str:
+        return f"{self.model}-{self.feature_bits}-{self.batch_size}"
+
 
 def classifier_keys(
     feature_bits: int = FEATURE_BITS, batch_size: int = CLASSIFIER_BATCH_SIZE
@@ -154,55 +163,86 @@ def cluster_key(feature_bits: int = FEATURE_BITS, batch_size: int = CLUSTER_BATC
 class Model:
     """Everything needed to predict with a model or to continue training it.
 
-    `weights` are per-label masses (NB), coefficients (SGD, PA) or centres (KM). `rows` counts the
-    posts learned per label, or per cluster. `origins` holds, as JSON, the id of the post that each
-    centre started from.
+    `weights` have a slot for each class's masses (NB), each hyperplane (SGD, PA) or each centre
+    (KM). Two classes need one hyperplane, for the higher; any other number need one each. `rows`
+    counts the posts learned per class or cluster, and `steps` those learned one after another, which
+    sets SGD's rate. `setting` is the smoothing (NB), the penalty (SGD) or the step limit (PA).
+
+    `origins` holds, as JSON, the id of the post that each centre started from. `lineage` is the id of
+    the stored version, such as a blank one, that streaming jobs have trained this model from.
     """
 
     key: ModelKey
     weights: Weights
-    rows: tuple[int, int] = (0, 0)
-    intercept: float = 0.0
+    rows: tuple[int, ...] = (0, 0)
+    intercepts: tuple[float, ...] = (0.0,)
     origins: tuple[str, ...] = ()
+    classes: tuple[int, ...] = LABELS
+    setting: float | None = None
+    steps: int = 0
+    lineage: int = field(default=0, compare=False)
+
+    def __post_init__(self) -> None:
+        if len(self.rows) > MAX_SLOTS:
+            raise ValueError(f"a model has at most {MAX_SLOTS} classes or clusters")
+        if self.setting is None:
+            object.__setattr__(self, "setting", DEFAULT_SETTINGS.get(self.key.model))
+        elif not 0 < self.setting < (1 if self.key.model == SGD else math.inf):
+            raise ValueError(f"{self.setting} is no meaningful setting for {self.key.model}")
 
     @classmethod
-    def blank(cls, key: ModelKey) -> Model:
-        return cls(key, Weights.empty(SLOTS[key.model]))
+    def blank(cls, key: ModelKey, classes: Sequence[int] = LABELS, setting: float | None = None) -> Model:
+        """A model that has learned nothing. A cluster model has no use for the other arguments."""
+        if key.model == KM:
+            return cls(key, Weights.empty(N_CLUSTERS), (0,) * N_CLUSTERS)
+        classes = tuple(sorted(set(classes)))
+        if not classes:
+            raise ValueError("a classifier needs at least one class")
+        n_slots = 1 if key.model != NB and len(classes) == 2 else len(classes)
+        rows, intercepts = (0,) * len(classes), (0.0,) * n_slots
+        return cls(key, Weights.empty(n_slots), rows, intercepts, classes=classes, setting=setting)
 
     @property
     def n_learned(self) -> int:
-        """Posts learned so far. This is also the step count that sets SGD's learning rate."""
         return sum(self.rows)
 
-    def rows_plus(self, counts: Sequence[float]) -> tuple[int, int]:
-        """`rows` after learning `counts` more posts per label or cluster."""
-        return self.rows[0] + round(counts[0]), self.rows[1] + round(counts[1])
+    def rows_plus(self, counts: Sequence[float]) -> tuple[int, ...]:
+        """`rows` after learning `counts` more posts per class or cluster."""
+        return tuple(rows + round(count) for rows, count in zip(self.rows, counts, strict=True))
+
+
+def _log_joint_probability(model: Model, slot: int) -> LinearScore:
+    """The prior is not smoothed, and the likelihood is smoothed over all buckets, seen or not."""
+    masses, n_docs, alpha = model.weights.slots(slot), model.rows[slot], model.setting
+    smoothed_total = masses.values.sum() + alpha * bucket_count(model.key.feature_bits)
+    return LinearScore(
+        Weights(masses.features, np.log1p(masses.values / alpha)),
+        bias=math.log(n_docs / model.n_learned) if n_docs else -math.inf,
+        base=math.log(alpha / smoothed_total),
+    )
 
 
-def label_scores(model: Model, alpha: float = NB_SMOOTHING) -> list[LinearScore]:
-    """A naive Bayes model's log joint probability per label; minus infinity for an unseen label.
+def class_scores(model: Model) -> list[LinearScore]:
+    """A classifier's score for each of its classes; the highest wins.
 
-    The prior is not smoothed, and the likelihood is smoothed over all buckets, seen or not.
+    For naive Bayes this is the log joint probability, minus infinity for a class that it has not
+    seen. For the others it is the margin of the class against the rest.
     """
-    scores = []
-    for slot, n_docs in enumerate(model.rows):
-        masses = model.weights.slots(slot)
-        smoothed_total = masses.values.sum() + alpha * bucket_count(model.key.feature_bits)
-        scores.append(
-            LinearScore(
-                Weights(masses.features, np.log1p(masses.values / alpha)),
-                bias=math.log(n_docs / model.n_learned) if n_docs else -math.inf,
-                base=math.log(alpha / smoothed_total),
-            )
-        )
+    if model.key.model == NB:
+        return [_log_joint_probability(model, slot) for slot in range(len(model.classes))]
+    scores = [LinearScore(model.weights.slots(n), bias) for n, bias in enumerate(model.intercepts)]
+    if len(model.classes) == 2:
+        scores.insert(0, LinearScore(scores[0].weights * -1.0, -scores[0].bias))
     return scores
 
 
 def decision_score(model: Model) -> LinearScore:
-    """A classifier's margin, which is positive where it favours the positive label."""
+    """A sentiment classifier's margin, which is positive where it favours the positive label."""
+    if model.classes != LABELS:
+        raise ValueError(f"{model.key} has the classes {model.classes}; score it class by class")
+    negative, positive = class_scores(model)
     if model.key.model != NB:
-        return LinearScore(model.weights, model.intercept)
-    negative, positive = label_scores(model)
+        return positive
     return LinearScore(
         positive.weights + negative.weights * -1.0,
         bias=positive.bias - negative.bias if model.n_learned else -math.inf,

@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null
 from moodmill.functions.vectors import cells, coordinate_sum
-from moodmill.models import COUNT, Model, Weights, label_scores
+from moodmill.models import COUNT, Model, Weights, class_scores
 from moodmill.operators import scoring
 from moodmill.operators.features import n_buckets
-from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import preceding, sum_over
 from moodmill.settings import LABELS, NB_SMOOTHING
 
 TOTAL = -2
-EXTRA_CELLS = (COUNT, TOTAL)
 MASSES = tuple(f"mass_{label}" for label in LABELS)
 
 
@@ -100,7 +98,7 @@ def _with_masses(model: Model, masses: Weights) -> Model:
 def predict(model: Model, vectors: DataFrame) -> DataFrame:
     """Add both labels' log scores, `score_0` and `score_4`, the `margin` and the `prediction`."""
     names = [f"score_{label}" for label in LABELS]
-    scored = scoring.with_scores(vectors, dict(zip(names, label_scores(model))))
+    scored = scoring.with_scores(vectors, dict(zip(names, class_scores(model))))
     margin = F.col("score_4") - F.col("score_0") if model.n_learned else F.lit(-math.inf)
     predicted = scoring.with_prediction(scored.withColumn("margin", margin))
     return predicted.withColumns({name: finite_or_null(F.col(name)) for name in names})
@@ -124,7 +122,7 @@ def predict_from_earlier(
         .where(is_wanted & (F.col("margin") != 0))
     )
     trials = evidence(vectors.where(is_wanted), "row_id", *order)
-    margins = scoring.join_dot_products(trials, broadcast_if_small(weights), ["margin"], on=order)
+    margins = scoring.join_dot_products(trials, weights, ["margin"], on=order)
     return scoring.with_prediction(margins)
 
 
@@ -143,9 +141,8 @@ def predict_from_other_folds(
         .withColumns({name: log_odds(n_buckets(vectors), alpha) for name, alpha in alphas.items()})
         .drop(*MASSES)
     )
-    margins = scoring.join_dot_products(
-        evidence(folded, "row_id", "fold"), broadcast_if_small(weights), list(alphas), on=["fold"]
-    )
+    trials = evidence(folded, "row_id", "fold")
+    margins = scoring.join_dot_products(trials, weights, list(alphas), on=["fold"])
     return scoring.stack_margins(margins, list(alphas), "alpha")
 
 
@@ -154,5 +151,5 @@ def predict_per_variant(
 ) -> DataFrame:
     """Predict posts from their `evidence`, each with the masses of its value of `variant`."""
     weights = masses.select(variant, "feature", log_odds(buckets).alias("margin"))
-    table = broadcast_if_small(weights, masses.count())
-    return scoring.with_prediction(scoring.join_dot_products(trials, table, ["margin"], [variant]))
+    margins = scoring.join_dot_products(trials, weights, ["margin"], [variant], masses.count())
+    return scoring.with_prediction(margins)

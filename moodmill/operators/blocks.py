@@ -21,18 +21,21 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.vectors import buckets, coordinates
 from moodmill.models import COUNT, Weights
-from moodmill.operators.scoring import collect_weights
+from moodmill.operators import scoring
+from moodmill.operators.joins import lookup
 from moodmill.settings import POSITIVE
 from moodmill.storage.reuse import cached
 
 ARRAY_TYPES = {
-    "signs": np.float64,
+    "labels": np.int32,
+    "shards": np.int32,
     "offsets": np.int64,
     "columns": np.int32,
     "values": np.float64,
-    "features": np.int64,
 }
-BLOCK_SCHEMA = ", ".join(["part long, width long", *(f"`{name}` binary" for name in ARRAY_TYPES)])
+BLOCK_SCHEMA = ", ".join(
+    ["part long, width long, features array<int>", *(f"`{name}` binary" for name in ARRAY_TYPES)]
+)
 
 # A task folds this many block results into its running sum at a time.
 MERGED_AT_ONCE = 16
@@ -49,20 +52,24 @@ class Block:
     """Some rows of one `part` of the data, as a sparse matrix over the buckets that they use."""
 
     part: int
-    signs: np.ndarray  # per row: +1 for the positive label, otherwise -1
+    labels: np.ndarray
+    shards: np.ndarray  # per row, numbered from 0 within the block
     offsets: np.ndarray  # where each row starts in `columns` and `values`, and where the last ends
     columns: np.ndarray  # positions in `features`
     values: np.ndarray
     features: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.signs)
+        return len(self.labels)
 
-    def rows(self) -> Iterator[tuple[list[int], list[float], float]]:
-        """Each row's columns, values and sign. On rows this short, lists beat NumPy slices."""
-        columns, values = memoryview(self.columns), memoryview(self.values)
-        for (start, end), sign in zip(pairwise(self.offsets.tolist()), self.signs.tolist()):
-            yield columns[start:end].tolist(), values[start:end].tolist(), sign
+    @property
+    def signs(self) -> np.ndarray:
+        """Per row: +1 for the positive label, otherwise -1."""
+        return np.where(self.labels == POSITIVE, 1.0, -1.0)
+
+    def turn_bounds(self) -> list[int]:
+        """The rows are the first of each shard, then the second, and so on. These are the cuts."""
+        return [0, *(np.flatnonzero(np.diff(self.shards) <= 0) + 1).tolist(), len(self)]
 
     @cached_property
     def owners(self) -> np.ndarray:
@@ -116,15 +123,23 @@ class VectorBlocks:
     def total(self, kernel: Kernel, weights: Weights, n_slots: int) -> Weights:
         """The sum over all blocks of `kernel(block, weights)`, which has `n_slots` slots.
 
-        Both `weights` and the sum have a row per bucket, so the hash width bounds their size.
+        Both `weights` and the sum have a row per bucket, so the hash width bounds their size. If
+        there are too many weights to ship, each block is joined with those of its own buckets.
         """
         names = [f"slot_{slot}" for slot in range(n_slots)]
-        shared = self.table.sparkSession.sparkContext.broadcast((weights.features, weights.values))
+        can_ship = weights.values.size <= scoring.MAX_SHIPPED_WEIGHTS
+        shipped = (weights.features, weights.values) if can_ship else None
+        shared, n_given = self.table.sparkSession.sparkContext.broadcast(shipped), weights.n_slots
+
+        def apply(row: pa.StructScalar) -> Weights:
+            if can_ship:
+                return kernel(_unpack(row), Weights(*shared.value))
+            own = row["own"].values.flatten().to_numpy().reshape(-1, 1 + n_given)
+            return kernel(_unpack(row), Weights.summed(own[:, 0], own[:, 1:]))
 
         def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = (kernel(block, Weights(*shared.value)) for block in _unpack(batches))
             total = Weights.empty(n_slots)
-            for some in batched(results, MERGED_AT_ONCE):
+            for some in batched(map(apply, _rows(batches)), MERGED_AT_ONCE):
                 total = Weights.summed(
                     np.concatenate([result.features for result in (total, *some)]),
                     np.vstack([result.values for result in (total, *some)]),
@@ -132,14 +147,24 @@ class VectorBlocks:
             yield pa.record_batch([total.features, *total.values.T], ["feature", *names])
 
         schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
-        sums = self.table.mapInArrow(task_total, schema)
+        sums = (self.table if can_ship else self._with_own(weights)).mapInArrow(task_total, schema)
         if n_slots * sum(self.widths.values()) > MAX_FETCHED_VALUES:
             sums = sums.groupBy("feature").sum(*names)
         try:
-            return collect_weights(sums)
+            return scoring.collect_weights(sums)
         finally:
             shared.destroy()
 
+    def _with_own(self, weights: Weights) -> DataFrame:
+        """The blocks with `own`: for each of their buckets, its number and then its weights."""
+        names = [f"slot_{slot}" for slot in range(weights.n_slots)]
+        table = scoring.weights_table(self.table.sparkSession, weights, names)
+        keyed = self.table.withColumn("key", F.xxhash64("features"))
+        wanted = keyed.select("key", F.explode("features").alias("feature")).distinct()
+        found = lookup(wanted, table, "feature", "key", max_rows=len(weights.features))
+        own = found.groupBy("key").agg(F.collect_list(F.array("feature", *names)).alias("own"))
+        return keyed.join(own, "key", "left").withColumn("own", F.coalesce("own", F.array()))
+
 
 def packed(vectors: DataFrame, part: str | None = None) -> AbstractContextManager[VectorBlocks]:
     """Pack vectors where they lie, keeping the values of the column `part` in separate blocks.
@@ -153,19 +178,24 @@ def packed(vectors: DataFrame, part: str | None = None) -> AbstractContextManage
 
 
 def packed_shards(vectors: DataFrame) -> AbstractContextManager[VectorBlocks]:
-    """Pack each run of rows with the same `shard` into one block, ordered by `draw`.
+    """Pack each run of rows with the same `block` into one, each `shard` ordered by `draw`.
 
-    Members and order of a block are then fixed by the caller, so kernels may be sequential.
+    Members and order of a shard are then fixed by the caller, so kernels may be sequential.
     """
-    rows = vectors.select(*_block_columns(vectors, F.col("part")), "shard", "draw")
+    rows = vectors.select(*_block_columns(vectors, F.col("part")), "block", "shard", "draw")
     return _cached_blocks(rows.mapInArrow(_pack_shards, BLOCK_SCHEMA))
 
 
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in some rows of a `VectorBlocks` table."""
+    return map(_unpack, _rows(batches))
+
+
 def _block_columns(vectors: DataFrame, part: Column) -> list[Column]:
-    is_positive = F.col("label") == POSITIVE if "label" in vectors.columns else F.lit(False)
+    label = F.coalesce("label", F.lit(0)) if "label" in vectors.columns else F.lit(0)
     return [
         part.cast("long").alias("part"),
-        F.when(is_positive, 1.0).otherwise(-1.0).alias("sign"),
+        label.alias("label"),
         buckets().alias("buckets"),
         coordinates().alias("coordinates"),
     ]
@@ -177,17 +207,18 @@ def _cached_blocks(table: DataFrame) -> Iterator[VectorBlocks]:
         yield VectorBlocks(table, dict(table.groupBy("part").sum("width").collect()))
 
 
-def _pack(rows: pa.Table) -> pa.RecordBatch:
+def _pack(rows: pa.Table, shards: np.ndarray | int = 0) -> pa.RecordBatch:
     features, columns = np.unique(pc.list_flatten(rows["buckets"]), return_inverse=True)
     arrays = {
-        "signs": rows["sign"].to_numpy(),
+        "labels": rows["label"].to_numpy(),
+        "shards": np.broadcast_to(shards, len(rows)),
         "offsets": np.append(0, np.cumsum(pc.list_value_length(rows["buckets"]))),
         "columns": columns,
         "values": pc.list_flatten(rows["coordinates"]).to_numpy(),
-        "features": features,
     }
     encoded = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in ARRAY_TYPES.items()}
-    return pa.record_batch({"part": [rows["part"][0]], "width": [len(features)], **encoded})
+    header = {"part": [rows["part"][0]], "width": [len(features)], "features": [features]}
+    return pa.record_batch(header | encoded)
 
 
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -207,11 +238,18 @@ def _pack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _runs(batches, "shard"):
-        yield _pack(shard.sort_by("draw"))
+    for run in _runs(batches, "block"):
+        rows = run.sort_by([("shard", "ascending"), ("draw", "ascending")])
+        _, firsts, shards = np.unique(rows["shard"], return_index=True, return_inverse=True)
+        in_turns = np.argsort(np.arange(len(rows)) - firsts[shards], kind="stable")
+        yield _pack(rows.take(in_turns), shards[in_turns])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return chain.from_iterable(batch.to_struct_array() for batch in batches)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        arrays = {name: np.frombuffer(row[name], dtype) for name, dtype in ARRAY_TYPES.items()}
-        yield Block(row["part"], **arrays)
+def _unpack(row: pa.StructScalar) -> Block:
+    arrays = {name: np.frombuffer(row[name].as_py(), dtype) for name, dtype in ARRAY_TYPES.items()}
+    features = row["features"].values.to_numpy().astype(np.int64)
+    return Block(row["part"].as_py(), features=features, **arrays)

@@ -7,7 +7,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
@@ -37,6 +37,30 @@ def class_metrics(predictions: DataFrame, *by: str) -> DataFrame:
     return confusion_matrix(predictions, *by).withColumns(metrics.class_metrics())
 
 
+def metrics_by_class(confusion: DataFrame, classes: Sequence[int], *by: str) -> DataFrame:
+    """Each class against the rest, from the `n_rows` of every `label` and `prediction`.
+
+    `accuracy` is over all classes. Recall and precision are 0 where undefined, and F1 is then null.
+    """
+
+    def rows_with(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, n_rows, 0))")
+
+    recall, precision = (metrics.share_or_zero("n_right", n) for n in ("n_labelled", "n_predicted"))
+    return (
+        confusion.withColumn("class_label", F.explode(F.lit(list(classes))))
+        .groupBy(*by, "class_label")
+        .agg(
+            rows_with("label = class_label AND prediction = label").alias("n_right"),
+            rows_with("label = class_label").alias("n_labelled"),
+            rows_with("prediction = class_label").alias("n_predicted"),
+            (rows_with("prediction = label") / F.sum("n_rows")).alias("accuracy"),
+        )
+        .withColumns({"recall": recall, "precision": precision})
+        .withColumn("f1", F.try_divide(2 * precision * recall, precision + recall))
+    )
+
+
 def for_each_of(summary: DataFrame, name: str, values: Sequence[int | str]) -> DataFrame:
     """One row of `summary` per listed value of the column `name`; nulls where it has none."""
     wanted = summary.sparkSession.range(1).select(F.explode(F.lit(list(values))).alias(name))

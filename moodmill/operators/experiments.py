@@ -15,7 +15,6 @@ from moodmill.functions.arrays import tagged
 from moodmill.functions.vectors import buckets
 from moodmill.models import COUNT, Model, ModelKey, bucket_count, classifier_keys, decision_score
 from moodmill.operators import bayes, evaluation, features, online, scoring
-from moodmill.operators.joins import broadcast_if_small
 from moodmill.operators.ranking import over_summary
 from moodmill.storage.reuse import cached, checkpoint
 from moodmill.storage.tables import small_table
@@ -113,8 +112,7 @@ def _test_after_batches(masses: DataFrame, test: DataFrame, batches: list[int])
         .sum("weight")
     )
     names = [str(batch_no) for batch_no in batches]
-    table = broadcast_if_small(weights, n_buckets + len(bayes.EXTRA_CELLS))
-    margins = scoring.join_dot_products(bayes.evidence(test, "row_id"), table, names)
+    margins = scoring.join_dot_products(bayes.evidence(test, "row_id"), weights, names)
     scored = scoring.stack_margins(margins, names, "batch_no")
     return scored.selectExpr("bigint(batch_no) AS batch_no", "label", "prediction")
 
@@ -209,15 +207,15 @@ def linear_setting_sweep(
     train: DataFrame,
     test: DataFrame,
     stop_words: Collection[str],
-    rules: Mapping[tuple[str, str], online.Rule],
+    candidates: Sequence[tuple[str, str]],
 ) -> DataFrame:
     """Test results of one blank model per (classifier, setting), all trained in one pass."""
-    blanks = [Model.blank(ModelKey(classifier)) for classifier, _ in rules]
-    models = online.fit_in_batch_order(blanks, train, stop_words, list(rules.values()))
+    blanks = [Model.blank(ModelKey(name), setting=float(setting)) for name, setting in candidates]
+    models = online.fit_in_batch_order(blanks, train, stop_words)
     scores = {str(place): decision_score(model) for place, model in enumerate(models)}
     margins = scoring.with_scores(features.vectorize(test, stop_words), scores)
     predictions = scoring.stack_margins(margins, list(scores), "place")
-    description = F.lit([list(key) for key in rules])[F.col("place").cast("int")]
+    description = F.lit(list(map(list, candidates)))[F.col("place").cast("int")]
     return _pooled(predictions, "place", list(scores)).select(
         description[0].alias("classifier"),
         description[1].alias("setting"),

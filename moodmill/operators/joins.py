@@ -1,23 +1,87 @@
-"""Deciding, by its size, whether the small side of a join is broadcast."""
+"""Joins that broadcast only what is known to be small, and stay balanced when a key is hot."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from moodmill.storage.staging import shuffle_partitions, store
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# What a row costs in a hash table besides its fields, and what a number costs.
+ROW_BYTES, FIELD_BYTES = 40, 8
 
-from moodmill.storage.reuse import checkpoint
+# A key is salted if it has more rows than this, and if no more than so many keys can be as frequent.
+ROWS_PER_SALT = 256
+MAX_HOT_KEYS = 100_000
 
-# Rows times columns. The tables in question hold only numbers and short tags, so this is about
-# 250 MB; it admits two dozen per-batch models with every default-width bucket in use.
-MAX_BROADCAST_VALUES = 32_000_000
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About the room that a value takes in Spark's row format."""
+    if isinstance(kind, T.StructType):
+        inner = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        start = F.lit(2 * FIELD_BYTES).cast("long")
+        inner = F.aggregate(value, start, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        inner = F.octet_length(value)
+    else:
+        return F.lit(FIELD_BYTES)
+    return F.coalesce(inner, F.lit(0)) + FIELD_BYTES
+
+
+def is_small(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether `table` may be broadcast.
+
+    `max_rows` is a bound that the caller can prove, for a table of numbers. Without one the table
+    is measured, so it should be a stored one.
+    """
+    if max_rows is not None:
+        return max_rows * (ROW_BYTES + FIELD_BYTES * len(table.columns)) < MAX_BROADCAST_BYTES
+    fields = sum(_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+    return (table.select(F.sum(fields + ROW_BYTES)).first()[0] or 0) < MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark `table` for broadcast if it is known to be small enough.
+    """`table`, marked for broadcast if it `is_small`, and otherwise left to a shuffle join."""
+    return F.broadcast(table) if is_small(table, max_rows) else table
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """At most `MAX_HOT_KEYS` frequent keys, each with its number of `salts`; None if there is none."""
+    frequent = store(rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT), "hot-keys")
+    total = frequent.select(F.sum("count")).first()[0]
+    if not total:
+        return None
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    return frequent.where(F.col("count") >= total / MAX_HOT_KEYS).select(*keys, salts.alias("salts"))
+
 
-    `max_rows` is a bound that the caller can prove. Without one the table is computed, stored and
-    counted. A table over the limit is left to a shuffle join, in which adaptive execution splits
-    the partitions of hot keys.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, with a `table` that has one row per key.
+
+    A table that `is_small` is broadcast. Otherwise `rows` is read once more to count its keys. The
+    rows of a frequent key are salted by their `spread_by` column, and its table row is copied.
     """
-    if max_rows is None:
-        table = checkpoint(table)
-        max_rows = table.count()
-    return F.broadcast(table) if max_rows * len(table.columns) <= MAX_BROADCAST_VALUES else table
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table, max_rows):
+        return rows.join(F.broadcast(table), keys, how)
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
+
+    one, every = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(salts * 0, salts - 1))
+    return salted(rows, one).join(salted(table, every), [*keys, "salt"], how).drop("salt")

@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodmill.functions.vectors import cells, squared_length
-from moodmill.models import COUNT, Model, Weights
+from moodmill.models import COUNT, Model, ModelKey, Weights
 from moodmill.operators import scoring, seeding
 from moodmill.operators.blocks import Block, VectorBlocks, packed
-from moodmill.operators.joins import broadcast_if_small
 from moodmill.settings import TIE
 
 # Tally of the posts that entered each cluster.
@@ -45,6 +43,9 @@ class Clustering:
         """Whether at most one post in `one_in` changed cluster; the first pass never counts."""
         return self.n_passes > 1 and self.n_changed * one_in <= self.sizes.sum()
 
+    def as_model(self, key: ModelKey) -> Model:
+        return Model(key, self.means, tuple(round(size) for size in self.sizes))
+
 
 def partial_fit(model: Model, batch: VectorBlocks) -> Model:
     """One mini-batch step: every centre becomes the mean of all posts it has ever received."""
@@ -76,20 +77,27 @@ def refine(
 
 
 def settle(
-    vectors: DataFrame, cluster_counts: Sequence[int], one_in: int = 100
+    vectors: DataFrame,
+    cluster_counts: Sequence[int],
+    one_in: int = 100,
+    max_passes: int = 200,
+    or_fewer: bool = False,
 ) -> list[Clustering]:
     """Cluster from drawn starts for several numbers of clusters at once, sharing every pass.
 
     In each result no cluster is empty, and at most one post in `one_in` is nearer to another
-    cluster's mean than to its own. Counts above the number of different vectors are left out.
+    cluster's mean than to its own. A count above the number of different vectors is left out, or
+    with `or_fewer` lowered to it. A clustering that needs more than `max_passes` raises an error.
     """
     settled = {}
     with packed(vectors) as blocks:
         starts = _draw_zero_last(vectors, max(cluster_counts))
+        if or_fewer:
+            cluster_counts = [min(k, len(starts)) for k in cluster_counts]
         running = {
             k: Clustering.starting_at(seeding.centres_at(starts[:k]))
             for k in cluster_counts
-            if k <= len(starts)
+            if 0 < k <= len(starts)
         }
         while running:
             # Only the following pass tells how many posts a clustering's means would move.
@@ -97,41 +105,35 @@ def settle(
             for (k, clustering), check in zip(list(running.items()), following):
                 if clustering.sizes.all() and check.changed_at_most(one_in):
                     settled[k] = running.pop(k)
+                elif check.n_passes >= max_passes:
+                    raise RuntimeError(f"{k} clusters did not settle in {max_passes} passes")
                 else:
                     running[k] = _refill_empty(check, vectors)
     return [settled[k] for k in sorted(settled)]
 
 
-def describe_members(vectors: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
+def describe_members(vectors: DataFrame, clusterings: Sequence[Clustering], *kept: str) -> DataFrame:
     """Per clustering and post: `k`, `row_id`, `cluster`, and `sq_distance` to the cluster's mean.
 
-    The centres and means of all clusterings are joined as one table, in one scan of `vectors`.
+    All clusterings are applied in one projection of `vectors`, whose `kept` columns follow.
     """
     if not clusterings:
-        return vectors.limit(0).selectExpr("0 AS k", "row_id", "0 AS cluster", "0D AS sq_distance")
-    points = _centres_and_means(clusterings)
-    names = [f"dot_{slot}" for slot in range(points.n_slots)]
-    table = scoring.weights_table(vectors.sparkSession, points, names)
-    products = scoring.join_dot_products(
-        vectors.select("row_id", squared_length().alias("length"), F.inline_outer(cells())),
-        broadcast_if_small(table, len(points.features)),
-        names,
-    )
-    distances = (
-        F.expr(f"greatest(length - 2 * {name} + {length!r}D, 0D)")
-        for name, length in zip(names, points.squared_lengths().tolist())
-    )
+        nothing = vectors.limit(0)
+        return nothing.selectExpr("0 AS k", "row_id", "0 AS cluster", "0D AS sq_distance", *kept)
+    firsts = accumulate((2 * clustering.k for clustering in clusterings), initial=1)
     per_clustering = [
         F.struct(
-            F.array(*islice(distances, clustering.k)).alias("to_centres"),
-            F.array(*islice(distances, clustering.k)).alias("to_means"),
+            F.slice("distances", first, clustering.k).alias("to_centres"),
+            F.slice("distances", first + clustering.k, clustering.k).alias("to_means"),
         )
-        for clustering in clusterings
+        for clustering, first in zip(clusterings, firsts)
     ]
     return (
-        products.select("row_id", F.inline(F.array(*per_clustering)))
+        scoring.with_distances(vectors, _centres_and_means(clusterings))
+        .select("row_id", *kept, F.inline(F.array(*per_clustering)))
         .withColumn("cluster", scoring.nearest("to_centres", max(c.k for c in clusterings)))
-        .selectExpr("size(to_means) AS k", "row_id", "cluster", "to_means[cluster] AS sq_distance")
+        .withColumns({"k": F.size("to_means"), "sq_distance": F.get("to_means", "cluster")})
+        .select("k", "row_id", "cluster", "sq_distance", *kept)
     )
 
 

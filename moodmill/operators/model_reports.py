@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import label_of_slot
 from moodmill.models import KM, ModelKey
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.settings import LABELS
+from moodmill.settings import MAX_SLOTS
 from moodmill.storage.model_store import (
     ModelCatalog,
     ModelStore,
@@ -20,8 +19,8 @@ def current_masses(catalog: ModelCatalog, key: ModelKey) -> DataFrame:
     """The current naive Bayes masses, each with its label's `n_docs` and `total` mass."""
     masses = catalog.current_weights(key)
     totals = masses.groupBy("slot").agg(F.sum("weight").alias("total"))
-    return masses.join(broadcast_if_small(totals, len(LABELS)), "slot").select(
-        label_of_slot(F.col("slot")).alias("label"),
+    return masses.join(broadcast_if_small(totals, MAX_SLOTS), "slot").select(
+        F.get("classes", "slot").alias("label"),
         "feature",
         F.col("weight").alias("mass"),
         rows_of_slot(F.col("slot")).alias("n_docs"),
@@ -47,9 +46,9 @@ def mass_history(store: ModelStore, key: ModelKey) -> DataFrame:
         store.versions()
         .where(has_key(key))
         .withColumn("version", F.row_number().over(version_history()).cast("long") - 1)
-        .select("*", F.posexplode(F.array("rows_0", "rows_1")).alias("slot", "n_docs"))
+        .select("*", F.posexplode("rows").alias("slot", "n_docs"))
         .join(store.weights().groupBy("model_id", "slot").agg(*sizes), ["model_id", "slot"], "left")
-        .withColumn("label", label_of_slot(F.col("slot")))
+        .withColumn("label", F.get("classes", "slot"))
         .select("version", "label", "batch_no", "n_docs", "n_features", "total")
         .fillna(0, ["n_features", "total"])
     )
@@ -95,13 +94,12 @@ def centre_movement(store: ModelStore, key: ModelKey) -> DataFrame:
         .groupBy("model_id", "cluster")
         .agg(F.expr("sum(value * value) AS sq_norm"), F.expr("sqrt(sum(change * change)) AS moved"))
     )
-    rows = F.array("rows_0", "rows_1")
     return (
         _cluster_versions(store)
-        .withColumn("rows_before", F.lag(rows).over(version_history()))
+        .withColumn("rows_before", F.lag("rows").over(version_history()))
         .where(has_key(key) & F.col("batch_no").isNotNull())
-        .select("*", F.posexplode(rows).alias("cluster", "n_rows"))
-        .withColumn("n_assigned", F.expr("n_rows - coalesce(rows_before[cluster], 0)"))
+        .select("*", F.posexplode("rows").alias("cluster", "n_rows"))
+        .withColumn("n_assigned", F.expr("n_rows - coalesce(get(rows_before, cluster), 0)"))
         .join(shapes, ["model_id", "cluster"], "left")
         .select("batch_no", "cluster", "n_assigned", "n_rows", "sq_norm", "moved")
         .fillna(0.0)

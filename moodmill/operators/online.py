@@ -1,21 +1,17 @@
 """One-pass learning of the three classifiers, batch by batch.
 
-The passive-aggressive rule (Crammer et al. 2006) and hinge-loss SGD (Bottou 2010) are sequential.
-To spread them over a cluster, a batch is dealt into shards that all start from the current model.
-A shard applies the rule as if each of its posts stood for `share` posts of the batch, which
-anticipates what the other shards learn meanwhile, and reports only the part of the change that its
-own posts account for. These parts add up to the batch's update (compare Ma et al. 2015). With one
-shard this is exactly the sequential rule; unlike plain averaging, it does not learn more slowly as
-shards are added.
+Naive Bayes only adds up, so it is exact however a batch is divided. The linear classifiers are
+sequential. A batch is therefore dealt into shards of about `shard_rows` posts, which all start from
+the current model and apply its rule unchanged, whatever the size of the batch. Their results are
+then averaged, weighted by rows (McDonald et al. 2010). A bucket's change is averaged only over the
+shards that use the bucket, so that rare words are not diluted as shards are added.
 """
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,146 +19,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.draws import random_long
-from moodmill.models import NB, PA, SGD, Model, Weights, decision_score
+from moodmill.models import NB, Model, Weights, class_scores
 from moodmill.operators import features, profiling
 from moodmill.operators.blocks import Block, VectorBlocks, packed_shards
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.settings import SVM_PENALTY, TIE
+from moodmill.operators.rules import rule_of, run_shards
+from moodmill.settings import SHARD_ROWS, TIE
 from moodmill.storage.tables import small_table
 
-# Tallies: the change of the intercept, and the four confusion counts.
-INTERCEPT = -2
-OUTCOMES = (-6, -5, -4, -3)
-
-# Every post touches the intercept but only a few buckets, so it learns at a fraction of the rate.
-INTERCEPT_RATE = 0.01
-
-# Shards grow in number and in size with the square root of the batch, up to a fixed size.
-SINGLE_SHARD_ROWS = 256
-MAX_SHARD_ROWS = 65_536
+# Tallies. The confusion counts follow below the last of them.
+INTERCEPT, RETENTION, N_SHARDS = -1, -2, -3
 
 # How the shards are spread. This affects only speed.
+ROWS_PER_BLOCK = 65_536
 ROWS_PER_PARTITION = 1_000_000
 MAX_PARTITIONS_PER_CORE = 16
 
 
-class Start(NamedTuple):
-    """The model as a shard finds it, with the `weights` of the shard's buckets only."""
-
-    weights: np.ndarray
-    intercept: float
-    n_learned: int
-
-
-class Rule(ABC):
-    """How a classifier learns from a shard."""
-
-    @abstractmethod
-    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
-        """The shard's part in the batch's change of the weights and of the intercept."""
-
-    def retention(self, n_learned: int, n_batch: int) -> float:
-        """The factor by which learning a batch shrinks the old weights."""
-        return 1.0
-
-
-@dataclass(frozen=True)
-class NaiveBayes(Rule):
-    """Adds each vector to its label's masses. Exact however the batch is dealt."""
-
-    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
-        return shard.transposed_dot(np.column_stack([shard.signs < 0, shard.signs > 0])), 0.0
-
-
-@dataclass(frozen=True)
-class PassiveAggressive(Rule):
-    """Moves just far enough to give each post a margin of 1, but never further than `c`."""
-
-    c: float = 1.0
-
-    def __post_init__(self) -> None:
-        if self.c <= 0:
-            raise ValueError(f"c must be positive, got {self.c}")
-
-    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
-        share = n_batch / len(shard)
-        w, b = start.weights[:, 0].tolist(), start.intercept
-        for columns, x, y in shard.rows():
-            loss = 1.0 - y * (math.sumprod([w[column] for column in columns], x) + b)
-            if loss > 0 and x:
-                step = y * min(share * self.c, loss)
-                for column, value in zip(columns, x):
-                    w[column] += step * value
-                b += INTERCEPT_RATE * step
-        return (np.array(w)[:, None] - start.weights) / share, (b - start.intercept) / share
-
-
-@dataclass(frozen=True)
-class HingeSgd(Rule):
-    """Gradient steps on the hinge loss with an L2 penalty of `alpha`, at a falling rate.
+class Learned(NamedTuple):
+    """A model after a batch, and its confusion counts on that batch from just before.
 
-    Each step shrinks the weights by exactly the ratio of its rate to the one before. So the
-    weights are always the current rate times a plain sum of the posts that violated the margin,
-    and only the buckets of such a post need touching.
+    `outcomes` runs through the predictions for the first class, then for the second, and so on.
     """
 
-    alpha: float = SVM_PENALTY
-
-    def __post_init__(self) -> None:
-        if not 0 < self.alpha < 1:
-            raise ValueError(f"alpha must lie between 0 and 1, got {self.alpha}")
-
-    def rate(self, step: float | np.ndarray) -> float | np.ndarray:
-        """The learning rate at a step, counted from 1."""
-        return 1.0 / (self.alpha * (self.alpha**-0.75 + step - 1))
-
-    def retention(self, n_learned: int, n_batch: int) -> float:
-        return self.rate(n_learned + n_batch) / self.rate(n_learned)
-
-    def change(self, shard: Block, start: Start, n_batch: int) -> tuple[np.ndarray, float]:
-        share = n_batch / len(shard)
-        rates = self.rate(start.n_learned + share * np.arange(len(shard) + 1)).tolist()
-        old_sum = start.weights / rates[0]
-        violators, b = old_sum[:, 0].tolist(), start.intercept
-        for (columns, x, y), (last_rate, rate) in zip(shard.rows(), pairwise(rates)):
-            margin = last_rate * math.sumprod([violators[column] for column in columns], x) + b
-            if y * margin <= 1:
-                step = share * y
-                for column, value in zip(columns, x):
-                    violators[column] += step * value
-                b += INTERCEPT_RATE * rate * step
-        added = np.array(violators)[:, None] - old_sum
-        return rates[-1] * added / share, (b - start.intercept) / share
-
-
-DEFAULT_RULES: dict[str, Rule] = {NB: NaiveBayes(), SGD: HingeSgd(), PA: PassiveAggressive()}
-
-
-class Learned(NamedTuple):
-    """A model after a batch, and its confusion counts on that batch from just before."""
-
     model: Model
     outcomes: list[int]
 
 
 class _Learner(NamedTuple):
-    """What a task needs to know of a model besides its weights and those of its margin."""
+    """What a task needs to know of a model besides its weights and those of its class scores."""
 
-    rule: Rule
-    n_slots: int
-    intercept: float
-    n_learned: int
-    margin_bias: float
-    margin_base: float
+    outline: Model
+    score_biases: list[float]
+    score_bases: list[float]
 
 
-def shard_count(n_rows: Column) -> Column:
-    """The number of shards for a batch. It depends on the data alone, so results do too."""
-    return F.ceil(F.greatest(F.sqrt(n_rows / SINGLE_SHARD_ROWS), n_rows / MAX_SHARD_ROWS))
+def shard_number(shard_rows: int = SHARD_ROWS) -> Column:
+    """A post's shard among those of its `n_part` posts. It depends on the data alone."""
+    return F.pmod(random_long("shard"), F.ceil(F.col("n_part") / shard_rows))
 
 
 def sharded(
-    posts: DataFrame, n_posts: int, stop_words: Collection[str], bits: int
+    posts: DataFrame, n_posts: int, stop_words: Collection[str], bits: int, shard_rows: int = SHARD_ROWS
 ) -> AbstractContextManager[VectorBlocks]:
     """Deal labelled posts out to shards by their ids, in one shuffle, and cache them as vectors.
 
@@ -171,95 +69,122 @@ def sharded(
     """
     cores = posts.sparkSession.sparkContext.defaultParallelism
     n_partitions = cores * min(1 + n_posts // (cores * ROWS_PER_PARTITION), MAX_PARTITIONS_PER_CORE)
-    part, number = F.col("part").cast("long"), F.pmod("draw", shard_count(F.col("n_part")))
+    n_blocks = cores * F.ceil(F.col("n_part") / (cores * ROWS_PER_BLOCK))
+    part, number = F.col("part").cast("long"), F.col("shard") % n_blocks
     dealt = (
-        posts.withColumn("draw", random_long("shard"))
-        # Consecutive shards go to different partitions, so that every pass is evenly spread.
+        posts.withColumns({"draw": random_long("shard"), "shard": shard_number(shard_rows)})
+        # Consecutive blocks go to different partitions, so that every pass is evenly spread.
         .repartitionById(n_partitions, F.pmod(F.hash(part) + number, n_partitions).cast("int"))
-        .withColumn("shard", F.shiftleft(part, 32) + number)
-        .sortWithinPartitions("shard")
+        .withColumn("block", F.shiftleft(part, 32) + number)
+        .sortWithinPartitions("block")
     )
     return packed_shards(features.vectorize(dealt, stop_words, bits))
 
 
-def learn_batch(
-    models: Sequence[Model], shards: VectorBlocks, n_batch: int, rules: Sequence[Rule] = ()
-) -> list[Learned]:
-    """Test every model on the `n_batch` posts in `shards`, then let it learn them, in one pass.
-
-    `rules` has one rule per model. Without it, each model follows the default rule of its kind.
-    """
-    rules = rules or [DEFAULT_RULES[model.key.model] for model in models]
+def learn_batch(models: Sequence[Model], shards: VectorBlocks) -> list[Learned]:
+    """Test every model on the posts in `shards`, then let it learn them, in one pass."""
     learners, matrices = [], []
-    for model, rule in zip(models, rules, strict=True):
-        margin, n_slots = decision_score(model), model.weights.n_slots
-        learners.append(
-            _Learner(rule, n_slots, model.intercept, model.n_learned, margin.bias, margin.base)
-        )
-        matrices += [margin.weights, model.weights]
-    slot_counts = [learner.n_slots for learner in learners]
-    kernel = partial(_test_and_learn, learners, n_batch)
-    total = shards.total(kernel, Weights.side_by_side(matrices), sum(slot_counts))
-    return list(map(_updated, models, rules, total.split(slot_counts)))
-
-
-def _test_and_learn(
-    learners: Sequence[_Learner], n_batch: int, shard: Block, matrices: Weights
-) -> Weights:
-    remaining, results = matrices.at(shard.features), []
-    for learner in learners:
-        margin_weights, weights, remaining = np.hsplit(remaining, [1, 1 + learner.n_slots])
-        margins = shard.dot(margin_weights + learner.margin_base)[:, 0] + learner.margin_bias
-        outcomes = np.bincount(2 * (shard.signs > 0) + (margins > TIE), minlength=len(OUTCOMES))
-        start = Start(weights, learner.intercept, learner.n_learned)
-        change, intercept_change = learner.rule.change(shard, start, n_batch)
-        tallies = {INTERCEPT: intercept_change, **dict(zip(OUTCOMES, outcomes))}
-        results.append(Weights(shard.features, change).with_tallies(tallies))
-    return Weights.side_by_side(results)
-
-
-def _updated(model: Model, rule: Rule, total: Weights) -> Learned:
-    outcomes = [round(total.tally(outcome)[0]) for outcome in OUTCOMES]
-    kept = model.weights * rule.retention(model.n_learned, sum(outcomes))
-    learned = replace(
-        model,
-        weights=kept + total.without_tallies(),
-        intercept=model.intercept + float(total.tally(INTERCEPT)[0]),
-        rows=model.rows_plus([sum(outcomes[:2]), sum(outcomes[2:])]),
+    for model in models:
+        scores = class_scores(model)
+        outline = replace(model, weights=Weights.empty(model.weights.n_slots))
+        learners.append(_Learner(outline, [s.bias for s in scores], [s.base for s in scores]))
+        matrices += [score.weights for score in scores]
+    slot_counts = [model.weights.n_slots + 1 for model in models]
+    total = shards.total(partial(_test_and_learn, learners), Weights.side_by_side(matrices), sum(slot_counts))
+    return list(map(_updated, models, total.split(slot_counts)))
+
+
+def _outcome_keys(model: Model) -> range:
+    return range(N_SHARDS - len(model.classes) ** 2, N_SHARDS)
+
+
+def _outcomes(learner: _Learner, block: Block, score_weights: np.ndarray) -> dict[int, int]:
+    classes, keys = learner.outline.classes, _outcome_keys(learner.outline)
+    scores = block.dot(score_weights + learner.score_bases) + learner.score_biases
+    predicted = np.argmax(scores >= scores.max(axis=1, keepdims=True) - TIE, axis=1)
+    pairs = np.searchsorted(classes, block.labels) * len(classes) + predicted
+    return dict(zip(keys, np.bincount(pairs, minlength=len(keys))))
+
+
+def _linear_sums(models: Sequence[Model], block: Block, weights: Sequence[np.ndarray]) -> Iterator[Weights]:
+    """Per model, the changes of its hyperplanes, and in one more slot the buckets' holders."""
+    changes = run_shards(
+        block,
+        [rule_of(model) for model in models for _ in model.intercepts],
+        np.concatenate([model.classes[-model.weights.n_slots :] for model in models]),
+        np.hstack([w[:, -model.weights.n_slots :] for model, w in zip(models, weights)]),
+        np.concatenate([model.intercepts for model in models]),
     )
-    return Learned(learned, outcomes)
+    ends = np.cumsum([model.weights.n_slots for model in models])
+    for own in map(slice, [0, *ends], ends):
+        sums = Weights(block.features, np.column_stack([changes.added[:, own], changes.holders]))
+        tallies = {INTERCEPT: changes.intercept, RETENTION: changes.retention}
+        padded = {key: [*tally[own], 0.0] for key, tally in tallies.items()}
+        yield sums.with_tallies(padded | {N_SHARDS: block.shards.max() + 1})
+
+
+def _test_and_learn(learners: Sequence[_Learner], block: Block, matrices: Weights) -> Weights:
+    models = [learner.outline for learner in learners]
+    weights = np.hsplit(matrices.at(block.features), np.cumsum([len(m.classes) for m in models]))
+    linear = [n for n, model in enumerate(models) if model.key.model != NB]
+    linear_sums = _linear_sums([models[n] for n in linear], block, [weights[n] for n in linear])
+
+    def sums_of(model: Model) -> Weights:
+        if model.key.model != NB:
+            return next(linear_sums)
+        slots = np.searchsorted(model.classes, block.labels)
+        return block.sums_by(slots, len(model.classes) + 1).without_tallies()
+
+    return Weights.side_by_side(
+        [
+            sums_of(learner.outline).with_tallies(_outcomes(learner, block, own))
+            for learner, own in zip(learners, weights)
+        ]
+    )
+
+
+def _updated(model: Model, total: Weights) -> Learned:
+    outcomes = total.at(np.array(_outcome_keys(model)))[:, 0].round().astype(int)
+    n_rows, sums = outcomes.sum(), total.without_tallies()
+    added, holders = sums.values[:, :-1], sums.values[:, -1:]
+    learned = replace(model, rows=model.rows_plus(outcomes.reshape(len(model.classes), -1).sum(axis=1)))
+    if model.key.model == NB:
+        learned = replace(learned, weights=model.weights + Weights(sums.features, added))
+    elif n_rows:
+        retention, shift = (total.tally(key)[:-1] / n_rows for key in (RETENTION, INTERCEPT))
+        learned = replace(
+            learned,
+            weights=model.weights * retention + Weights(sums.features, added / holders),
+            intercepts=tuple((model.intercepts + shift).tolist()),
+            steps=model.steps + math.ceil(n_rows / total.tally(N_SHARDS)[0]),
+        )
+    return Learned(learned, outcomes.tolist())
 
 
 def learn_in_batch_order(
-    models: Sequence[Model],
-    posts: DataFrame,
-    stop_words: Collection[str],
-    rules: Sequence[Rule] = (),
+    models: Sequence[Model], posts: DataFrame, stop_words: Collection[str], shard_rows: int = SHARD_ROWS
 ) -> Iterator[tuple[int, list[Learned]]]:
     """Each `batch_no` of the labelled `posts` in turn, and what models of one width made of it."""
-    sizes = profiling.batch_sizes(posts).items()
+    sizes = profiling.batch_sizes(posts)
     parts = small_table(
         posts.sparkSession,
-        [(part, *size) for part, size in enumerate(sizes)],
+        [(part, *size) for part, size in enumerate(sizes.items())],
         "part long, batch_no long, n_part long",
     )
     numbered = posts.join(broadcast_if_small(parts, len(sizes)), "batch_no")
-    n_posts = sum(n_batch for _, n_batch in sizes)
-    with sharded(numbered, n_posts, stop_words, models[0].key.feature_bits) as shards:
-        for part, (batch_no, n_batch) in enumerate(sizes):
-            steps = learn_batch(models, shards.of_part(part), n_batch, rules)
+    bits = models[0].key.feature_bits
+    with sharded(numbered, sum(sizes.values()), stop_words, bits, shard_rows) as shards:
+        for part, batch_no in enumerate(sizes):
+            steps = learn_batch(models, shards.of_part(part))
             models = [step.model for step in steps]
             yield batch_no, steps
 
 
 def fit_in_batch_order(
-    models: Sequence[Model],
-    posts: DataFrame,
-    stop_words: Collection[str],
-    rules: Sequence[Rule] = (),
+    models: Sequence[Model], posts: DataFrame, stop_words: Collection[str], shard_rows: int = SHARD_ROWS
 ) -> list[Model]:
     """The models at the end of `learn_in_batch_order`."""
     fitted = list(models)
-    for _, steps in learn_in_batch_order(models, posts, stop_words, rules):
+    for _, steps in learn_in_batch_order(models, posts, stop_words, shard_rows):
         fitted = [step.model for step in steps]
     return fitted

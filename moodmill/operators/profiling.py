@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import text
 from moodmill.functions.labels import has_text
-from moodmill.settings import LABELS
+from moodmill.settings import LABELS, MAX_SLOTS
 
 
 def batch_sizes(posts: DataFrame) -> dict[int, int]:
@@ -15,6 +15,14 @@ def batch_sizes(posts: DataFrame) -> dict[int, int]:
     return dict(sorted(posts.groupBy("batch_no").count().collect()))
 
 
+def classes_in(posts: DataFrame) -> tuple[int, ...]:
+    """The labels of the posts with text, ascending. More than a model can have raise an error."""
+    labels = posts.where(has_text()).select("label").dropna().distinct().take(MAX_SLOTS + 1)
+    if len(labels) > MAX_SLOTS:
+        raise ValueError(f"the posts have more than {MAX_SLOTS} different labels")
+    return tuple(sorted(row.label for row in labels))
+
+
 def distinct_classes(posts: DataFrame) -> DataFrame:
     """Per batch, the labels of its posts with text, and whether they are just the expected two."""
     label = F.col("label")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null, predicted_label
 from moodmill.functions.vectors import cells, coordinate_sum, squared_length
-from moodmill.models import LinearScore, Model, Weights, bucket_count, decision_score
+from moodmill.models import NB, LinearScore, Model, Weights, bucket_count, class_scores, decision_score
 from moodmill.operators.features import n_buckets
-from moodmill.operators.joins import broadcast_if_small
+from moodmill.operators.joins import lookup
 from moodmill.settings import TIE
+from moodmill.storage.reuse import checkpoint
 
 # Up to this many weights (48 MB) travel with every task. Beyond it they are joined as a table.
 MAX_SHIPPED_WEIGHTS = 4_000_000
@@ -33,26 +34,38 @@ def collect_weights(table: DataFrame) -> Weights:
 
 
 def join_dot_products(
-    cell_rows: DataFrame, table: DataFrame, names: Sequence[str], on: Sequence[str] = ()
+    cell_rows: DataFrame,
+    table: DataFrame,
+    names: Sequence[str],
+    on: Sequence[str] = (),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Each post's dot products with the `names` columns of a table keyed by `on` and `feature`.
 
-    `cell_rows` has a `feature` and `value` per row, and columns that identify the post. This is
-    the form for weights that differ from batch to batch, or that are too many to ship.
+    `cell_rows` has a `feature` and `value` per row, and `row_id` among the columns of the post. This
+    is the form for weights that differ from batch to batch, or that are too many to ship. Without
+    `max_rows`, a bound on its size, the table is stored and counted. If it is too large to
+    broadcast, the buckets that many posts share are salted.
     """
+    if max_rows is None:
+        table = checkpoint(table)
+        max_rows = table.count()
     post = [name for name in cell_rows.columns if name not in ("feature", "value")]
     products = [F.expr(f"coalesce(sum(value * `{name}`), 0D)").alias(name) for name in names]
-    return cell_rows.join(table, [*on, "feature"], "left").groupBy(*post).agg(*products)
+    weighted = lookup(cell_rows, table, [*on, "feature"], "row_id", "left", max_rows)
+    return weighted.groupBy(*post).agg(*products)
 
 
 def with_scores(vectors: DataFrame, scores: Mapping[str, LinearScore]) -> DataFrame:
     """Add one column per score.
 
     This is a projection, without shuffle or state, unless there are too many weights to ship. A
-    stream cannot be regrouped by post, so there the hash width alone bounds what is shipped.
+    stream cannot be regrouped by post, so it is then refused: score each of its reads instead.
     """
     n_weights = sum(len(score.weights.features) for score in scores.values())
-    can_ship = n_weights <= MAX_SHIPPED_WEIGHTS or vectors.isStreaming
+    can_ship = n_weights <= MAX_SHIPPED_WEIGHTS
+    if vectors.isStreaming and not can_ship:
+        raise ValueError(f"{n_weights} weights are too many to apply inside a stream")
     dotted = (_shipped_dot_products if can_ship else _joined_dot_products)(vectors, scores)
     columns = {}
     for name, score in scores.items():
@@ -78,20 +91,48 @@ def _joined_dot_products(vectors: DataFrame, scores: Mapping[str, LinearScore])
     weights = Weights.side_by_side([score.weights for score in scores.values()])
     table = weights_table(vectors.sparkSession, weights, list(scores))
     cell_rows = vectors.select("row_id", F.inline_outer(cells()))
-    products = join_dot_products(
-        cell_rows, broadcast_if_small(table, len(weights.features)), list(scores)
-    )
+    products = join_dot_products(cell_rows, table, list(scores), max_rows=len(weights.features))
     return vectors.join(products, "row_id")
 
 
-def with_margins(vectors: DataFrame, classifiers: Sequence[Model]) -> DataFrame:
-    """Add each classifier's margin, in a column named after it."""
-    for model in classifiers:
+def _check_width(vectors: DataFrame, models: Sequence[Model]) -> None:
+    for model in models:
         if bucket_count(model.key.feature_bits) != n_buckets(vectors):
             raise ValueError(f"{model.key} does not fit vectors of {n_buckets(vectors)} buckets")
+
+
+def with_margins(vectors: DataFrame, classifiers: Sequence[Model]) -> DataFrame:
+    """Add each classifier's margin, in a column named after it."""
+    _check_width(vectors, classifiers)
     return with_scores(vectors, {model.key.model: decision_score(model) for model in classifiers})
 
 
+def with_verdict(vectors: DataFrame, classifier: Model, name: str) -> DataFrame:
+    """Add a struct of the `scores` of all the classifier's classes, its `margin` and `prediction`.
+
+    Of classes that tie, the lowest is predicted. A class that naive Bayes has not seen has no score.
+    Only a classifier of two classes has a margin.
+    """
+    _check_width(vectors, [classifier])
+    scores = {f"class_{slot}": score for slot, score in enumerate(class_scores(classifier))}
+    merits, margin = list(map(F.col, scores)), F.lit(None).cast("double")
+    if len(scores) == 2:
+        # A single hyperplane decides by its distance from zero.
+        merits[0] = merits[0] if classifier.key.model == NB else F.lit(0.0)
+        margin = finite_or_null(merits[1] - merits[0])
+    verdict = F.struct(
+        F.array(*(finite_or_null(F.col(score)) for score in scores)).alias("scores"),
+        margin.alias("margin"),
+        F.lit(list(classifier.classes))[nearest("costs", len(scores))].alias("prediction"),
+    )
+    return (
+        with_scores(vectors, scores)
+        .withColumn("costs", F.array(*(-merit for merit in merits)))
+        .withColumn(name, verdict)
+        .drop("costs", *scores)
+    )
+
+
 def with_prediction(margins: DataFrame) -> DataFrame:
     """Add the `prediction` that `margin` stands for, and blank out infinite margins."""
     margin = F.col("margin")

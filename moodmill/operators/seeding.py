@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import random_fraction
 from moodmill.functions.vectors import squared_length
-from moodmill.models import KM, SLOTS, Model, ModelKey, Weights
+from moodmill.models import Model, ModelKey, Weights
 from moodmill.operators import scoring
-from moodmill.settings import SEED, TIE
+from moodmill.settings import N_CLUSTERS, SEED, TIE
 
 # Vectors have no negative coordinates and at most unit length.
 MAX_SQ_DISTANCE = 2.0
@@ -81,11 +81,13 @@ def _race(
     return [post for post in ranked.take(LEADERS_PER_RACE) if post.weight > TIE]
 
 
-def first_starts(batches: Iterable[tuple[int, DataFrame]]) -> tuple[int | None, list[Row]]:
-    """The first of the (batch_no, vectors) with two different non-zero vectors, and its starts."""
+def first_starts(
+    batches: Iterable[tuple[int, DataFrame]], k: int = N_CLUSTERS
+) -> tuple[int | None, list[Row]]:
+    """The first of the (batch_no, vectors) with `k` different non-zero vectors, and its starts."""
     for batch_no, vectors in batches:
-        starts = draw_starts(vectors, SLOTS[KM], skip_zero=True)
-        if len(starts) == SLOTS[KM]:
+        starts = draw_starts(vectors, k, skip_zero=True)
+        if len(starts) == k:
             return batch_no, starts
     return None, []
 
@@ -93,4 +95,4 @@ def first_starts(batches: Iterable[tuple[int, DataFrame]]) -> tuple[int | None,
 def model_at(key: ModelKey, starts: Sequence[Row]) -> Model:
     """A cluster model with its centres at the drawn posts, and nothing learned yet."""
     ids = [post.asDict(recursive=True)["row_id"] for post in starts]
-    return Model(key, centres_at(starts), origins=tuple(map(json.dumps, ids)))
+    return Model(key, centres_at(starts), (0,) * len(starts), origins=tuple(map(json.dumps, ids)))

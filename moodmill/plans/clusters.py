@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.models import Model
 from moodmill.operators import (
     cluster_quality,
     features,
@@ -16,7 +15,7 @@ from moodmill.operators import (
 )
 from moodmill.operators.blocks import packed
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
-from moodmill.storage.reuse import cached, checkpoint
+from moodmill.storage.reuse import checkpoint
 from moodmill.storage.tables import small_table
 
 CLUSTER_COUNTS = (2, 4, 8)
@@ -50,19 +49,17 @@ def kmeans_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the stored centres on all training posts until they settle; each post's cluster."""
     inputs = Inputs(spark, data_dir)
     stored, vectors = inputs.clusters(), inputs.vectors(TRAIN).select("row_id", "vector")
-    with cached(vectors), packed(vectors) as blocks:
+    with packed(vectors) as blocks:
         clustering = kmeans.refine(blocks, stored.weights)
-        members = checkpoint(kmeans.describe_members(vectors, [clustering]).drop("k"))
-    sizes = Model.blank(stored.key).rows_plus(clustering.sizes)
-    inputs.filled_store().save([Model(stored.key, clustering.means, sizes)])
+    inputs.filled_store().save([clustering.as_model(stored.key)])
+    members = kmeans.describe_members(vectors, [clustering]).drop("k")
     return members.withColumn("n_rounds", F.lit(clustering.n_passes))
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training posts in two, four and eight clusters, to see whether two are enough."""
-    vectors = Inputs(spark, data_dir).vectors(TRAIN).select("row_id", "vector")
-    with cached(vectors):
-        return checkpoint(kmeans.describe_members(vectors, kmeans.settle(vectors, CLUSTER_COUNTS)))
+    vectors = checkpoint(Inputs(spark, data_dir).vectors(TRAIN).select("row_id", "vector"))
+    return kmeans.describe_members(vectors, kmeans.settle(vectors, CLUSTER_COUNTS))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +98,8 @@ def centroid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test post on the top three singular directions of its own batch."""
-    vectors = Inputs(spark, data_dir).vectors(TEST).select("row_id", "batch_no", "vector")
+    inputs = Inputs(spark, data_dir)
+    vectors = checkpoint(inputs.vectors(TEST).select("row_id", "batch_no", "vector"))
     return svd.project_by_batch(vectors, svd.fit_batch_axes(vectors))
 
 

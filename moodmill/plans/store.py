@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.models import NB, SLOTS, Model, ModelKey, classifier_keys, cluster_key
+from moodmill.models import KINDS, NB, Model, ModelKey, classifier_keys, cluster_key
 from moodmill.operators import bayes, evaluation, model_reports
 from moodmill.plans.inputs import TRAIN, Inputs
 from moodmill.storage.background import background_writer
@@ -29,8 +29,12 @@ def model_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         store = inputs.filled_store()
         store.reset(target)
         current = store.describe_current().where(has_key(*classifier_keys(), cluster_key()))
-        return evaluation.for_each_of(current, "model", list(SLOTS)).select(
-            F.lit(target).alias("target"), "model", "n_learned", "n_weights", "intercept"
+        return evaluation.for_each_of(current, "model", KINDS).select(
+            F.lit(target).alias("target"),
+            "model",
+            "n_learned",
+            "n_weights",
+            F.get("intercepts", 0).alias("intercept"),
         )
 
     return reduce(DataFrame.unionByName, map(after_reset, RESET_TARGETS)).fillna(0)

@@ -57,7 +57,7 @@ def linear_svm_converged(spark: SparkSession, data_dir: str) -> DataFrame:
         fit = svm.fit_svm(blocks, ModelKey(SGD))
     store = inputs.empty_store()
     store.save([fit.model])
-    intercept = store.versions().select(F.lit(INTERCEPT_ROW), "intercept")
+    intercept = store.versions().select(F.lit(INTERCEPT_ROW), F.get("intercepts", 0))
     return (
         store.weights()
         .select("feature", "weight")

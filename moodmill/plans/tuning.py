@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.functions import text
 from moodmill.functions.labels import is_labelled
 from moodmill.models import PA, SGD
-from moodmill.operators import experiments, inspection, online, rebatching
+from moodmill.operators import experiments, inspection, rebatching
 from moodmill.plans.inputs import TEST, TRAIN, Inputs
 from moodmill.plans.text import HASH_WIDTHS
 
@@ -61,12 +61,9 @@ def nb_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both linear classifiers under three regularisation settings each, trained in one pass."""
     inputs = Inputs(spark, data_dir)
-    rules = {
-        **{(PA, c): online.PassiveAggressive(float(c)) for c in PA_STEP_LIMITS},
-        **{(SGD, alpha): online.HingeSgd(float(alpha)) for alpha in SGD_PENALTIES},
-    }
+    candidates = [(PA, c) for c in PA_STEP_LIMITS] + [(SGD, alpha) for alpha in SGD_PENALTIES]
     train, test = inputs.stored_posts(TRAIN).where(is_labelled()), inputs.labelled_posts(TEST)
-    return experiments.linear_setting_sweep(train, test, inputs.stop_words, rules)
+    return experiments.linear_setting_sweep(train, test, inputs.stop_words, candidates)
 
 
 def cleaning_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

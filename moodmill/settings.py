@@ -1,6 +1,6 @@
 """Values that every job shares."""
 
-# The two sentiment labels, in the order of a naive Bayes model's slots.
+# The two sentiment labels, which are a classifier's classes unless it is given others.
 NEGATIVE = 0
 POSITIVE = 4
 LABELS = (NEGATIVE, POSITIVE)
@@ -14,9 +14,19 @@ MAX_FEATURE_BITS = 24
 CLASSIFIER_BATCH_SIZE = 10_000
 CLUSTER_BATCH_SIZE = 5_000
 
-# Additive smoothing of naive Bayes, and the L2 penalty of the linear SVM.
+# The most classes or clusters that a model may have.
+MAX_SLOTS = 256
+
+# Additive smoothing of naive Bayes, the L2 penalty of the linear SVM, and the largest step of the
+# passive-aggressive classifier.
 NB_SMOOTHING = 1.0
 SVM_PENALTY = 1e-4
+PA_STEP_LIMIT = 1.0
+
+# The posts that a linear classifier learns one after another. A larger batch has more such shards.
+SHARD_ROWS = 2_000
+
+N_CLUSTERS = 2
 
 # Every pseudo-random choice derives from this seed and a row's id.
 SEED = 42

@@ -4,8 +4,10 @@ import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from moodmill.settings import LABELS
 from moodmill.storage import folders
 from moodmill.storage.model_store import ModelCatalog
 
@@ -97,7 +99,7 @@ def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 class ModelTables(ModelCatalog):
-    """Read-only models, given as a table of versions and a table of weights."""
+    """Read-only models of two labels or clusters, given as a table of versions and a table of weights."""
 
     def __init__(self, spark: SparkSession, versions_path: str, weights_path: str) -> None:
         self._spark = spark
@@ -105,7 +107,17 @@ class ModelTables(ModelCatalog):
         self._weights_path = weights_path
 
     def versions(self) -> DataFrame:
-        return self._spark.read.schema(VERSION_SCHEMA).parquet(self._versions_path)
+        exported = self._spark.read.schema(VERSION_SCHEMA).parquet(self._versions_path)
+        general = {
+            "rows": F.array("rows_0", "rows_1"),
+            "intercepts": F.array("intercept"),
+            "origins": F.array().cast("array<string>"),
+            "classes": F.lit(list(LABELS)),
+            "setting": F.lit(None).cast("double"),
+            "steps": F.col("rows_0") + F.col("rows_1"),
+            "lineage": F.col("model_id"),
+        }
+        return exported.withColumns(general).drop("rows_0", "rows_1", "intercept")
 
     def weights(self) -> DataFrame:
         return self._spark.read.schema(WEIGHT_SCHEMA).parquet(self._weights_path)

@@ -72,6 +72,12 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
     return path
 
 
+def discard_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for one that the caller has itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="moodmill-", ignore_cleanup_errors=True)
@@ -108,4 +114,4 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        discard_own(spark, path)

@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from moodmill.models import CLASSIFIERS, KM, NB, PA, SGD, SLOTS, Model, ModelKey, Weights
+from moodmill.models import CLASSIFIERS, KM, NB, PA, SGD, Model, ModelKey, Weights
 from moodmill.settings import CLASSIFIER_BATCH_SIZE, CLUSTER_BATCH_SIZE, FEATURE_BITS
 from moodmill.storage import folders
-from moodmill.storage.tables import read_published
+from moodmill.storage.tables import read_folders, read_published
 
 logger = logging.getLogger(__name__)
 
@@ -23,10 +23,17 @@ KEY_COLUMNS = ("model", "feature_bits", "batch_size")
 # One row per saved version. `run_id` and `batch_no` say which streaming run saved it, and when.
 STORE_SCHEMA = """
     model_id long, model string, feature_bits int, batch_size long, saved_at timestamp,
-    rows_0 long, rows_1 long, intercept double, run_id string, batch_no long,
-    origins array<string>, weights array<struct<slot: int, feature: int, weight: double>>
+    rows array<long>, intercepts array<double>, origins array<string>, classes array<int>,
+    setting double, steps long, lineage long, run_id string, batch_no long, folder string,
+    weights array<struct<slot: int, feature: int, weight: double>>
 """
 
+IMPORTED = "imported"
+
+# Ids are microseconds. A save is filed under its models, then under about its day, then under its
+# hundred seconds, so the newest is found by listing three short folders.
+SHELF_SPANS = (10**11, 10**8, 1)
+
 RESET_TARGETS = {"nb": (NB,), "sgd": (SGD,), "pa": (PA,), "all": CLASSIFIERS, "km": (KM,)}
 
 
@@ -37,12 +44,12 @@ def version_history() -> WindowSpec:
 
 def n_learned() -> Column:
     """The posts that a version has learned; 0 marks a blank one."""
-    return F.col("rows_0") + F.col("rows_1")
+    return F.aggregate("rows", F.lit(0).cast("long"), lambda total, rows: total + rows)
 
 
 def rows_of_slot(slot: Column) -> Column:
     """The posts that a version has learned for one label or cluster."""
-    return F.when(slot == 0, F.col("rows_0")).otherwise(F.col("rows_1"))
+    return F.get("rows", slot)
 
 
 def has_key(*keys: ModelKey) -> Column:
@@ -103,13 +110,15 @@ class ModelCatalog(ABC):
             return []
         keys = [key_of(version) for version in versions]
         wanted = F.col("model_id").isin([version.model_id for version in versions])
-        table = self.weights().where(wanted).toArrow()
+        table = self._weights_of(versions).where(wanted).toArrow()
         return [_assemble(key, version, table) for key, version in zip(keys, versions)]
 
     def load_current(self, *keys: ModelKey) -> list[Model]:
         """The current model of each key; a key that was never saved gives a blank model."""
-        versions = self.current_versions().where(has_key(*keys)).collect()
-        found = {model.key: model for model in self.load(versions)}
+        versions = self._recent_versions().where(has_key(*keys))
+        latest = F.max_by(F.struct("*"), F.struct("saved_at", "model_id")).alias("latest")
+        current = versions.groupBy(*KEY_COLUMNS).agg(latest).select("latest.*").collect()
+        found = {model.key: model for model in self.load(current)}
         return [found.get(key) or Model.blank(key) for key in keys]
 
     def load_for_scoring(self, *keys: ModelKey) -> list[Model]:
@@ -120,6 +129,14 @@ class ModelCatalog(ABC):
                 logger.warning("%s has learned nothing and will treat all posts alike", model.key)
         return models
 
+    def _recent_versions(self) -> DataFrame:
+        """Some of the versions, among them all current ones."""
+        return self.versions()
+
+    def _weights_of(self, versions: Sequence[Row]) -> DataFrame:
+        """Some of the weights, among them those of `versions`."""
+        return self.weights()
+
 
 class ModelStore(ModelCatalog):
     """A folder of model versions. Saving adds a version and never touches an earlier one."""
@@ -147,14 +164,16 @@ class ModelStore(ModelCatalog):
             .groupBy("model_id")
             .agg(F.collect_list(F.struct("slot", "feature", "weight")).alias("weights"))
         )
-        versions = catalog.versions().join(packed, "model_id", "left")
-        folders.publish(self.spark, self.root, "imported", versions.write.parquet)
+        versions = catalog.versions().withColumn("folder", F.lit(IMPORTED))
+        writer = versions.join(packed, "model_id", "left").write
+        folders.publish(self.spark, self.root, IMPORTED, writer.parquet)
 
     def save(
         self, models: Sequence[Model], batch_no: int | None = None, run_id: str | None = None
     ) -> list[int]:
         """Make `models` current, all of them or none, and return their new ids."""
         ids, saved_micros = self._next_versions(len(models))
+        shelf, name = _place_of([model.key for model in models], ids[0])
         table = pa.Table.from_pylist(
             [
                 {
@@ -163,18 +182,22 @@ class ModelStore(ModelCatalog):
                     "feature_bits": model.key.feature_bits,
                     "batch_size": model.key.batch_size,
                     "saved_at": pa.scalar(saved_micros, pa.timestamp("us", "UTC")),
-                    "rows_0": model.rows[0],
-                    "rows_1": model.rows[1],
-                    "intercept": model.intercept,
+                    "rows": model.rows,
+                    "intercepts": model.intercepts,
+                    "origins": model.origins,
+                    "classes": model.classes,
+                    "setting": model.setting,
+                    "steps": model.steps,
+                    "lineage": model.lineage if run_id else model_id,
                     "run_id": run_id,
                     "batch_no": batch_no,
-                    "origins": model.origins,
+                    "folder": f"{shelf}/{name}",
                 }
                 for model_id, model in zip(ids, models)
             ]
         ).append_column("weights", pa.concat_arrays([_pack(model.weights) for model in models]))
         saved = self.spark.createDataFrame(table, STORE_SCHEMA).coalesce(1)
-        folders.publish(self.spark, self.root, f"save-{ids[0]}", saved.write.parquet)
+        folders.publish(self.spark, f"{self.root}/{shelf}", name, saved.write.parquet)
         return ids
 
     def reset(
@@ -189,8 +212,29 @@ class ModelStore(ModelCatalog):
 
     def last_batch(self, run_id: str) -> int:
         """The last batch after which a streaming run saved its models; 0 if it never did."""
-        saves = self.versions().where(F.col("run_id") == run_id)
-        return saves.agg(F.max("batch_no")).first()[0] or 0
+
+        def last_among(versions: DataFrame) -> int | None:
+            return versions.where(F.col("run_id") == run_id).agg(F.max("batch_no")).first()[0]
+
+        return last_among(self._recent_versions()) or last_among(self.versions()) or 0
+
+    def _saves_below(self, folder: str, depth: int) -> Iterator[str]:
+        """Newest first. A folder is listed only when the iteration reaches it."""
+        for name in reversed(folders.visible_names(self.spark, folder)):
+            path = f"{folder}/{name}"
+            yield from [path] if depth == 1 else self._saves_below(path, depth - 1)
+
+    def _recent_versions(self) -> DataFrame:
+        def newest(name: str) -> str | None:
+            path = f"{self.root}/{name}"
+            return path if name == IMPORTED else next(self._saves_below(path, len(SHELF_SPANS)), None)
+
+        paths = filter(None, map(newest, folders.visible_names(self.spark, self.root)))
+        return read_folders(self.spark, list(paths), STORE_SCHEMA).drop("weights")
+
+    def _weights_of(self, versions: Sequence[Row]) -> DataFrame:
+        paths = sorted({f"{self.root}/{version.folder}" for version in versions})
+        return read_folders(self.spark, paths, STORE_SCHEMA).select("model_id", F.inline("weights"))
 
     def _next_versions(self, count: int) -> tuple[list[int], int]:
         """New ids and a save time. Both follow the clock, which keeps the saves of different jobs
@@ -198,7 +242,8 @@ class ModelStore(ModelCatalog):
         if self._last_id is None:
             self._last_id = 0
             if folders.visible_names(self.spark, self.root):
-                newest = self.versions().agg(F.max("model_id"), F.max(F.unix_micros("saved_at")))
+                recent = self._recent_versions()
+                newest = recent.agg(F.max("model_id"), F.max(F.unix_micros("saved_at")))
                 self._last_id, self._last_saved_micros = newest.fillna(0).first()
         now = time.time_ns() // 1000
         first_id = max(self._last_id + 1, now)
@@ -207,6 +252,12 @@ class ModelStore(ModelCatalog):
         return list(range(first_id, first_id + count)), self._last_saved_micros
 
 
+def _place_of(keys: Sequence[ModelKey], first_id: int) -> tuple[str, str]:
+    """The folder and the name of a save."""
+    *shelves, name = (f"{first_id // span:019d}" for span in SHELF_SPANS)
+    return "/".join(["_".join(sorted({key.name for key in keys})), *shelves]), name
+
+
 def _pack(weights: Weights) -> pa.ListArray:
     """The non-zero weights as the single value of a `weights` column."""
     slots, rows = np.nonzero(weights.values.T)
@@ -218,11 +269,16 @@ def _pack(weights: Weights) -> pa.ListArray:
 
 def _assemble(key: ModelKey, version: Row, weights: pa.Table) -> Model:
     own = weights.filter(weights["model_id"].to_numpy() == version.model_id)
-    in_slot = own["slot"].to_numpy()[:, None] == np.arange(SLOTS[key.model])
+    n_slots = len(version.intercepts if key.model in (SGD, PA) else version.rows)
+    in_slot = own["slot"].to_numpy()[:, None] == np.arange(n_slots)
     return Model(
         key,
         Weights.summed(own["feature"].to_numpy(), own["weight"].to_numpy()[:, None] * in_slot),
-        rows=(version.rows_0, version.rows_1),
-        intercept=version.intercept,
-        origins=tuple(version.asDict().get("origins") or ()),
+        rows=tuple(version.rows),
+        intercepts=tuple(version.intercepts),
+        origins=tuple(version.origins),
+        classes=tuple(version.classes),
+        setting=version.setting,
+        steps=version.steps,
+        lineage=version.lineage,
     )

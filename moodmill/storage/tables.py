@@ -47,6 +47,7 @@ class LoadFolder:
         self.root = root
         self.names = folders.visible_names(spark, root)
         self._load_ids = {name.partition("-")[2] for name in self.names}
+        self._made: dict[str, str] = {}
 
     def add(self, load_id: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill the next folder if this load is new, and say whether it was."""
@@ -54,11 +55,16 @@ class LoadFolder:
             return False
         last_number = int(self.names[-1].partition("-")[0]) if self.names else 0
         name = f"{last_number + 1:09d}-{load_id}"
-        folders.publish(self.spark, self.root, name, write)
+        self._made[name] = folders.publish(self.spark, self.root, name, write)
         self.names.append(name)
         self._load_ids.add(load_id)
         return True
 
+    def discard_own(self, name: str, part: str = "") -> None:
+        """Remove a load, or a `part` of it, if this object has added it. Any other load stays."""
+        if name in self._made:
+            folders.discard_own(self.spark, f"{self._made.pop(name)}/{part}")
+
     def read(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         return read_folders(self.spark, [f"{self.root}/{name}" for name in names], schema)
 
@@ -67,7 +73,10 @@ class LoadFolder:
 
 
 class MergedTable:
-    """A table of aggregates that loads update and extend. Each load writes a new snapshot."""
+    """A table of aggregates that loads update and extend.
+
+    Each load writes a new snapshot. Of those that a run writes, it keeps the last two.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
         self._snapshots = LoadFolder(spark, root)
@@ -78,4 +87,7 @@ class MergedTable:
 
     def merge(self, load_id: str, merged: Callable[[DataFrame], DataFrame]) -> bool:
         """Replace the content by `merged(content)` if this load is new, and say whether it was."""
-        return self._snapshots.add(load_id, lambda path: merged(self.read()).write.parquet(path))
+        is_new = self._snapshots.add(load_id, lambda path: merged(self.read()).write.parquet(path))
+        for outdated in self._snapshots.names[-3:-2]:
+            self._snapshots.discard_own(outdated)
+        return is_new

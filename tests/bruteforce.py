@@ -151,10 +151,11 @@ class Classifier:
 
 
 class NaiveBayes(Classifier):
-    def __init__(self):
+    def __init__(self, alpha=1.0):
+        self.alpha = alpha
         self.n_docs = Counter()
         self.total = Counter()
-        self.mass = {0: Counter(), 4: Counter()}
+        self.mass = defaultdict(Counter)
 
     def learn(self, x, label):
         self.n_docs[label] += 1
@@ -162,8 +163,9 @@ class NaiveBayes(Classifier):
         self.mass[label].update(x)
 
     def score(self, x, label):
+        total = self.total[label] + self.alpha * 2**18
         return math.log(self.n_docs[label] / self.n_docs.total()) + sum(
-            value * math.log((self.mass[label][feature] + 1) / (self.total[label] + 2**18))
+            value * math.log((self.mass[label][feature] + self.alpha) / total)
             for feature, value in x.items()
         )
 

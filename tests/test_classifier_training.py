@@ -1,3 +1,5 @@
+import copy
+import math
 import random
 
 import numpy as np
@@ -6,8 +8,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from moodmill.functions.draws import random_long
-from moodmill.models import NB, SGD, Model, ModelKey, classifier_keys
-from moodmill.operators import bayes, blocks, features, online, rebatching, svm
+from moodmill.models import NB, PA, SGD, Model, ModelKey, classifier_keys
+from moodmill.operators import bayes, blocks, features, online, rebatching, scoring, svm
+from moodmill.settings import SHARD_ROWS
+from moodmill.sources import tables
+from moodmill.storage.tables import small_table
 from tests import bruteforce as brute
 from tests import odd_tables
 from tests.helpers import as_dict, posts_of, session_settings, tuples
@@ -26,7 +31,7 @@ def batches_of(spark, *sizes):
 
 def assert_same_models(found, expected):
     for one, other in zip(found, expected, strict=True):
-        assert (one.rows, one.intercept) == (other.rows, approx(other.intercept))
+        assert (one.rows, one.intercepts) == (other.rows, approx(other.intercepts))
         for slot in range(one.weights.n_slots):
             assert as_dict(one.weights, slot) == approx(as_dict(other.weights, slot))
 
@@ -39,44 +44,101 @@ def test_one_shard_applies_exactly_the_sequential_rules(spark):
         for post in posts.orderBy("batch_no", random_long("shard")).collect():
             sequential.learn(brute.vector(post.text), post.label)
         assert as_dict(model.weights) == approx(dict(sequential.weights))
-        assert (model.intercept, model.n_learned) == (approx(sequential.intercept), 351)
+        assert (*model.intercepts, model.n_learned) == (approx(sequential.intercept), 351)
+
+
+def averaged_passes(start, shards):
+    """The sequential rule on each shard from `start`; a bucket is averaged over its own shards."""
+    passes = [(copy.deepcopy(start).learn_all(shard), shard) for shard in shards]
+    n_rows, merged = sum(map(len, shards)), copy.deepcopy(start)
+    scale = sum(getattr(end, "scale", 1) * len(shard) for end, shard in passes) / n_rows
+    weights = merged.unscaled if hasattr(merged, "scale") else merged.weights
+    for bucket in {*weights, *(b for shard in shards for post in shard for b in post.vector)}:
+        old = weights[bucket]
+        changes = [
+            (end.weights.get(bucket, 0) - getattr(end, "scale", 1) * old, len(shard))
+            for end, shard in passes
+            if any(bucket in post.vector for post in shard)
+        ]
+        weights[bucket] = scale * old + sum(c * n for c, n in changes) / sum([n for _, n in changes] or [1])
+    merged.intercept = sum(end.intercept * len(shard) for end, shard in passes) / n_rows
+    merged.step = getattr(start, "step", 0) + math.ceil(n_rows / len(shards))
+    return merged
+
+
+def test_a_hundred_shards_each_apply_the_plain_rule_and_every_setting_matters(spark):
+    sizes, shard_rows = (2_000, 300), 20
+    settings = [(PA, 0.01), (PA, 0.1), (PA, 1.0), (SGD, 1e-4), (SGD, 1e-2)]
+    posts = batches_of(spark, *sizes)
+    blanks = [Model.blank(ModelKey(name), setting=setting) for name, setting in settings]
+    models = online.fit_in_batch_order(blanks, posts, (), shard_rows)
+
+    sized = posts.withColumn("n_part", F.lit(list(sizes))[F.col("batch_no") - 1])
+    shards = {1: {}, 2: {}}
+    for post in sized.withColumn("shard", online.shard_number(shard_rows)).orderBy(random_long("shard")).collect():
+        learned = brute.Post(post.batch_no, post.row_id, post.label, brute.vector(post.text))
+        shards[post.batch_no].setdefault(post.shard, []).append(learned)
+    assert len(shards[1]) == 100
+    for model, (name, setting) in zip(models, settings):
+        expected = brute.CLASSIFIERS[name](setting)
+        for batch in shards.values():
+            expected = averaged_passes(expected, list(batch.values()))
+        found = as_dict(model.weights)
+        assert {b: found.get(b, 0) for b in expected.weights} == approx(dict(expected.weights))
+        assert (*model.intercepts, model.steps) == (approx(expected.intercept), expected.step)
+    assert len({round(model.weights.squared_lengths()[0], 6) for model in models}) == len(models)
 
 
 def test_sharded_models_ignore_partitioning_and_interruptions(spark, monkeypatch):
     posts = batches_of(spark, 3000, 700)
-    expected = online.fit_in_batch_order(BLANKS, posts, ())
+    expected = online.fit_in_batch_order(BLANKS, posts, (), shard_rows=100)
     assert_same_models(expected[:1], [bayes.partial_fit(BLANKS[0], features.vectorize(posts, ()))])
 
     monkeypatch.setattr(online, "ROWS_PER_PARTITION", 250)
+    monkeypatch.setattr(online, "ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(blocks, "MAX_FETCHED_VALUES", 0)
+    monkeypatch.setattr(scoring, "MAX_SHIPPED_WEIGHTS", 0)
     models = BLANKS
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         for batch_no in (1, 2):
             batch = posts.where(F.col("batch_no") == batch_no).repartition(5)
-            models = online.fit_in_batch_order(models, batch, ())
+            models = online.fit_in_batch_order(models, batch, (), shard_rows=100)
     assert_same_models(models, expected)
 
 
 def test_blocks_lost_with_an_executor_are_rebuilt_the_same(spark):
     posts = batches_of(spark, 2000).withColumns({"part": F.lit(0), "n_part": F.lit(2000)})
     with online.sharded(posts, 2000, (), 18) as shards:
-        before = online.learn_batch(BLANKS, shards, 2000)
+        before = online.learn_batch(BLANKS, shards)
         shards.table.unpersist(blocking=True)
-        after = online.learn_batch(BLANKS, shards, 2000)
+        after = online.learn_batch(BLANKS, shards)
     assert_same_models([step.model for step in after], [step.model for step in before])
 
 
 def test_shards_stay_bounded_however_large_the_batch(spark):
-    sizes = [1, 256, 10_000, 10**7, 10**12]
-    counts = spark.range(1).select(*(online.shard_count(F.lit(n)) for n in sizes)).first()
-    assert counts[:3] == (1, 1, 7)
-    assert all(n / count <= online.MAX_SHARD_ROWS for n, count in zip(sizes, counts))
+    posts = spark.range(5_000).toDF("row_id")
+    for n_shards in (1, 5, 10**9):
+        sized = posts.withColumn("n_part", F.lit(n_shards * SHARD_ROWS))
+        assert 0.99 * (n_shards - 1) <= sized.select(F.max(online.shard_number())).first()[0] < n_shards
 
 
-@pytest.mark.parametrize("rule, setting", [(online.PassiveAggressive, 0), (online.HingeSgd, 1)])
-def test_meaningless_settings_are_refused(rule, setting):
+@pytest.mark.parametrize("name, setting", [(PA, 0), (SGD, 1), (NB, -1)])
+def test_meaningless_settings_are_refused(name, setting):
     with pytest.raises(ValueError):
-        rule(setting)
+        Model.blank(ModelKey(name), setting=setting)
+
+
+def test_long_documents_are_predicted_whole_from_earlier_batches(spark):
+    rng = random.Random(8)
+    texts = [" ".join(text for _, text in odd_tables.records(rng, n)) for n in (5_000, 1, 300, 9_000, 2, 40)]
+    table = small_table(spark, enumerate(texts), "doc_id long, body string")
+    posts = tables.select_posts(
+        table, F.col("doc_id"), F.expr("doc_id div 2"), F.expr("4 * (doc_id % 2)"), F.col("body")
+    )
+    found = bayes.predict_from_earlier(features.vectorize(posts, ()), only=F.col("batch_no") > 0)
+    known = [brute.Post(n // 2, n, 4 * (n % 2), brute.vector(text)) for n, text in enumerate(texts)]
+    margins = [brute.NaiveBayes().learn_all(known[: 2 * p.batch_no]).margin(p.vector) for p in known[2:]]
+    assert [margin for _, margin in tuples(found, "row_id", "margin")] == approx(margins)
 
 
 def fit_svm(spark, records, **settings):

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from moodmill.models import Model, cluster_key
@@ -52,6 +53,12 @@ def test_cluster_counts_above_the_different_vectors_are_left_out(spark):
     assert [distance for _, distance in members] == approx([0] * 6, abs=1e-12)
 
 
+def test_a_clustering_that_does_not_settle_in_time_raises(spark):
+    vectors = vectors_of(spark, [f"a{n % 17} b{n % 13} c{n % 7}" for n in range(600)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.settle(vectors, (8,), one_in=10**6, max_passes=2)
+
+
 def test_a_cluster_that_runs_empty_is_restarted(spark, monkeypatch):
     vectors = vectors_of(spark, ["cat", "cat", "dog", "fish"])
     draw_starts = seeding.draw_starts

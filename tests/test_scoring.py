@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from pytest import approx
 
 from moodmill.functions import metrics
 from moodmill.models import NB, Model, ModelKey
-from moodmill.operators import bayes, cluster_quality, joins, scoring
+from moodmill.operators import bayes, cluster_quality, features, joins, scoring
 from moodmill.plans.inputs import TEST, Inputs
 from moodmill.storage.tables import small_table
 from tests.bruteforce import vector
@@ -26,33 +28,36 @@ def test_models_too_large_to_ship_or_broadcast_score_the_same(spark, handmade_di
     monkeypatch.setattr(scoring, "MAX_SHIPPED_WEIGHTS", 0)
     assert_same_rows(scoring.classify(vectors, models), shipped)
 
-    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = scoring.classify(vectors, models)
         assert "Broadcast" not in plan_of(shuffled)
         assert_same_rows(shuffled, shipped)
 
 
+def test_a_stream_refuses_more_weights_than_can_be_shipped(spark, handmade_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_SHIPPED_WEIGHTS", 0)
+    inputs = Inputs(spark, handmade_dir)
+    with pytest.raises(ValueError, match="too many"):
+        scoring.classify(features.vectorize(inputs.post_stream(TEST), ()), inputs.classifiers())
+
+
 def test_a_model_of_another_width_is_refused(spark):
     with pytest.raises(ValueError, match="does not fit"):
         scoring.classify(vectors_of(spark, ["good"], bits=20), [Model.blank(ModelKey(NB))])
 
 
-def test_a_bucket_in_every_post_is_split_in_the_shuffle_join(spark):
+def test_a_bucket_in_every_post_is_split_in_the_shuffle_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     cells = spark.range(0, 60_000, 1, 8).selectExpr(
         "id div 3 AS row_id", "int(if(id % 3 = 0, 0, id % 500)) AS feature", "1D AS value"
     )
     table = spark.range(500).selectExpr("int(id) AS feature", "2D AS weight")
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
         products = scoring.join_dot_products(cells, table, ["weight"])
         assert {row.weight for row in products.collect()} == {6.0}
-        assert "skew=true" in plan_of(products)
+        assert re.search(r"hashpartitioning\(feature#\d+, salt#", plan_of(products))
 
 
 @pytest.mark.parametrize("rows, prediction", [((0, 0), 0), ((3, 0), 0), ((0, 3), 4)])

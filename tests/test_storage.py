@@ -1,24 +1,33 @@
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import StorageLevel
 
 from moodmill.models import NB, PA, Model, ModelKey, classifier_keys, cluster_key
 from moodmill.plans.inputs import Inputs
-from moodmill.storage import folders
+from moodmill.storage import folders, model_store
 from moodmill.storage.background import background_writer
 from moodmill.storage.model_store import ModelStore
 from moodmill.storage.reuse import cached
+from moodmill.storage.staging import workspace
 from moodmill.storage.tables import MergedTable
 from tests.helpers import as_dict, session_settings, tuples, weights_of
 
-CENTRES = Model(cluster_key(), weights_of({3: 0.1, 9: 1 / 3}, {9: 2.0}), (5, 2**40), 0, ("1", "7"))
+CENTRES = Model(cluster_key(), weights_of({3: 0.1, 9: 1 / 3}, {9: 2.0}), (5, 2**40), origins=("1", "7"))
 
 
 def test_every_version_loads_back_unchanged(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
-    saved = [CENTRES, replace(CENTRES, weights=CENTRES.weights * 3.0), Model.blank(CENTRES.key)]
+    three = weights_of({3: 0.1}, {}, {9: 2.0})
+    saved = [
+        CENTRES,
+        replace(CENTRES, weights=three, rows=(1, 0, 2)),
+        Model(ModelKey(PA), three, (1, 2, 3), (0.5, 0.0, -1.0), classes=(-1, 0, 7), setting=0.1, steps=4),
+        Model.blank(CENTRES.key),
+    ]
     for batch_no, model in enumerate(saved, 1):
         store.save([model], batch_no, "run")
 
@@ -28,7 +37,22 @@ def test_every_version_loads_back_unchanged(spark, tmp_path):
         assert replace(found, weights=None) == replace(model, weights=None)
         assert all(as_dict(found.weights, slot) == as_dict(model.weights, slot) for slot in (0, 1))
     assert reopened.load_current(CENTRES.key)[0].n_learned == 0
-    assert (reopened.last_batch("run"), reopened.last_batch("other")) == (3, 0)
+    assert (reopened.last_batch("run"), reopened.last_batch("other")) == (4, 0)
+
+
+def test_the_current_model_is_found_without_opening_a_thousand_older_saves(spark, tmp_path, monkeypatch):
+    (newest,) = ModelStore(spark, str(tmp_path)).save([CENTRES], 1_001, "run")
+    for seconds_ago in range(1, 1_001):
+        older = tmp_path.joinpath(*model_store._place_of([CENTRES.key], newest - seconds_ago * 10**6))
+        older.mkdir(parents=True)
+        # Deliberately no Parquet, so that opening it would fail.
+        (older / "part-0.parquet").write_text("made up")
+
+    listed, list_folder = [], folders.visible_names
+    monkeypatch.setattr(folders, "visible_names", lambda *a: listed.extend(list_folder(*a)) or list_folder(*a))
+    store = ModelStore(spark, str(tmp_path))
+    assert store.load_current(CENTRES.key)[0].rows == CENTRES.rows and len(listed) < 120
+    assert store.last_batch("run") == 1_001 and store.save([CENTRES])[0] > newest
 
 
 def test_an_unfinished_save_is_never_loaded(spark, tmp_path, monkeypatch):
@@ -74,6 +98,22 @@ def test_a_repeated_load_changes_nothing(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (0,), (1,), (1,)]
 
 
+def test_a_run_removes_its_own_old_snapshots_and_no_others(spark, tmp_path):
+    for loads in ("a", "bcde"):
+        table = MergedTable(spark, str(tmp_path), "id long")
+        for load in loads:
+            table.merge(load, lambda rows: rows.union(spark.range(1)))
+    assert [path.name[-1] for path in sorted(tmp_path.iterdir())] == ["a", "d", "e"]
+    assert table.read().count() == 5
+
+
+def test_a_workspace_lies_in_the_shared_folder_and_is_removed(spark):
+    with workspace(spark, "test") as work:
+        file = Path(urlsplit(work.store(spark.range(3), "numbers").inputFiles()[0]).path)
+        assert file.exists() and file.is_relative_to(spark.conf.get(folders.CHECKPOINT_SETTING))
+    assert not file.parent.parent.exists()
+
+
 def test_scratch_folders_follow_the_sessions_setting(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {folders.CHECKPOINT_SETTING: str(tmp_path)}):
