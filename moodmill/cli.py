@@ -3,6 +3,8 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,16 @@ from pyspark.sql import functions as F
 from moodmill.functions.text import ENGLISH_STOP_WORDS
 from moodmill.models import ModelKey, cluster_key
 from moodmill.operators import model_reports
-from moodmill.operators.sampling import EXPORT_LIMIT
+from moodmill.operators.sampling import EXPORT_LIMIT, HOLDOUT_SHARE
 from moodmill.plans.registry import QUERIES
 from moodmill.session import build_session
-from moodmill.settings import CLASSIFIER_BATCH_SIZE, CLUSTER_BATCH_SIZE, FEATURE_BITS
+from moodmill.settings import (
+    CLASSIFIER_BATCH_SIZE,
+    CLUSTER_BATCH_SIZE,
+    FEATURE_BITS,
+    N_CLUSTERS,
+    SHARD_ROWS,
+)
 from moodmill.sources import feeds, tables
 from moodmill.storage.model_store import KEY_COLUMNS, RESET_TARGETS, ModelStore
 from moodmill.streaming import classifiers, clusters, records
@@ -25,10 +33,12 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 def open_feed(spark: SparkSession, args: Namespace) -> feeds.Feed:
     if args.socket:
-        return feeds.socket_feed(spark, *args.socket)
-    if args.text_folder:
-        return feeds.text_feed(spark, args.text_folder, args.follow, args.files_per_read)
-    return feeds.table_feed(spark, args.feed_table, args.follow, args.files_per_read)
+        feed = feeds.socket_feed(spark, *args.socket)
+    elif args.text_folder:
+        feed = feeds.text_feed(spark, args.text_folder, args.follow, args.files_per_read)
+    else:
+        feed = feeds.table_feed(spark, args.feed_table, args.follow, args.files_per_read)
+    return replace(feed, lateness=args.lateness)
 
 
 def _stop_words(spark: SparkSession, args: Namespace) -> Sequence[str]:
@@ -80,22 +90,40 @@ def _run_classifier_job(
 
 def train_classifiers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the three classifiers batch by batch, logging holdout metrics as CSV."""
-    return _run_classifier_job(classifiers.train_classifiers, spark, args)
+    settings = {field.name: getattr(args, field.name) for field in fields(classifiers.Training)}
+    job = partial(classifiers.train_classifiers, training=classifiers.Training(**settings))
+    return _run_classifier_job(job, spark, args)
 
 
 def evaluate_classifiers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score every batch with the frozen classifiers, logging metrics as CSV."""
-    return _run_classifier_job(classifiers.evaluate_classifiers, spark, args)
+    job = classifiers.evaluate_by_class if args.by_class else classifiers.evaluate_classifiers
+    return _run_classifier_job(job, spark, args)
 
 
 def train_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Learn two clusters batch by batch, and show how the centres moved."""
+    """Learn clusters batch by batch, and show how the centres moved."""
     feed, store, key = open_feed(spark, args), ModelStore(spark, args.store), _cluster_key(args)
-    stop_words = _stop_words(spark, args)
-    clusters.train_clusters(feed, store, stop_words, key, _limits(args), state_dir=args.state)
+    options = {"state_dir": args.state, "k": args.clusters, "assignment_dir": args.assignments}
+    clusters.train_clusters(feed, store, _stop_words(spark, args), key, _limits(args), **options)
     return model_reports.centre_movement(store, key).orderBy(F.desc("batch_no"), "cluster")
 
 
+def cluster_corpus(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster a table of posts, keep learning from a feed, and write every post's cluster."""
+    assignments = clusters.cluster_corpus_and_feed(
+        args.clusters,
+        tables.read_posts(spark, args.corpus),
+        open_feed(spark, args),
+        ModelStore(spark, args.store),
+        args.output,
+        _stop_words(spark, args),
+        _cluster_key(args),
+        _limits(args),
+    )
+    return assignments.groupBy("cluster", "origin").count().orderBy("cluster", "origin")
+
+
 def evaluate_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the frozen clusters with the labels, and export points to plot."""
     export = clusters.evaluate_clusters(
@@ -125,10 +153,20 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
         _stop_words(spark, args),
         args.feature_bits,
         args.time_limit,
+        args.batch_size or CLASSIFIER_BATCH_SIZE,
+        args.cluster_batch_size,
     )
     return table.fault_counts()
 
 
+def classify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the scores of chosen classifiers for every record, and show what was set aside."""
+    feed, store = open_feed(spark, args), ModelStore(spark, args.store)
+    stop_words = _stop_words(spark, args)
+    table = records.classify_feed(feed, store, args.models, args.output, stop_words, args.time_limit)
+    return table.fault_counts()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a folder of tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -145,6 +183,11 @@ def _host_and_port(text: str) -> tuple[str, int]:
     return address.hostname, address.port
 
 
+def _model_key(text: str) -> ModelKey:
+    model, feature_bits, batch_size = text.split("-")
+    return ModelKey(model, int(feature_bits), int(batch_size))
+
+
 def _feed_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--socket", type=_host_and_port, metavar="HOST:PORT")
@@ -153,6 +196,26 @@ def _feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--follow", action="store_true", help="keep waiting for new files")
     parser.add_argument("--files-per-read", type=int, help="most files to take in one read")
     parser.add_argument("--time-limit", type=float, metavar="SECONDS")
+    parser.add_argument(
+        "--lateness",
+        type=float,
+        default=feeds.LATENESS_SECONDS,
+        metavar="SECONDS",
+        help="how long a live feed's batches wait for late lines",
+    )
+
+
+def _training_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--holdout-share", type=float, default=HOLDOUT_SHARE)
+    parser.add_argument("--nb-alpha", type=float, help="smoothing of naive Bayes")
+    parser.add_argument("--sgd-alpha", type=float, help="L2 penalty of the linear SVM")
+    parser.add_argument("--pa-c", type=float, help="largest passive-aggressive step")
+    parser.add_argument("--classes", type=int, nargs="+", help="labels to learn; at first 0 and 4")
+    parser.add_argument("--shard-rows", type=int, default=SHARD_ROWS, help="posts learned in turn")
+
+
+def _cluster_count_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--clusters", type=int, default=N_CLUSTERS, help="how many to begin with")
 
 
 def _store_option(parser: ArgumentParser) -> None:
@@ -195,16 +258,23 @@ def build_parser() -> ArgumentParser:
             add(subparser)
         return subparser
 
-    add_command(train_classifiers, _batch_job_options, _output_option)
-    add_command(evaluate_classifiers, _batch_job_options, _output_option)
-    clustering = add_command(train_clusters, _batch_job_options)
+    add_command(train_classifiers, _batch_job_options, _output_option, _training_options)
+    evaluating = add_command(evaluate_classifiers, _batch_job_options, _output_option)
+    evaluating.add_argument("--by-class", action="store_true", help="for classes other than 0 and 4")
+    grouping = add_command(cluster_corpus, _batch_job_options, _output_option, _cluster_count_option)
+    grouping.add_argument("corpus", help="Parquet table of stored posts")
+    clustering = add_command(train_clusters, _batch_job_options, _cluster_count_option)
+    clustering.add_argument("--assignments", help="folder for every record's cluster")
     clustering.add_argument("--state", help="folder for the progress; default: inside the store")
     exporting = add_command(evaluate_clusters, _batch_job_options, _output_option)
     exporting.add_argument("--points-per-batch", type=int, default=EXPORT_LIMIT)
     ingesting = add_command(ingest, _feed_options, _output_option)
     ingesting.add_argument("--name", required=True, help="the feed's name in the table")
-    add_command(
-        score, _feed_options, _store_option, _output_option, _width_option, _stop_word_option
+    labelling = _feed_options, _store_option, _output_option, _stop_word_option
+    scoring = add_command(score, *labelling, _width_option, _tag_option)
+    scoring.add_argument("--cluster-batch-size", type=int, default=CLUSTER_BATCH_SIZE)
+    add_command(classify, *labelling).add_argument(
+        "--models", type=_model_key, nargs="+", required=True, metavar="MODEL-BITS-BATCHSIZE"
     )
 
     add_command(list_models, _store_option)

@@ -25,9 +25,14 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def microbatch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered one-second batches that streaming jobs cut the training feed into."""
+    """The numbered one-second batches that streaming jobs cut the training feed into.
+
+    The job is stopped after its first batch and started again, which changes nothing.
+    """
     inputs = Inputs(spark, data_dir)
-    ledger = batches.number_batches(inputs.feed(TRAIN), inputs.new_folder("batches"))
+    state_dir = inputs.new_folder("batches")
+    for limits in (batches.Limits(batches=1), batches.NO_LIMITS):
+        ledger = batches.number_batches(inputs.feed(TRAIN), state_dir, limits)
     return ledger.select("batch_no", "batch_start", "n_lines", "n_records", "n_labelled")
 
 

@@ -5,9 +5,10 @@ A sound line looks like `{"0": {"feature0": 4, "feature1": "some text"}, "1": {.
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.settings import LABELS
@@ -25,7 +26,9 @@ FAULTS = LINE_FAULTS + RECORD_FAULTS
 # The `pos` of a row that stands for a whole line.
 WHOLE_LINE = -1
 
-_END_MARK = "end of the envelope"
+LATENESS_SECONDS = 1
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,18 @@ class Feed:
 
     A job resumes reading where it stopped if it is given a feed of the same `identity`. It reads
     a `live` feed until it is stopped, and any other up to the end of the present input.
+
+    On a live feed, a line may turn up `lateness` seconds after the end of its second and still join
+    that second's batch. A feed from files names each line's `file`, and `arrivals()` lists the `file`
+    and `received_at` of all that its folder holds at the moment.
     """
 
     lines: DataFrame
     identity: str
     live: bool = False
     is_resumable: bool = True
+    arrivals: Callable[[], DataFrame] | None = None
+    lateness: float = LATENESS_SECONDS
 
     @property
     def spark(self) -> SparkSession:
@@ -55,8 +64,13 @@ def table_feed(
     spark: SparkSession, path: str, live: bool = False, files_per_read: int | None = None
 ) -> Feed:
     """A stored feed in `FEED_SCHEMA`. Its lines may lie in any order."""
-    lines = stream_parquet(spark, path, FEED_SCHEMA, files_per_read)
-    return Feed(spread(lines, path, "line_id"), f"table:{path}", live)
+    file = F.col("_metadata.file_path").alias("file")
+
+    def arrivals() -> DataFrame:
+        return spark.read.schema(FEED_SCHEMA).parquet(path).select(file, "received_at")
+
+    lines = stream_parquet(spark, path, FEED_SCHEMA, files_per_read).select("*", file)
+    return Feed(spread(lines, path, "line_id"), f"table:{path}", live, arrivals=arrivals)
 
 
 def text_feed(
@@ -70,8 +84,15 @@ def text_feed(
     files = file_stream(spark, files_per_read).text(folder, recursiveFileLookup=True)
     second = F.regexp_extract("_metadata.file_path", r".*/second=(-?\d+)/", 1).try_cast("long")
     received_at = F.coalesce(F.timestamp_seconds(second), "_metadata.file_modification_time")
-    lines = files.select(received_at.alias("received_at"), F.col("value").alias("payload"))
-    return Feed(lines, f"text:{folder}", live)
+    origin = F.col("_metadata.file_path").alias("file"), received_at.alias("received_at")
+    # Stretches of files sort by arrival, and each is read from its start by one task.
+    stretch = F.struct(*(f"_metadata.file_{f}" for f in ("modification_time", "path", "block_start")))
+
+    def arrivals() -> DataFrame:
+        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(*origin)
+
+    lines = files.select(*origin, stretch.alias("stretch"), F.col("value").alias("payload"))
+    return Feed(lines, f"text:{folder}", live, arrivals=arrivals)
 
 
 def socket_feed(spark: SparkSession, host: str, port: int) -> Feed:
@@ -93,7 +114,17 @@ def stamped_feed(stream: DataFrame, live: bool = True) -> Feed:
 def write_text_feed(lines: DataFrame, folder: str) -> None:
     """Write the non-null payloads to a new folder, unchanged, in the layout of `text_feed`."""
     payloads = lines.select(arrival_second().alias("second"), "payload").dropna()
-    payloads.write.partitionBy("second").text(folder)
+    file = ["second", "part"]
+    place = F.row_number().over(Window.partitionBy(file).orderBy("order"))
+    # A reader drops a byte-order mark that starts a file, so a first line's own mark gets a spare.
+    needs_spare = (F.col("place") == 1) & F.col("payload").startswith(BYTE_ORDER_MARK)
+    protected = (
+        payloads.withColumns({"part": F.spark_partition_id(), "order": F.monotonically_increasing_id()})
+        .withColumn("place", place)
+        .sortWithinPartitions(*file, "place")
+        .select(*file, F.concat(F.when(needs_spare, BYTE_ORDER_MARK).otherwise(""), "payload"))
+    )
+    protected.write.partitionBy(file).option("maxRecordsPerFile", 0).text(folder)
 
 
 def arrival_second() -> Column:
@@ -105,13 +136,13 @@ def batch_start() -> Column:
     return F.timestamp_seconds(arrival_second()).alias("batch_start")
 
 
-def _parsed(payload: Column) -> Column:
+def _parsed(payload: Column, end_mark: str) -> Column:
     """The envelope and, if the line holds nothing else, the end mark after it.
 
     `from_json` stops reading after the first complete value and would accept trailing junk. Inside
     an array, the junk comes before the end mark and fails the line.
     """
-    framed = F.concat(F.lit("["), payload, F.lit(f', {{"{_END_MARK}": null}}]'))
+    framed = F.concat(F.lit("["), payload, F.lit(f', {{"{end_mark}": null}}]'))
     typed = F.from_json(framed, f"array<map<string, {RECORD_SCHEMA}>>", STRICT_JSON)
     # A member that is no object fails the typed parse, but should only cost its own record.
     member_by_member = F.transform(
@@ -127,8 +158,9 @@ def decode(lines: DataFrame) -> DataFrame:
     `fault` is null for a record that the classifiers can use. No line is lost: one without records
     gives a single row at `WHOLE_LINE`, with one of `LINE_FAULTS` and its payload as `raw_line`.
     """
-    parsed, member = F.col("parsed"), F.col("member")
-    is_complete = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _END_MARK)
+    # No payload can know the end mark, so none can forge it.
+    parsed, member, end_mark = F.col("parsed"), F.col("member"), uuid.uuid4().hex
+    is_complete = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), end_mark)
     is_integer = member["feature0"].rlike(r"\A[+-]?[0-9]+\z")
     line_fault = F.when(F.col("members").isNull(), "bad_line").when(
         F.size("members") == 0, "empty_envelope"
@@ -140,7 +172,7 @@ def decode(lines: DataFrame) -> DataFrame:
     )
     kept = [name for name in lines.columns if name != "payload"]
     return (
-        lines.withColumn("parsed", _parsed(F.col("payload")))
+        lines.withColumn("parsed", _parsed(F.col("payload"), end_mark))
         .withColumn("members", F.when(is_complete, F.map_values(F.get(parsed, 0))))
         .withColumn("fault", line_fault)
         .withColumn("raw_line", F.when(F.col("fault").isNotNull(), F.col("payload")))

@@ -5,21 +5,23 @@ they carry on with the next batch number, and neither learn nor log a batch twic
 """
 
 import logging
-import math
 from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
+from moodmill.functions.arrays import tagged
 from moodmill.functions.labels import is_labelled
-from moodmill.models import Model, classifier_keys
+from moodmill.models import CLASSIFIERS, NB, PA, SGD, Model, classifier_keys
 from moodmill.operators import evaluation, online, sampling, scoring
 from moodmill.operators.blocks import VectorBlocks
-from moodmill.settings import CLASSIFIER_BATCH_SIZE, FEATURE_BITS
+from moodmill.settings import CLASSIFIER_BATCH_SIZE, FEATURE_BITS, LABELS, SHARD_ROWS
 from moodmill.sources.feeds import Feed
-from moodmill.sources.logs import EVALUATION_LOG, TRAINING_LOG
+from moodmill.sources.logs import CLASS_LOG, CONFUSION_LOG, EVALUATION_LOG, TRAINING_LOG
 from moodmill.storage.background import background_writer
 from moodmill.storage.model_store import ModelCatalog, ModelStore
 from moodmill.storage.tables import small_table
@@ -31,6 +33,29 @@ logger = logging.getLogger(__name__)
 HOLDOUT_SCHEMA = f"batch_no long, classifier string, batch_size long, {metrics.CONFUSION_SCHEMA}"
 
 
+@dataclass(frozen=True)
+class Training:
+    """How the classifiers learn. What is None stays as the stored models have it."""
+
+    holdout_share: float = sampling.HOLDOUT_SHARE
+    nb_alpha: float | None = None
+    sgd_alpha: float | None = None
+    pa_c: float | None = None
+    classes: Sequence[int] | None = None
+    shard_rows: int = SHARD_ROWS
+
+    def applied_to(self, model: Model) -> Model:
+        if self.classes is not None and set(self.classes) != set(model.classes):
+            if model.n_learned:
+                raise ValueError(f"{model.key} has learned the classes {model.classes}; reset it first")
+            model = Model.blank(model.key, self.classes, model.setting)
+        setting = {NB: self.nb_alpha, SGD: self.sgd_alpha, PA: self.pa_c}[model.key.model]
+        return model if setting is None else replace(model, setting=setting)
+
+
+DEFAULT_TRAINING = Training()
+
+
 def train_classifiers(
     feed: Feed,
     store: ModelStore,
@@ -39,68 +64,109 @@ def train_classifiers(
     feature_bits: int = FEATURE_BITS,
     batch_size: int = CLASSIFIER_BATCH_SIZE,
     limits: Limits = NO_LIMITS,
+    training: Training = DEFAULT_TRAINING,
 ) -> DataFrame:
     """Train the store's current classifiers batch by batch, and return the training log.
 
-    Each batch is learned in two steps. After four fifths of it, the classifiers are tested on the
-    rest and the metrics are logged; then they learn the rest too, and are saved.
+    Each batch is learned in two steps. After its bulk, the classifiers are tested on its holdout and
+    the metrics are logged; then they learn the holdout too, and are saved with their settings.
+    Records of no class are skipped. Classes other than the sentiment labels are logged one by one.
     """
-    models, last_saved = None, 0
+    stored = store.load_current(*classifier_keys(feature_bits, batch_size))
+    models = list(map(training.applied_to, stored))
+    classes = _common_classes(models)
     for group in FeedBatches(feed, state_folder(log_dir), limits):
-        if models is None:
-            models = store.load_current(*classifier_keys(feature_bits, batch_size))
-            last_saved = store.last_batch(group.run_id)
-        batches = [b for b in group.batches if b.n_labelled and b.batch_no > last_saved]
+        last_saved = store.last_batch(group.run_id) if group.is_replay else 0
+        batches = [b for b in group.batches if b.n_texts and b.batch_no > last_saved]
         if not batches:
             continue
         with (
-            _split_and_sharded(group, batches, stop_words, feature_bits) as shards,
+            _split_and_sharded(group, batches, models[0], stop_words, training) as shards,
             background_writer(feed.spark) as submit,
         ):
-            for batch in group.in_time(batches):
-                steps = _learn_and_test(models, shards, batch)
-                models = [step.model for step in steps]
-                submit(_log_and_save, batch, steps, store, log_dir)
-    return TRAINING_LOG.read(feed.spark, log_dir)
+            for batch in batches:
+                if steps := _learn_and_test(models, shards, batch):
+                    models = [step.model for step in steps]
+                    submit(_log_and_save, batch, steps, store, log_dir)
+    if classes == LABELS:
+        return TRAINING_LOG.read(feed.spark, log_dir)
+    return _read_class_log(feed.spark, log_dir)
+
+
+def _common_classes(models: Sequence[Model]) -> tuple[int, ...]:
+    if len({model.classes for model in models}) > 1:
+        raise ValueError("the classifiers have different classes; name the classes, or reset them all")
+    return models[0].classes
 
 
 def _split_and_sharded(
-    group: BatchGroup, batches: Sequence[Row], stop_words: Collection[str], feature_bits: int
+    group: BatchGroup,
+    batches: Sequence[Row],
+    model: Model,
+    stop_words: Collection[str],
+    training: Training,
 ) -> AbstractContextManager[VectorBlocks]:
     """Shards in which part `2 * batch_no` is a batch's bulk, and the next part its holdout."""
-    posts = group.posts(batches).where(is_labelled())
-    held_out = sampling.holdout_size(F.col("n_batch"))
-    parts = sampling.with_holdout(posts).withColumns(
+    posts = group.posts(batches).where(is_labelled(model.classes))
+    held_out = sampling.holdout_size(F.col("n_batch"), training.holdout_share)
+    parts = sampling.with_holdout(posts, share=training.holdout_share).withColumns(
         {
             "part": F.expr("2 * batch_no + int(is_test)"),
             "n_part": F.when(F.col("is_test"), held_out).otherwise(F.col("n_batch") - held_out),
         }
     )
-    return online.sharded(parts, sum(b.n_labelled for b in batches), stop_words, feature_bits)
+    n_posts = sum(batch.n_texts for batch in batches)
+    return online.sharded(parts, n_posts, stop_words, model.key.feature_bits, training.shard_rows)
 
 
 def _learn_and_test(
     models: Sequence[Model], shards: VectorBlocks, batch: Row
 ) -> list[online.Learned]:
-    """The models after the whole batch, with their outcomes on its holdout before learning that."""
-    bulk, holdout = shards.of_part(2 * batch.batch_no), shards.of_part(2 * batch.batch_no + 1)
-    n_holdout = math.ceil(batch.n_labelled / sampling.HOLDOUT_ONE_IN)
-    after_bulk = online.learn_batch(models, bulk, batch.n_labelled - n_holdout)
-    return online.learn_batch([step.model for step in after_bulk], holdout, n_holdout)
+    """The models after the whole batch, with their outcomes on its holdout before learning that.
+
+    A batch without a post of their classes gives nothing.
+    """
+    bulk, holdout = 2 * batch.batch_no, 2 * batch.batch_no + 1
+    if holdout not in shards.widths:
+        return []
+    after_bulk = online.learn_batch(models, shards.of_part(bulk))
+    return online.learn_batch([step.model for step in after_bulk], shards.of_part(holdout))
+
+
+def _log_holdout(spark: SparkSession, batch_no: int, steps: Sequence[online.Learned], log_dir: str) -> None:
+    classes, name = steps[0].model.classes, output_name(batch_no, batch_no)
+    if classes == LABELS:
+        counts = [(batch_no, m.key.model, m.key.batch_size, *outcomes) for m, outcomes in steps]
+        entries = small_table(spark, counts, HOLDOUT_SCHEMA).withColumns(metrics.class_metrics())
+        TRAINING_LOG.write(entries, log_dir, name)
+    else:
+        cells = [
+            (batch_no, model.key.model, *pair, n_rows)
+            for model, outcomes in steps
+            for pair, n_rows in zip(product(classes, classes), outcomes)
+            if n_rows
+        ]
+        _log_by_class(small_table(spark, cells, CONFUSION_LOG.schema), classes, log_dir, name)
 
 
 def _log_and_save(
     batch: Row, steps: Sequence[online.Learned], store: ModelStore, log_dir: str
 ) -> None:
-    counts = [
-        (batch.batch_no, model.key.model, model.key.batch_size, *outcomes)
-        for model, outcomes in steps
-    ]
-    entries = small_table(store.spark, counts, HOLDOUT_SCHEMA).withColumns(metrics.class_metrics())
-    TRAINING_LOG.write(entries, log_dir, output_name(batch.batch_no, batch.batch_no))
+    _log_holdout(store.spark, batch.batch_no, steps, log_dir)
     # The save marks the batch as done, so it comes last.
     store.save([step.model for step in steps], batch.batch_no, batch.run_id)
-    logger.info("learned batch %d, %d posts", batch.batch_no, batch.n_labelled)
+    logger.info("learned batch %d, %d posts so far", batch.batch_no, steps[0].model.n_learned)
+
+
+def _log_by_class(confusion: DataFrame, classes: Sequence[int], log_dir: str, name: str) -> None:
+    CONFUSION_LOG.write(confusion, f"{log_dir}/confusion", name)
+    logged = CONFUSION_LOG.read(confusion.sparkSession, f"{log_dir}/confusion/{name}")
+    entries = evaluation.metrics_by_class(logged, classes, "batch_no", "classifier")
+    CLASS_LOG.write(entries, f"{log_dir}/classes", name)
+
+
+def _read_class_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    return CLASS_LOG.read(spark, f"{log_dir}/classes")
 
 
 def evaluate_classifiers(
@@ -112,7 +178,7 @@ def evaluate_classifiers(
     batch_size: int = CLASSIFIER_BATCH_SIZE,
     limits: Limits = NO_LIMITS,
 ) -> DataFrame:
-    """Score every batch with the frozen classifiers of one setting, and return the log."""
+    """Score every batch with the frozen sentiment classifiers of one setting, and return the log."""
     models = catalog.load_for_scoring(*classifier_keys(feature_bits, batch_size))
     setting = {"features": F.lit(feature_bits), "batch_size": F.lit(batch_size)}
     for group in FeedBatches(feed, state_folder(log_dir), limits):
@@ -125,3 +191,29 @@ def evaluate_classifiers(
         EVALUATION_LOG.write(entries.withColumns(setting), log_dir, group.name)
         logger.info("evaluated up to batch %d", group.batches[-1].batch_no)
     return EVALUATION_LOG.read(feed.spark, log_dir)
+
+
+def evaluate_by_class(
+    feed: Feed,
+    catalog: ModelCatalog,
+    log_dir: str,
+    stop_words: Collection[str],
+    feature_bits: int = FEATURE_BITS,
+    batch_size: int = CLASSIFIER_BATCH_SIZE,
+    limits: Limits = NO_LIMITS,
+) -> DataFrame:
+    """`evaluate_classifiers` for any classes. It logs `confusion` counts and returns `classes`.
+
+    A record whose label the classifiers have not learned counts as an error.
+    """
+    models = catalog.load_for_scoring(*classifier_keys(feature_bits, batch_size))
+    classes = _common_classes(models)
+    predictions = tagged("classifier", "prediction", {c: F.col(c)["prediction"] for c in CLASSIFIERS})
+    for group in FeedBatches(feed, state_folder(log_dir), limits):
+        judged = group.vectors(stop_words, feature_bits).dropna(subset="label")
+        for model in models:
+            judged = scoring.with_verdict(judged, model, model.key.model)
+        cells = judged.select("batch_no", "label", F.inline(predictions))
+        confusion = cells.groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
+        _log_by_class(confusion, classes, log_dir, group.name)
+    return _read_class_log(feed.spark, log_dir)

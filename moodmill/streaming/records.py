@@ -1,17 +1,18 @@
 """Jobs that turn a feed into a table of records. They need no batches, so they never wait."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill.functions.labels import has_text, predicted_label
-from moodmill.models import CLASSIFIERS, classifier_keys, cluster_key
+from moodmill.models import CLASSIFIERS, Model, ModelKey, classifier_keys, cluster_key
 from moodmill.operators import features, scoring
-from moodmill.settings import FEATURE_BITS
+from moodmill.settings import CLASSIFIER_BATCH_SIZE, CLUSTER_BATCH_SIZE, FEATURE_BITS
 from moodmill.sources import feeds
 from moodmill.storage import folders
-from moodmill.storage.model_store import ModelCatalog
+from moodmill.storage.model_store import ModelCatalog, has_key
 from moodmill.storage.tables import LoadFolder, read_folders
 from moodmill.streaming import runner
 
@@ -22,6 +23,13 @@ SCORED_SCHEMA = """
     line_id long, pos int, received_at timestamp, label int,
     nb_prediction int, sgd_prediction int, pa_prediction int, cluster int
 """
+CLASSIFIED_SCHEMA = """
+    line_id long, pos int, received_at timestamp, label int,
+    verdicts array<struct<
+        classifier: string, model_id: long, feature_bits: int, batch_size: long, n_trained: long,
+        scores: array<double>, margin: double, prediction: int
+    >>
+"""
 QUARANTINE_SCHEMA = """
     feed string, line_id long, pos int, received_at timestamp, fault string,
     label int, text string, raw_line string
@@ -57,10 +65,11 @@ class RecordTable:
     ) -> None:
         """Add the records of `feed` under `name`. A line delivered again adds nothing."""
         loads = LoadFolder(self._spark, f"{self._root}/{name}")
+        known = _KnownLines(loads)
 
         def add_read(lines: DataFrame, load_id: str) -> None:
             def write(path: str) -> None:
-                decoded = feeds.decode(_new_lines(lines, loads))
+                decoded = feeds.decode(known.new_among(lines))
                 rows = convert(decoded).withColumn("feed", F.lit(name))
                 rows.write.partitionBy("accepted").parquet(path)
 
@@ -74,20 +83,40 @@ class RecordTable:
         return read_folders(self._spark, paths, schema)
 
 
-def _new_lines(lines: DataFrame, loads: LoadFolder) -> DataFrame:
-    """The lines that `loads` lack, each once. Only ids are shuffled, unless some do repeat."""
-    if "line_id" not in lines.columns:
-        return runner.with_line_ids(lines, loads)
-    lowest, highest, has_repeats = lines.selectExpr(
-        "min(line_id)", "max(line_id)", "count(DISTINCT line_id) < count(*)"
-    ).first()
-    if has_repeats:
-        lines = lines.dropDuplicates(["line_id"])
-    # The id range reaches the Parquet scan, which then skips nearly all of a long history.
-    known = loads.read(loads.names, "line_id long, pos int").where(
-        F.col("line_id").between(lowest, highest) & (F.col("pos") <= 0)
-    )
-    return lines if known.isEmpty() else lines.join(known, "line_id", "left_anti")
+class _KnownLines:
+    """The range of line ids in each load, so that a read opens only the loads it could repeat."""
+
+    def __init__(self, loads: LoadFolder) -> None:
+        self._loads = loads
+        self._n_measured = 0
+        self._ranges: list[Row] = []
+
+    def _measure_new_loads(self) -> None:
+        if names := self._loads.names[self._n_measured :]:
+            load = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("load")
+            bounds = F.min("line_id").alias("lowest"), F.max("line_id").alias("highest")
+            self._ranges += self._loads.read(names, "line_id long").groupBy(load).agg(*bounds).collect()
+            self._n_measured += len(names)
+
+    def new_among(self, lines: DataFrame) -> DataFrame:
+        """The lines that no load has, each once. Only ids are shuffled, unless some do repeat."""
+        self._measure_new_loads()
+        if "line_id" not in lines.columns:
+            return runner.with_line_ids(lines, max((r.highest for r in self._ranges), default=0))
+        lowest, highest, has_repeats = lines.selectExpr(
+            "min(line_id)", "max(line_id)", "count(DISTINCT line_id) < count(*)"
+        ).first()
+        if has_repeats:
+            lines = lines.dropDuplicates(["line_id"])
+        if lowest is None:
+            return lines
+        overlapping = [r.load for r in self._ranges if r.lowest <= highest and lowest <= r.highest]
+        if not overlapping:
+            return lines
+        known = self._loads.read(overlapping, "line_id long, pos int").where(
+            F.col("line_id").between(lowest, highest) & (F.col("pos") <= 0)
+        )
+        return lines.join(known, "line_id", "left_anti")
 
 
 def ingest_feed(
@@ -110,10 +139,13 @@ def score_feed(
     stop_words: Collection[str],
     feature_bits: int = FEATURE_BITS,
     time_limit: float | None = None,
+    batch_size: int = CLASSIFIER_BATCH_SIZE,
+    cluster_batch_size: int = CLUSTER_BATCH_SIZE,
 ) -> RecordTable:
     """Write three predictions and a cluster for every record with text, labelled or not."""
-    keys = [*classifier_keys(feature_bits), cluster_key(feature_bits)]
-    *classifiers, clusters = catalog.load_for_scoring(*keys)
+    *classifiers, clusters = catalog.load_for_scoring(
+        *classifier_keys(feature_bits, batch_size), cluster_key(feature_bits, cluster_batch_size)
+    )
     predictions = [predicted_label(F.col(c)).alias(f"{c.lower()}_prediction") for c in CLASSIFIERS]
 
     def score(decoded: DataFrame) -> DataFrame:
@@ -128,3 +160,58 @@ def score_feed(
     table = RecordTable(feed.spark, table_dir, SCORED_SCHEMA)
     table.follow(feed, "scored", score, time_limit)
     return table
+
+
+def _pinned_models(
+    catalog: ModelCatalog, keys: Sequence[ModelKey], table_dir: str
+) -> list[tuple[int | None, Model]]:
+    """Per key, the id and model that were current when the table's job first ran; blank if none."""
+    current = catalog.current_versions().where(has_key(*keys)).drop("n_versions")
+    spark, state_dir = current.sparkSession, runner.state_folder(table_dir)
+    path = folders.publish(spark, state_dir, "models", current.write.parquet)
+    versions = read_folders(spark, [path], current.schema).collect()
+    found = {model.key: (v.model_id, model) for v, model in zip(versions, catalog.load(versions))}
+    if not found.keys() <= set(keys):
+        raise ValueError(f"{table_dir} was begun with other models")
+    return [found.get(key, (None, Model.blank(key))) for key in keys]
+
+
+def classify_feed(
+    feed: feeds.Feed,
+    catalog: ModelCatalog,
+    keys: Sequence[ModelKey],
+    table_dir: str,
+    stop_words: Collection[str],
+    time_limit: float | None = None,
+) -> RecordTable:
+    """Write the `verdicts` of some classifiers, of any widths and classes, on every record with text.
+
+    The verdicts follow the order of `keys`, and their `scores` that of the classes. A restarted job
+    keeps the versions that it began with, whatever has been saved since.
+    """
+    models = _pinned_models(catalog, keys, table_dir)
+
+    def described(verdict: str, model_id: int | None, model: Model) -> Column:
+        return F.struct(
+            F.lit(model.key.model).alias("classifier"),
+            F.lit(model_id).cast("long").alias("model_id"),
+            F.lit(model.key.feature_bits).alias("feature_bits"),
+            F.lit(model.key.batch_size).cast("long").alias("batch_size"),
+            F.lit(model.n_learned).cast("long").alias("n_trained"),
+            f"{verdict}.*",
+        )
+
+    def classify(decoded: DataFrame) -> DataFrame:
+        posts = feeds.as_posts(decoded).withColumn("accepted", has_text())
+        rows, verdicts = features.with_terms(posts.fillna("", "text"), stop_words), []
+        for place, (model_id, model) in enumerate(models):
+            vectors = features.with_vector(rows, model.key.feature_bits)
+            rows = scoring.with_verdict(vectors, model, f"verdict_{place}").drop("vector")
+            verdicts.append(described(f"verdict_{place}", model_id, model))
+        record = ["line_id", "pos", "received_at", "label", "accepted", "fault", "raw_line"]
+        kind = StructType.fromDDL(CLASSIFIED_SCHEMA)["verdicts"].dataType
+        return rows.select(*record, F.array(*verdicts).cast(kind).alias("verdicts"))
+
+    table = RecordTable(feed.spark, table_dir, CLASSIFIED_SCHEMA)
+    table.follow(feed, "classified", classify, time_limit)
+    return table

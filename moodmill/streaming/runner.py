@@ -1,20 +1,23 @@
 """Starting and stopping streams whose output goes to load-by-load tables."""
 
 import math
+import queue
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import accumulate
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.sources.feeds import Feed
-from moodmill.storage.tables import LoadFolder, MergedTable, newest_per_key, small_table
+from moodmill.storage.tables import MergedTable, newest_per_key, small_table
 
 LIVE_INTERVAL = "1 second"
 
@@ -40,6 +43,12 @@ class Deadline:
             return True
         return query.awaitTermination(max(seconds, 0.001))
 
+    def next_of[T](self, items: queue.SimpleQueue[T]) -> T | None:
+        """The next of `items`, or None if the time is up first."""
+        seconds = self._at - time.monotonic()
+        with suppress(queue.Empty):
+            return items.get(timeout=None if seconds == math.inf else seconds) if seconds > 0 else None
+
 
 def state_folder(output_dir: str) -> str:
     """Where a job keeps its progress: with its output, under a name that readers of that skip."""
@@ -80,6 +89,50 @@ def run(
         deadline.wait_for(query)
 
 
+def silences(feed: Feed, handle: ReadHandler, checkpoint: str, deadline: Deadline) -> Iterator[float]:
+    """Hand every read of `feed` to `handle`, and say after each look for input how long none has come.
+
+    That is 0 after a read, and infinite at the end of the input. The next read waits until the
+    caller asks again, unless the feed cannot be resumed and would pile up in memory meanwhile.
+    """
+    events: queue.SimpleQueue[float] = queue.SimpleQueue()
+    turns, has_stopped = threading.Semaphore(0), threading.Event()
+    last_read = time.monotonic()
+
+    def read(rows: DataFrame, load_id: str) -> None:
+        nonlocal last_read
+        handle(rows, load_id)
+        last_read = time.monotonic()
+        events.put(0)
+        if feed.is_resumable and not has_stopped.is_set():
+            turns.acquire()
+
+    def watch(query: StreamingQuery) -> None:
+        with suppress(StreamingQueryException):
+            while feed.live and query.isActive:
+                query.processAllAvailable()
+                if query.isActive:
+                    events.put(time.monotonic() - last_read)
+            query.awaitTermination()
+        events.put(math.inf)
+
+    with running(feed.lines, read, checkpoint, feed.live) as query:
+        threading.Thread(target=watch, args=[query], daemon=True).start()
+        try:
+            while (silence := deadline.next_of(events)) not in (None, math.inf):
+                yield silence
+                if not silence:
+                    turns.release()
+        finally:
+            has_stopped.set()
+            turns.release()
+        if silence:
+            # This raises the error of a stream that has failed.
+            query.awaitTermination()
+            if not feed.live:
+                yield silence
+
+
 def maintain_aggregate(
     aggregate: DataFrame, keys: Sequence[str], folder: str, live: bool, time_limit: float | None
 ) -> DataFrame:
@@ -101,23 +154,20 @@ def maintain_aggregate(
     return table.read()
 
 
-def with_line_ids(lines: DataFrame, landed: LoadFolder) -> DataFrame:
-    """One read's lines; if their source has no `line_id`, numbered on from those `landed`."""
-    if "line_id" in lines.columns:
-        return lines
-    last_ids = (
-        landed.read([name], "line_id long").agg(F.max("line_id")).first()[0]
-        for name in reversed(landed.names)
-    )
-    last_id = next((line_id for line_id in last_ids if line_id is not None), 0)
-
-    # A read splits the same way whenever it is evaluated, so each split can count on by itself.
-    split = F.spark_partition_id().alias("split")
-    sizes = dict(sorted(lines.select(split).groupBy("split").count().collect()))
-    first_ids = zip(sizes, accumulate(sizes.values(), initial=last_id + 1))
-    starts = small_table(lines.sparkSession, first_ids, "split int, first_id long")
-    return (
-        lines.select("*", split, (F.monotonically_increasing_id() % 2**33).alias("place"))
-        .join(broadcast_if_small(starts, len(sizes)), "split")
-        .selectExpr("first_id + place AS line_id", *lines.columns)
+def with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
+    """Number one read's lines on from `last_id`, in the order of their arrival.
+
+    That is the order of their `stretch`, or else of the source's partitions, and then that in which
+    they are read. A read splits the same way whenever it is evaluated.
+    """
+    if "stretch" not in lines.columns:
+        lines = lines.withColumn("stretch", F.spark_partition_id())
+    placed = lines.withColumns({"key": F.xxhash64("stretch"), "place": F.monotonically_increasing_id()})
+    sizes = placed.groupBy("stretch", "key").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    stretches = sizes.orderBy("stretch").collect()
+    first_ids = accumulate((stretch.n for stretch in stretches), initial=last_id + 1)
+    shifts = [(s.key, first_id - s.first) for s, first_id in zip(stretches, first_ids)]
+    table = small_table(lines.sparkSession, shifts, "key long, shift long")
+    return placed.join(broadcast_if_small(table, len(shifts)), "key").selectExpr(
+        "shift + place AS line_id", *lines.drop("stretch").columns
     )

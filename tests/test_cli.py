@@ -3,7 +3,9 @@ import random
 import pytest
 
 from moodmill import cli
+from moodmill.models import classifier_keys
 from moodmill.sources.logs import EVALUATION_LOG
+from moodmill.storage.model_store import ModelStore
 from moodmill.streaming.clusters import ClusterExport
 from tests import odd_tables
 from tests.helpers import tuples
@@ -31,7 +33,7 @@ def job_options(tmp_path):
     return f"--text-folder {tmp_path}/feed --store {tmp_path}/store --feature-bits 10"
 
 
-def test_train_evaluate_and_reset_classifiers(spark, run, job_options, tmp_path):
+def test_train_evaluate_and_reset_classifiers(spark, run, job_options, tmp_path, caplog):
     trained = run(f"train-classifiers {job_options} --batch-size 200 --output {tmp_path}/train")
     assert [row["classifier"] for row in trained] == ["NB", "PA", "SGD"]
 
@@ -39,10 +41,30 @@ def test_train_evaluate_and_reset_classifiers(spark, run, job_options, tmp_path)
     log = EVALUATION_LOG.read(spark, f"{tmp_path}/test")
     assert tuples(log.where("accuracy > 0.8"), "features", "batch_size") == [(10, 200)] * 3
 
+    run(f"score {job_options} --batch-size 200 --output {tmp_path}/scored")
+    assert caplog.text.count("has learned nothing") == caplog.text.count("'KM'") == 1
+
     models = run(f"reset pa --store {tmp_path}/store --feature-bits 10 --batch-size 200")
     assert [row["n_learned"] for row in models] == ["200", "0", "200"]
 
 
+def test_other_classes_and_settings_reach_the_store_and_the_scores(spark, run, job_options, tmp_path):
+    payload = odd_tables.envelope([(1, "cat"), (2, "dog"), (3, "fish"), (9, "bird")] * 25)
+    (tmp_path / "feed" / "lines.txt").write_text(payload)
+    settings = "--classes 3 1 2 --holdout-share 0.4 --nb-alpha 0.5 --sgd-alpha 0.01 --pa-c 0.25"
+    trained = run(f"train-classifiers {job_options} {settings} --output {tmp_path}/train")
+    assert sum(int(row["n_right"]) for row in trained) == 3 * 30
+    models = ModelStore(spark, f"{tmp_path}/store").load_current(*classifier_keys(10))
+    assert [(m.classes, m.setting) for m in models] == [((1, 2, 3), s) for s in (0.5, 0.01, 0.25)]
+
+    tested = run(f"evaluate-classifiers {job_options} --by-class --output {tmp_path}/test")
+    assert [(row["accuracy"], row["recall"]) for row in tested] == [("0.75", "1.0")] * 9
+    source = job_options.removesuffix(" --feature-bits 10")
+    assert run(f"classify {source} --models PA-10-10000 --output {tmp_path}/verdicts") == []
+    with pytest.raises(ValueError, match="reset it first"):
+        run(f"train-classifiers {job_options} --classes 0 4 --output {tmp_path}/again")
+
+
 def test_train_and_evaluate_clusters(spark, run, job_options, tmp_path):
     assert sum(int(row["n_assigned"]) for row in run(f"train-clusters {job_options}")) == 200
     run(f"evaluate-clusters {job_options} --output {tmp_path}/export --points-per-batch 9")

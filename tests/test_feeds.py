@@ -31,6 +31,7 @@ DECODED = {
     '{"0": {"feature0": 4, "feature1": "a"}} x': BAD,
     '{"0": {"feature0": 4, "feature1": "a"}}]': BAD,
     '{"0": {"feature0": NaN, "feature1": "a"}}': BAD,
+    '{"0": {"feature0": 4, "feature1": "a"}}, {"end of the envelope": null}] junk': BAD,
     "{}, {}": BAD,
     "[{}]": BAD,
     "null": BAD,

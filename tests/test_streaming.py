@@ -2,25 +2,27 @@
 
 import os
 import random
+import re
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from moodmill.models import Model, classifier_keys, cluster_key
+from moodmill.models import PA, Model, ModelKey, classifier_keys, cluster_key
 from moodmill.operators import model_reports
 from moodmill.plans import sql
 from moodmill.plans.inputs import Inputs
 from moodmill.sources import feeds, tables
 from moodmill.storage.model_store import ModelStore
-from moodmill.storage.tables import LoadFolder
+from moodmill.storage.tables import LoadFolder, small_table
 from moodmill.streaming import aggregates, batches, classifiers, clusters, records, runner
 from moodmill.streaming.batches import FeedBatches, Limits
 from tests import bruteforce as brute
 from tests import odd_tables
-from tests.helpers import as_dict, assert_same_rows, run_sql, tuples, weights_of
+from tests.helpers import as_dict, assert_same_rows, run_sql, session_settings, tuples, weights_of
 from tests.odd_tables import STOP_WORDS, at, envelope
 
 
@@ -89,6 +91,53 @@ def test_batches_ignore_reads_groups_and_stops(three_seconds, tmp_path, monkeypa
     assert tuples(ledger, "batch_no", "n_lines", "n_records") == [(n, 6, 360) for n in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("live, stops", [(False, [None]), (False, [1, None]), (True, [3]), (True, [1, 2])])
+def test_files_that_all_hold_every_second_give_the_same_batches_however_read(landing, tmp_path, live, stops):
+    for file in range(4):
+        landing.deliver([line(10 * file + n, 5 * n) for n in range(3)])
+    for n_batches in stops:
+        ledger = batches.number_batches(landing.feed(live), f"{tmp_path}/state", Limits(300, n_batches))
+    assert tuples(ledger, "batch_no", "n_lines") == [(1, 4), (2, 4), (3, 4)]
+
+
+def test_a_stop_between_two_reads_splits_no_second(three_seconds, tmp_path, crash_once):
+    with crash_once(LoadFolder, "add", call=2, after=False):
+        batches.number_batches(three_seconds.feed(live=True), f"{tmp_path}/state")
+    ledger = batches.number_batches(three_seconds.feed(live=True), f"{tmp_path}/state", Limits(300, 3))
+    assert tuples(ledger, "n_lines") == [(6,)] * 3
+
+
+def test_an_ordered_feed_is_learned_as_it_is_read_and_leaves_little_behind(spark, landing, tmp_path, caplog):
+    for file in range(5):
+        landing.deliver([line(2 * file, file), line(2 * file + 1, file + 1)])
+    store, inbox = ModelStore(spark, f"{tmp_path}/store"), tmp_path / "log" / "_state" / "inbox"
+
+    classifiers.train_classifiers(landing.feed(), store, f"{tmp_path}/log", (), limits=Limits(batches=1))
+    assert store.versions().count() == 3 and len(list(inbox.glob("0*"))) <= 2
+    assert re.search(r"stopped with [13] landed lines and [34] unread files left", caplog.text)
+
+    ledger = batches.number_batches(landing.feed(), str(inbox.parent))
+    assert tuples(ledger, "batch_no", "n_lines") == [*enumerate([1, 2, 2, 2, 2, 1], 1)]
+    assert not list(inbox.glob("000000003-*/records"))
+
+
+def test_a_live_feed_waits_as_long_as_its_lateness(landing, tmp_path):
+    landing.deliver([line(1, 0), line(2, 500), line(3, 600)])
+    feed, sizes = replace(landing.feed(live=True), lateness=200), []
+    for group in FeedBatches(feed, f"{tmp_path}/state", Limits(150, batches=2)):
+        sizes.append(group.batches[0].n_lines)
+        landing.deliver([line(4, 500.5), line(5, 750)])
+    assert sizes == [1, 2]
+
+
+def test_the_time_limit_is_checked_before_every_batch(three_seconds, tmp_path, monkeypatch):
+    seen = []
+    for group in FeedBatches(three_seconds.feed(), f"{tmp_path}/state", Limits(seconds=300)):
+        seen += [batch.batch_no for batch in group.batches]
+        monkeypatch.setattr(runner.Deadline, "has_passed", True)
+    assert seen == [1]
+
+
 def test_lines_for_a_closed_second_form_a_further_batch(landing, tmp_path):
     landing.deliver([line(1, 0), line(2, 5)])
     batches.number_batches(landing.feed(), f"{tmp_path}/state")
@@ -115,7 +164,8 @@ def test_a_live_feed_stops_at_its_time_limit(landing, tmp_path):
     assert ledger.isEmpty() and not landing.spark.streams.active
 
 
-def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(spark, tmp_path):
+def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LoadFolder, "discard_own", lambda *_: None)
     # Like a socket, the rate source delivers bare, time-stamped lines until it is stopped.
     ticks = spark.readStream.format("rate").load(rowsPerSecond=20, numPartitions=3)
     feed = feeds.stamped_feed(ticks.withColumn("value", F.lit(envelope([(4, "good"), (0, "bad")]))))
@@ -123,7 +173,7 @@ def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(spark,
     log = classifiers.train_classifiers(feed, store, log_dir, (), limits=Limits(seconds=12))
 
     inbox = LoadFolder(spark, f"{runner.state_folder(log_dir)}/inbox")
-    line_ids = tuples(inbox.read(inbox.names, "line_id long, pos int").where("pos = 0"), "line_id")
+    line_ids = tuples(inbox.read([f"{name}/records" for name in inbox.names], "line_id long, pos int").where("pos = 0"), "line_id")
     n_lines = len(line_ids)
     assert n_lines and line_ids == [(n + 1,) for n in range(n_lines)]
     assert {model.rows for model in store.load_current(*classifier_keys())} == {(n_lines, n_lines)}
@@ -143,6 +193,52 @@ def test_text_files_get_unique_line_ids_and_their_arrival_time(spark, tmp_path):
     assert sorted(line_ids) == [(n, 1 if n <= 6 else 2) for n in range(1, 10)]
 
 
+@pytest.mark.parametrize("split_bytes", ["200", "128m"])
+def test_text_lines_are_numbered_by_arrival_however_files_are_split(spark, tmp_path, split_bytes):
+    folder, expected = tmp_path / "text files", []
+    folder.mkdir()
+    for age, (name, n_lines) in enumerate([("z early", 1), ("a late", 40)]):
+        texts = [f"{name} {n}" for n in range(n_lines)]
+        (folder / name).write_text("".join(f"{envelope([(4, text)])}\n" for text in texts))
+        os.utime(folder / name, (0, 1_000_000_000 + age / 10))
+        expected += texts
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        (group,) = FeedBatches(feeds.text_feed(spark, str(folder)), f"{tmp_path}/state")
+    assert tuples(group.posts().select("row_id.line_id", "text")) == [*enumerate(expected, 1)]
+
+
+def test_written_lines_are_accounted_for_unchanged_across_a_restart(spark, tmp_path):
+    sound = envelope([(4, "good"), (0, "bad")])
+    waves = [[f"\ufeff{sound}"] * 2, [sound, "", f" {sound} ", "a\u2028b", None, "\ufeff"]]
+    for number, payloads in enumerate(waves):
+        lines = small_table(spark, [(0, at(0), payload) for payload in payloads], feeds.FEED_SCHEMA)
+        feeds.write_text_feed(lines, f"{tmp_path}/text/{number}")
+        accounts = aggregates.account_for_lines(feeds.text_feed(spark, f"{tmp_path}/text"), f"{tmp_path}/job")
+    n_bytes = sum(len(payload.encode()) for wave in waves for payload in wave if payload)
+    assert tuples(accounts.drop("batch_start")) == [(7, n_bytes, 5, 4)]
+    ledger = batches.number_batches(feeds.text_feed(spark, f"{tmp_path}/text", files_per_read=1), f"{tmp_path}/state")
+    assert tuples(ledger, "n_lines") == [(7,)]
+
+
+def test_after_a_reset_the_same_feed_gives_the_same_clusters_again(spark, three_seconds, tmp_path):
+    store, found = ModelStore(spark, f"{tmp_path}/store"), []
+    for resets in (False, False, True):
+        if resets:
+            store.reset("km")
+        clusters.train_clusters(three_seconds.feed(), store, (), k=3)
+        found.append(store.load_current(cluster_key())[0].rows)
+    assert found == [found[0]] * 3 and (len(found[0]), sum(found[0])) == (3, 1080)
+
+
+def test_a_restarted_classification_keeps_the_models_it_began_with(spark, landing, tmp_path):
+    store, key = ModelStore(spark, f"{tmp_path}/store"), ModelKey(PA, 10, 500)
+    for line_id, intercept in enumerate((1.0, -1.0)):
+        store.save([replace(Model.blank(key), intercepts=(intercept,))])
+        landing.deliver([line(line_id, 0)])
+        table = records.classify_feed(landing.feed(), store, [key], f"{tmp_path}/table", ())
+    assert tuples(table.read().select("line_id", "verdicts.margin")) == [(0, [1.0]), (1, [1.0])]
+
+
 def test_classifier_training_ends_the_same_after_a_crash_and_a_stop(
     spark, three_seconds, tmp_path, crash_once
 ):
