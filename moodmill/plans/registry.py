@@ -16,14 +16,16 @@ from moodmill.plans import (
     text,
     training,
     tuning,
+    workflows,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 # Every public function of these modules is a query.
+MODULES = (streams, workflows, feeds, batches, store, text, training, tuning, quality, clusters, logs)
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (streams, feeds, batches, store, text, training, tuning, quality, clusters, logs)
+    for module in MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
