@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from moodmill.plans.registry import QUERIES
 from moodmill.session import build_session
-from tests import odd_tables
+from tests import event_log, odd_tables
 from tests.helpers import plan_of
 
 Result = namedtuple("Result", "table plan")
@@ -41,6 +41,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone, so use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            **event_log.settings_for(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -65,6 +66,8 @@ def query_results(request, spark, data_dir):
     """Runs the queries of the selected tests a few at a time: at this size they mostly wait."""
 
     def run(name):
+        spark.sparkContext.clearJobTags()
+        spark.sparkContext.addJobTag(f"{name} of {data_dir}")
         frame = QUERIES[name](spark, data_dir)
         return Result(plan=plan_of(frame), table=frame.toArrow())
 
@@ -79,6 +82,17 @@ def result(query_results, query):
     return query_results[query].result()
 
 
+@pytest.fixture(scope="session")
+def logged_steps(spark, query_results):
+    return event_log.steps_by_tag(spark)
+
+
+@pytest.fixture
+def executed(result, logged_steps, query, data_dir):
+    """The steps of every plan that the query executed, one per line."""
+    return "\n".join(logged_steps[f"{query} of {data_dir}"])
+
+
 @pytest.fixture
 def rows(result):
     return [Row(**row) for row in result.table.to_pylist()]

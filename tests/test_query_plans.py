@@ -6,8 +6,28 @@ from moodmill.plans.registry import QUERIES
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_runs_without_cross_joins_or_row_wise_python(result):
-    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in result.plan]
+def test_query_runs_without_cross_joins_or_row_wise_python(executed):
+    assert "FileScan parquet" in executed
+    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in executed]
+
+
+@pytest.mark.needs_rows
+@pytest.mark.parametrize(
+    "query",
+    [
+        "stream_train_classifiers",
+        "stream_train_clusters",
+        "stream_eval_clusters",
+        "pa_partial_fit",
+        "linear_svm_converged",
+        "kmeans_k_sweep",
+        "svd_project",
+    ],
+)
+def test_learners_clean_text_in_the_jvm_and_give_python_only_vectors(executed):
+    python_steps = [step for step in executed.splitlines() if "InArrow" in step]
+    assert "regexp_extract_all" in executed and python_steps
+    assert not [step for step in python_steps if "text#" in step]
 
 
 @pytest.mark.needs_rows
