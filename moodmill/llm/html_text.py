@@ -52,6 +52,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already name no character, and Python refuses to read thousands.
+NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -63,15 +65,19 @@ class Line(NamedTuple):
     in_article: bool
 
 
+EMPTY_LINE = Line("", 0, False)
+
+
 class _Scope(NamedTuple):
-    """What holds inside an open element."""
+    """What holds inside an open element, and how many blocks came before it."""
 
     name: str = ""
     in_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
+    first_block: int = 0
 
-    def enter(self, name: str, attribute_text: str) -> "_Scope":
+    def enter(self, name: str, attribute_text: str, first_block: int) -> "_Scope":
         attributes = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attribute_text)}
         is_furniture = _is_furniture(name, attributes) or (name == "header" and not self.in_article)
         is_article = name in ARTICLE or attributes.get("role") == "main"
@@ -80,6 +86,7 @@ class _Scope(NamedTuple):
             self.in_furniture or is_furniture,
             self.in_article or is_article,
             self.in_link or (name == "a" and "href" in attributes),
+            first_block,
         )
 
 
@@ -99,7 +106,8 @@ class _Stripper:
     """Turns a page's tags and the text between them into lines."""
 
     def __init__(self) -> None:
-        self.lines: list[Line] = []
+        self._blocks: list[Line] = []
+        self._empty_lines_before = Counter()
         self._scopes = [_Scope()]
         self._open = Counter()
         self._pieces: list[str] = []
@@ -109,14 +117,14 @@ class _Stripper:
     def text(self, source: str) -> None:
         scope = self._scopes[-1]
         if source and not scope.in_furniture:
-            piece = html.unescape(source)
+            piece = html.unescape(NUMERIC_REFERENCE.sub(r"&#\1", source))
             self._pieces.append(piece)
             self._weight += 0 if scope.in_link else len(piece.strip())
             self._after_break &= piece.isspace()
 
-    def end_line(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, min(self._weight, len(text)), self._scopes[-1].in_article))
+            self._blocks.append(Line(text, min(self._weight, len(text)), self._scopes[-1].in_article))
         self._pieces, self._weight, self._after_break = [], 0, False
 
     def _close(self, name: str) -> None:
@@ -129,7 +137,7 @@ class _Stripper:
         before = self._scopes[-1]
         if not before.in_furniture:
             if name in BLOCKS or (name == "br" and self._after_break):
-                self.end_line()
+                self._end_block()
             elif name == "br":
                 self._pieces.append(" ")
                 self._after_break = True
@@ -138,13 +146,22 @@ class _Stripper:
         elif name in BLOCKS:
             self._close("p")
         if not (is_closing or name in VOID or attributes.endswith("/")):
-            self._scopes.append(self._scopes[-1].enter(name, attributes))
+            self._scopes.append(self._scopes[-1].enter(name, attributes, len(self._blocks)))
             self._open[name] += 1
         after = self._scopes[-1]
         # Inside an article, wrappers and inset furniture do not interrupt the text.
         is_inside = before.in_article and after.in_article or before.in_furniture and after.in_furniture
         if name in LAYOUT and not is_inside:
-            self.lines.append(Line("", 0, False))
+            self._empty_lines_before[len(self._blocks)] += 1
+            # A division of several blocks stands further apart than one that is a mere paragraph.
+            if is_closing and before.name == "div" and len(self._blocks) > before.first_block + 1:
+                self._empty_lines_before.update([before.first_block, len(self._blocks)])
+
+    def lines(self) -> Iterator[Line]:
+        self._end_block()
+        for number, block in enumerate(self._blocks):
+            yield from [EMPTY_LINE] * self._empty_lines_before[number]
+            yield block
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -156,11 +173,10 @@ def strip_markup(page: str) -> list[Line]:
         if markup["name"]:
             stripper.tag(markup["name"].lower(), bool(markup["closing"]), markup["attributes"])
     stripper.text(page[position:])
-    stripper.end_line()
 
-    lines = stripper.lines
+    lines = list(stripper.lines())
     if 3 * sum(line.weight for line in lines if line.in_article) > sum(line.weight for line in lines):
-        return [line if line.in_article else Line("", 0, False) for line in lines]
+        return [line if line.in_article else EMPTY_LINE for line in lines]
     return lines
 
 
