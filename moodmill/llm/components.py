@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.joins import lookup
-from moodmill.llm.staging import Workspace
+from moodmill.operators.joins import lookup
+from moodmill.storage.staging import Workspace
 
 
 def _downward(links: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodmill.llm.joins import hinted
-from moodmill.llm.staging import store
 from moodmill.llm.words import mix, overlap, shingle_sets, text_chunks
+from moodmill.operators.joins import broadcast_if_small
+from moodmill.storage.staging import store
 
 # The benchmark text in one index, where an item counts for some more because of its signature.
 BLOCK_BYTES = 8 * 2**20
@@ -152,9 +152,10 @@ def flag_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     `item_ids`. Rows without id cannot be told apart, so they share their findings.
     """
     findings = matches.groupBy(F.col("doc_id").alias("found_in")).agg(
-        F.max("containment").alias("highest"), F.sort_array(F.collect_set("item_id")).alias("items")
+        F.max("containment").alias("highest"),
+        F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("items"),
     )
-    findings = hinted(store(findings, "contaminated-documents"))
+    findings = broadcast_if_small(store(findings, "contaminated-documents"))
     rows = documents.select("doc_id")
     return rows.join(findings, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id",

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.joins import hinted
 from moodmill.llm.packets import (
     PACKET_SCHEMA,
     deal,
@@ -34,7 +33,6 @@ from moodmill.llm.packets import (
     sum_packets,
     unpack,
 )
-from moodmill.llm.staging import store, workspace
 from moodmill.llm.vocabulary import (
     DOCUMENT_BITS,
     Block,
@@ -46,6 +44,8 @@ from moodmill.llm.vocabulary import (
     split_into_blocks,
 )
 from moodmill.llm.words import mix
+from moodmill.operators.joins import broadcast_if_small
+from moodmill.storage.staging import store, workspace
 
 # Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
@@ -199,7 +199,7 @@ class KatzModel:
                 flow,
                 back_off(order, level.losses),
                 tables=[level.grams, level.contexts],
-                busy=hinted(lanes.where("lanes > 1")),
+                busy=broadcast_if_small(lanes.where("lanes > 1")),
             )
         return flow
 

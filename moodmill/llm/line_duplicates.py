@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.components import connected_components
 from moodmill.llm.edit_distance import banded_distance, may_be_within, parity_signature
-from moodmill.llm.joins import hinted, lookup, straggler_tiles
-from moodmill.llm.staging import Workspace, store, workspace
+from moodmill.llm.tiles import straggler_tiles
+from moodmill.operators.joins import broadcast_if_small, lookup
+from moodmill.storage.staging import Workspace, store, workspace
 
 # Lines whose lengths fall in the same step share their segment layout, which saves most probes.
 LENGTH_STEP = 16
@@ -97,7 +98,7 @@ def _texts(documents: DataFrame, postings: DataFrame, work: Workspace) -> DataFr
     )
     # Exploding a one-element array splits each text once, not once for every wanted line.
     lines = (
-        documents.join(hinted(wanted), DOCUMENT_KEY)
+        documents.join(broadcast_if_small(wanted), DOCUMENT_KEY)
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .select(*DOCUMENT_KEY, F.inline(picked))
     )
@@ -143,7 +144,7 @@ def _first_meetings(entries: DataFrame, work: Workspace) -> DataFrame:
 
 def _open_meetings(entries: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame | None:
     """The pairs of long lists that are not yet known to be in one class, if there are any."""
-    members = entries.where("is_long").join(hinted(classes), "member", "left")
+    members = entries.where("is_long").join(broadcast_if_small(classes), "member", "left")
     members = members.withColumns({"label": F.coalesce("label", "member"), "weight": F.lit(1)})
     tiles = straggler_tiles(members, TILE_LINES, work)
     if tiles is None:
@@ -158,7 +159,7 @@ def _classes(
     """Each distinct line (`member`) that is linked to an earlier one, with the earliest (`label`)."""
     postings = _postings(distinct, max_edits, work)
     texts = _texts(documents, postings, work)
-    entries = work.store(postings.join(hinted(texts.drop("line")), "member"), "entries")
+    entries = work.store(postings.join(broadcast_if_small(texts.drop("line")), "member"), "entries")
 
     links = _verified(_first_meetings(entries, work), texts, max_edits, work)
     classes = connected_components(links, work).toDF("member", "label")
@@ -180,7 +181,7 @@ def _removals(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
         )
         distinct = work.store(distinct, "distinct-lines")
         keepers = (
-            distinct.join(hinted(_classes(documents, distinct, max_edits, work)), "member", "left")
+            distinct.join(broadcast_if_small(_classes(documents, distinct, max_edits, work)), "member", "left")
             .where(F.col("label").isNotNull() | (F.col("copies") > 1))
             .select("digest", F.coalesce("label", "member").alias("keeper"))
         )
@@ -227,7 +228,7 @@ def remove_repeated_lines(
     rest = F.array_join(F.transform(kept_numbers, lambda n: lines[n]), "\n")
     listed = F.coalesce(removed, F.array().cast(REMOVED_TYPE))
     return (
-        keyed.join(hinted(removals), DOCUMENT_KEY, "left")
+        keyed.join(broadcast_if_small(removals), DOCUMENT_KEY, "left")
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .select(
             "doc_id",

@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.components import connected_components
-from moodmill.llm.joins import hinted, lookup, straggler_tiles
-from moodmill.llm.staging import Workspace, store, workspace
+from moodmill.llm.tiles import straggler_tiles
 from moodmill.llm.words import overlap, shingle_sets, text_chunks
+from moodmill.operators.joins import broadcast_if_small, lookup
+from moodmill.storage.staging import Workspace, store, workspace
 
 # A block holds about so many shingles. Each document counts for some more, which bounds the pairs.
 BLOCK_WEIGHT = 500_000
@@ -156,7 +157,7 @@ def _list_entries(sketches: DataFrame, rule: _Rule, work: Workspace) -> DataFram
         .join(unshared, "doc_id", "left")
         .where(F.col("size") - F.coalesce("count", F.lit(0)) >= F.col("needed"))
     )
-    hopeful = hinted(work.store(hopeful.select("doc_id"), "hopeful"))
+    hopeful = broadcast_if_small(work.store(hopeful.select("doc_id"), "hopeful"))
 
     owner = ["doc_id", "digest", "n_shingles", "needed"]
     postings = sketches.join(hopeful, "doc_id").select(*owner, F.explode("values").alias("value"))
@@ -186,7 +187,7 @@ def _components(
     members = lookup(entries, groups, "group", spread_by="member")
 
     wanted = work.store(members.select(F.col("member").alias("doc_id")).distinct(), "wanted")
-    sets = _smallest_shingles(documents.join(hinted(wanted), "doc_id"), width, None)
+    sets = _smallest_shingles(documents.join(broadcast_if_small(wanted), "doc_id"), width, None)
     sets = work.store(sets.select("digest", "values"), "sets").dropDuplicates(["digest"])
 
     # A large group is dealt into blocks twice over, so that the blocks overlap and join up.
@@ -199,7 +200,7 @@ def _components(
     )
     classes = connected_components(_link_tiles(blocks, rule), work).toDF("member", "label")
 
-    split = members.where("blocks > 1").join(hinted(classes), "member", "left")
+    split = members.where("blocks > 1").join(broadcast_if_small(classes), "member", "left")
     split = split.withColumn("label", F.coalesce("label", "member"))
     sides = straggler_tiles(split, BLOCK_WEIGHT, work)
     if sides is None:
@@ -242,7 +243,7 @@ def find_near_duplicates(
         distinct = work.store(distinct, "distinct-sets")
         classes = _components(documents, distinct, shingle_words, rule, work)
         labels = (
-            distinct.join(hinted(classes.toDF("doc_id", "label")), "doc_id", "left")
+            distinct.join(broadcast_if_small(classes.toDF("doc_id", "label")), "doc_id", "left")
             .where(F.col("label").isNotNull() | (F.col("copies") > 1))
             .select("digest", F.coalesce("label", "doc_id").alias("label"))
         )

@@ -28,8 +28,8 @@ from moodmill.llm.packets import (
     sum_packets,
     unpack,
 )
-from moodmill.llm.staging import shuffle_partitions
 from moodmill.llm.words import run_starts, split_words, text_chunks
+from moodmill.storage.staging import shuffle_partitions
 
 UNKNOWN = 0
 END_HASH = 0

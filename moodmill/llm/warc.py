@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodmill.llm.joins import lookup
-from moodmill.llm.staging import shuffle_partitions, store, workspace
+from moodmill.operators.joins import lookup
 from moodmill.storage.folders import qualified
+from moodmill.storage.staging import shuffle_partitions, store, workspace
 
 RESPONSE, REVISIT = "response", "revisit"
 
