@@ -122,13 +122,14 @@ def find_contained_items(
     threshold: float = 0.8,
     miss_probability: float = 1e-9,
 ) -> DataFrame:
-    """`doc_id`, `item_id` and `containment`, where a document holds that share of an item's shingles.
+    """Per match: `doc_id`, `item_id`, and `containment`, the share of the item's shingles found.
 
     `benchmark` has `item_id` and `text`. No match is below `threshold`, and one that reaches it is
     overlooked with `miss_probability` at most. Texts of any length are searched whole.
 
-    Null and wordless texts match nothing. An item of fewer than `shingle_words` words matches only a
-    document of just those words. Null ids are passed on, and a repeated document repeats its matches.
+    Null and wordless texts match nothing. An item of fewer than `shingle_words` words matches only
+    a document of just those words. Null ids are passed on, and a repeated document repeats its
+    matches.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")

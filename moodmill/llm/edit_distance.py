@@ -25,7 +25,9 @@ def _differing_rests(pair: Column) -> Column:
 
     def rests(first: Column) -> Column:
         start = F.when(first > 0, first).otherwise(F.size(a) + 1)
-        return F.struct(*(F.reverse(F.slice(pair[s], start, F.size(pair[s]))).alias(s) for s in "ab"))
+        return F.struct(
+            *(F.reverse(F.slice(pair[s], start, F.size(pair[s]))).alias(s) for s in "ab")
+        )
 
     return _let(mismatch, rests)
 

@@ -34,11 +34,14 @@ CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
-# A name such as "has-sidebar" describes the layout around the content, not furniture.
-LAYOUT_QUALIFIERS = frozenset("has layout no with without".split())
+# A name such as "has-sidebar" or "tag-social" describes the content, and marks no furniture.
+QUALIFIERS = frozenset("category has layout no tag with without".split())
+
+# Markup that names an article is believed if the article holds this much of the page's text.
+MIN_ARTICLE_SHARE = 1 / 3
 
 # A comment, a declaration, an element with raw content, or a tag. Each also ends with the input.
 MARKUP = re.compile(
@@ -83,7 +86,8 @@ class _Scope(NamedTuple):
         is_article = name in ARTICLE or attributes.get("role") == "main"
         return _Scope(
             name,
-            self.in_furniture or is_furniture,
+            # Some sites wrap the whole page in a form, but nothing around `main` is furniture.
+            is_furniture or (self.in_furniture and name != "main"),
             self.in_article or is_article,
             self.in_link or (name == "a" and "href" in attributes),
             first_block,
@@ -99,7 +103,7 @@ def _is_furniture(name: str, attributes: dict[str, str]) -> bool:
         return True
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     word_sets = ({word.lower() for word in NAME_WORD.findall(label)} for label in labels)
-    return any(words & FURNITURE_NAMES and not words & LAYOUT_QUALIFIERS for words in word_sets)
+    return any(words & FURNITURE_NAMES and not words & QUALIFIERS for words in word_sets)
 
 
 class _Stripper:
@@ -124,7 +128,8 @@ class _Stripper:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._blocks.append(Line(text, min(self._weight, len(text)), self._scopes[-1].in_article))
+            weight = min(self._weight, len(text))
+            self._blocks.append(Line(text, weight, self._scopes[-1].in_article))
         self._pieces, self._weight, self._after_break = [], 0, False
 
     def _close(self, name: str) -> None:
@@ -150,8 +155,8 @@ class _Stripper:
             self._open[name] += 1
         after = self._scopes[-1]
         # Inside an article, wrappers and inset furniture do not interrupt the text.
-        is_inside = before.in_article and after.in_article or before.in_furniture and after.in_furniture
-        if name in LAYOUT and not is_inside:
+        in_article = before.in_article and after.in_article
+        if name in LAYOUT and not in_article and not (before.in_furniture and after.in_furniture):
             self._empty_lines_before[len(self._blocks)] += 1
             # A division of several blocks stands further apart than one that is a mere paragraph.
             if is_closing and before.name == "div" and len(self._blocks) > before.first_block + 1:
@@ -175,7 +180,8 @@ def strip_markup(page: str) -> list[Line]:
     stripper.text(page[position:])
 
     lines = list(stripper.lines())
-    if 3 * sum(line.weight for line in lines if line.in_article) > sum(line.weight for line in lines):
+    article_weight = sum(line.weight for line in lines if line.in_article)
+    if article_weight > MIN_ARTICLE_SHARE * sum(line.weight for line in lines):
         return [line if line.in_article else EMPTY_LINE for line in lines]
     return lines
 

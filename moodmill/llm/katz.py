@@ -54,7 +54,13 @@ MAX_DISCOUNTED = 5
 FALLBACK_DISCOUNT = 0.5
 
 CONTEXT_SUMS = np.dtype(
-    [("key", np.uint64), ("spread", np.int64), ("count", np.int64), ("freed", float), ("lower", float)]
+    [
+        ("key", np.uint64),
+        ("spread", np.int64),
+        ("count", np.int64),
+        ("freed", float),
+        ("lower", float),
+    ]
 )
 CONTEXT = np.dtype([("key", np.uint64), ("total", np.int64), ("log_backoff", float)])
 SCORE = np.dtype([("tag", np.int64), ("log_p", float)])
@@ -163,7 +169,7 @@ class KatzModel:
         layout: np.dtype,
         finish: Callable[[np.ndarray], pa.RecordBatch],
     ) -> DataFrame:
-        """Give the n-grams that `read` finds in `source` their `log_p`, and deal them by `finish`."""
+        """Give the n-grams that `read` finds in `source` their `log_p`, then `finish` them."""
         unigrams, top = self.unigrams, self.order
 
         def start(batches: Batches) -> Batches:
@@ -180,8 +186,8 @@ class KatzModel:
                     words = grams["words"][:, -order:]
                     # The unigram probability follows from the id, so it has not been sent along.
                     lower = unigrams.log_p(words[:, -1]) if order == 2 else grams["log_p"]
-                    counts, history = find(seen_keys, seen["tag"], _keys(words)), _keys(words[:, :-1])
-                    hit = counts > 0
+                    counts = find(seen_keys, seen["tag"], _keys(words))
+                    hit, history = counts > 0, _keys(words[:, :-1])
                     kept = counts[hit] - losses.take(counts[hit], mode="clip")
                     total = find(context_keys, contexts["total"], history[hit])
                     weight = find(context_keys, contexts["log_backoff"], history[~hit])
@@ -192,19 +198,19 @@ class KatzModel:
             return handle
 
         lane_tokens = 2 * unigrams.classes.n_tokens // unigrams.classes.shards + 1
+        lanes = F.ceil(F.col("tokens") / lane_tokens).alias("lanes")
         flow = source.mapInArrow(start, PACKET_SCHEMA)
         for order, level in enumerate(self.levels, 2):
-            lanes = level.grams.select("shard", F.ceil(F.col("tokens") / lane_tokens).alias("lanes"))
             flow = for_each_shard(
                 flow,
                 back_off(order, level.losses),
                 tables=[level.grams, level.contexts],
-                busy=broadcast_if_small(lanes.where("lanes > 1")),
+                busy=broadcast_if_small(level.grams.select("shard", lanes).where("lanes > 1")),
             )
         return flow
 
     def _count_grams(self, corpus: DataFrame) -> DataFrame:
-        """The table of the next order, with each shard's `tokens` and its counts of small counts."""
+        """The table of the next order, with each shard's `tokens` and its counts of counts."""
         unigrams, order = self.unigrams, self.order + 1
 
         def count(batches: Batches) -> Batches:
@@ -222,12 +228,13 @@ class KatzModel:
         return for_each_shard(corpus.mapInArrow(count, PACKET_SCHEMA), total, schema)
 
     def _weigh_contexts(self, grams: DataFrame, losses: np.ndarray) -> DataFrame:
-        """Each context of the next order, with its backoff weight, in all shards that it lies in."""
+        """Each context of the next order, with its backoff weight, in each of its shards."""
         unigrams, layout = self.unigrams, _gram_layout(self.order + 1)
         summed = ("count", "freed", "lower")
 
         def read(batches: Batches) -> Iterator[np.ndarray]:
-            return (unpack(packet.as_py(), layout) for batch in batches for packet in batch["packet"])
+            for batch in batches:
+                yield from (unpack(packet.as_py(), layout) for packet in batch["packet"])
 
         def sum_up(seen: np.ndarray) -> pa.RecordBatch:
             contexts = seen["words"][:, :-1]
@@ -248,7 +255,9 @@ class KatzModel:
             extra = sums["freed"] == 0
             total = sums["count"] + extra
             backoff = (sums["freed"] + extra) / total / (1 - sums["lower"])
-            contexts = records_of(CONTEXT, key=sums["key"], total=total, log_backoff=np.log10(backoff))
+            contexts = records_of(
+                CONTEXT, key=sums["key"], total=total, log_backoff=np.log10(backoff)
+            )
             spreads = sums["spread"]
             steps = np.arange(spreads.sum()) - np.repeat(np.cumsum(spreads) - spreads, spreads)
             yield deal(np.repeat(contexts, spreads), (home + steps) % unigrams.classes.shards)
@@ -273,7 +282,8 @@ class KatzModel:
 
         def read(batches: Batches) -> Iterator[np.ndarray]:
             for block in read_blocks(batches):
-                yield _grams_of(block, order, np.repeat(block.document_numbers(), block.rows["length"]))
+                owners = np.repeat(block.document_numbers(), block.rows["length"])
+                yield _grams_of(block, order, tags=owners)
 
         def sum_up(tokens: np.ndarray) -> pa.RecordBatch:
             scores = records_of(SCORE, tag=tokens["tag"], log_p=tokens["log_p"])
@@ -298,7 +308,7 @@ class KatzModel:
                 yield pa.record_batch(
                     {
                         "number": block.document_numbers(),
-                        "doc_id": pa.array(block.rows["doc_id"].copy(), mask=block.rows["lacks_id"].copy()),
+                        "doc_id": block.doc_ids(),
                         "n_tokens": block.rows["length"].copy(),
                         "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                         "base_score": np.add.reduceat(base, starts),
@@ -313,8 +323,8 @@ class KatzModel:
 
         One row per input row: `doc_id`, `n_tokens`, `n_known` (seen in training), `train_tokens`,
         `base_score` (log10 probability under additively smoothed unigrams, for comparison), `score`
-        (under this model) and `perplexity`. A null or empty text is the end mark alone. Null ids are
-        passed on, and repeated rows are scored alike. A model of no texts gives every score as 0.
+        (under this model) and `perplexity`. A null or empty text is the end mark alone. Null ids
+        are passed on, and repeated rows are scored alike. A model of no texts scores all as 0.
         """
         spark, classes = documents.sparkSession, self.unigrams.classes
         with workspace(spark, "scored-corpus") as work:

@@ -138,7 +138,8 @@ def _first_meetings(entries: DataFrame, work: Workspace) -> DataFrame:
     pivots = long.groupBy("group").agg(
         F.max_by(entry, F.struct("is_segment", "copies", "member")).alias("y")
     )
-    spokes = lookup(long.select("group", entry.alias("x")), work.store(pivots, "pivots"), "group", "x")
+    pivots = work.store(pivots, "pivots")
+    spokes = lookup(long.select("group", entry.alias("x")), pivots, "group", spread_by="x")
     return pairs.where(F.col("x.member") < F.col("y.member")).unionByName(spokes)
 
 
@@ -156,7 +157,7 @@ def _open_meetings(entries: DataFrame, classes: DataFrame, work: Workspace) -> D
 def _classes(
     documents: DataFrame, distinct: DataFrame, max_edits: int, work: Workspace
 ) -> DataFrame:
-    """Each distinct line (`member`) that is linked to an earlier one, with the earliest (`label`)."""
+    """Each distinct line (`member`) that is not the first of its class, with that one (`label`)."""
     postings = _postings(distinct, max_edits, work)
     texts = _texts(documents, postings, work)
     entries = work.store(postings.join(broadcast_if_small(texts.drop("line")), "member"), "entries")
@@ -180,8 +181,9 @@ def _removals(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
             F.first("keys").alias("keys"),
         )
         distinct = work.store(distinct, "distinct-lines")
+        classes = _classes(documents, distinct, max_edits, work)
         keepers = (
-            distinct.join(broadcast_if_small(_classes(documents, distinct, max_edits, work)), "member", "left")
+            distinct.join(broadcast_if_small(classes), "member", "left")
             .where(F.col("label").isNotNull() | (F.col("copies") > 1))
             .select("digest", F.coalesce("label", "member").alias("keeper"))
         )
@@ -205,16 +207,16 @@ def remove_repeated_lines(
     """Keep only the first line of every class of similar lines, within and across documents.
 
     Lines end at a line feed. Two are linked if they are equal, or if both have `min_chars` code
-    points and are at most `max_edits` apart; a class is what links connect. First means the smallest
-    `doc_id`, then the smallest line number.
+    points and are at most `max_edits` apart; a class is what links connect. First means the
+    smallest `doc_id`, then the smallest line number.
 
     One row per input row: `doc_id`, the remaining `text`, `n_lines`, `n_removed`, and `removed`,
     which names the class of each lost line by the line that stays (`line_no`, `kept_doc_id`,
     `kept_line_no`, counted from 0). The columns named in `carry` follow.
 
-    Blank lines always stay, and a null text stays null with no lines. A row without id is left as it
-    is and affects no other. Repeated rows count as one and get the same result. Lines and texts of
-    any length are compared whole.
+    Blank lines always stay, and a null text stays null with no lines. A row without id is left as
+    it is and affects no other. Repeated rows count as one and get the same result. Lines and texts
+    of any length are compared whole.
     """
     if not 0 <= max_edits < LENGTH_STEP <= min_chars:
         raise ValueError(f"max_edits must be below {LENGTH_STEP}, and min_chars at least that")

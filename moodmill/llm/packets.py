@@ -79,7 +79,10 @@ def sum_by(records: np.ndarray, keys: np.ndarray, *summed: str) -> np.ndarray:
 
 
 def sum_packets(
-    packets: Iterable[bytes], layout: np.dtype, key: Callable[[np.ndarray], np.ndarray], *summed: str
+    packets: Iterable[bytes],
+    layout: np.dtype,
+    key: Callable[[np.ndarray], np.ndarray],
+    *summed: str,
 ) -> np.ndarray:
     """`sum_by` over a stream of packets, holding only the totals and one portion."""
     totals = np.zeros(0, layout)
@@ -120,12 +123,14 @@ def for_each_shard(
         rows = rows.withColumn("lane", F.lit(0))
     else:
         lanes = F.coalesce("lanes", F.lit(1)).cast("long")
-        one, every = F.pmod(F.xxhash64("packet"), lanes), F.sequence(F.lit(0).cast("long"), lanes - 1)
+        one, every = F.pmod(F.xxhash64("packet"), lanes), F.sequence(F.lit(0), lanes - 1)
         own = F.when(F.col("part") == streamed, F.array(one)).otherwise(every)
         rows = rows.join(busy, "shard", "left").withColumn("lane", F.explode(own))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        stream = (
+            [cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns)
+        )
         for (shard, _), own in groupby(stream, itemgetter(0, 1)):
             held = [b""] * streamed
             for *_, part, packet in own:

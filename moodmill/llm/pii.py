@@ -51,7 +51,7 @@ SPAN_TYPE = "array<struct<kind string, start int, end int, disguised boolean>>"
 
 
 class Span(NamedTuple):
-    """An identifier from code point `start` up to `end`; `disguised` if only normalising found it."""
+    """An identifier from code point `start` up to `end`; `disguised` if it took normalising."""
 
     kind: str
     start: int
@@ -204,7 +204,7 @@ class Detector:
         return sorted(plain + added, key=lambda span: (KINDS.index(span.kind), span))
 
     def redact(self, text: str | None) -> str:
-        """`text` with `[KIND]` for each identifier; spans that overlap share the first one's mark."""
+        """`text` with `[KIND]` for each identifier; overlapping ones share the first mark."""
         edits = []
         for span in sorted(self.spans(text), key=lambda span: span.start):
             if edits and span.start < edits[-1].end:

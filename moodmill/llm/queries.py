@@ -36,7 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _texts(spark: SparkSession, data_dir: str, name: str = "documents", key: str = "doc_id") -> DataFrame:
+def _texts(
+    spark: SparkSession, data_dir: str, name: str = "documents", key: str = "doc_id"
+) -> DataFrame:
     """A table of texts; one that is a single small file is shared out among the cores."""
     table = read_table(spark, data_dir, name)
     files = table.inputFiles()
@@ -61,7 +63,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether its label was `held_out`, its toxicity `score`, and `predicted` 0 or 1."""
+    """Per document: if its label was `held_out`, its toxicity `score`, and `predicted` 0 or 1."""
     documents = _texts(spark, data_dir)
     score = toxicity_model(documents, data_dir).score(F.col("text"))
     return documents.select(
@@ -106,7 +108,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = _texts(spark, data_dir).select("doc_id", pii.personal_data(F.col("text")).alias("found"))
+    found = _texts(spark, data_dir).withColumn("found", pii.personal_data(F.col("text")))
     plain = F.filter("found", lambda span: ~span["disguised"])
     return found.select(
         "doc_id",
@@ -124,7 +126,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its group under a similarity of 0.8 on four-word shingles, and if it is kept."""
+    """Per document: its group at a similarity of 0.8 on four-word shingles, and if it is kept."""
     return find_near_duplicates(_texts(spark, data_dir), shingle_words=4, threshold=0.8)
 
 

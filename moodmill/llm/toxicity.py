@@ -61,9 +61,14 @@ class Dictionaries:
     toxic: bytes
 
     def features(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Per text: a constant, its size, and how many windows and what share pass each threshold."""
+        """Per text: a constant, its size, and the count and share of windows per threshold."""
         parameters = zstandard.ZstdCompressionParameters.from_level(
-            3, source_size=256, dict_size=len(self.toxic), min_match=MIN_MATCH, hash_log=18, chain_log=18
+            3,
+            source_size=256,
+            dict_size=len(self.toxic),
+            min_match=MIN_MATCH,
+            hash_log=18,
+            chain_log=18,
         )
         compressors = [
             zstandard.ZstdCompressor(
@@ -73,8 +78,12 @@ class Dictionaries:
             for content in (self.ordinary, self.toxic)
         ]
         for text in texts:
-            windows = [GAP + GAP.join(run) + WINDOW_END for run in batched(_words(text), WINDOW_WORDS)]
-            ordinary, toxic = (np.fromiter(map(len, map(c.compress, windows)), int) for c in compressors)
+            windows = [
+                GAP + GAP.join(run) + WINDOW_END for run in batched(_words(text), WINDOW_WORDS)
+            ]
+            ordinary, toxic = (
+                np.fromiter(map(len, map(c.compress, windows)), int) for c in compressors
+            )
             passed = ((ordinary - toxic)[:, None] >= SAVING_THRESHOLDS).sum(axis=0)
             size = max(len(windows), 1)
             yield np.concatenate(([1.0, np.log(size)], np.log1p(passed), np.sqrt(passed / size)))
@@ -88,7 +97,8 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probabilities(self, texts: Iterable[str | None]) -> np.ndarray:
-        return _logistic(np.array([row @ self.weights for row in self.dictionaries.features(texts)]))
+        margins = [row @ self.weights for row in self.dictionaries.features(texts)]
+        return _logistic(np.array(margins))
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic. Null counts as empty, which is not toxic."""
@@ -146,13 +156,17 @@ class _Vocabulary:
     def train(self, uses: np.ndarray) -> Dictionaries:
         """The dictionaries of the texts that `uses` marks."""
         ordinary, toxic = (
-            np.bincount(self._codes[np.repeat(uses & side, self._sizes)], minlength=len(self._words))
+            np.bincount(
+                self._codes[np.repeat(uses & side, self._sizes)], minlength=len(self._words)
+            )
             for side in (~self._is_toxic, self._is_toxic)
         )
         share = (toxic.sum() + 1) / (ordinary.sum() + toxic.sum() + 2)
         chosen = _is_distinctive(ordinary, toxic, share)
         for stems in self._stems:
-            by_stem = _is_distinctive(np.bincount(stems, ordinary), np.bincount(stems, toxic), share)
+            by_stem = _is_distinctive(
+                np.bincount(stems, ordinary), np.bincount(stems, toxic), share
+            )
             chosen |= by_stem[stems] & (toxic > 0) & (ordinary == 0)
 
         def commonest_first(is_wanted: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -68,6 +68,9 @@ class Block(NamedTuple):
         rows = pack(self.rows)
         return len(rows).to_bytes(8) + rows + pack(self.tokens)
 
+    def doc_ids(self) -> pa.Array:
+        return pa.array(self.rows["doc_id"].copy(), mask=self.rows["lacks_id"].copy())
+
     def document_numbers(self) -> np.ndarray:
         return (self.number << DOCUMENT_BITS) + np.arange(len(self.rows))
 
@@ -88,7 +91,7 @@ def shards_for(documents: DataFrame) -> int:
 
 
 def split_into_blocks(documents: DataFrame, shards: int) -> DataFrame:
-    """Each block's word list, dealt to the shards, and its body, whose tokens point into that list."""
+    """Each block's word list, dealt to the shards, and its body, which points into that list."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << BLOCK_BITS
@@ -167,7 +170,7 @@ class WordClasses:
 
 
 def encode(blocks: DataFrame, word_table: DataFrame, classes: WordClasses) -> DataFrame:
-    """The blocks with word ids as their tokens. A block asks once for each of its distinct words."""
+    """The blocks with word ids as their tokens. A block asks once for each distinct word."""
 
     def answer(shard: int, held: list[bytes], packets: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
         known = unpack(held[0], WORD)

@@ -33,7 +33,9 @@ RESPONSE, REVISIT = "response", "revisit"
 # Values that the WARC standard and HTTP fix.
 VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 EMPTY_LINE = b"\r\n\r\n"
 URI_SIGNS = "!#$%&'()*+,/:;=?@[]"
 GZIP_WINDOW = 31
@@ -88,7 +90,9 @@ def _record_id(folder: str, page_id: int | None, content_key: str) -> str:
 def encode_record(fields: dict[str, object], block: bytes, level: int) -> bytes:
     """One record as a gzip member."""
     lines = [VERSION, *(f"{k}: {v}" for k, v in (fields | {"Content-Length": len(block)}).items())]
-    return zlib.compress("\r\n".join(lines).encode() + EMPTY_LINE + block + EMPTY_LINE, level, GZIP_WINDOW)
+    return zlib.compress(
+        "\r\n".join(lines).encode() + EMPTY_LINE + block + EMPTY_LINE, level, GZIP_WINDOW
+    )
 
 
 def decode_record(member: bytes) -> tuple[dict[str, str], bytes]:
@@ -138,7 +142,9 @@ class _Writer:
         block = HTTP_HEAD % len(page["payload"])
         if is_revisit:
             fields["WARC-Profile"] = REVISIT_PROFILE
-            fields["WARC-Refers-To"] = _record_id(self._folder, page["refers_to"], page["content_key"])
+            fields["WARC-Refers-To"] = _record_id(
+                self._folder, page["refers_to"], page["content_key"]
+            )
         else:
             block += page["payload"]
         return encode_record(fields, block, self._level), entry
@@ -196,7 +202,7 @@ def _read_run(archive: pa.NativeFile, run: list[dict]) -> Iterator[dict]:
 
 
 class WarcCollection:
-    """A folder with `archives` and their `index`, on a file system that Spark and Arrow can reach."""
+    """A folder with `archives` and their `index`, where both Spark and Arrow can reach it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -232,7 +238,8 @@ class WarcCollection:
             refers_to = F.when(F.col("page_id") < F.col("original"), F.col("original"))
             planned = lookup(rows, originals, "content_key", "page_id", how="left")
             planned = planned.withColumn("refers_to", refers_to)
-            planned.mapInArrow(writer.write, from_arrow_schema(INDEX_SCHEMA)).write.parquet(self._index)
+            entries = planned.mapInArrow(writer.write, from_arrow_schema(INDEX_SCHEMA))
+            entries.write.parquet(self._index)
 
     def index(self) -> DataFrame:
         """Per record: `page_id`, `url`, `record_type`, `digest`, `record_id` and where it lies."""
@@ -272,8 +279,8 @@ class WarcCollection:
 
         revisits = store(self.records(chosen.where(is_revisit)).drop("payload"), "revisits")
         needed = revisits.select(F.col("original_id").alias("record_id")).distinct()
-        originals = self.records(self.index().join(needed, "record_id").dropDuplicates(["record_id"]))
-        originals = originals.select(
+        entries = self.index().join(needed, "record_id").dropDuplicates(["record_id"])
+        originals = self.records(entries).select(
             F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "payload"
         )
         resolved = lookup(revisits, store(originals, "originals"), "original_id", "record_id")

@@ -29,7 +29,7 @@ def text_chunks(
     """The rows of `batches`, in slices with about `chunk_bytes` of `text`. No row is cut."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(sizes, dtype=np.int64) // chunk_bytes)
+        starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -19,7 +19,9 @@ def with_clashing_columns(table):
 
 def documents_of(spark, rows):
     """A table of (doc_id, text) in several partitions, with extra columns of clashing names."""
-    return with_clashing_columns(small_table(spark, rows, "doc_id long, text string").repartition(3))
+    return with_clashing_columns(
+        small_table(spark, rows, "doc_id long, text string").repartition(3)
+    )
 
 
 def made_up_words(random, count, vocabulary=100_000):

@@ -19,7 +19,9 @@ def test_matches_are_those_of_all_pairs(spark, monkeypatch, threshold, block_byt
     texts = [[word for item in items for word in item] + made_up_words(random, 200_000)]
     for item in items * 3:
         quoted = item[: random.randint(len(item) // 3, len(item))]
-        texts.append(made_up_words(random, random.randrange(2000)) + quoted + made_up_words(random, 9))
+        texts.append(
+            made_up_words(random, random.randrange(2000)) + quoted + made_up_words(random, 9)
+        )
     items, rows = ([*enumerate(map(" ".join, table))] for table in (items, texts))
 
     item_sets = {item_id: shingles_of(text, 5) for item_id, text in items}
@@ -29,7 +31,9 @@ def test_matches_are_those_of_all_pairs(spark, monkeypatch, threshold, block_byt
         for item_id, wanted in item_sets.items()
         if (share := len(wanted & held) / len(wanted)) >= threshold
     ]
-    found = find_contained_items(documents_of(spark, rows), benchmark_of(spark, items), 5, threshold)
+    found = find_contained_items(
+        documents_of(spark, rows), benchmark_of(spark, items), 5, threshold
+    )
     assert rows_of(found) == in_order(expected)
     assert len(expected) > 50
 

@@ -27,11 +27,14 @@ def test_awkward_rows_and_a_hot_text_are_grouped_as_a_dictionary_groups_them(spa
         *[(1000 + n, "hot text" + " " * (n % 3)) for n in range(900)],
         *[(5000 + n, f"the same beginning of many texts {n % 700}") for n in range(1500)],
     ]
-    assert rows_of(find_exact_duplicates(documents_of(spark, rows))) == in_order(by_dictionary(rows))
+    found = find_exact_duplicates(documents_of(spark, rows))
+    assert rows_of(found) == in_order(by_dictionary(rows))
 
 
 def test_a_hot_text_is_spread_over_many_ranges(spark):
-    documents = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
+    documents = spark.range(6000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text"
+    )
     splitters = exact_duplicates._sample_splitters(documents, 60)
     placed = exact_duplicates._with_range(exact_duplicates._keyed(documents), splitters)
     assert max(row["count"] for row in placed.groupBy("range").count().collect()) < 400

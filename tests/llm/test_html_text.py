@@ -27,14 +27,18 @@ def test_a_stretch_runs_from_dive_to_dive_and_needs_a_surge():
     "page",
     [
         STORY,
-        f"<div><div>{LINKS}</div><div>Sign in</div></div><div><div>{STORY}</div></div><div>© Us</div>",
+        f"<div><div>{LINKS}</div><div>Sign in</div></div>"
+        f"<div><div>{STORY}</div></div><div>© Us</div>",
         f"<div>Buy flour today</div><div>{STORY}</div><div>All rights reserved</div>",
-        f"<header>{FIRST}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{FIRST}</aside>",
+        f"<header>{FIRST}</header><nav>{LINKS}</nav>"
+        f"<article>{STORY}</article><aside>{FIRST}</aside>",
         f"<div class='post has-sidebar'>{STORY}</div><div id=userComments><p>{FIRST * 9}</div>",
-        f"<main>{STORY.replace('<p>Yes', '<div class=ad-slot>Buy</div><form>Go</form><p>Yes')}</main>",
-        f"<TITLE>x</TITLE><script>a = '</p><p>{FIRST}'</script>{STORY}<!-- <p>{FIRST} --><style>p{{}}",
+        "<main>" + STORY.replace("<p>Yes", "<div class=ad-slot>Buy</div><form>Go</form><p>Yes"),
+        f"<form>{LINKS}<main><div class='post tag-social'>{STORY}</div></main>{FIRST}</form>",
+        f"<TITLE>x</TITLE><script>a = '</p><p>{FIRST}'</script>"
+        f"{STORY}<!-- <p>{FIRST} --><style>p{{}}",
         f"<div role=alert>{FIRST}</div><article>{STORY}<p hidden>{FIRST}</article><footer>{FIRST}",
-        f"<article><header>{STORY.replace('</h1>', '</h1></header>').replace('</p>', '')}</article>",
+        "<article><header>" + STORY.replace("</h1>", "</h1></header>").replace("</p>", ""),
     ],
 )
 def test_the_story_is_found_in_many_layouts(page):
@@ -42,18 +46,23 @@ def test_the_story_is_found_in_many_layouts(page):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p title='a>b'> x &amp;lt; <b>y</b>z\n&#233;&nbsp; 1 < 2<br>on <a href=u>it</a><br> <br>next"
+    page = "<p title='a>b'> x &amp;lt; <b>y</b>z\n&#233;&nbsp; 1 < 2"
+    page += "<br>on <a href=u>it</a><br> <br>next"
     assert extract_main_text(page) == "x &lt; yz é 1 < 2 on it\n\nnext"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' a&;!-", "<p>", "</div>", "<nav>", "<main>", "&#x", "9"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' a&;!-", "<p>", "</div>", "<nav>", "<main>", "&#x", "9"]))
+)
 @settings(deadline=None)
 def test_broken_markup_gives_trimmed_text(pieces):
     text = extract_main_text("".join(pieces))
     assert text == text.strip() and "  " not in text
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<div>", "</b>", "<script", "&#", "1"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<div>", "</b>", "<script", "&#", "1"]
+)
 def test_hostile_pages_are_worked_off(piece):
     assert extract_main_text(f"<p>{FIRST} &#{piece * 100_000}").startswith(FIRST)
 

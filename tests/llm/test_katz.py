@@ -97,7 +97,9 @@ def test_scores_are_those_of_the_textbook_model(spark, monkeypatch, order):
         text = dict(rows)[row.doc_id]
         own = [counts[token] for token in [*words_of(text), END]]
         assert row[1:4] == (len(own), sum(map(bool, own)), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.1) / denominator) for c in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((c + 0.1) / denominator) for c in own)
+        )
         assert row.score == pytest.approx(textbook.score(text), rel=1e-9)
 
 

@@ -48,7 +48,8 @@ def test_banded_distance_is_levenshtein_and_the_filter_loses_nothing(spark, max_
     gap = F.abs(F.length(a) - F.length(b))
     passes = may_be_within(parity_signature(a), parity_signature(b), gap, max_edits)
     table = small_table(spark, pairs, "a string, b string")
-    for x, y, distance, passed in table.select(a, b, banded_distance(a, b, max_edits), passes).collect():
+    measured = table.select(a, b, banded_distance(a, b, max_edits), passes)
+    for x, y, distance, passed in measured.collect():
         assert distance == min(levenshtein(x, y), max_edits + 1), (x, y)
         assert passed or distance > max_edits
 

@@ -84,7 +84,8 @@ def test_long_runs_take_linear_time(piece):
 def test_awkward_rows(spark):
     mail, long_text = "to jo dot doe@example.org.", "word " * 300_000
     rows = [(1, None), (2, ""), (3, mail), (3, mail), (None, long_text + "192.0.2.1")]
-    columns = F.size(personal_data(F.col("text"))).alias("n"), redacted(F.col("text")).alias("masked")
+    text = F.col("text")
+    columns = F.size(personal_data(text)).alias("n"), redacted(text).alias("masked")
     assert rows_of(documents_of(spark, rows).select("doc_id", *columns)) == in_order(
         [(1, 0, ""), (2, 0, ""), *[(3, 2, "to [EMAIL].")] * 2, (None, 1, long_text + "[IP]")]
     )

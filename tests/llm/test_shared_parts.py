@@ -64,5 +64,7 @@ def test_every_straggler_meets_every_member_in_one_tile(spark):
     with workspace(spark, "test") as work:
         left, right = straggler_tiles(members, 8, work)
         met = left.alias("x").join(right.alias("y"), ["group", "tile_row", "tile_column"])
-        assert sorted(rows_of(met, "x.member", "y.member")) == [*product(range(100, 120), range(120))]
+        assert sorted(rows_of(met, "x.member", "y.member")) == [
+            *product(range(100, 120), range(120))
+        ]
         assert straggler_tiles(members.where("member < 100"), 8, work) is None

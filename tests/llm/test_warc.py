@@ -29,7 +29,9 @@ PAGES = [
 
 
 def collection_of(spark, folder, pages):
-    table = small_table(spark, [page[:3] for page in pages], "page_id long, url string, html string")
+    table = small_table(
+        spark, [page[:3] for page in pages], "page_id long, url string, html string"
+    )
     collection = WarcCollection(spark, str(folder / "a crawl"))
     collection.write(with_clashing_columns(table.repartition(3)))
     return collection
