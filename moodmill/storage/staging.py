@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -8,22 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.storage.folders import scratch_folder, temporary_folder
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows may hold megabytes. A reader loads a row group whole and Python a batch, so both stay small.
+PIECE_BYTES = 8 * 2**20
+PARQUET_OPTIONS = {"parquet.block.size": PIECE_BYTES, "parquet.page.size.row.check.min": 1}
 
-# Rows may hold megabytes, and a reader loads a row group whole, so row groups are kept small.
-PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+# These hold while a table is computed. Nothing needs its shuffle files once it is written.
+STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
+# Steps may run in several threads. The first changes a session's settings, the last restores them.
+_lock = threading.Lock()
+_running_steps: dict[SparkSession, tuple[int, dict[str, str]]] = {}
 
-def _write(frame: DataFrame, path: str) -> DataFrame:
-    """Nothing needs a step's shuffle files once its result is written, so Spark frees them."""
-    spark = frame.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    def count_steps(change: int) -> None:
+        with _lock:
+            current = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+            n_steps, usual = _running_steps.pop(spark, (0, current))
+            if n_steps + change:
+                _running_steps[spark] = n_steps + change, usual
+            for name, value in (STEP_SETTINGS if n_steps + change else usual).items():
+                spark.conf.set(name, value)
+
+    count_steps(+1)
     try:
-        frame.write.options(**PARQUET_OPTIONS).parquet(path)
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+        count_steps(-1)
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    with _step_settings(frame.sparkSession):
+        frame.write.options(**PARQUET_OPTIONS).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
