@@ -163,7 +163,9 @@ def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the scores of chosen classifiers for every record, and show what was set aside."""
     feed, store = open_feed(spark, args), ModelStore(spark, args.store)
     stop_words = _stop_words(spark, args)
-    table = records.classify_feed(feed, store, args.models, args.output, stop_words, args.time_limit)
+    table = records.classify_feed(
+        feed, store, args.models, args.output, stop_words, args.time_limit
+    )
     return table.fault_counts()
 
 
@@ -260,8 +262,12 @@ def build_parser() -> ArgumentParser:
 
     add_command(train_classifiers, _batch_job_options, _output_option, _training_options)
     evaluating = add_command(evaluate_classifiers, _batch_job_options, _output_option)
-    evaluating.add_argument("--by-class", action="store_true", help="for classes other than 0 and 4")
-    grouping = add_command(cluster_corpus, _batch_job_options, _output_option, _cluster_count_option)
+    evaluating.add_argument(
+        "--by-class", action="store_true", help="for classes other than 0 and 4"
+    )
+    grouping = add_command(
+        cluster_corpus, _batch_job_options, _output_option, _cluster_count_option
+    )
     grouping.add_argument("corpus", help="Parquet table of stored posts")
     clustering = add_command(train_clusters, _batch_job_options, _cluster_count_option)
     clustering.add_argument("--assignments", help="folder for every record's cluster")

@@ -165,11 +165,12 @@ class Model:
 
     `weights` have a slot for each class's masses (NB), each hyperplane (SGD, PA) or each centre
     (KM). Two classes need one hyperplane, for the higher; any other number need one each. `rows`
-    counts the posts learned per class or cluster, and `steps` those learned one after another, which
-    sets SGD's rate. `setting` is the smoothing (NB), the penalty (SGD) or the step limit (PA).
+    counts the posts learned per class or cluster, and `steps` those learned one after another,
+    which sets SGD's rate. `setting` is the smoothing (NB), the penalty (SGD) or the step limit
+    (PA).
 
-    `origins` holds, as JSON, the id of the post that each centre started from. `lineage` is the id of
-    the stored version, such as a blank one, that streaming jobs have trained this model from.
+    `origins` holds, as JSON, the id of the post that each centre started from. `lineage` is the id
+    of the stored version, such as a blank one, that streaming jobs have trained this model from.
     """
 
     key: ModelKey
@@ -191,7 +192,9 @@ class Model:
             raise ValueError(f"{self.setting} is no meaningful setting for {self.key.model}")
 
     @classmethod
-    def blank(cls, key: ModelKey, classes: Sequence[int] = LABELS, setting: float | None = None) -> Model:
+    def blank(
+        cls, key: ModelKey, classes: Sequence[int] = LABELS, setting: float | None = None
+    ) -> Model:
         """A model that has learned nothing. A cluster model has no use for the other arguments."""
         if key.model == KM:
             return cls(key, Weights.empty(N_CLUSTERS), (0,) * N_CLUSTERS)

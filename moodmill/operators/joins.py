@@ -13,9 +13,10 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a hash table besides its fields, and what a number costs.
 ROW_BYTES, FIELD_BYTES = 40, 8
 
-# A key is salted if it has more rows than this, and if no more than so many keys can be as frequent.
+# A key is salted if it has more rows than this, and if at most so many keys can be as frequent.
 ROWS_PER_SALT = 256
 MAX_HOT_KEYS = 100_000
+SALTS_PER_PARTITION = 4
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -50,13 +51,14 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFra
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most `MAX_HOT_KEYS` frequent keys, each with its number of `salts`; None if there is none."""
+    """At most `MAX_HOT_KEYS` frequent keys, if there are any, each with its number of `salts`."""
     frequent = store(rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT), "hot-keys")
     total = frequent.select(F.sum("count")).first()[0]
     if not total:
         return None
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    return frequent.where(F.col("count") >= total / MAX_HOT_KEYS).select(*keys, salts.alias("salts"))
+    most = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), most).alias("salts")
+    return frequent.where(F.col("count") >= total / MAX_HOT_KEYS).select(*keys, salts)
 
 
 def lookup(
@@ -83,5 +85,5 @@ def lookup(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
 
-    one, every = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(salts * 0, salts - 1))
+    one, every = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(rows, one).join(salted(table, every), [*keys, "salt"], how).drop("salt")

@@ -112,7 +112,9 @@ def settle(
     return [settled[k] for k in sorted(settled)]
 
 
-def describe_members(vectors: DataFrame, clusterings: Sequence[Clustering], *kept: str) -> DataFrame:
+def describe_members(
+    vectors: DataFrame, clusterings: Sequence[Clustering], *kept: str
+) -> DataFrame:
     """Per clustering and post: `k`, `row_id`, `cluster`, and `sq_distance` to the cluster's mean.
 
     All clusterings are applied in one projection of `vectors`, whose `kept` columns follow.

@@ -60,7 +60,11 @@ def shard_number(shard_rows: int = SHARD_ROWS) -> Column:
 
 
 def sharded(
-    posts: DataFrame, n_posts: int, stop_words: Collection[str], bits: int, shard_rows: int = SHARD_ROWS
+    posts: DataFrame,
+    n_posts: int,
+    stop_words: Collection[str],
+    bits: int,
+    shard_rows: int = SHARD_ROWS,
 ) -> AbstractContextManager[VectorBlocks]:
     """Deal labelled posts out to shards by their ids, in one shuffle, and cache them as vectors.
 
@@ -90,7 +94,9 @@ def learn_batch(models: Sequence[Model], shards: VectorBlocks) -> list[Learned]:
         learners.append(_Learner(outline, [s.bias for s in scores], [s.base for s in scores]))
         matrices += [score.weights for score in scores]
     slot_counts = [model.weights.n_slots + 1 for model in models]
-    total = shards.total(partial(_test_and_learn, learners), Weights.side_by_side(matrices), sum(slot_counts))
+    total = shards.total(
+        partial(_test_and_learn, learners), Weights.side_by_side(matrices), sum(slot_counts)
+    )
     return list(map(_updated, models, total.split(slot_counts)))
 
 
@@ -106,7 +112,9 @@ def _outcomes(learner: _Learner, block: Block, score_weights: np.ndarray) -> dic
     return dict(zip(keys, np.bincount(pairs, minlength=len(keys))))
 
 
-def _linear_sums(models: Sequence[Model], block: Block, weights: Sequence[np.ndarray]) -> Iterator[Weights]:
+def _linear_sums(
+    models: Sequence[Model], block: Block, weights: Sequence[np.ndarray]
+) -> Iterator[Weights]:
     """Per model, the changes of its hyperplanes, and in one more slot the buckets' holders."""
     changes = run_shards(
         block,
@@ -147,7 +155,8 @@ def _updated(model: Model, total: Weights) -> Learned:
     outcomes = total.at(np.array(_outcome_keys(model)))[:, 0].round().astype(int)
     n_rows, sums = outcomes.sum(), total.without_tallies()
     added, holders = sums.values[:, :-1], sums.values[:, -1:]
-    learned = replace(model, rows=model.rows_plus(outcomes.reshape(len(model.classes), -1).sum(axis=1)))
+    per_class = outcomes.reshape(len(model.classes), -1).sum(axis=1)
+    learned = replace(model, rows=model.rows_plus(per_class))
     if model.key.model == NB:
         learned = replace(learned, weights=model.weights + Weights(sums.features, added))
     elif n_rows:
@@ -162,7 +171,10 @@ def _updated(model: Model, total: Weights) -> Learned:
 
 
 def learn_in_batch_order(
-    models: Sequence[Model], posts: DataFrame, stop_words: Collection[str], shard_rows: int = SHARD_ROWS
+    models: Sequence[Model],
+    posts: DataFrame,
+    stop_words: Collection[str],
+    shard_rows: int = SHARD_ROWS,
 ) -> Iterator[tuple[int, list[Learned]]]:
     """Each `batch_no` of the labelled `posts` in turn, and what models of one width made of it."""
     sizes = profiling.batch_sizes(posts)
@@ -181,7 +193,10 @@ def learn_in_batch_order(
 
 
 def fit_in_batch_order(
-    models: Sequence[Model], posts: DataFrame, stop_words: Collection[str], shard_rows: int = SHARD_ROWS
+    models: Sequence[Model],
+    posts: DataFrame,
+    stop_words: Collection[str],
+    shard_rows: int = SHARD_ROWS,
 ) -> list[Model]:
     """The models at the end of `learn_in_batch_order`."""
     fitted = list(models)

@@ -77,7 +77,11 @@ class Changes(NamedTuple):
 
 
 def run_shards(
-    block: Block, rules: Sequence[Rule], targets: np.ndarray, weights: np.ndarray, intercepts: np.ndarray
+    block: Block,
+    rules: Sequence[Rule],
+    targets: np.ndarray,
+    weights: np.ndarray,
+    intercepts: np.ndarray,
 ) -> Changes:
     """Let every shard of `block` make one pass from the same hyperplanes.
 
@@ -113,4 +117,6 @@ def run_shards(
 
     added = (unscaled - first) * (sizes[:, None] * scales[sizes])[copy_shards]
     *sums, holders = (np.bincount(copy_columns, c)[:-1] for c in (*added.T, sizes[copy_shards]))
-    return Changes(np.column_stack(sums), holders, sizes @ (biases - intercepts), sizes @ scales[sizes])
+    return Changes(
+        np.column_stack(sums), holders, sizes @ (biases - intercepts), sizes @ scales[sizes]
+    )

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null, predicted_label
 from moodmill.functions.vectors import cells, coordinate_sum, squared_length
-from moodmill.models import NB, LinearScore, Model, Weights, bucket_count, class_scores, decision_score
+from moodmill.models import (
+    NB,
+    LinearScore,
+    Model,
+    Weights,
+    bucket_count,
+    class_scores,
+    decision_score,
+)
 from moodmill.operators.features import n_buckets
 from moodmill.operators.joins import lookup
 from moodmill.settings import TIE
@@ -42,9 +50,9 @@ def join_dot_products(
 ) -> DataFrame:
     """Each post's dot products with the `names` columns of a table keyed by `on` and `feature`.
 
-    `cell_rows` has a `feature` and `value` per row, and `row_id` among the columns of the post. This
-    is the form for weights that differ from batch to batch, or that are too many to ship. Without
-    `max_rows`, a bound on its size, the table is stored and counted. If it is too large to
+    `cell_rows` has a `feature` and `value` per row, and `row_id` among the columns of the post.
+    This is the form for weights that differ from batch to batch, or that are too many to ship.
+    Without `max_rows`, a bound on its size, the table is stored and counted. If it is too large to
     broadcast, the buckets that many posts share are salted.
     """
     if max_rows is None:
@@ -110,8 +118,8 @@ def with_margins(vectors: DataFrame, classifiers: Sequence[Model]) -> DataFrame:
 def with_verdict(vectors: DataFrame, classifier: Model, name: str) -> DataFrame:
     """Add a struct of the `scores` of all the classifier's classes, its `margin` and `prediction`.
 
-    Of classes that tie, the lowest is predicted. A class that naive Bayes has not seen has no score.
-    Only a classifier of two classes has a margin.
+    Of classes that tie, the lowest is predicted. A class that naive Bayes has not seen has no
+    score. Only a classifier of two classes has a margin.
     """
     _check_width(vectors, [classifier])
     scores = {f"class_{slot}": score for slot, score in enumerate(class_scores(classifier))}

@@ -73,7 +73,9 @@ def fit_svm(
         lower_bound = max(lower_bound, trial.lower_bound)
         if best.objective - lower_bound <= tolerance:
             weights = Weights(moments.features[1:], best.position[1:, None]).slots(0)
-            model = Model(key, weights, rows, (float(best.position[0]),), setting=penalty, steps=sum(rows))
+            model = Model(
+                key, weights, rows, (float(best.position[0]),), setting=penalty, steps=sum(rows)
+            )
             return SvmFit(model, best.objective, lower_bound)
 
         decrease = current.smooth_objective - trial.smooth_objective

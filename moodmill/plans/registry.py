@@ -22,7 +22,9 @@ from moodmill.plans import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 # Every public function of these modules is a query.
-MODULES = (streams, workflows, feeds, batches, store, text, training, tuning, quality, clusters, logs)
+MODULES = (
+    streams, workflows, feeds, batches, store, text, training, tuning, quality, clusters, logs
+)
 QUERIES: dict[str, Query] = {
     name: function
     for module in MODULES

@@ -48,7 +48,8 @@ def _best_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
     strength = F.col("setting").cast("double") * F.when(F.col("classifier") == PA, -1).otherwise(1)
     best = F.max_by("setting", F.struct(metrics.n_correct(), strength))
     alpha = smoothing.where("is_best").select(F.max("alpha")).first()[0]
-    return {NB: alpha or UNTUNED_SMOOTHING, **dict(linear.groupBy("classifier").agg(best).collect())}
+    winners = dict(linear.groupBy("classifier").agg(best).collect())
+    return {NB: alpha or UNTUNED_SMOOTHING} | winners
 
 
 def tune_train_score_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def promote_and_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_corpus_then_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the stored posts, and learn on from the feed across a restart; each post's cluster."""
+    """Cluster the stored posts, then the feed across a restart; each post's cluster."""
     inputs = Inputs(spark, data_dir)
     root, folder = inputs.empty_store().root, inputs.new_folder("assignments")
     for limits in (Limits(batches=1), Limits()):

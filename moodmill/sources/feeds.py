@@ -39,8 +39,8 @@ class Feed:
     a `live` feed until it is stopped, and any other up to the end of the present input.
 
     On a live feed, a line may turn up `lateness` seconds after the end of its second and still join
-    that second's batch. A feed from files names each line's `file`, and `arrivals()` lists the `file`
-    and `received_at` of all that its folder holds at the moment.
+    that second's batch. A feed from files names each line's `file`, and `arrivals()` lists the
+    `file` and `received_at` of all that its folder holds at the moment.
     """
 
     lines: DataFrame
@@ -86,7 +86,9 @@ def text_feed(
     received_at = F.coalesce(F.timestamp_seconds(second), "_metadata.file_modification_time")
     origin = F.col("_metadata.file_path").alias("file"), received_at.alias("received_at")
     # Stretches of files sort by arrival, and each is read from its start by one task.
-    stretch = F.struct(*(f"_metadata.file_{f}" for f in ("modification_time", "path", "block_start")))
+    stretch = F.struct(
+        *(f"_metadata.file_{f}" for f in ("modification_time", "path", "block_start"))
+    )
 
     def arrivals() -> DataFrame:
         return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(*origin)
@@ -119,7 +121,9 @@ def write_text_feed(lines: DataFrame, folder: str) -> None:
     # A reader drops a byte-order mark that starts a file, so a first line's own mark gets a spare.
     needs_spare = (F.col("place") == 1) & F.col("payload").startswith(BYTE_ORDER_MARK)
     protected = (
-        payloads.withColumns({"part": F.spark_partition_id(), "order": F.monotonically_increasing_id()})
+        payloads.withColumns(
+            {"part": F.spark_partition_id(), "order": F.monotonically_increasing_id()}
+        )
         .withColumn("place", place)
         .sortWithinPartitions(*file, "place")
         .select(*file, F.concat(F.when(needs_spare, BYTE_ORDER_MARK).otherwise(""), "payload"))

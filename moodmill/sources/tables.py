@@ -99,7 +99,7 @@ def read_stop_words(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 class ModelTables(ModelCatalog):
-    """Read-only models of two labels or clusters, given as a table of versions and a table of weights."""
+    """Read-only models of two labels or clusters, given as tables of versions and weights."""
 
     def __init__(self, spark: SparkSession, versions_path: str, weights_path: str) -> None:
         self._spark = spark

@@ -227,7 +227,8 @@ class ModelStore(ModelCatalog):
     def _recent_versions(self) -> DataFrame:
         def newest(name: str) -> str | None:
             path = f"{self.root}/{name}"
-            return path if name == IMPORTED else next(self._saves_below(path, len(SHELF_SPANS)), None)
+            saves = self._saves_below(path, len(SHELF_SPANS))
+            return path if name == IMPORTED else next(saves, None)
 
         paths = filter(None, map(newest, folders.visible_names(self.spark, self.root)))
         return read_folders(self.spark, list(paths), STORE_SCHEMA).drop("weights")

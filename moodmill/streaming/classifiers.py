@@ -47,7 +47,9 @@ class Training:
     def applied_to(self, model: Model) -> Model:
         if self.classes is not None and set(self.classes) != set(model.classes):
             if model.n_learned:
-                raise ValueError(f"{model.key} has learned the classes {model.classes}; reset it first")
+                raise ValueError(
+                    f"{model.key} has learned the classes {model.classes}; reset it first"
+                )
             model = Model.blank(model.key, self.classes, model.setting)
         setting = {NB: self.nb_alpha, SGD: self.sgd_alpha, PA: self.pa_c}[model.key.model]
         return model if setting is None else replace(model, setting=setting)
@@ -68,8 +70,8 @@ def train_classifiers(
 ) -> DataFrame:
     """Train the store's current classifiers batch by batch, and return the training log.
 
-    Each batch is learned in two steps. After its bulk, the classifiers are tested on its holdout and
-    the metrics are logged; then they learn the holdout too, and are saved with their settings.
+    Each batch is learned in two steps. After its bulk, the classifiers are tested on its holdout
+    and the metrics are logged; then they learn the holdout too, and are saved with their settings.
     Records of no class are skipped. Classes other than the sentiment labels are logged one by one.
     """
     stored = store.load_current(*classifier_keys(feature_bits, batch_size))
@@ -95,7 +97,9 @@ def train_classifiers(
 
 def _common_classes(models: Sequence[Model]) -> tuple[int, ...]:
     if len({model.classes for model in models}) > 1:
-        raise ValueError("the classifiers have different classes; name the classes, or reset them all")
+        raise ValueError(
+            "the classifiers have different classes; name the classes, or reset them all"
+        )
     return models[0].classes
 
 
@@ -133,7 +137,9 @@ def _learn_and_test(
     return online.learn_batch([step.model for step in after_bulk], shards.of_part(holdout))
 
 
-def _log_holdout(spark: SparkSession, batch_no: int, steps: Sequence[online.Learned], log_dir: str) -> None:
+def _log_holdout(
+    spark: SparkSession, batch_no: int, steps: Sequence[online.Learned], log_dir: str
+) -> None:
     classes, name = steps[0].model.classes, output_name(batch_no, batch_no)
     if classes == LABELS:
         counts = [(batch_no, m.key.model, m.key.batch_size, *outcomes) for m, outcomes in steps]
@@ -178,7 +184,7 @@ def evaluate_classifiers(
     batch_size: int = CLASSIFIER_BATCH_SIZE,
     limits: Limits = NO_LIMITS,
 ) -> DataFrame:
-    """Score every batch with the frozen sentiment classifiers of one setting, and return the log."""
+    """Score every batch with the frozen sentiment classifiers, and return the log."""
     models = catalog.load_for_scoring(*classifier_keys(feature_bits, batch_size))
     setting = {"features": F.lit(feature_bits), "batch_size": F.lit(batch_size)}
     for group in FeedBatches(feed, state_folder(log_dir), limits):
@@ -208,7 +214,9 @@ def evaluate_by_class(
     """
     models = catalog.load_for_scoring(*classifier_keys(feature_bits, batch_size))
     classes = _common_classes(models)
-    predictions = tagged("classifier", "prediction", {c: F.col(c)["prediction"] for c in CLASSIFIERS})
+    predictions = tagged(
+        "classifier", "prediction", {c: F.col(c)["prediction"] for c in CLASSIFIERS}
+    )
     for group in FeedBatches(feed, state_folder(log_dir), limits):
         judged = group.vectors(stop_words, feature_bits).dropna(subset="label")
         for model in models:

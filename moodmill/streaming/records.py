@@ -95,7 +95,8 @@ class _KnownLines:
         if names := self._loads.names[self._n_measured :]:
             load = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("load")
             bounds = F.min("line_id").alias("lowest"), F.max("line_id").alias("highest")
-            self._ranges += self._loads.read(names, "line_id long").groupBy(load).agg(*bounds).collect()
+            ids = self._loads.read(names, "line_id long")
+            self._ranges += ids.groupBy(load).agg(*bounds).collect()
             self._n_measured += len(names)
 
     def new_among(self, lines: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def classify_feed(
     stop_words: Collection[str],
     time_limit: float | None = None,
 ) -> RecordTable:
-    """Write the `verdicts` of some classifiers, of any widths and classes, on every record with text.
+    """Write the `verdicts` of classifiers of any widths and classes on every record with text.
 
     The verdicts follow the order of `keys`, and their `scores` that of the classes. A restarted job
     keeps the versions that it began with, whatever has been saved since.

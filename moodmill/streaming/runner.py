@@ -46,8 +46,10 @@ class Deadline:
     def next_of[T](self, items: queue.SimpleQueue[T]) -> T | None:
         """The next of `items`, or None if the time is up first."""
         seconds = self._at - time.monotonic()
-        with suppress(queue.Empty):
-            return items.get(timeout=None if seconds == math.inf else seconds) if seconds > 0 else None
+        if seconds > 0:
+            with suppress(queue.Empty):
+                return items.get(timeout=None if seconds == math.inf else seconds)
+        return None
 
 
 def state_folder(output_dir: str) -> str:
@@ -89,8 +91,10 @@ def run(
         deadline.wait_for(query)
 
 
-def silences(feed: Feed, handle: ReadHandler, checkpoint: str, deadline: Deadline) -> Iterator[float]:
-    """Hand every read of `feed` to `handle`, and say after each look for input how long none has come.
+def silences(
+    feed: Feed, handle: ReadHandler, checkpoint: str, deadline: Deadline
+) -> Iterator[float]:
+    """Hand every read of `feed` to `handle`; after each trigger, say how long no input has come.
 
     That is 0 after a read, and infinite at the end of the input. The next read waits until the
     caller asks again, unless the feed cannot be resumed and would pile up in memory meanwhile.
@@ -162,8 +166,12 @@ def with_line_ids(lines: DataFrame, last_id: int) -> DataFrame:
     """
     if "stretch" not in lines.columns:
         lines = lines.withColumn("stretch", F.spark_partition_id())
-    placed = lines.withColumns({"key": F.xxhash64("stretch"), "place": F.monotonically_increasing_id()})
-    sizes = placed.groupBy("stretch", "key").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    placed = lines.withColumns(
+        {"key": F.xxhash64("stretch"), "place": F.monotonically_increasing_id()}
+    )
+    sizes = placed.groupBy("stretch", "key").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    )
     stretches = sizes.orderBy("stretch").collect()
     first_ids = accumulate((stretch.n for stretch in stretches), initial=last_id + 1)
     shifts = [(s.key, first_id - s.first) for s, first_id in zip(stretches, first_ids)]

@@ -5,7 +5,10 @@ from collections import defaultdict
 from pathlib import Path
 
 UNNEEDED_EVENTS = [
-    *(f"SparkListener{kind}" for kind in "TaskStart TaskEnd StageSubmitted StageCompleted JobStart JobEnd".split()),
+    *(
+        f"SparkListener{kind}"
+        for kind in "TaskStart TaskEnd StageSubmitted StageCompleted JobStart JobEnd".split()
+    ),
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
 

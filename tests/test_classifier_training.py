@@ -60,7 +60,8 @@ def averaged_passes(start, shards):
             for end, shard in passes
             if any(bucket in post.vector for post in shard)
         ]
-        weights[bucket] = scale * old + sum(c * n for c, n in changes) / sum([n for _, n in changes] or [1])
+        n_holders = sum(n for _, n in changes)
+        weights[bucket] = scale * old + sum(change * n / n_holders for change, n in changes)
     merged.intercept = sum(end.intercept * len(shard) for end, shard in passes) / n_rows
     merged.step = getattr(start, "step", 0) + math.ceil(n_rows / len(shards))
     return merged
@@ -75,7 +76,8 @@ def test_a_hundred_shards_each_apply_the_plain_rule_and_every_setting_matters(sp
 
     sized = posts.withColumn("n_part", F.lit(list(sizes))[F.col("batch_no") - 1])
     shards = {1: {}, 2: {}}
-    for post in sized.withColumn("shard", online.shard_number(shard_rows)).orderBy(random_long("shard")).collect():
+    dealt = sized.withColumn("shard", online.shard_number(shard_rows))
+    for post in dealt.orderBy(random_long("shard")).collect():
         learned = brute.Post(post.batch_no, post.row_id, post.label, brute.vector(post.text))
         shards[post.batch_no].setdefault(post.shard, []).append(learned)
     assert len(shards[1]) == 100
@@ -119,7 +121,8 @@ def test_shards_stay_bounded_however_large_the_batch(spark):
     posts = spark.range(5_000).toDF("row_id")
     for n_shards in (1, 5, 10**9):
         sized = posts.withColumn("n_part", F.lit(n_shards * SHARD_ROWS))
-        assert 0.99 * (n_shards - 1) <= sized.select(F.max(online.shard_number())).first()[0] < n_shards
+        highest = sized.select(F.max(online.shard_number())).first()[0]
+        assert 0.99 * (n_shards - 1) <= highest < n_shards
 
 
 @pytest.mark.parametrize("name, setting", [(PA, 0), (SGD, 1), (NB, -1)])
@@ -130,14 +133,19 @@ def test_meaningless_settings_are_refused(name, setting):
 
 def test_long_documents_are_predicted_whole_from_earlier_batches(spark):
     rng = random.Random(8)
-    texts = [" ".join(text for _, text in odd_tables.records(rng, n)) for n in (5_000, 1, 300, 9_000, 2, 40)]
+    texts = [
+        " ".join(text for _, text in odd_tables.records(rng, n))
+        for n in (5_000, 1, 300, 9_000, 2, 40)
+    ]
     table = small_table(spark, enumerate(texts), "doc_id long, body string")
     posts = tables.select_posts(
         table, F.col("doc_id"), F.expr("doc_id div 2"), F.expr("4 * (doc_id % 2)"), F.col("body")
     )
     found = bayes.predict_from_earlier(features.vectorize(posts, ()), only=F.col("batch_no") > 0)
     known = [brute.Post(n // 2, n, 4 * (n % 2), brute.vector(text)) for n, text in enumerate(texts)]
-    margins = [brute.NaiveBayes().learn_all(known[: 2 * p.batch_no]).margin(p.vector) for p in known[2:]]
+    margins = [
+        brute.NaiveBayes().learn_all(known[: 2 * p.batch_no]).margin(p.vector) for p in known[2:]
+    ]
     assert [margin for _, margin in tuples(found, "row_id", "margin")] == approx(margins)
 
 

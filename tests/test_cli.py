@@ -48,7 +48,9 @@ def test_train_evaluate_and_reset_classifiers(spark, run, job_options, tmp_path,
     assert [row["n_learned"] for row in models] == ["200", "0", "200"]
 
 
-def test_other_classes_and_settings_reach_the_store_and_the_scores(spark, run, job_options, tmp_path):
+def test_other_classes_and_settings_reach_the_store_and_the_scores(
+    spark, run, job_options, tmp_path
+):
     payload = odd_tables.envelope([(1, "cat"), (2, "dog"), (3, "fish"), (9, "bird")] * 25)
     (tmp_path / "feed" / "lines.txt").write_text(payload)
     settings = "--classes 3 1 2 --holdout-share 0.4 --nb-alpha 0.5 --sgd-alpha 0.01 --pa-c 0.25"

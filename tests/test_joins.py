@@ -14,7 +14,8 @@ def shuffles_only(spark, monkeypatch):
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
         return session_settings(
-            spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+            spark,
+            {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"},
         )
 
     return activate
@@ -28,7 +29,8 @@ def test_a_key_in_half_of_the_rows_is_spread_over_all_tasks(spark, shuffles_only
         joined = joins.lookup(rows, table, "key", "id", how)
         assert "SortMergeJoin" in plan_of(joined)
         assert_same_rows(joined, rows.join(table, "key", how))
-        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(task["count"] for task in tasks) < 2_000
 
 
 def test_a_few_long_values_are_too_large_to_broadcast(spark):
@@ -37,7 +39,9 @@ def test_a_few_long_values_are_too_large_to_broadcast(spark):
 
 
 @pytest.mark.parametrize("run", [training.nb_prequential_metrics, training.nb_holdout_predictions])
-def test_naive_bayes_per_batch_is_the_same_with_salted_shuffles(spark, handmade_dir, shuffles_only, run):
+def test_naive_bayes_per_batch_is_the_same_with_salted_shuffles(
+    spark, handmade_dir, shuffles_only, run
+):
     expected = run(spark, handmade_dir).toArrow()
     with shuffles_only():
         assert_same_rows(run(spark, handmade_dir), expected)

@@ -16,7 +16,9 @@ from moodmill.storage.staging import workspace
 from moodmill.storage.tables import MergedTable
 from tests.helpers import as_dict, session_settings, tuples, weights_of
 
-CENTRES = Model(cluster_key(), weights_of({3: 0.1, 9: 1 / 3}, {9: 2.0}), (5, 2**40), origins=("1", "7"))
+CENTRES = Model(
+    cluster_key(), weights_of({3: 0.1, 9: 1 / 3}, {9: 2.0}), (5, 2**40), origins=("1", "7")
+)
 
 
 def test_every_version_loads_back_unchanged(spark, tmp_path):
@@ -25,7 +27,15 @@ def test_every_version_loads_back_unchanged(spark, tmp_path):
     saved = [
         CENTRES,
         replace(CENTRES, weights=three, rows=(1, 0, 2)),
-        Model(ModelKey(PA), three, (1, 2, 3), (0.5, 0.0, -1.0), classes=(-1, 0, 7), setting=0.1, steps=4),
+        Model(
+            ModelKey(PA),
+            three,
+            (1, 2, 3),
+            (0.5, 0.0, -1.0),
+            classes=(-1, 0, 7),
+            setting=0.1,
+            steps=4,
+        ),
         Model.blank(CENTRES.key),
     ]
     for batch_no, model in enumerate(saved, 1):
@@ -40,16 +50,22 @@ def test_every_version_loads_back_unchanged(spark, tmp_path):
     assert (reopened.last_batch("run"), reopened.last_batch("other")) == (4, 0)
 
 
-def test_the_current_model_is_found_without_opening_a_thousand_older_saves(spark, tmp_path, monkeypatch):
+def test_the_current_model_is_found_without_opening_a_thousand_older_saves(
+    spark, tmp_path, monkeypatch
+):
     (newest,) = ModelStore(spark, str(tmp_path)).save([CENTRES], 1_001, "run")
     for seconds_ago in range(1, 1_001):
-        older = tmp_path.joinpath(*model_store._place_of([CENTRES.key], newest - seconds_ago * 10**6))
+        older = tmp_path.joinpath(
+            *model_store._place_of([CENTRES.key], newest - seconds_ago * 10**6)
+        )
         older.mkdir(parents=True)
         # Deliberately no Parquet, so that opening it would fail.
         (older / "part-0.parquet").write_text("made up")
 
     listed, list_folder = [], folders.visible_names
-    monkeypatch.setattr(folders, "visible_names", lambda *a: listed.extend(list_folder(*a)) or list_folder(*a))
+    monkeypatch.setattr(
+        folders, "visible_names", lambda *a: listed.extend(list_folder(*a)) or list_folder(*a)
+    )
     store = ModelStore(spark, str(tmp_path))
     assert store.load_current(CENTRES.key)[0].rows == CENTRES.rows and len(listed) < 120
     assert store.last_batch("run") == 1_001 and store.save([CENTRES])[0] > newest

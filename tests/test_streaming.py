@@ -91,28 +91,40 @@ def test_batches_ignore_reads_groups_and_stops(three_seconds, tmp_path, monkeypa
     assert tuples(ledger, "batch_no", "n_lines", "n_records") == [(n, 6, 360) for n in (1, 2, 3)]
 
 
-@pytest.mark.parametrize("live, stops", [(False, [None]), (False, [1, None]), (True, [3]), (True, [1, 2])])
-def test_files_that_all_hold_every_second_give_the_same_batches_however_read(landing, tmp_path, live, stops):
+@pytest.mark.parametrize(
+    "live, stops", [(False, [None]), (False, [1, None]), (True, [3]), (True, [1, 2])]
+)
+def test_files_that_all_hold_every_second_give_the_same_batches_however_read(
+    landing, tmp_path, live, stops
+):
     for file in range(4):
         landing.deliver([line(10 * file + n, 5 * n) for n in range(3)])
     for n_batches in stops:
-        ledger = batches.number_batches(landing.feed(live), f"{tmp_path}/state", Limits(300, n_batches))
+        ledger = batches.number_batches(
+            landing.feed(live), f"{tmp_path}/state", Limits(300, n_batches)
+        )
     assert tuples(ledger, "batch_no", "n_lines") == [(1, 4), (2, 4), (3, 4)]
 
 
 def test_a_stop_between_two_reads_splits_no_second(three_seconds, tmp_path, crash_once):
     with crash_once(LoadFolder, "add", call=2, after=False):
         batches.number_batches(three_seconds.feed(live=True), f"{tmp_path}/state")
-    ledger = batches.number_batches(three_seconds.feed(live=True), f"{tmp_path}/state", Limits(300, 3))
+    ledger = batches.number_batches(
+        three_seconds.feed(live=True), f"{tmp_path}/state", Limits(300, 3)
+    )
     assert tuples(ledger, "n_lines") == [(6,)] * 3
 
 
-def test_an_ordered_feed_is_learned_as_it_is_read_and_leaves_little_behind(spark, landing, tmp_path, caplog):
+def test_an_ordered_feed_is_learned_as_it_is_read_and_leaves_little_behind(
+    spark, landing, tmp_path, caplog
+):
     for file in range(5):
         landing.deliver([line(2 * file, file), line(2 * file + 1, file + 1)])
     store, inbox = ModelStore(spark, f"{tmp_path}/store"), tmp_path / "log" / "_state" / "inbox"
 
-    classifiers.train_classifiers(landing.feed(), store, f"{tmp_path}/log", (), limits=Limits(batches=1))
+    classifiers.train_classifiers(
+        landing.feed(), store, f"{tmp_path}/log", (), limits=Limits(batches=1)
+    )
     assert store.versions().count() == 3 and len(list(inbox.glob("0*"))) <= 2
     assert re.search(r"stopped with [13] landed lines and [34] unread files left", caplog.text)
 
@@ -164,7 +176,9 @@ def test_a_live_feed_stops_at_its_time_limit(landing, tmp_path):
     assert ledger.isEmpty() and not landing.spark.streams.active
 
 
-def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(spark, tmp_path, monkeypatch):
+def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(LoadFolder, "discard_own", lambda *_: None)
     # Like a socket, the rate source delivers bare, time-stamped lines until it is stopped.
     ticks = spark.readStream.format("rate").load(rowsPerSecond=20, numPartitions=3)
@@ -173,7 +187,8 @@ def test_all_that_a_connection_delivered_is_learned_after_its_time_limit(spark,
     log = classifiers.train_classifiers(feed, store, log_dir, (), limits=Limits(seconds=12))
 
     inbox = LoadFolder(spark, f"{runner.state_folder(log_dir)}/inbox")
-    line_ids = tuples(inbox.read([f"{name}/records" for name in inbox.names], "line_id long, pos int").where("pos = 0"), "line_id")
+    landed = inbox.read([f"{name}/records" for name in inbox.names], "line_id long, pos int")
+    line_ids = tuples(landed.where("pos = 0"), "line_id")
     n_lines = len(line_ids)
     assert n_lines and line_ids == [(n + 1,) for n in range(n_lines)]
     assert {model.rows for model in store.load_current(*classifier_keys())} == {(n_lines, n_lines)}
@@ -213,10 +228,14 @@ def test_written_lines_are_accounted_for_unchanged_across_a_restart(spark, tmp_p
     for number, payloads in enumerate(waves):
         lines = small_table(spark, [(0, at(0), payload) for payload in payloads], feeds.FEED_SCHEMA)
         feeds.write_text_feed(lines, f"{tmp_path}/text/{number}")
-        accounts = aggregates.account_for_lines(feeds.text_feed(spark, f"{tmp_path}/text"), f"{tmp_path}/job")
+        accounts = aggregates.account_for_lines(
+            feeds.text_feed(spark, f"{tmp_path}/text"), f"{tmp_path}/job"
+        )
     n_bytes = sum(len(payload.encode()) for wave in waves for payload in wave if payload)
     assert tuples(accounts.drop("batch_start")) == [(7, n_bytes, 5, 4)]
-    ledger = batches.number_batches(feeds.text_feed(spark, f"{tmp_path}/text", files_per_read=1), f"{tmp_path}/state")
+    ledger = batches.number_batches(
+        feeds.text_feed(spark, f"{tmp_path}/text", files_per_read=1), f"{tmp_path}/state"
+    )
     assert tuples(ledger, "n_lines") == [(7,)]
 
 

@@ -27,12 +27,16 @@ def test_the_winning_settings_are_the_ones_trained_with(spark, rows, data_dir):
         own = (trial for trial in trials if trial.classifier == name)
         return max(own, key=lambda t: (t.cm00 + t.cm44, sign * float(t.setting))).setting
 
-    assert chosen == [next(f["alpha"] for f in folds if f["is_best"]), winner("SGD", 1), winner("PA", -1)]
+    assert chosen == [
+        next(f["alpha"] for f in folds if f["is_best"]), winner("SGD", 1), winner("PA", -1)
+    ]
 
     train, test = (brute.feed_posts(data_dir, f"{role}_feed") for role in ("train", "test"))
     train, tested = brute.labelled(train), brute.labelled(test)
     assert n_trained == len(train) and len(rows) == len(test)
-    bayes, *linear = (rule(float(s)).learn_all(train) for rule, s in zip(brute.CLASSIFIERS.values(), chosen))
+    bayes, *linear = (
+        rule(float(s)).learn_all(train) for rule, s in zip(brute.CLASSIFIERS.values(), chosen)
+    )
     for post in test:
         assert found[post.key].nb_margin == approx(bayes.margin(post.vector))
         assert found[post.key].nb_prediction == bayes.predict(post.vector)
@@ -44,7 +48,8 @@ def test_the_winning_settings_are_the_ones_trained_with(spark, rows, data_dir):
 @pytest.mark.parametrize("query", ["cluster_corpus_then_feed"])
 def test_the_feed_moves_the_centres_of_the_corpus(rows, data_dir):
     found = {row.post_id if row.origin == "corpus" else (row.post_id, row.pos): row for row in rows}
-    corpus, feed = brute.table_posts(data_dir, "train_tweets"), brute.feed_posts(data_dir, "train_feed")
+    corpus = brute.table_posts(data_dir, "train_tweets")
+    feed = brute.feed_posts(data_dir, "train_feed")
     assert len(rows) == len(corpus) + len(feed)
 
     def assert_assigned(posts, clusters, centres):
@@ -52,10 +57,12 @@ def test_the_feed_moves_the_centres_of_the_corpus(rows, data_dir):
         for post, cluster, own in zip(posts, clusters, distances):
             assert found[post.key][3:] == approx((post.batch_no, cluster, own[cluster]), abs=1e-9)
 
-    vectors, clusters = [post.vector for post in corpus], [found[post.key].cluster for post in corpus]
+    vectors = [post.vector for post in corpus]
+    clusters = [found[post.key].cluster for post in corpus]
     centres, counts = brute.move([{}] * 8, [0] * 8, vectors, clusters)
     assert all(counts)
-    assert sum(a != b for a, b in zip(clusters, brute.assign(vectors, centres))) <= len(corpus) / 100
+    n_unsettled = sum(a != b for a, b in zip(clusters, brute.assign(vectors, centres)))
+    assert n_unsettled <= len(corpus) / 100
     assert_assigned(corpus, clusters, centres)
     for batch in brute.by_batch(feed).values():
         assert_assigned(batch, brute.assign([post.vector for post in batch], centres), centres)
@@ -71,7 +78,9 @@ def test_every_class_of_the_feed_is_learned_and_scored(rows, data_dir):
     assert len(classes) > 2 and len(rows) == len(test) * len(classes)
     for post in test:
         own = [found[*post.key, label] for label in classes]
-        assert [row.nb_score for row in own] == approx([bayes.score(post.vector, c) for c in classes])
+        assert [row.nb_score for row in own] == approx(
+            [bayes.score(post.vector, c) for c in classes]
+        )
         for name in ("nb", "sgd", "pa"):
             best = max(row[f"{name}_score"] for row in own)
             winner = next(row.class_label for row in own if row[f"{name}_score"] >= best - 1e-9)
@@ -79,10 +88,14 @@ def test_every_class_of_the_feed_is_learned_and_scored(rows, data_dir):
 
     for name in ("SGD", "PA"):
         against_rest = {
-            label: brute.CLASSIFIERS[name]().learn_all(p._replace(label=4 * (p.label == label)) for p in train)
+            label: brute.CLASSIFIERS[name]().learn_all(
+                p._replace(label=4 * (p.label == label)) for p in train
+            )
             for label in classes
         }
-        in_order = {p.key: max(classes, key=lambda c: against_rest[c].margin(p.vector)) for p in tested}
+        in_order = {
+            p.key: max(classes, key=lambda c: against_rest[c].margin(p.vector)) for p in tested
+        }
         sharded = {row[:2]: row[f"{name.lower()}_prediction"] for row in rows}
         slack = 0.03 + 1 / math.sqrt(len(tested))
         assert accuracy_of(sharded, tested) >= accuracy_of(in_order, tested) - slack
