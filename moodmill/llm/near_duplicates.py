@@ -23,19 +23,23 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.components import connected_components
 from moodmill.llm.tiles import straggler_tiles
 from moodmill.llm.words import overlap, shingle_sets, text_chunks
-from moodmill.operators.joins import broadcast_if_small, lookup
+from moodmill.operators.joins import MAX_HOT_KEYS, broadcast_if_small, lookup
 from moodmill.storage.staging import Workspace, store, workspace
 
 # A block holds about so many shingles. Each document counts for some more, which bounds the pairs.
 BLOCK_WEIGHT = 500_000
 DOCUMENT_WEIGHT = 2_000
 
+# The sample that spots values with very many holders. It changes the plan, never the result.
+SAMPLE_ONE_IN = 64
+FREQUENT_FROM = 512
+
 # Candidates are estimated so many at a time; a link makes the rest of its class needless.
 ESTIMATE_BATCH = 32
 
@@ -50,7 +54,9 @@ class _Rule:
 
     @classmethod
     def of(cls, threshold: float, k: int, miss_probability: float) -> "_Rule":
-        chances = (math.comb(k, n) * threshold**n * (1 - threshold) ** (k - n) for n in range(k + 1))
+        chances = (
+            math.comb(k, n) * threshold**n * (1 - threshold) ** (k - n) for n in range(k + 1)
+        )
         min_shared = sum(tail <= miss_probability for tail in accumulate(chances))
         if not (0 < threshold <= 1 and min_shared):
             raise ValueError("the threshold must be in (0, 1] and the sketch large enough for it")
@@ -132,41 +138,52 @@ def _link_tiles(tiles: DataFrame, rule: _Rule) -> DataFrame:
     return tiles.groupBy("group", "tile_row", "tile_column").applyInArrow(link, "a long, b long")
 
 
+def _with_holders(sketches: DataFrame, work: Workspace) -> DataFrame:
+    """Every `value` of every sketch, with the number of its `holders` and the first, `group`.
+
+    Any order of values and any grouping finds the same links, as long as all holders of a value
+    agree. So very frequent values take both from a sample, and their holders never meet in a task.
+    """
+    posting = "doc_id", F.explode("values").alias("value")
+    sampled = sketches.sample(1 / SAMPLE_ONE_IN, seed=0).select(*posting).groupBy("value")
+    frequent = sampled.agg(
+        (F.count("*") * SAMPLE_ONE_IN).alias("about"), F.min("doc_id").alias("seen")
+    )
+    frequent = work.store(frequent.where(F.col("about") >= FREQUENT_FROM), "frequent-values")
+    total = frequent.select(F.sum("about")).first()[0] or 0
+    hot = F.broadcast(frequent.where(F.col("about") >= total / MAX_HOT_KEYS))
+
+    holders = Window.partitionBy("value", "salt")
+    return (
+        sketches.select(*posting)
+        .join(hot, "value", "left")
+        .withColumn("salt", F.when(F.col("about").isNotNull(), F.col("doc_id")))
+        .select(
+            "doc_id",
+            "value",
+            F.coalesce("about", F.count("*").over(holders)).alias("holders"),
+            F.coalesce("seen", F.min("doc_id").over(holders)).alias("group"),
+        )
+    )
+
+
 def _list_entries(sketches: DataFrame, rule: _Rule, work: Workspace) -> DataFrame:
     """Per distinct set and `group`, the `keys` under which it is listed.
 
     If two sketches share m values, the rarest shared one is in neither among the m - 1 commonest.
+    Most documents share too few values with anything, and are not listed at all.
     """
-    counts = (
-        sketches.select("doc_id", F.explode("values").alias("value"))
-        .groupBy("value")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("group"))
-    )
-    # Most values are in one sketch only. Of those, just the number per document is kept.
-    shared_value = F.when(F.col("holders") > 1, F.col("value")).alias("value")
-    counts = work.store(counts.groupBy("group", "holders", shared_value).count(), "value-counts")
-    unshared = counts.where("holders = 1").select(F.col("group").alias("doc_id"), "count")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value", "group"))).alias("shared")
+    shared = _with_holders(sketches, work).where("holders > 1").groupBy("doc_id").agg(by_rarity)
 
     # A set so small that any similar one fits into its sketch as well needs no margin for chance.
     is_whole = F.col("n_shingles") <= math.floor(rule.threshold * rule.sketch_size)
     share = F.when(is_whole, float(rule.threshold)).otherwise(rule.min_shared / rule.sketch_size)
-    sketches = sketches.withColumn("needed", F.greatest(F.floor(share * F.size("values")), F.lit(1)))
-    hopeful = (
-        sketches.groupBy("doc_id")
-        .agg(F.sum(F.size("values")).alias("size"), F.min("needed").alias("needed"))
-        .join(unshared, "doc_id", "left")
-        .where(F.col("size") - F.coalesce("count", F.lit(0)) >= F.col("needed"))
-    )
-    hopeful = broadcast_if_small(work.store(hopeful.select("doc_id"), "hopeful"))
-
-    owner = ["doc_id", "digest", "n_shingles", "needed"]
-    postings = sketches.join(hopeful, "doc_id").select(*owner, F.explode("values").alias("value"))
-    postings = lookup(postings, counts.where("holders > 1").drop("count"), "value", "doc_id")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value", "group")))
-    listed = F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)).cast("int")
+    needed = F.floor(share * F.least("n_shingles", F.lit(rule.sketch_size)))
+    listed = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+    owner = ["doc_id", "digest", "n_shingles"]
     return (
-        postings.groupBy(owner)
-        .agg(by_rarity.alias("shared"))
+        shared.join(sketches.select(owner), "doc_id")
         .select(*owner, F.inline(F.slice("shared", 1, listed)))
         .groupBy(*owner, "group")
         .agg(F.collect_list("value").alias("keys"))
@@ -227,8 +244,8 @@ def find_near_duplicates(
     most, and a stronger one far more rarely.
 
     A null or wordless text is linked with nothing, and so is a row without id, which is kept and
-    has no component. A text of fewer than `shingle_words` words is one shingle; longer ones are used
-    whole. Repeated rows get the same result. Rows that share an id are each compared by their text.
+    has no component. A text of fewer than `shingle_words` words is one shingle; longer ones are
+    used whole. Repeated rows get the same result. Rows that share an id are each compared.
     """
     rule = _Rule.of(threshold, sketch_size, miss_probability)
     documents = documents.select(F.col("doc_id").cast("long"), "text")

@@ -73,7 +73,9 @@ def test_awkward_rows_and_the_exact_threshold(spark):
         (12, run_of("c", 290_000), 290_000, 11),
     ]
     found = find_near_duplicates(documents_of(spark, [row[:2] for row in expected]))
-    assert rows_of(found) == in_order((n, size, group, n == group) for n, _, size, group in expected)
+    assert rows_of(found) == in_order(
+        (n, size, group, n == group) for n, _, size, group in expected
+    )
 
 
 def test_an_empty_table_has_no_groups(spark):
