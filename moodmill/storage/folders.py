@@ -56,28 +56,52 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+class NewFolder:
+    """A folder under a fresh name. Only this run has written to it, so only such can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self._path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def rename(self, path: str) -> None:
+        file_system, target = _locate(self._spark, path)
+        source = _locate(self._spark, self._path)[1]
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"could not publish {self._path} as {path}")
+        self._path = path
+
+    def discard(self, part: str = "") -> None:
+        """Remove the folder, or one `part` of it."""
+        file_system, location = _locate(self._spark, f"{self._path}/{part}")
+        file_system.delete(location, True)
+
+
+def publish_new(
+    spark: SparkSession, folder: str, name: str, write: Callable[[str], None]
+) -> NewFolder:
+    """Make `folder/name` appear whole: `write` fills a hidden folder, which is then renamed."""
+    staged = NewFolder(spark, folder, STAGING_PREFIX)
+    write(staged.path)
+    staged.rename(f"{folder}/{name}")
+    return staged
+
+
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
-    """Make `folder/name` appear whole, unless it is there already, and return its path.
+    """`publish_new`, unless `folder/name` is there already. Returns its path.
 
-    `write` fills a hidden folder, which is then renamed. A job that repeats a step after a crash
-    therefore neither doubles its output nor has to overwrite anything.
+    A job that repeats a step after a crash therefore neither doubles its output nor has to
+    overwrite anything.
     """
     path = f"{folder}/{name}"
-    file_system, target = _locate(spark, path)
-    if not file_system.exists(target):
-        staged = f"{folder}/{STAGING_PREFIX}{uuid.uuid4().hex}"
-        write(staged)
-        if not file_system.rename(_locate(spark, staged)[1], target):
-            raise OSError(f"could not publish {staged} as {path}")
+    if not exists(spark, path):
+        publish_new(spark, folder, name, write)
     return path
 
 
-def discard_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Only for one that the caller has itself made in this run."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
-
-
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="moodmill-", ignore_cleanup_errors=True)
@@ -107,11 +131,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new scratch folder, and remove that folder at the end of the `with` block."""
-    path = scratch_folder(spark, purpose)
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    """A new scratch folder, which is removed at the end of the `with` block."""
+    folder = NewFolder(spark, shared_folder(spark), f"{purpose}-")
     try:
-        yield path
+        yield folder.path
     finally:
-        discard_own(spark, path)
+        folder.discard()

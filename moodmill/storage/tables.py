@@ -47,7 +47,7 @@ class LoadFolder:
         self.root = root
         self.names = folders.visible_names(spark, root)
         self._load_ids = {name.partition("-")[2] for name in self.names}
-        self._made: dict[str, str] = {}
+        self._made: dict[str, folders.NewFolder] = {}
 
     def add(self, load_id: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill the next folder if this load is new, and say whether it was."""
@@ -55,7 +55,7 @@ class LoadFolder:
             return False
         last_number = int(self.names[-1].partition("-")[0]) if self.names else 0
         name = f"{last_number + 1:09d}-{load_id}"
-        self._made[name] = folders.publish(self.spark, self.root, name, write)
+        self._made[name] = folders.publish_new(self.spark, self.root, name, write)
         self.names.append(name)
         self._load_ids.add(load_id)
         return True
@@ -63,7 +63,7 @@ class LoadFolder:
     def discard_own(self, name: str, part: str = "") -> None:
         """Remove a load, or a `part` of it, if this object has added it. Any other load stays."""
         if name in self._made:
-            folders.discard_own(self.spark, f"{self._made.pop(name)}/{part}")
+            self._made.pop(name).discard(part)
 
     def read(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         return read_folders(self.spark, [f"{self.root}/{name}" for name in names], schema)
