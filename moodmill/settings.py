@@ -24,7 +24,7 @@ SVM_PENALTY = 1e-4
 PA_STEP_LIMIT = 1.0
 
 # The posts that a linear classifier learns one after another. A larger batch has more such shards.
-SHARD_ROWS = 2_000
+SHARD_ROWS = 4_000
 
 N_CLUSTERS = 2
 
