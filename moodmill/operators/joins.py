@@ -50,7 +50,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFra
     return F.broadcast(table) if is_small(table, max_rows) else table
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """At most `MAX_HOT_KEYS` frequent keys, if there are any, each with its number of `salts`."""
     frequent = store(rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT), "hot-keys")
     total = frequent.select(F.sum("count")).first()[0]
@@ -77,7 +77,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table, max_rows):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
+    hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
     salts = F.coalesce("salts", F.lit(1))
