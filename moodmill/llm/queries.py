@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _texts(
+def read_texts(
     spark: SparkSession, data_dir: str, name: str = "documents", key: str = "doc_id"
 ) -> DataFrame:
     """A table of texts; one that is a single small file is shared out among the cores."""
@@ -64,7 +64,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: if its label was `held_out`, its toxicity `score`, and `predicted` 0 or 1."""
-    documents = _texts(spark, data_dir)
+    documents = read_texts(spark, data_dir)
     score = toxicity_model(documents, data_dir).score(F.col("text"))
     return documents.select(
         "doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), score.alias("score")
@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read them back, and report each one's payload size, SHA-1 and record."""
     collection = WarcCollection(spark, scratch_folder(spark, "pages"))
-    collection.write(_texts(spark, data_dir, "pages", "page_id"))
+    collection.write(read_texts(spark, data_dir, "pages", "page_id"))
     return collection.pages().select(
         "page_id",
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -86,14 +86,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a Katz model of those that are not `held_out`."""
-    documents, held_out = _texts(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
+    documents, held_out = read_texts(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
     scores = fit_katz(documents.where(~held_out)).score(documents)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main `text`, and that text's code points."""
-    pages = _texts(spark, data_dir, "pages", "page_id")
+    pages = read_texts(spark, data_dir, "pages", "page_id")
     texts = pages.select("page_id", "url", main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -108,7 +108,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = _texts(spark, data_dir).withColumn("found", pii.personal_data(F.col("text")))
+    found = read_texts(spark, data_dir).withColumn("found", pii.personal_data(F.col("text")))
     plain = F.filter("found", lambda span: ~span["disguised"])
     return found.select(
         "doc_id",
@@ -120,26 +120,26 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how fully, and which."""
-    documents = _texts(spark, data_dir)
+    documents = read_texts(spark, data_dir)
     matches = find_contained_items(documents, read_table(spark, data_dir, "benchmark"))
     return flag_contaminated(documents, matches)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group at a similarity of 0.8 on four-word shingles, and if it is kept."""
-    return find_near_duplicates(_texts(spark, data_dir), shingle_words=4, threshold=0.8)
+    return find_near_duplicates(read_texts(spark, data_dir), shingle_words=4, threshold=0.8)
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without lines that came before, and which line each one repeats."""
-    return remove_repeated_lines(_texts(spark, data_dir))
+    return remove_repeated_lines(read_texts(spark, data_dir))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group of texts that equal it but for white space, and if it is kept."""
-    return find_exact_duplicates(_texts(spark, data_dir))
+    return find_exact_duplicates(read_texts(spark, data_dir))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: a checksum of its ids, and its place in a 2,048-token sequence."""
-    return pack_pieces(token_pieces(_texts(spark, data_dir)).drop("ids"))
+    return pack_pieces(token_pieces(read_texts(spark, data_dir)).drop("ids"))

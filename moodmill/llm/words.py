@@ -14,6 +14,9 @@ import xxhash
 # How much text a task works on at a time; its arrays take some ten times as much.
 CHUNK_BYTES = 2 * 2**20
 
+# What a row counts for besides its text, which bounds a chunk of empty texts too.
+ROW_BYTES = 8
+
 
 class Words(NamedTuple):
     """`hashes[codes]` are the words of all texts in turn, `lengths[i]` of them from text i."""
@@ -28,7 +31,7 @@ def text_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of `batches`, in slices with about `chunk_bytes` of `text`. No row is cut."""
     for batch in filter(len, batches):
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
         starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
