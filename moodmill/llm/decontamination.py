@@ -28,8 +28,9 @@ from moodmill.storage.staging import store
 BLOCK_BYTES = 8 * 2**20
 ITEM_BYTES = 256
 
-# A two-probe Bloom filter over a block's shingles: about 2 % false positives for a full block.
-FILTER_BITS = 24
+# A two-probe Bloom filter over a block's shingles, with under 2 % false positives.
+FILTER_SLOTS_PER_SHINGLE = 16
+MIN_FILTER_SLOTS = 2**20
 
 MATCH_SCHEMA = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "containment": pa.float64()})
 
@@ -44,11 +45,6 @@ def _min_hashes(shingles: np.ndarray, part_size: int, n_hashes: int) -> np.ndarr
     return np.concatenate(signatures)
 
 
-def _filter_slots(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = 2**FILTER_BITS - 1
-    return shingles & mask, (shingles >> FILTER_BITS) & mask
-
-
 @dataclass(frozen=True)
 class _Partition:
     """Items of a similar size, as their sorted signature `values` and the item of each value."""
@@ -83,18 +79,23 @@ class _Index:
         self.threshold = threshold
         self.item_ids = items["item_id"].to_pylist()
         self.sets = shingle_sets(items["text"].combine_chunks(), width)
-        self.filter = np.zeros(2**FILTER_BITS, bool)
+        n_slots = FILTER_SLOTS_PER_SHINGLE * sum(map(len, self.sets))
+        self.filter = np.zeros(max(1 << n_slots.bit_length(), MIN_FILTER_SLOTS), bool)
         by_size = {}
         for item, shingles in enumerate(self.sets):
             if len(shingles):
-                self.filter[np.concatenate(_filter_slots(shingles))] = True
+                self.filter[np.concatenate(self._filter_slots(shingles))] = True
                 by_size.setdefault(len(shingles).bit_length(), {})[item] = shingles
         self.partitions = [_Partition.of(sets, threshold, miss) for sets in by_size.values()]
 
+    def _filter_slots(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mask = len(self.filter) - 1
+        return shingles & mask, (shingles >> 32) & mask
+
     def search(self, shingles: np.ndarray) -> Iterator[tuple[int, float]]:
         """The ids and containments of the items that a document's set holds."""
         # Shingles of no item add nothing to any containment, so they need no signature.
-        first, second = _filter_slots(shingles)
+        first, second = self._filter_slots(shingles)
         relevant = shingles[self.filter[first] & self.filter[second]]
         for partition in self.partitions:
             if len(relevant) / partition.smallest >= self.threshold:

@@ -14,18 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from moodmill.llm.tokenizing import TokenizerFile
 from moodmill.llm.words import text_chunks
+from moodmill.operators.joins import broadcast_if_small, hot_keys
 from moodmill.storage.staging import store
 
 RESIDUAL_NORM, DOT_PRODUCT = "residual_norm", "dot_product"
 
+# The more text is tokenised at a time, the more of its words are repeats.
+CHUNK_BYTES = 4 * 2**20
+
 PIECE_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -42,8 +44,9 @@ class PackingRule:
     """A sequence's capacities, and how the sequence for a piece is chosen.
 
     `max_attention` defaults to the cost of one full-length document. `weights` apply to tokens,
-    documents and attention, each as a share of its capacity. `RESIDUAL_NORM` takes the sequence with
-    the least room left over, `DOT_PRODUCT` the one whose load points most in the piece's direction.
+    documents and attention, each as a share of its capacity. `RESIDUAL_NORM` takes the sequence
+    with the least room left over, `DOT_PRODUCT` the one whose load points most in the piece's
+    direction.
     """
 
     max_tokens: int = 2_048
@@ -86,9 +89,9 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Tokenise whole texts, add `end_id`, and cut only those longer than `max_tokens`.
 
-    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian unsigned 32-bit
-    numbers. All pieces of a cut document are full but the first. A null or empty text is the end id
-    alone. Null ids are passed on, and a repeated row repeats its pieces.
+    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian unsigned
+    32-bit numbers. All pieces of a cut document are full but the first. A null or empty text is the
+    end id alone. Null ids are passed on, and a repeated row repeats its pieces.
     """
     tokenizer = TokenizerFile(tokenizer_path)
 
@@ -100,7 +103,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             encoded = zip(chunk["doc_id"].to_pylist(), encode(chunk["text"]))
             rows = [row for document in encoded for row in pieces_of(*document)]
             yield pa.record_batch(list(zip(*rows)), schema=PIECE_SCHEMA)
@@ -109,15 +112,21 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(PIECE_SCHEMA))
 
 
+def _in_groups(sizes: DataFrame, groups: int) -> DataFrame:
+    drawn = sizes.withColumn("draw", F.xxhash64("doc_id", "piece"))
+    # Very many rows under one id would all draw one group, so they draw by their number instead.
+    if (hot := hot_keys(drawn, ["draw"])) is not None:
+        by_number = F.when(F.col("salts").isNotNull(), F.xxhash64("number"))
+        drawn = drawn.join(F.broadcast(hot), "draw", "left")
+        drawn = drawn.withColumn("draw", F.coalesce(by_number, "draw"))
+    return drawn.select(*sizes.columns, F.pmod("draw", F.lit(groups)).alias("group"))
+
+
 def _pack_group(rule: PackingRule, group: pa.Table) -> pa.Table:
-    """`sequence_id` arrives as the group's first id."""
-    keys = [(name, "ascending") for name in ("doc_id", "piece")]
-    order = pc.sort_indices(group, keys).to_numpy()
-    sequences, offsets = np.empty((2, len(group)), np.int64)
-    sequences[order], offsets[order] = rule.place(group["length"].to_numpy()[order].astype(np.int64))
-    sequences += group["sequence_id"].to_numpy()
-    placed = group.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-    return placed.append_column("offset", [offsets])
+    group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "number")])
+    sequences, offsets = rule.place(group["length"].to_numpy())
+    sequences += group["group"].to_numpy() << 32
+    return pa.table({"number": group["number"], "sequence_id": sequences, "offset": offsets})
 
 
 def pack_pieces(
@@ -125,30 +134,36 @@ def pack_pieces(
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and `length`.
 
-    Other columns travel along; any with these two names are replaced. A null length counts as 0.
-    Offsets are gapless from 0. The result does not depend on how the input is partitioned.
+    Only the lengths are packed. Other columns, such as the ids, are joined to the places
+    afterwards, and any with these two names are replaced. A null length counts as 0. Offsets are
+    gapless from 0. With unique ids, the result does not depend on how the input is partitioned.
     """
 
     def pack(group: pa.Table) -> pa.Table:
         return _pack_group(rule, group)
 
-    pieces = store(pieces.drop("sequence_id", "offset").fillna(0, "length"), "pieces")
-    groups = max(math.ceil(pieces.count() / group_pieces), 1)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups))
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    grouped = pieces.withColumn("sequence_id", F.shiftleft(group, 32)).groupBy("sequence_id")
-    return grouped.applyInArrow(pack, schema)
+    row, number = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+    numbered = store(pieces.drop("sequence_id", "offset").select(row, number), "pieces")
+    n_pieces = numbered.count()
+    length = F.coalesce("row.length", F.lit(0)).cast("long").alias("length")
+    sizes = numbered.select("number", "row.doc_id", "row.piece", length)
+    grouped = _in_groups(sizes, max(math.ceil(n_pieces / group_pieces), 1)).groupBy("group")
+    places = store(
+        grouped.applyInArrow(pack, "number long, sequence_id long, offset long"), "places"
+    )
+    placed = numbered.join(broadcast_if_small(places, n_pieces), "number")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` that an attention mask needs."""
+    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` for an attention mask."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -219,6 +219,20 @@ def _class_sample(
     return [text for text, is_original in zip(sample, _is_original(sample)) if is_original]
 
 
+def _cross_fit(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+    """Dictionaries of all texts, calibrated on how those of the other folds compress each fold."""
+    vocabulary = _Vocabulary(texts, is_toxic)
+    folds = np.arange(len(texts)) % FOLDS
+    features = [
+        row
+        for fold in range(FOLDS)
+        for row in vocabulary.train(folds != fold).features(texts[fold::FOLDS])
+    ]
+    order = np.argsort(folds, kind="stable")
+    fitted = _calibrate(np.array(features), is_toxic[order], weights[order])
+    return ToxicityModel(vocabulary.train(folds >= 0), fitted)
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_chars: int = 12_000
 ) -> ToxicityModel:
@@ -237,15 +251,6 @@ def fit_toxicity(
         texts += sample
         is_toxic += [bool(toxic)] * len(sample)
         weights += [labelled.count() / max(len(sample), 1)] * len(sample)
-    is_toxic, weights = np.array(is_toxic), np.array(weights) / np.mean(weights)
-
-    vocabulary = _Vocabulary(texts, is_toxic)
-    folds = np.arange(len(texts)) % FOLDS
-    features = [
-        row
-        for fold in range(FOLDS)
-        for row in vocabulary.train(folds != fold).features(texts[fold::FOLDS])
-    ]
-    order = np.argsort(folds, kind="stable")
-    fitted = _calibrate(np.array(features), is_toxic[order], weights[order])
-    return ToxicityModel(vocabulary.train(folds >= 0), fitted)
+    model = _cross_fit(texts, np.array(is_toxic), np.array(weights) / np.mean(weights))
+    pa.default_memory_pool().release_unused()
+    return model

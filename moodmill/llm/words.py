@@ -35,6 +35,8 @@ def text_chunks(
         starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow's allocator would keep all that it has ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:

@@ -52,7 +52,8 @@ def test_ids_are_those_of_the_tokenizers_library(name):
         assert [ids.tolist() for ids in encode(pa.array(texts, pa.string()))] == expected
 
     compare(AWKWARD)
-    settings(deadline=None)(given(st.lists(st.text()))(compare))()
+    texts = st.text() | st.text(" \n\t\x85\xa0\u2003\u3000'sa1.é")
+    settings(deadline=None, max_examples=500)(given(st.lists(texts))(compare))()
 
 
 def test_a_piece_goes_where_it_leaves_least_room():
@@ -90,6 +91,12 @@ def test_awkward_rows_come_back_from_their_sequences(spark, tokenizer_path):
     )
 
 
+def test_thousands_of_rows_under_one_id_are_dealt_to_all_groups(spark):
+    pieces = spark.range(2_000).selectExpr("7L AS doc_id", "0 AS piece", "100L AS length")
+    packed = pack_pieces(pieces, group_pieces=200).collect()
+    assert len({number >> 32 for number in gapless_sequences(packed, 2_048)}) == 10
+
+
 def test_an_empty_table_needs_no_sequence(spark, tokenizer_path):
     assert pack_pieces(cut_into_pieces(documents_of(spark, []), tokenizer_path)).count() == 0
 
@@ -98,5 +105,7 @@ def test_stored_documents_are_packed_almost_without_waste(spark, corpus_dir, tok
     pieces = queries.packed_pieces(spark, corpus_dir).collect()
     rows = queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect()
     expected = expected_pieces(Tokenizer.from_file(tokenizer_path), rows, 2_048)
-    assert sorted(piece[:5] for piece in pieces) == sorted((*p[:4], zlib.crc32(p[4])) for p in expected)
+    assert sorted(piece[:5] for piece in pieces) == sorted(
+        (*p[:4], zlib.crc32(p[4])) for p in expected
+    )
     assert len(gapless_sequences(pieces, 2_048)) <= 1 + sum(p.length for p in pieces) / 2_040

@@ -31,7 +31,9 @@ def test_chunks_are_bounded_and_lose_no_row():
     texts = ["x" * 30, None, "", "y" * 500, *["z" * 40] * 9]
     chunks = list(text_chunks([pa.record_batch({"text": texts})], chunk_bytes=100))
     assert [text for chunk in chunks for text in chunk["text"].to_pylist()] == texts
-    assert max(map(len, chunks)) <= 3
+    # Only the row that ends a chunk may take it over its size.
+    assert all(len("".join(chunk["text"][:-1].drop_null().to_pylist())) < 100 for chunk in chunks)
+    assert [len(chunk) for chunk in chunks] == [4, 1, 2, 2, 3, 1]
 
 
 def test_packets_return_every_record_to_its_shard():
