@@ -1,7 +1,8 @@
 """Token ids of a `tokenizers` file, quickly.
 
-A plain byte-level BPE is run by tiktoken, which gives the same ids several times as fast. Any other
-tokenizer, and any text on which the two could part, goes through `tokenizers` itself.
+A plain byte-level BPE never merges across the start of a word. Each distinct word of a batch is
+therefore encoded only once, and by tiktoken, which gives the same ids several times as fast. Any
+other tokenizer, and any text on which the two could part, goes through `tokenizers` itself.
 """
 
 import json
@@ -24,6 +25,13 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # tiktoken's time and stack grow too fast on very long words and gaps.
 LONG_RUN = r"\S{500}|\s{500}"
 
+# Control characters that end a text and a word inside a batch, and ids that no vocabulary has.
+TEXT_END, WORD_END = "\x00", "\x01"
+END_IDS = {TEXT_END: 2**31 - 1, WORD_END: 2**31 - 2}
+
+# The bytes that a white-space character can begin with in UTF-8.
+SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """The vocabulary as tiktoken takes it, if ids follow the order of a plain byte-level BPE."""
@@ -51,6 +59,24 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     }
 
 
+def _split_at(ids: np.ndarray, mark: str) -> pa.LargeListArray:
+    is_end = ids == END_IDS[mark]
+    ends = np.flatnonzero(is_end)
+    return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[~is_end])
+
+
+def _encode_word_by_word(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.LargeListArray:
+    """A word begins at a space that is followed by anything but white space."""
+    data = np.frombuffer(TEXT_END.join([*texts.to_pylist(), ""]).encode(), np.uint8)
+    spaces = np.flatnonzero(data == ord(" "))
+    cuts = np.concatenate([[0], spaces[~np.isin(data[spaces + 1], SPACE_LEADS)], [len(data)]])
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    words = words.dictionary_encode()
+    distinct = WORD_END.join([*words.dictionary.to_numpy(zero_copy_only=False), ""])
+    ids = _split_at(encoding.encode_to_numpy(distinct, allowed_special="all"), WORD_END)
+    return _split_at(ids.take(words.indices).flatten().to_numpy(), TEXT_END)
+
+
 class TokenizerFile:
     """A tokenizer definition. It travels with the tasks, so executors do not need the file."""
 
@@ -66,19 +92,22 @@ class TokenizerFile:
         """A function from texts to the ids of each, without special tokens around them."""
         general = cache(lambda: Tokenizer.from_str(self._definition))
         fast = self._ranks and tiktoken.Encoding(
-            "fast", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "fast", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=END_IDS
         )
 
         def encode(texts: pa.Array) -> Iterator[np.ndarray]:
             texts = texts.fill_null("")
-            is_unusual = pc.match_substring_regex(texts, LONG_RUN)
-            for token in self._added:
+            is_unusual = pc.or_(pc.match_substring_regex(texts, LONG_RUN), not fast)
+            for token in (*self._added, *END_IDS):
                 is_unusual = pc.or_(is_unusual, pc.match_substring(texts, token))
+            usual = iter(
+                _encode_word_by_word(fast, texts.filter(pc.invert(is_unusual))) if fast else ()
+            )
             for text, unusual in zip(texts, is_unusual.to_pylist()):
-                if unusual or not fast:
+                if unusual:
                     ids = general().encode(text.as_py(), add_special_tokens=False).ids
                     yield np.array(ids, np.uint32)
                 else:
-                    yield fast.encode_to_numpy(text.as_py(), disallowed_special=())
+                    yield next(usual).values.to_numpy()
 
         return encode
