@@ -5,9 +5,9 @@ the first rows of all shards are learned together, then the second rows, and so
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +20,15 @@ INTERCEPT_RATE = 0.01
 
 
 class Rule(ABC):
-    """How a hyperplane moves towards a post. `turn` counts the earlier posts of the shard."""
+    """How a hyperplane moves towards a post: by `response` times `gains` times y * x."""
 
     @abstractmethod
-    def step_sizes(self, agreement: np.ndarray, has_terms: np.ndarray, turn: int) -> np.ndarray:
-        """The multiples of y * x to add, given the `agreement` y * (w . x + b)."""
+    def response(self, agreement: np.ndarray) -> np.ndarray:
+        """The part of a step that depends on the `agreement` y * (w . x + b)."""
+
+    @abstractmethod
+    def gains(self, turns: np.ndarray, has_terms: np.ndarray) -> np.ndarray:
+        """The part known in advance. A post's turn is the number of earlier posts in its shard."""
 
     def retention(self, turns: np.ndarray) -> np.ndarray:
         """The factor by which so many posts have shrunk the weights."""
@@ -37,8 +41,11 @@ class PassiveAggressive(Rule):
 
     c: float
 
-    def step_sizes(self, agreement: np.ndarray, has_terms: np.ndarray, turn: int) -> np.ndarray:
-        return np.minimum(np.maximum(1.0 - agreement, 0.0), self.c) * has_terms
+    def response(self, agreement: np.ndarray) -> np.ndarray:
+        return np.minimum(np.maximum(1.0 - agreement, 0.0), self.c)
+
+    def gains(self, turns: np.ndarray, has_terms: np.ndarray) -> np.ndarray:
+        return has_terms
 
 
 @dataclass(frozen=True)
@@ -54,8 +61,11 @@ class HingeSgd(Rule):
     def _rate(self, turns: int | np.ndarray) -> float | np.ndarray:
         return 1.0 / (self.alpha * (self.alpha**-0.75 + self.steps_taken + turns - 1))
 
-    def step_sizes(self, agreement: np.ndarray, has_terms: np.ndarray, turn: int) -> np.ndarray:
-        return self._rate(turn + 1) * (agreement <= 1.0)
+    def response(self, agreement: np.ndarray) -> np.ndarray:
+        return agreement <= 1.0
+
+    def gains(self, turns: np.ndarray, has_terms: np.ndarray) -> np.ndarray:
+        return self._rate(turns + 1)
 
     def retention(self, turns: np.ndarray) -> np.ndarray:
         return self._rate(turns) / self._rate(0)
@@ -88,35 +98,43 @@ def run_shards(
     Hyperplane h follows `rules[h]` and separates label `targets[h]` from all others. `weights` has
     a row for each of the block's buckets.
     """
-    sizes, n_features = np.bincount(block.shards), len(block.features)
-    # A cell of value 0 at the start of every row means that no row is empty.
-    starts = block.offsets + np.arange(len(block) + 1)
-    owners = np.repeat(np.arange(len(block)), np.diff(starts))
-    values = np.insert(block.values, block.offsets[:-1], 0.0)[:, None]
-    columns = np.insert(block.columns, block.offsets[:-1], n_features).astype(np.int64)
+    sizes, bounds = np.bincount(block.shards), np.array(block.turn_bounds())
+    turns = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    scales = np.column_stack([rule.retention(np.arange(len(bounds))) for rule in rules])
+    gains = np.column_stack([rule.gains(turns, np.diff(block.offsets) > 0) for rule in rules])
+    signs = np.where(block.labels[:, None] == targets, 1.0, -1.0)
+
+    # The intercept is one more bucket, with a cell at the start of every row.
+    def per_cell(of_buckets: np.ndarray, of_intercept: np.ndarray | int) -> np.ndarray:
+        return np.insert(of_buckets, block.offsets[:-1], of_intercept, axis=0)
 
     # Each shard has its own copy of the buckets that it uses, kept without their shrinkage.
+    owners = per_cell(block.owners, np.arange(len(block)))
+    columns = per_cell(block.columns.astype(np.int64), len(block.features))
     used, copies = np.unique(columns * len(sizes) + block.shards[owners], return_inverse=True)
     copy_columns, copy_shards = np.divmod(used, len(sizes))
-    first = np.pad(weights, [(0, 1), (0, 0)])[copy_columns]
-    unscaled, biases = first.copy(), np.tile(intercepts, (len(sizes), 1))
-    scales = np.column_stack([rule.retention(np.arange(sizes.max() + 1)) for rule in rules])
+    first = np.vstack([weights, intercepts])[copy_columns]
+    unscaled, values = first.copy(), block.values[:, None]
+    reads = per_cell(values * (signs * scales[turns])[block.owners], signs)
+    pushes = signs * gains
+    writes = per_cell(values * (pushes / scales[turns + 1])[block.owners], INTERCEPT_RATE * pushes)
 
-    signs = np.where(block.labels[:, None] == targets, 1.0, -1.0)
-    has_terms = np.diff(block.offsets) > 0
-    for turn, (low, high) in enumerate(pairwise(block.turn_bounds())):
-        rows, cells = slice(low, high), slice(starts[low], starts[high])
-        shards, touched = block.shards[rows], copies[cells]
-        dots = np.add.reduceat(unscaled[touched] * values[cells], starts[rows] - starts[low])
-        steps = signs[rows] * (scales[turn] * dots + biases[shards])
-        for rule, column in zip(rules, steps.T):
-            column[:] = rule.step_sizes(column, has_terms[rows], turn)
-        steps *= signs[rows]
-        unscaled[touched] += (steps / scales[turn + 1])[owners[cells] - low] * values[cells]
-        biases[shards] += INTERCEPT_RATE * steps
-
-    added = (unscaled - first) * (sizes[:, None] * scales[sizes])[copy_shards]
+    # Cells and rows, counted from the start of their turn.
+    starts = block.offsets + np.arange(len(block) + 1)
+    own_starts, own_rows = starts[:-1] - starts[bounds[turns]], owners - bounds[turns[owners]]
+    for rows, cells in zip(_slices(bounds), _slices(starts[bounds])):
+        touched = unscaled.take(copies[cells], axis=0)
+        steps = np.add.reduceat(touched * reads[cells], own_starts[rows])
+        for plane, rule in enumerate(rules):
+            steps[:, plane] = rule.response(steps[:, plane])
+        unscaled[copies[cells]] = touched + steps.take(own_rows[cells], axis=0) * writes[cells]
+
+    moved = (unscaled - first) * sizes[copy_shards, None]
+    added = moved * scales[sizes][copy_shards]
     *sums, holders = (np.bincount(copy_columns, c)[:-1] for c in (*added.T, sizes[copy_shards]))
-    return Changes(
-        np.column_stack(sums), holders, sizes @ (biases - intercepts), sizes @ scales[sizes]
-    )
+    shift = moved[-len(sizes) :].sum(axis=0)
+    return Changes(np.column_stack(sums), holders, shift, sizes @ scales[sizes])
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return starmap(slice, pairwise(bounds.tolist()))
