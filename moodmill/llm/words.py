@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# How much text a task works on at a time; its arrays take some ten times as much.
-CHUNK_BYTES = 2 * 2**20
+# How much text a task works on at a time; its arrays take some twenty times as much.
+CHUNK_BYTES = 2**20
 
 # What a row counts for besides its text, which bounds a chunk of empty texts too.
 ROW_BYTES = 8
