@@ -7,7 +7,8 @@ partial match with an innocent word gains nothing; these are the toxic dictionar
 
 Every window of a text is compressed with both. The windows that save at least so many bytes are
 counted for several thresholds, and a logistic model, calibrated on texts that the dictionaries did
-not see, turns the counts into a probability.
+not see, turns the counts into a probability. A long text is as toxic as its worst passage: chance
+savings then do not pile up with its length, and ordinary text around a passage does not dilute it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,14 +19,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.words import shingle_sets
+from moodmill.storage.tables import small_table
 
 WINDOW_WORDS = 4
 SAVING_THRESHOLDS = (1, 2, 3, 4, 6)
 
+# A passage is no longer than texts that the calibration has seen.
+PASSAGE_WINDOWS = 256
+
 # With this gap on both sides, even a short word is long enough to be a match.
 GAP = b"  "
 MIN_MATCH = 7
@@ -60,8 +65,8 @@ class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
-    def features(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Per text: a constant, its size, and the count and share of windows per threshold."""
+    def savings(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Per text, how many bytes shorter the toxic dictionary makes each window."""
         parameters = zstandard.ZstdCompressionParameters.from_level(
             3,
             source_size=256,
@@ -84,9 +89,21 @@ class Dictionaries:
             ordinary, toxic = (
                 np.fromiter(map(len, map(c.compress, windows)), int) for c in compressors
             )
-            passed = ((ordinary - toxic)[:, None] >= SAVING_THRESHOLDS).sum(axis=0)
-            size = max(len(windows), 1)
-            yield np.concatenate(([1.0, np.log(size)], np.log1p(passed), np.sqrt(passed / size)))
+            yield ordinary - toxic
+
+
+def _features(savings: np.ndarray) -> np.ndarray:
+    """Of some windows: a constant, their number, and the count and share that pass a threshold."""
+    passed = (savings[:, None] >= SAVING_THRESHOLDS).sum(axis=0)
+    size = max(len(savings), 1)
+    return np.concatenate(([1.0, np.log(size)], np.log1p(passed), np.sqrt(passed / size)))
+
+
+def _passages(savings: np.ndarray) -> Iterator[np.ndarray]:
+    """Equally long runs of windows that overlap by half and cover the text."""
+    last = max(len(savings) - PASSAGE_WINDOWS, 0)
+    for start in (*range(0, last, PASSAGE_WINDOWS // 2), last):
+        yield savings[start : start + PASSAGE_WINDOWS]
 
 
 @dataclass(frozen=True)
@@ -97,11 +114,17 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probabilities(self, texts: Iterable[str | None]) -> np.ndarray:
-        margins = [row @ self.weights for row in self.dictionaries.features(texts)]
+        margins = [
+            max(_features(passage) @ self.weights for passage in _passages(savings))
+            for savings in self.dictionaries.savings(texts)
+        ]
         return _logistic(np.array(margins))
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. Null counts as empty, which is not toxic."""
+        """The probability that a text's worst passage is toxic. Every window of it is compressed.
+
+        Null counts as empty, which is not toxic. Equal texts get equal scores.
+        """
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -224,9 +247,9 @@ def _cross_fit(texts: Sequence[str], is_toxic: np.ndarray, weights: np.ndarray)
     vocabulary = _Vocabulary(texts, is_toxic)
     folds = np.arange(len(texts)) % FOLDS
     features = [
-        row
+        _features(savings)
         for fold in range(FOLDS)
-        for row in vocabulary.train(folds != fold).features(texts[fold::FOLDS])
+        for savings in vocabulary.train(folds != fold).savings(texts[fold::FOLDS])
     ]
     order = np.argsort(folds, kind="stable")
     fitted = _calibrate(np.array(features), is_toxic[order], weights[order])
@@ -254,3 +277,16 @@ def fit_toxicity(
     model = _cross_fit(texts, np.array(is_toxic), np.array(weights) / np.mean(weights))
     pa.default_memory_pool().release_unused()
     return model
+
+
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write the model as a one-row Parquet table to `folder`, which must not exist yet."""
+    row = model.dictionaries.ordinary, model.dictionaries.toxic, model.weights.tolist()
+    table = small_table(spark, [row], "ordinary binary, toxic binary, weights array<double>")
+    table.write.parquet(folder)
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that `save_toxicity` wrote."""
+    ordinary, toxic, weights = spark.read.parquet(folder).first()
+    return ToxicityModel(Dictionaries(bytes(ordinary), bytes(toxic)), np.array(weights))

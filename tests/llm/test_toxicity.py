@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.llm import queries
-from moodmill.llm.toxicity import fit_toxicity
+from moodmill.llm.toxicity import fit_toxicity, load_toxicity, save_toxicity
 from moodmill.storage.tables import small_table
 from tests.llm.corpora import documents_of, made_up_words
 
@@ -37,8 +37,13 @@ def training(spark):
     return documents_of(spark, rows), labels_of(spark, labels)
 
 
-def test_unseen_and_awkward_texts(spark, training):
-    random, model = Random(6), fit_toxicity(*training)
+@pytest.fixture(scope="module")
+def model(training):
+    return fit_toxicity(*training)
+
+
+def test_unseen_and_awkward_texts(spark, model):
+    random = Random(6)
     clean = [None, "", " \n", "😀\0", text_of(random, 100, 0), text_of(random, 200_000, 0)]
     toxic = [text_of(random, 100, 3).upper(), text_of(random, 200_000, 0) + text_of(random, 0, 400)]
     scores = scores_of(spark, model, clean + toxic * 2)
@@ -46,6 +51,28 @@ def test_unseen_and_awkward_texts(spark, training):
     assert all(0.5 <= score <= 1 for score in scores[6:]) and scores[6:8] == scores[8:]
 
 
+@pytest.mark.parametrize("place", [0, 1_000, 50_000, 100_000])
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(model, place):
+    random = Random(place)
+    words = made_up_words(random, 100_000, 500)
+    spoiled = [*words[:place], text_of(random, 100, 8), *words[place:]]
+    clean_score, spoiled_score = model.probabilities(map(" ".join, (words, spoiled)))
+    assert clean_score < 0.5 <= spoiled_score
+
+
+def test_a_score_does_not_grow_with_the_length_of_the_text(model):
+    stretch = text_of(Random(7), 2_047, 1)
+    short, long = model.probabilities(" ".join([stretch] * copies) for copies in (2, 50))
+    assert short == long
+
+
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    save_toxicity(spark, model, f"{tmp_path}/model")
+    texts = [None, text_of(Random(8), 100, 0), text_of(Random(8), 100, 3)]
+    scores = scores_of(spark, load_toxicity(spark, f"{tmp_path}/model"), texts)
+    assert scores == model.probabilities(texts).tolist()
+
+
 def test_the_sample_does_not_depend_on_partitions(training):
     documents, labels = training
     one, other = (fit_toxicity(documents.repartition(n), labels, max_documents=50) for n in (1, 7))
