@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.packets import (
@@ -45,7 +45,8 @@ from moodmill.llm.vocabulary import (
 )
 from moodmill.llm.words import mix
 from moodmill.operators.joins import broadcast_if_small
-from moodmill.storage.staging import store, workspace
+from moodmill.storage.staging import PARQUET_OPTIONS, store, workspace
+from moodmill.storage.tables import small_table
 
 # Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
@@ -92,6 +93,12 @@ def good_turing_losses(spectrum: list[int]) -> np.ndarray:
     return np.concatenate([[0.0], losses, [0.0]])
 
 
+def _losses_of(grams: DataFrame) -> np.ndarray:
+    """The discounts of one order, from the counts of counts of all its shards."""
+    totals = grams.select(*(F.sum(F.col("spectrum")[r]) for r in range(MAX_DISCOUNTED + 2)))
+    return good_turing_losses([n or 0 for n in totals.first()])
+
+
 @dataclass(frozen=True)
 class _Unigrams:
     """All that a task needs to know about words: their probabilities, and where n-grams lie."""
@@ -152,7 +159,7 @@ def _grams_of(block: Block, order: int, tags: np.ndarray | int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Its tables lie in the session's shared folder."""
+    """A fitted model. Its tables lie in the session's shared folder, or where it was saved."""
 
     words: DataFrame
     unigrams: _Unigrams
@@ -272,8 +279,7 @@ class KatzModel:
     def _extended(self, corpus: DataFrame) -> "KatzModel":
         """The model of the next order."""
         grams = store(self._count_grams(corpus), "n-grams")
-        totals = grams.select(*(F.sum(F.col("spectrum")[r]) for r in range(MAX_DISCOUNTED + 2)))
-        losses = good_turing_losses([n or 0 for n in totals.first()])
+        losses = _losses_of(grams)
         contexts = store(self._weigh_contexts(grams, losses), "contexts")
         return replace(self, levels=(*self.levels, _Level(grams, contexts, losses)))
 
@@ -362,3 +368,33 @@ def fit_katz(documents: DataFrame, order: int = 2) -> KatzModel:
         while model.order < order:
             model = model._extended(corpus)
         return model
+
+
+def save_katz(spark: SparkSession, model: KatzModel, folder: str) -> None:
+    """Write the model to a new `folder`: one row per shard, in tables partitioned by order.
+
+    The settings are written last, so a save that was cut short cannot be loaded.
+    """
+    tables = {"words": model.words}
+    for order, level in enumerate(model.levels, 2):
+        tables |= {f"grams/order={order}": level.grams, f"contexts/order={order}": level.contexts}
+    settings = model.order, model.unigrams.classes.shards
+    tables["settings"] = small_table(spark, [settings], "highest_order int, shards long")
+    for name, table in tables.items():
+        table.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{name}")
+
+
+def load_katz(spark: SparkSession, folder: str) -> KatzModel:
+    """The model that `save_katz` wrote. Its tables stay in `folder` and are read to score."""
+
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def level(order: int) -> _Level:
+        grams = read(f"grams/order={order}")
+        return _Level(grams, read(f"contexts/order={order}"), _losses_of(grams))
+
+    highest_order, shards = read("settings").first()
+    words = read("words")
+    levels = tuple(map(level, range(2, highest_order + 1)))
+    return KatzModel(words, _Unigrams.of(WordClasses.of(words, shards)), levels)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.llm import packets, queries, vocabulary
-from moodmill.llm.katz import fit_katz, good_turing_losses
+from moodmill.llm.katz import fit_katz, good_turing_losses, load_katz, save_katz
+from tests.helpers import session_settings
 from tests.llm.corpora import documents_of, words_of
 
 END = None
@@ -103,6 +104,15 @@ def test_scores_are_those_of_the_textbook_model(spark, monkeypatch, order):
         assert row.score == pytest.approx(textbook.score(text), rel=1e-9)
 
 
+def test_a_saved_model_scores_alike_with_other_partitions(spark, tmp_path):
+    texts = zipf_texts(Random(4), 60)
+    save_katz(spark, fit_katz(documents_of(spark, enumerate(texts[:50]))), f"{tmp_path}/model")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = load_katz(spark, f"{tmp_path}/model").score(documents_of(spark, enumerate(texts)))
+    expected = map(TextbookKatz(texts[:50], 2).score, texts)
+    assert [row.score for row in sorted(found.collect())] == pytest.approx([*expected], rel=1e-9)
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents_of(spark, []))
     assert model.score(documents_of(spark, [])).count() == 0
