@@ -1,6 +1,6 @@
 """Trying saved classifiers on posts: which words they go by, and how their versions compare."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
@@ -16,6 +16,7 @@ from moodmill.operators import evaluation, features, scoring, vocabulary
 from moodmill.operators.ranking import over_summary, top_rows
 from moodmill.settings import LABELS, POSITIVE
 from moodmill.storage.model_store import ModelCatalog, n_learned, version_history
+from moodmill.storage.staging import store, workspace
 
 # Versions loaded, and applied in one scan of the posts.
 VERSIONS_PER_SCAN = 32
@@ -121,31 +122,19 @@ def rank_current_classifiers(
     )
 
 
-def version_flips(
-    labelled: DataFrame, stop_words: Collection[str], catalog: ModelCatalog
-) -> DataFrame:
-    """For each trained classifier version, the posts it fixed or broke against the one before."""
-    trained = catalog.versions().where(_is_trained_classifier())
-    history = trained.withColumn("previous_id", F.lag("model_id").over(version_history())).collect()
-    by_id = {version.model_id: version for version in history}
-    successors = [version for version in history if version.previous_id is not None]
-
-    terms, scans = features.with_terms(labelled, stop_words), []
-    for some in _in_scans(successors, VERSIONS_PER_SCAN // 2):
-        pairs = [[version.model_id, version.previous_id] for version in some]
-        needed = [by_id[model_id] for model_id in sorted({i for pair in pairs for i in pair})]
-        scans.append(
-            _with_predictions(terms, catalog, needed)
-            .withColumn("pair", F.explode(F.lit(pairs).cast("array<array<long>>")))
-            .selectExpr(
-                "pair[0] AS model_id",
-                "pair[1] AS previous_id",
-                "predictions[pair[0]] = label AS is_right",
-                "predictions[pair[1]] = label AS was_right",
-            )
+def _flip_counts(terms: DataFrame, catalog: ModelCatalog, pairs: Sequence[Row]) -> DataFrame:
+    """Compare each pair's `version` with its `previous` one, in one scan of the posts."""
+    needed = {version.model_id: version for pair in pairs for version in pair}
+    ids = [[pair.version.model_id, pair.previous.model_id] for pair in pairs]
+    return (
+        _with_predictions(terms, catalog, list(needed.values()))
+        .withColumn("pair", F.explode(F.lit(ids).cast("array<array<long>>")))
+        .selectExpr(
+            "pair[0] AS model_id",
+            "pair[1] AS previous_id",
+            "predictions[pair[0]] = label AS is_right",
+            "predictions[pair[1]] = label AS was_right",
         )
-    counts = (
-        reduce(DataFrame.unionByName, scans)
         .groupBy("model_id", "previous_id")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -154,7 +143,39 @@ def version_flips(
             F.expr("count_if(was_right AND NOT is_right) AS n_broken"),
         )
     )
+
+
+def _pages(pairs: DataFrame, size: int) -> Iterator[list[Row]]:
+    """All pairs, fetched `size` at a time."""
+    model_id, remaining = F.col("version.model_id"), pairs
+    while page := remaining.orderBy(model_id).take(size):
+        yield page
+        remaining = pairs.where(model_id > page[-1].version.model_id)
+
+
+def version_flips(
+    labelled: DataFrame, stop_words: Collection[str], catalog: ModelCatalog
+) -> DataFrame:
+    """For each trained classifier version, the posts it fixed or broke against the one before.
+
+    A history too long for one scan is worked off page by page. The posts are then cleaned once, and
+    only one page's versions and weights are in memory at a time.
+    """
+    trained = catalog.versions().where(_is_trained_classifier())
+    version = F.struct(*trained.columns)
+    previous = F.lag(version).over(version_history())
+    pairs = trained.select(version.alias("version"), previous.alias("previous")).dropna()
+
+    terms, size = features.with_terms(labelled, stop_words), VERSIONS_PER_SCAN // 2
+    if len(first := pairs.take(size + 1)) <= size:
+        scans = [_flip_counts(terms, catalog, first)]
+    else:
+        with workspace(labelled.sparkSession, "version-flips") as work:
+            terms = work.store(terms.select("row_id", "label", "terms"), "terms")
+            pages = _pages(work.store(pairs, "pairs"), size)
+            scans = [store(_flip_counts(terms, catalog, page), "flips") for page in pages]
     names = trained.selectExpr("model_id", "model AS classifier")
-    return counts.join(names, "model_id").select(
+    counts = reduce(DataFrame.unionByName, scans).join(names, "model_id")
+    return counts.select(
         "model_id", "previous_id", "classifier", "n_rows", "n_correct", "n_fixed", "n_broken"
     )
