@@ -9,7 +9,7 @@ kept. No tree is built, so the cost is linear and broken markup does no harm.
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 # HTML elements by their role here.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg "
+    "aside audio button canvas dialog footer iframe menu nav noscript object select svg "
     "template video".split()
 )
 ARTICLE = frozenset(("article", "main"))
+WHOLE_PAGE = frozenset(("html", "body", "main"))
 LAYOUT = frozenset("article aside body div footer form header main nav section".split())
 BLOCKS = LAYOUT | frozenset(
     "address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
@@ -43,6 +44,9 @@ QUALIFIERS = frozenset("category has layout no tag with without".split())
 # Markup that names an article is believed if the article holds this much of the page's text.
 MIN_ARTICLE_SHARE = 1 / 3
 
+# What looks like furniture wraps the article if it has that share, a headline, and this length.
+MIN_WRAPPER_CHARS = 150
+
 # A comment, a declaration, an element with raw content, or a tag. Each also ends with the input.
 MARKUP = re.compile(
     r"""<(?:
@@ -61,7 +65,10 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Line(NamedTuple):
-    """A block of text, or an empty line. `weight` is its length outside links."""
+    """A block of text, or an empty line. `weight` is its length outside links.
+
+    A headline, and a block of an `article` element, weighs at least 1 even if it is all link.
+    """
 
     text: str
     weight: int
@@ -80,36 +87,49 @@ class _Scope(NamedTuple):
     in_link: bool = False
     first_block: int = 0
 
-    def enter(self, name: str, attribute_text: str, first_block: int) -> "_Scope":
-        attributes = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attribute_text)}
-        is_furniture = _is_furniture(name, attributes) or (name == "header" and not self.in_article)
-        is_article = name in ARTICLE or attributes.get("role") == "main"
-        return _Scope(
-            name,
-            # Some sites wrap the whole page in a form, but nothing around `main` is furniture.
-            is_furniture or (self.in_furniture and name != "main"),
-            self.in_article or is_article,
-            self.in_link or (name == "a" and "href" in attributes),
-            first_block,
-        )
 
+class _Suspect(NamedTuple):
+    """An open element that looks like furniture, and how much of the page came before it."""
+
+    number: int
+    depth: int
+    chars: int
+    headlines: int
 
-def _is_furniture(name: str, attributes: dict[str, str]) -> bool:
-    if name in FURNITURE or "hidden" in attributes:
+
+def _is_self_closing(attributes: str) -> bool:
+    """A slash that ends an unquoted value, as in `href=/news/`, belongs to that value."""
+    return attributes.endswith("/") and attributes[-2:-1].strip() in ("", '"', "'")
+
+
+def _is_furniture(name: str, attributes: dict[str, str], in_article: bool) -> bool:
+    if name in FURNITURE or "hidden" in attributes or (name == "header" and not in_article):
         return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    if "display:none" in attributes.get("style", "").replace(" ", ""):
+    style = attributes.get("style", "").replace(" ", "")
+    return "display:none" in style and name not in WHOLE_PAGE
+
+
+def _looks_like_furniture(name: str, attributes: dict[str, str]) -> bool:
+    if name == "form":
         return True
+    if not attributes or name in WHOLE_PAGE:
+        return False
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     word_sets = ({word.lower() for word in NAME_WORD.findall(label)} for label in labels)
     return any(words & FURNITURE_NAMES and not words & QUALIFIERS for words in word_sets)
 
 
 class _Stripper:
-    """Turns a page's tags and the text between them into lines."""
+    """Turns a page's tags and the text between them into lines.
 
-    def __init__(self) -> None:
+    `wrappers` are the numbers of elements that look like furniture but are known to be none.
+    """
+
+    def __init__(self, wrappers: Collection[int] = ()) -> None:
+        self._wrappers = wrappers
+        self._suspects: list[_Suspect] = []
+        self._chars_of_headed_suspects: dict[int, int] = {}
+        self._elements = self._chars = self._headlines = 0
         self._blocks: list[Line] = []
         self._empty_lines_before = Counter()
         self._scopes = [_Scope()]
@@ -118,8 +138,21 @@ class _Stripper:
         self._weight = 0
         self._after_break = False
 
-    def text(self, source: str) -> None:
+    def read(self, page: str) -> "_Stripper":
+        position = 0
+        for markup in MARKUP.finditer(page):
+            self._text(page[position : markup.start()])
+            position = markup.end()
+            if markup["name"]:
+                self._tag(markup["name"].lower(), bool(markup["closing"]), markup["attributes"])
+        self._text(page[position:])
+        self._end_block()
+        self._measure_suspects(depth=0)
+        return self
+
+    def _text(self, source: str) -> None:
         scope = self._scopes[-1]
+        self._chars += 0 if scope.in_link else len(source.strip())
         if source and not scope.in_furniture:
             piece = html.unescape(NUMERIC_REFERENCE.sub(r"&#\1", source))
             self._pieces.append(piece)
@@ -128,7 +161,8 @@ class _Stripper:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            weight = min(self._weight, len(text))
+            least = int(self._open["article"] + self._open["h1"] > 0)
+            weight = max(min(self._weight, len(text)), least)
             self._blocks.append(Line(text, weight, self._scopes[-1].in_article))
         self._pieces, self._weight, self._after_break = [], 0, False
 
@@ -137,8 +171,39 @@ class _Stripper:
         still_open = self._open[name]
         while still_open and self._open[name] == still_open:
             self._open[self._scopes.pop().name] -= 1
+        self._measure_suspects(len(self._scopes))
 
-    def tag(self, name: str, is_closing: bool, attributes: str) -> None:
+    def _measure_suspects(self, depth: int) -> None:
+        """Note how much text the suspects held that have been closed down to `depth`."""
+        while self._suspects and self._suspects[-1].depth >= depth:
+            suspect = self._suspects.pop()
+            if self._headlines > suspect.headlines:
+                self._chars_of_headed_suspects[suspect.number] = self._chars - suspect.chars
+
+    def _enter(self, name: str, attribute_text: str) -> None:
+        attributes = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attribute_text)}
+        outer, number = self._scopes[-1], self._elements
+        is_furniture = _is_furniture(name, attributes, outer.in_article)
+        # An article inside one that has text already is a reader's comment or a teaser.
+        follows_article = bool(self._blocks) and self._blocks[-1].in_article
+        is_nested = name == "article" and self._open[name] > 0 and follows_article
+        if (is_nested or _looks_like_furniture(name, attributes)) and number not in self._wrappers:
+            self._suspects.append(_Suspect(number, len(self._scopes), self._chars, self._headlines))
+            is_furniture = True
+        scope = _Scope(
+            name,
+            # Some sites wrap the whole page in a form, but nothing around `main` is furniture.
+            in_furniture=is_furniture or (outer.in_furniture and name != "main"),
+            in_article=outer.in_article or name in ARTICLE or attributes.get("role") == "main",
+            in_link=outer.in_link or (name == "a" and "href" in attributes),
+            first_block=len(self._blocks),
+        )
+        self._scopes.append(scope)
+        self._open[name] += 1
+        self._elements += 1
+        self._headlines += name == "h1"
+
+    def _tag(self, name: str, is_closing: bool, attributes: str) -> None:
         before = self._scopes[-1]
         if not before.in_furniture:
             if name in BLOCKS or (name == "br" and self._after_break):
@@ -150,9 +215,8 @@ class _Stripper:
             self._close(name)
         elif name in BLOCKS:
             self._close("p")
-        if not (is_closing or name in VOID or attributes.endswith("/")):
-            self._scopes.append(self._scopes[-1].enter(name, attributes, len(self._blocks)))
-            self._open[name] += 1
+        if not (is_closing or name in VOID or _is_self_closing(attributes)):
+            self._enter(name, attributes)
         after = self._scopes[-1]
         # Inside an article, wrappers and inset furniture do not interrupt the text.
         in_article = before.in_article and after.in_article
@@ -162,8 +226,12 @@ class _Stripper:
             if is_closing and before.name == "div" and len(self._blocks) > before.first_block + 1:
                 self._empty_lines_before.update([before.first_block, len(self._blocks)])
 
+    def wrappers(self) -> set[int]:
+        """The elements that were taken for furniture, though the article lies in them."""
+        enough = max(MIN_ARTICLE_SHARE * self._chars, MIN_WRAPPER_CHARS)
+        return {n for n, chars in self._chars_of_headed_suspects.items() if chars > enough}
+
     def lines(self) -> Iterator[Line]:
-        self._end_block()
         for number, block in enumerate(self._blocks):
             yield from [EMPTY_LINE] * self._empty_lines_before[number]
             yield block
@@ -171,14 +239,9 @@ class _Stripper:
 
 def strip_markup(page: str) -> list[Line]:
     """The lines of a page. Furniture, and all around a well-filled article, leaves empty ones."""
-    stripper, position = _Stripper(), 0
-    for markup in MARKUP.finditer(page):
-        stripper.text(page[position : markup.start()])
-        position = markup.end()
-        if markup["name"]:
-            stripper.tag(markup["name"].lower(), bool(markup["closing"]), markup["attributes"])
-    stripper.text(page[position:])
-
+    stripper = _Stripper().read(page)
+    if wrappers := stripper.wrappers():
+        stripper = _Stripper(wrappers).read(page)
     lines = list(stripper.lines())
     article_weight = sum(line.weight for line in lines if line.in_article)
     if article_weight > MIN_ARTICLE_SHARE * sum(line.weight for line in lines):
@@ -203,15 +266,22 @@ def dense_stretches(weights: Sequence[int], window: int, surge: float) -> Iterat
             start, has_surged = first + window, False
 
 
+def _without_outer_links(lines: list[Line]) -> list[Line]:
+    """The lines from the first to the last that is more than a link."""
+    weighty = [number for number, line in enumerate(lines) if line.weight]
+    return lines[weighty[0] : weighty[-1] + 1] if weighty else []
+
+
 def extract_main_text(page: str | None, window: int = 3, surge: float = 0.35) -> str:
     """The article's blocks in page order, each with single spaces, joined by an empty line.
 
     A null or empty page, and one of only markup, links and furniture, gives the empty string.
     """
     lines = strip_markup(page or "")
-    # An article's own lines count even if they are links, such as a linked headline.
+    # Links in the middle of an article are no dive.
     weights = [max(line.weight, line.in_article) for line in lines]
-    kept = (lines[n].text for stretch in dense_stretches(weights, window, surge) for n in stretch)
+    stretches = (lines[each.start : each.stop] for each in dense_stretches(weights, window, surge))
+    kept = (line.text for stretch in stretches for line in _without_outer_links(stretch))
     return "\n\n".join(filter(None, kept))
 
 

@@ -39,12 +39,33 @@ def test_a_stretch_runs_from_dive_to_dive_and_needs_a_surge():
         f"{STORY}<!-- <p>{FIRST} --><style>p{{}}",
         f"<div role=alert>{FIRST}</div><article>{STORY}<p hidden>{FIRST}</article><footer>{FIRST}",
         "<article><header>" + STORY.replace("</h1>", "</h1></header>").replace("</p>", ""),
+        f"<article>{STORY}<section><article><p>{FIRST}</article></section></article>",
+        f"<article><article>{STORY}</article></article>",
+        f"<article class='post comments-open'>{STORY}<div class=comments>{FIRST}</div></article>",
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{FIRST}</div></div>",
+        f"<form id=page><div class=menu>{FIRST}</div><div>{STORY}</div>",
+        f"<main>{LINKS}<article>{STORY}</article><div>{LINKS}</div></main>",
+        f"<table><tr><td><a href=/>Home</a> <a href=/news>News</a><td>{STORY}</table>",
+        STORY.replace("Mill turns", "<a href=/mill>Mill turns</a>"),
     ],
 )
 def test_the_story_is_found_in_many_layouts(page):
     assert extract_main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=masthead><h1>Valley news</h1><p>Since 1901</div>",
+        f"<div class=comments><p>{FIRST}<p>{SECOND}</div>",
+        f"<aside>{STORY}</aside>",
+        f"<main>{LINKS}</main>",
+    ],
+)
+def test_a_page_of_only_furniture_has_no_text(page):
+    assert extract_main_text(page) == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p title='a>b'> x &amp;lt; <b>y</b>z\n&#233;&nbsp; 1 < 2"
     page += "<br>on <a href=u>it</a><br> <br>next"
