@@ -35,16 +35,28 @@ LOOK_ALIKES = dict(
 
 NON_ASCII = re.compile(r"[^\x00-\x7f]")
 
-# English names of the digits.
-DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-DIGIT_NAME = re.compile("|".join(DIGIT_NAMES))
-_NUMBER_PART = rf"(?:{DIGIT_NAME.pattern}|[0-9]++)\b"
+# English names of the digits, and the words that repeat one.
+DIGIT_NAMES = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
+DIGIT_NAMES["oh"] = "0"
+REPEATS = {"double": 2, "triple": 3}
+_DIGIT, _REPEAT = "|".join(DIGIT_NAMES), "|".join(REPEATS)
+_NUMBER_PART = rf"(?:(?:{_REPEAT}) (?:{_DIGIT})|{_DIGIT}|[0-9]++)\b"
 NUMBER_RUN = re.compile(rf"\b(?:plus )?{_NUMBER_PART}(?:[ ,.-]{{1,2}}(?:dot )?{_NUMBER_PART})++")
-NUMBER_WORD = re.compile(rf"plus |({DIGIT_NAME.pattern})(?:[ ,-]+(?={DIGIT_NAME.pattern}))?")
-
-BRACKETED_SIGN = re.compile(r"[\[({<] ?(at|dot|@|\.) ?[\])}>] ?")
-BARE_DOT = re.compile(r" dot (?=[a-z0-9])")
-BARE_AT = re.compile(r" at (?=[a-z0-9-]++(?:\.[a-z0-9-]++)*+(?: dot | ?[\[({<] ?(?:dot|\.)))")
+NUMBER_WORD = re.compile(rf"plus |(?:({_REPEAT}) )?({_DIGIT})(?:[ ,-]+(?={_DIGIT}|{_REPEAT}))?")
+
+# Common and reserved top-level domains, and any country's.
+_TOP_LEVEL = r"(?:app|biz|com|dev|edu|example|gov|info|invalid|mil|name|net|org|test|[a-z]{2})\b"
+
+MAX_SPACES = 3
+_SPACES = f" {{0,{MAX_SPACES}}}"
+BRACKETED_SIGN = re.compile(rf"[\[({{<] ?(at|dot|@|\.) ?[\])}}>]{_SPACES}")
+# A bare word has the same joiner on both sides. Matching from the word on is the faster search.
+BARE_DOT = re.compile(r"dot(?<=([ _-])dot)\1(?=[a-z0-9])")
+BARE_AT = re.compile(
+    r"at(?<=([ _-])at)\1(?="
+    rf"(?:[a-z0-9]++(?:\1dot\1|[.-])){{0,8}}[a-z0-9]++\1dot\1{_TOP_LEVEL}"
+    rf"|(?:[a-z0-9]++(?: dot |[.-])){{0,8}}[a-z0-9]++{_SPACES}[\[({{<] ?(?:dot|\.))"
+)
 LOUD_AT = re.compile(r" (?:AT|@) (?=[a-z0-9-]++\.[a-z]{2})")
 
 SPAN_TYPE = "array<struct<kind string, start int, end int, disguised boolean>>"
@@ -167,17 +179,26 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
     lowered = _ascii_lower(text)
     for run in NUMBER_RUN.finditer(lowered):
         for word in NUMBER_WORD.finditer(lowered, *run.span()):
-            yield Edit(*word.span(), str(DIGIT_NAMES.index(word[1])) if word[1] else "+")
+            repeat, name = word.groups()
+            yield Edit(*word.span(), DIGIT_NAMES.get(name, "+") * REPEATS.get(repeat, 1))
+
+
+def _with_joiners(pattern: re.Pattern, text: str) -> set[tuple[int, int]]:
+    return {(match.start() - 1, match.end()) for match in pattern.finditer(text)}
 
 
 def _spelled_signs(text: str) -> Iterator[Edit]:
-    """A plain "at" is an everyday word, so it counts only before a domain that is disguised too."""
+    """A plain "at" is an everyday word, so it counts only before a domain that is disguised too.
+
+    If that has plain "dot"s only, it must also end like a domain: "at this dot product" does not.
+    """
     lowered = _ascii_lower(text)
     for match in BRACKETED_SIGN.finditer(lowered):
-        start = match.start() - lowered.endswith(" ", 0, match.start())
+        before = lowered[max(match.start() - MAX_SPACES, 0) : match.start()]
+        start = match.start() - len(before) + len(before.rstrip(" "))
         yield Edit(start, match.end(), "@" if match[1] in ("at", "@") else ".")
-    yield from (Edit(*match.span(), ".") for match in BARE_DOT.finditer(lowered))
-    signs = {match.span() for match in (*BARE_AT.finditer(lowered), *LOUD_AT.finditer(text))}
+    yield from (Edit(*span, ".") for span in _with_joiners(BARE_DOT, lowered))
+    signs = _with_joiners(BARE_AT, lowered) | {match.span() for match in LOUD_AT.finditer(text)}
     yield from (Edit(*span, "@") for span in signs)
 
 

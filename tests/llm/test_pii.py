@@ -35,6 +35,7 @@ def by_patterns(text):
 
 PIECES = [*"a_@.+- (0😀а​", "a@b.c", "255.", "256", "1.2", "4111 1111 ", "+49 30 12345"]
 DISGUISES = [" at ", " dot ", "[at]", " (dot) ", "one ", "two", "plus ", " AT ", "１"]
+DISGUISES += ["-at-", "-dot-", "_at_", "_dot_", "at", "dot", "org", "double ", "oh "]
 
 
 @given(st.lists(st.sampled_from(PIECES + DISGUISES), max_size=30).map("".join))
@@ -52,6 +53,10 @@ def test_plain_spans_are_those_of_the_patterns_whatever_is_added(text):
         ("email", "jo(AT)example.org"),
         ("email", "jo dot doe at mail dot example dot org"),
         ("email", "jo AT example.org"),
+        ("email", "jo_at_example_dot_org"),
+        ("email", "jo-at-mail-host-dot-example-dot-org"),
+        ("email", "jo at example (dot) org"),
+        ("email", "jo  [at]  example  [dot]  org"),
         ("email", "jо＠exаmple．org"),
         ("email", "jo​@exam‍ple.org"),
         ("ip", "192[.]0[.]2[.]17"),
@@ -59,6 +64,7 @@ def test_plain_spans_are_those_of_the_patterns_whatever_is_added(text):
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "Four one one one 1111 1111 one-one-one-one"),
         ("phone", "plus one five five five, zero one zero, zero one nine nine"),
+        ("phone", "plus one triple five oh one double oh one double nine"),
         ("phone", "＋١ ٥٥٥ ٠١٠ ٠١٩٩"),
     ],
 )
@@ -70,7 +76,16 @@ def test_a_disguised_identifier_is_mapped_back_to_its_source(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org at one.", "one, two, three", "the dot at the end", "Привет, мир"]
+    "text",
+    [
+        "Look at example.org at one.",
+        "Look at this dot product.",
+        "a stay-at-home polka-dot-dress day",
+        "oh, one, two, three",
+        "one, two, three",
+        "the dot at the end",
+        "Привет, мир",
+    ],
 )
 def test_everyday_words_are_left_alone(text):
     assert Detector().spans(text) == []
