@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The band and a carry have to fit into a signed 64-bit integer.
 MAX_EDITS = 30
 
+# Two strings are cut into matching pieces where they share so many code points.
+ANCHOR_CHARS = 16
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once however often it is mentioned."""
@@ -86,6 +89,60 @@ def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
     return F.least(distance, F.lit(max_edits + 1)).cast("int")
 
 
+def _capped_distance(a: Column, b: Column, edits: Column) -> Column:
+    """Spark's banded distance, with `edits + 1` in place of the -1 that it gives beyond `edits`."""
+    return F.pmod(F.call_function("levenshtein", a, b, edits), edits + 2)
+
+
+def _piecewise_distance(a: Column, b: Column, edits: Column) -> Column:
+    """The edits that suffice if both strings are cut at shared anchors, or more than `edits`."""
+
+    def state(in_a: Column, in_b: Column, cost: Column) -> Column:
+        return F.struct(in_a.alias("a"), in_b.alias("b"), cost.alias("cost"))
+
+    def cut(done: Column, in_a: Column, in_b: Column) -> Column:
+        x = F.substring(a, done["a"] + 1, in_a - done["a"])
+        y = F.substring(b, done["b"] + 1, in_b - done["b"])
+        cost = F.when(x == y, 0).otherwise(_capped_distance(x, y, edits))
+        return state(in_a, in_b, done["cost"] + cost)
+
+    def step(done: Column, in_a: Column) -> Column:
+        earliest = done["b"] + F.greatest(in_a - done["a"] - edits, F.lit(0))
+        nearby = F.substring(b, earliest + 1, 2 * edits + ANCHOR_CHARS)
+        found = F.instr(nearby, F.substring(a, in_a + 1, ANCHOR_CHARS))
+        after = _let(found, lambda n: F.when(n > 0, cut(done, in_a, earliest + n - 1)))
+        return F.coalesce(F.when(done["cost"] <= edits, after), done)
+
+    zero, spacing = F.lit(0), (2 * F.sqrt(F.length(a)) + 1).cast("int")
+    return F.aggregate(
+        F.sequence(zero, F.greatest(F.length(a) - ANCHOR_CHARS, zero), spacing),
+        state(zero, zero, zero),
+        step,
+        lambda done: cut(done, F.length(a), F.length(b))["cost"],
+    )
+
+
+def _unshared_words(a: Column, b: Column) -> Column:
+    """How many words only one string has. An edit adds three at most, by splitting or joining."""
+
+    def count(words: Column) -> Column:
+        x, y = words[0], words[1]
+        return F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
+
+    return _let(F.array(F.split(a, " "), F.split(b, " ")), count)
+
+
+def is_within(left: Column, right: Column, edits: Column) -> Column:
+    """Whether two non-null strings are at most `edits` apart, for a band of any width.
+
+    Their words rule out most unrelated pairs, and short pieces prove most similar ones. All other
+    pairs are compared whole.
+    """
+    is_possible = _unshared_words(left, right) <= 3 * edits
+    is_proven = _piecewise_distance(left, right, edits) <= edits
+    return is_possible & (is_proven | (_capped_distance(left, right, edits) <= edits))
+
+
 def parity_signature(text: Column) -> Column:
     """Two words that tell which hash classes of characters, and of pairs, occur an odd time."""
 
@@ -102,7 +159,9 @@ def parity_signature(text: Column) -> Column:
     return _let(F.transform(_characters(text), lambda character: F.ascii(character)), signature)
 
 
-def may_be_within(left: Column, right: Column, length_gap: Column, max_edits: int) -> Column:
+def may_be_within(
+    left: Column, right: Column, length_gap: Column, max_edits: int | Column
+) -> Column:
     """False only if strings with these signatures are more than `max_edits` apart.
 
     A substitution flips at most two character bits and four pair bits. An insertion or deletion,

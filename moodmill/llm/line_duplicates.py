@@ -1,26 +1,48 @@
-"""Removing lines that repeat, exactly or within a few edits, in Spark SQL functions only.
+"""Removing lines that repeat, exactly or nearly, in Spark SQL functions only.
 
-This is the partition-based edit join of Li et al. (Pass-Join, 2011). A line has `max_edits + 1`
-disjoint segments, of which any similar line holds one unchanged and close to its own place. Lines
-are listed under their segments and under the substrings that could be another line's segment; those
-that meet in a list are verified by a banded bit-parallel edit distance.
+This is the partition-based edit join of Li et al. (Pass-Join, 2011). The edits allowed grow with a
+line's length. A line has one disjoint segment more than its length class allows edits, so any
+similar line holds one of them unchanged and close to its own place. Lines are listed under the
+segments that they hold; those that meet in a list are verified by a banded edit distance.
 
-Copies collapse before the join, and only lines that meet another one have their text moved. In a
+Copies collapse before the join. A line has about as many substrings to try as characters, so these
+are never shuffled: stretches of text go to the segments' partition and are cut up there. In a
 long list everyone is first compared with the list's most frequent line. Only those that this leaves
 outside the list's largest class are then compared with the rest, in tiles of a bounded size.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.components import connected_components
-from moodmill.llm.edit_distance import banded_distance, may_be_within, parity_signature
+from moodmill.llm.edit_distance import banded_distance, is_within, may_be_within, parity_signature
 from moodmill.llm.tiles import straggler_tiles
 from moodmill.operators.joins import broadcast_if_small, lookup
-from moodmill.storage.staging import Workspace, store, workspace
+from moodmill.storage.staging import Workspace, shuffle_partitions, store, workspace
+from moodmill.storage.tables import small_table
 
 # Lines whose lengths fall in the same step share their segment layout, which saves most probes.
+# A step is this many code points, or this share of the length if that is more.
 LENGTH_STEP = 16
+STEP_SHARE = 1 / 8
+
+# Beyond this, segments are so short that nearly all lines meet.
+MAX_EDIT_PERCENT = 25
+
+# Neighbouring segments are searched together, as a zone. Zones widen if there would be too many.
+ZONE_SEGMENTS = 4
+MAX_ZONES = 8
+
+# The segments of an average partition, and the most in one zone that are hashed instead of sorted.
+PARTITION_SEGMENTS = 200_000
+MAX_HASHED_SEGMENTS = 2_000_000
+
+# Longer lines are allowed so many edits that their signatures would rule nothing out.
+SIGNED_CHARS = 128
 
 # Up to the first size a list is joined with itself. The second is the side of a tile, in lines.
 SHORT_LIST = 32
@@ -28,104 +50,185 @@ TILE_LINES = 512
 
 # The text's hash tells apart rows that share an id.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
+ZONE_KEY = ["layout", "zone"]
+LAYOUT_SCHEMA = "layout int, shortest int, longest int, edits int, width int"
 REMOVED_TYPE = "array<struct<line_no int, kept_doc_id long, kept_line_no int>>"
 
 
-def _list_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of the line's segments, followed by those of its other probes.
+class _Threshold(NamedTuple):
+    """How far apart two lines may be."""
 
-    Some segment i is intact with at most i edits before it and `max_edits - i` after it. Early
-    segments are therefore placed from the start of the line and late ones from its end, which
-    leaves each the fewest shifts to try. A line also probes the next shorter layout if it is near.
-    """
-    places = [
-        (segment, shift)
-        for shift in sorted(range(-max_edits, max_edits + 1), key=abs)
-        for segment in range(max_edits + 1)
-        if abs(shift) <= min(segment, max_edits - segment)
-    ]
+    max_edits: int
+    min_chars: int
+    edit_percent: int
 
-    def keys(layout: Column) -> Column:
-        width = F.floor(layout * LENGTH_STEP / (max_edits + 1)).cast("int")
-        slack = length - (max_edits + 1) * width
+    def edits(self, longer: Column) -> Column:
+        share = F.floor(longer.cast("long") * self.edit_percent / 100).cast("int")
+        return F.greatest(share, F.lit(self.max_edits))
 
-        def key(segment: int, shift: int) -> Column:
-            start = segment * width + (slack if 2 * segment > max_edits else 0) + shift
-            return F.xxhash64(layout, F.lit(segment), F.substring(line, start + 1, width))
+    def layouts(self, up_to: int) -> Iterator[tuple[int, ...]]:
+        """The classes of lengths from `layout` to `longest`. Lines from `shortest` are near one."""
 
-        return F.array(*(key(*place) for place in places))
+        def edits(length: int) -> int:
+            return max(length * self.edit_percent // 100, self.max_edits)
 
-    own, shorter = F.floor(length / LENGTH_STEP), F.floor((length - max_edits) / LENGTH_STEP)
-    return F.when(own == shorter, keys(own)).otherwise(F.concat(keys(own), keys(shorter)))
+        first = self.min_chars
+        while first <= up_to:
+            last = first + max(LENGTH_STEP, int(first * STEP_SHARE)) - 1
+            yield first, first - edits(first), last, edits(last), first // (edits(last) + 1)
+            first = last + 1
 
 
-def _occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Every line that is not blank, as its `place`, a 128-bit `digest` and its list `keys`."""
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """Every `line` that is not blank, with its `place` and a 128-bit `digest`."""
     lines = documents.select(
         *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    line, length = F.col("line"), F.col("length")
-    return (
-        lines.where(F.col("doc_id").isNotNull() & line.rlike(r"\S"))
-        .withColumn("length", F.length(line))
-        .select(
-            F.struct("doc_id", "line_no", "text_hash").alias("place"),
-            F.unhex(F.md5(line)).alias("digest"),
-            F.when(length >= min_chars, _list_keys(line, length, max_edits)).alias("keys"),
-        )
+    return lines.where(F.col("doc_id").isNotNull() & F.col("line").rlike(r"\S")).select(
+        F.struct("doc_id", "line_no", "text_hash").alias("place"),
+        F.unhex(F.md5("line")).alias("digest"),
+        "line",
     )
 
 
-def _postings(distinct: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
-    """The entries of the lists in which a segment meets anything else."""
-    entries = distinct.select("member", "copies", F.posexplode("keys").alias("slot", "group"))
-    entries = entries.withColumn("is_segment", F.col("slot") <= max_edits).drop("slot")
-    lists = (
-        entries.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bool_or("is_segment").alias("has_segment"))
-        .where(F.col("has_segment") & (F.col("size") > 1))
-        .select("group", (F.col("size") > SHORT_LIST).alias("is_long"))
+@contextmanager
+def _joins_in_place(spark: SparkSession) -> Iterator[None]:
+    """Lets tables that are partitioned by some of a join's keys be joined as they lie."""
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+def _stretches(placed: DataFrame, from_end: bool) -> DataFrame:
+    """The `stretch` of each line in which the segments from `zone` to `last` of a layout can lie.
+
+    Some segment i is intact with at most i edits before it and `edits - i` after it. Half of the
+    segments are therefore counted from each end of the line, and the j-th moves by j at most.
+    """
+    zone, width = F.col("zone"), F.col("width")
+    count = F.floor((F.col("edits") + (1 if from_end else 2)) / 2).cast("int")
+    step = F.greatest(F.ceil(count / MAX_ZONES).cast("int"), F.lit(ZONE_SEGMENTS))
+    last = F.least(zone + step, count) - 1
+    start, end = zone * (width - 1), last * (width + 1) + width
+    # Exploding a one-element array reverses each line once, not once for every zone.
+    lines = placed.withColumn("line", F.explode(F.array(F.reverse("line")))) if from_end else placed
+    return (
+        lines.where(count > 0)
+        .withColumn("zone", F.explode(F.sequence(F.lit(0), count - 1, step)))
+        .withColumns({"last": last, "stretch": F.substring("line", start + 1, end - start)})
+        .select(*ZONE_KEY, "last", "width", "number", "length", "stretch")
     )
-    return work.store(lookup(entries, work.store(lists, "lists"), "group", "member"), "postings")
 
 
-def _texts(documents: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
-    """The listed lines' text, with the `length` and `signature` that rule most pairs out."""
-    places = postings.select("member.*").groupBy(DOCUMENT_KEY)
-    wanted = work.store(places.agg(F.collect_set("line_no").alias("wanted")), "wanted")
-    picked = F.transform(
-        "wanted", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line"))
+def _hits(stretches: DataFrame, strategy: str) -> DataFrame:
+    """The lines (`number`) that hold a segment (`group`) of another, and its first `owner`."""
+    zone, last, width, slot, at = map(F.col, ("zone", "last", "width", "slot", "at"))
+    is_own, slots = F.col("length") >= F.col("layout"), F.sequence(zone, last)
+    # With four bytes for every code point, a substring is found without walking up to it.
+    stretches = stretches.withColumn("stretch", F.explode(F.array(F.encode("stretch", "UTF-32"))))
+
+    def key(start: Column) -> Column:
+        piece = F.substring("stretch", 4 * (start - zone * (width - 1)) + 1, 4 * width)
+        return F.xxhash64(piece).alias("key")
+
+    segments = (
+        stretches.withColumn("slot", F.explode(F.when(is_own, slots)))
+        .groupBy(*ZONE_KEY, key(slot * width), slot.alias("segment"))
+        .agg(F.min("number").alias("owner"), F.count("*").alias("owners"))
     )
-    # Exploding a one-element array splits each text once, not once for every wanted line.
-    lines = (
-        documents.join(broadcast_if_small(wanted), DOCUMENT_KEY)
-        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-        .select(*DOCUMENT_KEY, F.inline(picked))
+    # Where the places of two neighbouring segments overlap, they are tried once.
+    earliest, latest = slot * (width - 1), slot * (width + 1)
+    until = F.when(slot == last, latest).otherwise(F.least(latest, earliest + width - 2))
+    probes = (
+        stretches.withColumn("slot", F.explode(slots))
+        .withColumn("at", F.explode(F.sequence(earliest, F.greatest(earliest, until))))
+        .select(*ZONE_KEY, key(at), "at", "width", "number", "length")
     )
-    texts = lines.select(
-        F.struct("doc_id", "line_no", "text_hash").alias("member"),
-        "line",
-        F.length("line").alias("length"),
-        parity_signature(F.col("line")).alias("signature"),
+    shift = F.abs(at - F.col("segment") * width)
+    is_shared = (F.col("owners") > 1) | (F.col("owner") != F.col("number"))
+    return (
+        probes.join(segments.hint(strategy), [*ZONE_KEY, "key"])
+        .where((shift <= F.col("segment")) & is_shared)
+        .select(
+            F.xxhash64("layout", "segment", "key").alias("group"),
+            "number",
+            (is_own & (shift == 0)).alias("is_segment"),
+            "owner",
+        )
     )
-    return work.store(texts.dropDuplicates(["member"]), "texts")
 
 
-def _verified(meetings: DataFrame, texts: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
+def _postings(distinct: DataFrame, threshold: _Threshold, work: Workspace) -> DataFrame:
+    """The entries of the lists in which a segment meets anything else."""
+    spark, length = distinct.sparkSession, F.col("length")
+    lines = distinct.where(length >= threshold.min_chars)
+    longest = lines.select(F.max(length)).first()[0] or threshold.min_chars
+    layouts = small_table(spark, list(threshold.layouts(longest)), LAYOUT_SCHEMA)
+    placed = lines.join(F.broadcast(layouts), length.between(F.col("shortest"), F.col("longest")))
+
+    half = F.col("edits") / 2 + 1
+    in_zone = F.least(half, F.greatest(half / MAX_ZONES, F.lit(ZONE_SEGMENTS)))
+    sizes = placed.groupBy("layout").agg(F.sum(half).alias("all"), F.sum(in_zone).alias("zone"))
+    total, largest = sizes.select(F.sum("all"), F.max("zone")).first()
+    partitions = max(shuffle_partitions(spark), int((total or 0) / PARTITION_SEGMENTS))
+    strategy = "shuffle_hash" if (largest or 0) <= MAX_HASHED_SEGMENTS else "merge"
+
+    def entries(from_end: bool) -> DataFrame:
+        stretches = _stretches(placed, from_end).repartition(partitions, *ZONE_KEY)
+        with _joins_in_place(spark):
+            hits = work.store(_hits(stretches, strategy), "hits")
+        owner = F.struct(F.col("owner").alias("number"), F.lit(True).alias("is_segment"))
+        return hits.select(
+            F.xxhash64("group", F.lit(from_end)).alias("group"),
+            F.inline(F.array(F.struct("number", "is_segment"), owner)),
+        )
+
+    postings = entries(from_end=False).union(entries(from_end=True)).groupBy("group", "number")
+    return work.store(postings.agg(F.bool_or("is_segment").alias("is_segment")), "postings")
+
+
+def _texts(distinct: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
+    """The listed lines, the short ones with a `signature` that rules most of their pairs out."""
+    wanted = work.store(postings.select("number").distinct(), "wanted")
+    lines = distinct.drop("digest").join(broadcast_if_small(wanted), "number", "semi")
+    signature = F.when(F.col("length") <= SIGNED_CHARS, parity_signature(F.col("line")))
+    return work.store(lines.withColumn("signature", signature), "texts")
+
+
+def _entries(postings: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """The postings, with all that is known of their lines but the text, and if a list `is_long`."""
+    long = postings.groupBy("group").count().where(F.col("count") > SHORT_LIST)
+    entries = lookup(postings, work.store(long, "long-lists"), "group", "number", how="left")
+    entries = entries.withColumn("is_long", F.col("count").isNotNull())
+    entries = entries.join(broadcast_if_small(texts.drop("line")), "number")
+    return work.store(entries.drop("count", "number"), "entries")
+
+
+def _verified(
+    meetings: DataFrame, texts: DataFrame, threshold: _Threshold, work: Workspace
+) -> DataFrame:
     """The links `a`, `b` among list entries `x` and `y` that have met."""
     gap = F.abs(F.col("x.length") - F.col("y.length"))
+    allowed = threshold.edits(F.greatest("x.length", "y.length"))
+    may_link = may_be_within(F.col("x.signature"), F.col("y.signature"), gap, allowed)
     candidates = meetings.where(
-        (F.col("x.is_segment") | F.col("y.is_segment"))
-        & may_be_within(F.col("x.signature"), F.col("y.signature"), gap, max_edits)
+        (F.col("x.is_segment") | F.col("y.is_segment")) & F.coalesce(may_link, gap <= allowed)
     ).select(
-        F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")
+        F.least("x.member", "y.member").alias("a"),
+        F.greatest("x.member", "y.member").alias("b"),
+        allowed.alias("edits"),
     )
     pairs = work.store(candidates.where("a != b").distinct(), "candidates")
     for side, other in ("ab", "ba"):
         lines = texts.select(F.col("member").alias(side), F.col("line").alias(f"line_{side}"))
         pairs = lookup(pairs, lines, side, spread_by=other)
-    distance = banded_distance(F.col("line_a"), F.col("line_b"), max_edits)
-    return pairs.where(distance <= max_edits).select("a", "b")
+    a, b, edits, few = F.col("line_a"), F.col("line_b"), F.col("edits"), threshold.max_edits
+    is_link = F.when(edits == few, banded_distance(a, b, few) <= few)
+    return pairs.where(is_link.otherwise(is_within(a, b, edits))).select("a", "b")
 
 
 def _first_meetings(entries: DataFrame, work: Workspace) -> DataFrame:
@@ -154,34 +257,35 @@ def _open_meetings(entries: DataFrame, classes: DataFrame, work: Workspace) -> D
     return pairs.where(~F.col("y.is_straggler") | (F.col("x.label") < F.col("y.label")))
 
 
-def _classes(
-    documents: DataFrame, distinct: DataFrame, max_edits: int, work: Workspace
-) -> DataFrame:
+def _classes(distinct: DataFrame, threshold: _Threshold, work: Workspace) -> DataFrame:
     """Each distinct line (`member`) that is not the first of its class, with that one (`label`)."""
-    postings = _postings(distinct, max_edits, work)
-    texts = _texts(documents, postings, work)
-    entries = work.store(postings.join(broadcast_if_small(texts.drop("line")), "member"), "entries")
+    postings = _postings(distinct, threshold, work)
+    texts = _texts(distinct, postings, work)
+    entries = _entries(postings, texts, work)
 
-    links = _verified(_first_meetings(entries, work), texts, max_edits, work)
+    links = _verified(_first_meetings(entries, work), texts, threshold, work)
     classes = connected_components(links, work).toDF("member", "label")
     meetings = _open_meetings(entries, classes, work)
     if meetings is None:
         return classes
-    links = _verified(meetings, texts, max_edits, work).union(classes)
+    links = _verified(meetings, texts, threshold, work).union(classes)
     return connected_components(links, work).toDF("member", "label")
 
 
-def _removals(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _removals(documents: DataFrame, threshold: _Threshold) -> DataFrame:
     """The `removed` lines of each document that loses any."""
     with workspace(documents.sparkSession, "line-duplicates") as work:
-        occurrences = work.store(_occurrences(documents, max_edits, min_chars), "occurrences")
+        occurrences = _occurrences(documents)
         distinct = occurrences.groupBy("digest").agg(
             F.min("place").alias("member"),
             F.count("*").alias("copies"),
-            F.first("keys").alias("keys"),
+            F.first("line").alias("line"),
+        )
+        distinct = distinct.withColumns(
+            {"number": F.monotonically_increasing_id(), "length": F.length("line")}
         )
         distinct = work.store(distinct, "distinct-lines")
-        classes = _classes(documents, distinct, max_edits, work)
+        classes = _classes(distinct, threshold, work)
         keepers = (
             distinct.join(broadcast_if_small(classes), "member", "left")
             .where(F.col("label").isNotNull() | (F.col("copies") > 1))
@@ -202,13 +306,18 @@ def _removals(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 32, carry: tuple[str, ...] = ()
+    documents: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = 32,
+    carry: tuple[str, ...] = (),
+    edit_percent: int = 5,
 ) -> DataFrame:
     """Keep only the first line of every class of similar lines, within and across documents.
 
     Lines end at a line feed. Two are linked if they are equal, or if both have `min_chars` code
-    points and are at most `max_edits` apart; a class is what links connect. First means the
-    smallest `doc_id`, then the smallest line number.
+    points and their edit distance is at most `max_edits` or `edit_percent` of the longer one's
+    length, whichever is more. A class is what links connect. First means the smallest `doc_id`,
+    then the smallest line number.
 
     One row per input row: `doc_id`, the remaining `text`, `n_lines`, `n_removed`, and `removed`,
     which names the class of each lost line by the line that stays (`line_no`, `kept_doc_id`,
@@ -220,10 +329,12 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits < LENGTH_STEP <= min_chars:
         raise ValueError(f"max_edits must be below {LENGTH_STEP}, and min_chars at least that")
+    if not 0 <= edit_percent <= MAX_EDIT_PERCENT:
+        raise ValueError(f"edit_percent must be between 0 and {MAX_EDIT_PERCENT}")
     keyed = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct(*carry).alias("carried")
     )
-    removals = _removals(keyed.drop("carried"), max_edits, min_chars)
+    removals = _removals(keyed.drop("carried"), _Threshold(max_edits, min_chars, edit_percent))
 
     lines, removed = F.col("lines"), F.col("removed")
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line_no"])

@@ -1,14 +1,21 @@
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.llm import line_duplicates
-from moodmill.llm.edit_distance import banded_distance, may_be_within, parity_signature
+from moodmill.llm import edit_distance, line_duplicates
+from moodmill.llm.edit_distance import banded_distance, is_within, may_be_within, parity_signature
 from moodmill.llm.line_duplicates import remove_repeated_lines
 from moodmill.storage.tables import small_table
-from tests.llm.corpora import documents_of, in_order, levenshtein, rows_of, smallest_reachable
+from tests.llm.corpora import (
+    documents_of,
+    in_order,
+    levenshtein,
+    made_up_words,
+    rows_of,
+    smallest_reachable,
+)
 
 LETTERS = "abcdefgh é😀"
 
@@ -28,7 +35,8 @@ def by_all_pairs(rows, max_edits, min_chars):
     links = [
         (first[a], first[b])
         for a, b in combinations((line for line in first if len(line) >= min_chars), 2)
-        if abs(len(a) - len(b)) <= max_edits and levenshtein(a, b) <= max_edits
+        for allowed in [max(max_edits, len(a) // 20, len(b) // 20)]
+        if abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
     ]
     keepers = smallest_reachable(first.values(), links)
     for doc_id, text in rows:
@@ -76,6 +84,39 @@ def test_long_lists_in_tiles_find_what_all_pairs_find(spark, monkeypatch, either
     assert_equal_to_all_pairs(spark, max_edits=2)
 
 
+@pytest.mark.parametrize("anchor_chars", [2, edit_distance.ANCHOR_CHARS])
+def test_a_band_per_row_agrees_with_levenshtein(spark, monkeypatch, anchor_chars):
+    monkeypatch.setattr(edit_distance, "ANCHOR_CHARS", anchor_chars)
+    random = Random(1)
+    pairs = []
+    for letters in ["ab", LETTERS] * 300:
+        text = "".join(random.choices(letters, k=random.randrange(70)))
+        other = edited(random, text, random.randrange(12), letters)
+        pairs.append((text, other, random.randrange(9)))
+    table = small_table(spark, pairs, "a string, b string, edits int")
+    for a, b, edits, found in table.select("*", is_within(*map(F.col, table.columns))).collect():
+        assert found == (levenshtein(a, b) <= edits), (a, b, edits)
+
+
+def test_long_lines_go_up_to_one_edit_in_twenty_characters(spark):
+    # The lines and their corrupted copies are made up for the test.
+    random = Random(2)
+    words = made_up_words(random, 70)
+    cases = [(" ".join(words), " ".join([*words[:30], "different", *words[31:]]), 1)]
+    for length in [*range(40, 420, 3), 1_000, 2_500]:
+        for kind, excess in product(("replace", "insert", "delete"), (0, 1)):
+            line = random.choices(LETTERS, k=length)
+            edits = length // 20 + excess
+            spread = [n * length // edits for n in range(edits)]
+            places = random.choice([spread, range(edits), random.sample(range(length), edits)])
+            mark = "#" if kind == "replace" else ""
+            pair = "".join(line), "".join(mark if n in places else c for n, c in enumerate(line))
+            cases.append((*(pair[::-1] if kind == "insert" else pair), 1 - excess))
+    rows = [(n, f"{first}\n{second}") for n, (first, second, _) in enumerate(cases)]
+    found = remove_repeated_lines(documents_of(spark, rows))
+    assert rows_of(found, "doc_id", "n_removed") == in_order(enumerate(n for *_, n in cases))
+
+
 def test_awkward_rows(spark):
     long_line = "".join(Random(0).choices(LETTERS, k=200_000))
     rows = [
