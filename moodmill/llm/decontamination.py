@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodmill.llm.words import mix, overlap, shingle_sets, text_chunks
+from moodmill.llm.words import mix, overlap, shingle_sets, split_words, text_chunks
 from moodmill.operators.joins import broadcast_if_small
 from moodmill.storage.staging import store
 
@@ -73,7 +73,7 @@ class _Partition:
 
 
 class _Index:
-    """One block of the benchmark."""
+    """The items of one block of the benchmark that share a shingle width."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float, miss: float) -> None:
         self.threshold = threshold
@@ -105,11 +105,22 @@ class _Index:
                         yield self.item_ids[item], containment
 
 
-def _search(documents: DataFrame, index: _Index, width: int) -> DataFrame:
+def _by_width(items: pa.Table, shingle_words: int) -> dict[int, pa.Table]:
+    """The items that have words, by the width of their shingles. A short item is one shingle."""
+    widths = np.minimum(split_words(items["text"].combine_chunks()).lengths, shingle_words)
+    return {width: items.filter(widths == width) for width in np.unique(widths).tolist() if width}
+
+
+def _search(documents: DataFrame, indexes: dict[int, _Index]) -> DataFrame:
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            rows = zip(chunk["doc_id"].to_pylist(), shingle_sets(chunk["text"], width))
-            found = [(doc_id, *match) for doc_id, own in rows for match in index.search(own)]
+            doc_ids = chunk["doc_id"].to_pylist()
+            found = [
+                (doc_id, *match)
+                for width, index in indexes.items()
+                for doc_id, own in zip(doc_ids, shingle_sets(chunk["text"], width))
+                for match in index.search(own)
+            ]
             if found:
                 yield pa.record_batch(list(zip(*found)), schema=MATCH_SCHEMA)
 
@@ -128,9 +139,9 @@ def find_contained_items(
     `benchmark` has `item_id` and `text`. No match is below `threshold`, and one that reaches it is
     overlooked with `miss_probability` at most. Texts of any length are searched whole.
 
-    Null and wordless texts match nothing. An item of fewer than `shingle_words` words matches only
-    a document of just those words. Null ids are passed on, and a repeated document repeats its
-    matches.
+    Null and wordless texts match nothing. An item of fewer than `shingle_words` words matches every
+    document that has those words in a row. Null ids are passed on, and a repeated document repeats
+    its matches.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
@@ -141,8 +152,11 @@ def find_contained_items(
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = _Index(own, shingle_words, threshold, miss_probability)
-        return store(_search(documents, index, shingle_words), "contained-items")
+        indexes = {
+            width: _Index(alike, width, threshold, miss_probability)
+            for width, alike in _by_width(own, shingle_words).items()
+        }
+        return store(_search(documents, indexes), "contained-items")
 
     return reduce(DataFrame.union, map(search, range(blocks)))
 

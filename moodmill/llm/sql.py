@@ -19,6 +19,13 @@ def _shingles(table: str, key: str, width: int) -> str:
     """
 
 
+def _phrases(table: str, key: str) -> str:
+    return f"""
+    SELECT {key}, ' ' || array_to_string(words, ' ') || ' ' AS phrase
+    FROM (SELECT {key}, {_WORDS} AS words FROM {table})
+    """
+
+
 WARC_ROUND_TRIP = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload,
@@ -76,6 +83,11 @@ WITH matches AS (
     JOIN ({_shingles("benchmark", "item_id", 5)}) item USING (shingle)
     GROUP BY doc_id, item_id, item.size
     HAVING share >= 0.8
+    UNION
+    SELECT doc_id, item_id, 1
+    FROM ({_phrases("documents", "doc_id")}) document
+    JOIN ({_phrases("benchmark", "item_id")} WHERE len(words) BETWEEN 1 AND 4) item
+        ON contains(document.phrase, item.phrase)
 )
 SELECT doc_id, count(share) > 0 AS contaminated, coalesce(max(share), 0) AS containment,
     coalesce(list(item_id ORDER BY item_id) FILTER (share IS NOT NULL), []) AS item_ids

@@ -1,8 +1,9 @@
 from random import Random
 
+import duckdb
 import pytest
 
-from moodmill.llm import decontamination
+from moodmill.llm import decontamination, sql
 from moodmill.llm.decontamination import find_contained_items, flag_contaminated
 from tests.llm.corpora import documents_of, in_order, made_up_words, rows_of, shingles_of
 
@@ -38,6 +39,26 @@ def test_matches_are_those_of_all_pairs(spark, monkeypatch, threshold, block_byt
     assert len(expected) > 50
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    # The items and documents are made up for the test.
+    items = [(1, "rye"), (2, "oak wheel"), (3, "a b c"), (4, "p q r s"), (5, "v w x y z")]
+    rows = [
+        (1, "they ground RYE under the oak\nwheel all day"),
+        (2, "a b c then v w x y z then p q r s"),
+        (3, "ryegrass by the wheel oak and a b d c and p q r"),
+        (4, "oak"),
+    ]
+    expected = [(1, True, 1.0, [1, 2]), (2, True, 1.0, [3, 4, 5])]
+    expected += [(doc_id, False, 0.0, []) for doc_id in (3, 4)]
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, items)
+    matches = find_contained_items(documents, benchmark)
+    assert rows_of(flag_contaminated(documents, matches)) == expected
+    with duckdb.connect() as tables:
+        tables.register("documents", documents.select("doc_id", "text").toArrow())
+        tables.register("benchmark", benchmark.select("item_id", "text").toArrow())
+        assert sorted(tables.sql(sql.CONTAMINATION_REPORT).fetchall()) == expected
+
+
 def test_awkward_rows(spark):
     question = "what is the sum of two and three"
     items = [(1, question), (1, question), (2, question), (3, None), (4, " "), (None, "too short")]
@@ -54,9 +75,9 @@ def test_awkward_rows(spark):
     matches = find_contained_items(documents, benchmark_of(spark, items))
     assert rows_of(flag_contaminated(documents, matches)) == in_order(
         [
-            *[(doc_id, False, 0.0, []) for doc_id in (1, 2, 4)],
+            *[(doc_id, False, 0.0, []) for doc_id in (1, 2)],
             *[(doc_id, True, 1.0, [1, 2]) for doc_id in (3, 3, None)],
-            (5, True, 1.0, [None]),
+            *[(doc_id, True, 1.0, [None]) for doc_id in (4, 5)],
         ]
     )
 
