@@ -47,6 +47,9 @@ MIN_ARTICLE_SHARE = 1 / 3
 # What looks like furniture wraps the article if it has that share, a headline, and this length.
 MIN_WRAPPER_CHARS = 150
 
+# A window with this much text outside links is prose, however full another window is.
+SURGE_CHARS = 150
+
 # A comment, a declaration, an element with raw content, or a tag. Each also ends with the input.
 MARKUP = re.compile(
     r"""<(?:
@@ -253,10 +256,10 @@ def dense_stretches(weights: Sequence[int], window: int, surge: float) -> Iterat
     """The stretches of lines from one dive to the next in which the window's sum surges.
 
     A dive is a window without text. A surge is a window with `surge` times the text of the page's
-    fullest one.
+    fullest one, or with `SURGE_CHARS`.
     """
     sums = [sum(weights[first : first + window]) for first in range(len(weights) + 1)]
-    level = max(surge * max(sums), 1)
+    level = max(min(surge * max(sums), SURGE_CHARS), 1)
     start, has_surged = 0, False
     for first, total in enumerate(sums):
         has_surged |= total >= level

@@ -23,6 +23,13 @@ def test_a_stretch_runs_from_dive_to_dive_and_needs_a_surge():
     assert [*dense_stretches(weights, window=3, surge=0.35)] == [range(4, 10), range(17, 18)]
 
 
+def test_a_very_long_paragraph_does_not_displace_ordinary_sections():
+    long = " ".join([FIRST] * 12)
+    section = f"<div><p>{FIRST}</p><p>{SECOND}</p></div>"
+    page = f"<div>Sign in</div>{section}<div><p>{long}</p><p>Yes.</p></div>{section}<div>© Us</div>"
+    assert extract_main_text(page) == "\n\n".join([FIRST, SECOND, long, "Yes.", FIRST, SECOND])
+
+
 @pytest.mark.parametrize(
     "page",
     [
