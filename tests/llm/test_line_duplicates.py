@@ -1,12 +1,15 @@
+from collections import Counter
 from itertools import combinations, product
 from random import Random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from moodmill.llm import edit_distance, line_duplicates
 from moodmill.llm.edit_distance import banded_distance, is_within, may_be_within, parity_signature
 from moodmill.llm.line_duplicates import remove_repeated_lines
+from moodmill.storage.staging import workspace
 from moodmill.storage.tables import small_table
 from tests.llm.corpora import (
     documents_of,
@@ -117,6 +120,44 @@ def test_long_lines_go_up_to_one_edit_in_twenty_characters(spark):
     assert rows_of(found, "doc_id", "n_removed") == in_order(enumerate(n for *_, n in cases))
 
 
+def test_lines_that_share_only_a_phrase_are_not_compared(spark):
+    # The lines are made up for the test.
+    random = Random(3)
+    lines = ["as was said before: " + "".join(random.choices(LETTERS, k=380)) for _ in range(200)]
+    lines.append(edited(random, lines[0], 15))
+    rows = [(number, line, len(line)) for number, line in enumerate(lines)]
+    distinct = small_table(spark, rows, "number long, line string, length int")
+    with workspace(spark, "phrases") as work:
+        postings = line_duplicates._postings(distinct, line_duplicates._Threshold(2, 32, 5), work)
+        assert {row.number for row in postings.collect()} == {0, 200}
+
+
+def test_no_placing_of_the_edits_hides_a_line_in_narrow_sharded_zones(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    monkeypatch.setattr(line_duplicates, "PARTITION_SEGMENTS", 4_000)
+    monkeypatch.setattr(line_duplicates, "MAX_HASHED_SEGMENTS", 2_000)
+    random, lines = Random(4), []
+    for length in (36, 46, 62, 78, 126) * 2_000:
+        line = "".join(chr(0x4E00 + code) for code in random.choices(range(2_000), k=length))
+        lines += [line, edited(random, line, max(2, length // 20))]
+    rows = [(number, line, len(line)) for number, line in enumerate(lines)]
+    distinct = small_table(spark, rows, "number long, line string, length int")
+    with workspace(spark, "placings") as work:
+        distinct = work.store(distinct, "lines")
+        postings = line_duplicates._postings(distinct, line_duplicates._Threshold(2, 32, 5), work)
+        assert postings.select("number").distinct().count() == len(lines)
+
+
+@pytest.mark.parametrize("lines", [10, 10**6, 10**8])
+def test_no_partition_hashes_more_segments_as_the_lines_grow(lines):
+    loads = Counter()
+    layouts = [Row(layout=400, segments=24, lines=lines), Row(layout=450, segments=27, lines=lines)]
+    for part, _, zone, last, _, shards in line_duplicates._zones(layouts, False, 8):
+        loads[part] += (last - zone + 1) * lines // shards
+    assert loads.total() == (12 + 14) * lines
+    assert max(loads.values()) <= line_duplicates.MAX_HASHED_SEGMENTS
+
+
 def test_awkward_rows(spark):
     long_line = "".join(Random(0).choices(LETTERS, k=200_000))
     rows = [
