@@ -18,6 +18,9 @@ from moodmill.operators.blocks import Block
 # Every post touches the intercept but only a few buckets, so it learns at a fraction of the rate.
 INTERCEPT_RATE = 0.01
 
+# A cell's terms take a number per hyperplane, so they are prepared for only so many turns ahead.
+TURNS_AT_ONCE = 128
+
 
 class Rule(ABC):
     """How a hyperplane moves towards a post: by `response` times `gains` times y * x."""
@@ -114,20 +117,30 @@ def run_shards(
     used, copies = np.unique(columns * len(sizes) + block.shards[owners], return_inverse=True)
     copy_columns, copy_shards = np.divmod(used, len(sizes))
     first = np.vstack([weights, intercepts])[copy_columns]
-    unscaled, values = first.copy(), block.values[:, None]
-    reads = per_cell(values * (signs * scales[turns])[block.owners], signs)
-    pushes = signs * gains
-    writes = per_cell(values * (pushes / scales[turns + 1])[block.owners], INTERCEPT_RATE * pushes)
+    unscaled, values = first.copy(), per_cell(block.values, 1)[:, None]
+    starts = block.offsets + np.arange(len(block) + 1)
+
+    def terms_by_turn() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What each cell's weight adds to its row's agreement, and what a step adds to it."""
+        for turn in range(0, len(bounds) - 1, TURNS_AT_ONCE):
+            cuts = bounds[turn : turn + TURNS_AT_ONCE + 1]
+            rows, cells = slice(cuts[0], cuts[-1]), slice(starts[cuts[0]], starts[cuts[-1]])
+            pushes, own = signs[rows] * gains[rows], owners[cells] - rows.start
+            reads = values[cells] * (signs[rows] * scales[turns[rows]])[own]
+            writes = values[cells] * (pushes / scales[turns[rows] + 1])[own]
+            heads = starts[rows] - cells.start
+            reads[heads], writes[heads] = signs[rows], INTERCEPT_RATE * pushes
+            yield from ((reads[one], writes[one]) for one in _slices(starts[cuts] - cells.start))
 
     # Cells and rows, counted from the start of their turn.
-    starts = block.offsets + np.arange(len(block) + 1)
     own_starts, own_rows = starts[:-1] - starts[bounds[turns]], owners - bounds[turns[owners]]
-    for rows, cells in zip(_slices(bounds), _slices(starts[bounds])):
+    each_turn = zip(_slices(bounds), _slices(starts[bounds]), terms_by_turn())
+    for rows, cells, (reads, writes) in each_turn:
         touched = unscaled.take(copies[cells], axis=0)
-        steps = np.add.reduceat(touched * reads[cells], own_starts[rows])
+        steps = np.add.reduceat(touched * reads, own_starts[rows])
         for plane, rule in enumerate(rules):
             steps[:, plane] = rule.response(steps[:, plane])
-        unscaled[copies[cells]] = touched + steps.take(own_rows[cells], axis=0) * writes[cells]
+        unscaled[copies[cells]] = touched + steps.take(own_rows[cells], axis=0) * writes
 
     moved = (unscaled - first) * sizes[copy_shards, None]
     added = moved * scales[sizes][copy_shards]

@@ -2,6 +2,7 @@
 
 import contextlib
 import math
+import tracemalloc
 from pathlib import Path
 
 import duckdb
@@ -97,3 +98,13 @@ def weights_of(*slots):
             for slot in slots
         ]
     )
+
+
+def peak_bytes(work):
+    """The most memory that Python and NumPy held at once for `work()`."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -9,13 +9,13 @@ from pytest import approx
 
 from moodmill.functions.draws import random_long
 from moodmill.models import NB, PA, SGD, Model, ModelKey, classifier_keys
-from moodmill.operators import bayes, blocks, features, online, rebatching, scoring, svm
+from moodmill.operators import bayes, blocks, features, online, rebatching, rules, scoring, svm
 from moodmill.settings import SHARD_ROWS
 from moodmill.sources import tables
 from moodmill.storage.tables import small_table
 from tests import bruteforce as brute
 from tests import odd_tables
-from tests.helpers import as_dict, posts_of, session_settings, tuples
+from tests.helpers import as_dict, peak_bytes, posts_of, session_settings, tuples
 
 BLANKS = [Model.blank(key) for key in classifier_keys()]
 
@@ -183,3 +183,13 @@ def test_recut_batches_are_scored_across_segments(spark, monkeypatch):
             expected.append((size, step, model.n_correct(posts[first : first + size])))
     found = rebatching.batch_size_sweep(table, (), (1, 4, 6))
     assert tuples(found, "batch_size", "step", "n_correct") == expected
+
+
+def test_learning_a_block_holds_no_number_per_cell_and_hyperplane():
+    n_rows, row_cells, n_planes = 8_000, 50, 24
+    rows, cells = np.arange(n_rows), np.arange(n_rows * row_cells)
+    offsets, values = np.arange(n_rows + 1) * row_cells, np.full(len(cells), 0.1)
+    block = blocks.Block(0, rows % 2 * 4, rows % 2, offsets, cells % 100, values, np.arange(100))
+    planes = [rules.PassiveAggressive(0.1)] * n_planes, np.full(n_planes, 4)
+    blank = np.zeros((100, n_planes)), np.zeros(n_planes)
+    assert peak_bytes(lambda: rules.run_shards(block, *planes, *blank)) < values.nbytes * n_planes
