@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.models import COUNT, Model, ModelKey, Weights
 from moodmill.operators import scoring, seeding
-from moodmill.operators.blocks import Block, VectorBlocks, packed
+from moodmill.operators.blocks import Block, VectorBlocks, packed, scored
 from moodmill.settings import TIE
 
 # Tally of the posts that entered each cluster.
@@ -117,7 +117,7 @@ def describe_members(
 ) -> DataFrame:
     """Per clustering and post: `k`, `row_id`, `cluster`, and `sq_distance` to the cluster's mean.
 
-    All clusterings are applied in one projection of `vectors`, whose `kept` columns follow.
+    All clusterings are applied in one scan of `vectors`, whose `kept` columns follow.
     """
     if not clusterings:
         nothing = vectors.limit(0)
@@ -130,8 +130,9 @@ def describe_members(
         )
         for clustering, first in zip(clusterings, firsts)
     ]
+    posts = vectors.select("row_id", *kept, "vector")
     return (
-        scoring.with_distances(vectors, _centres_and_means(clusterings))
+        scoring.with_distances(posts, _centres_and_means(clusterings), scored)
         .select("row_id", *kept, F.inline(F.array(*per_clustering)))
         .withColumn("cluster", scoring.nearest("to_centres", max(c.k for c in clusterings)))
         .withColumns({"k": F.size("to_means"), "sq_distance": F.get("to_means", "cluster")})

@@ -5,10 +5,10 @@ import pytest
 from pytest import approx
 
 from moodmill.models import Model, cluster_key
-from moodmill.operators import kmeans, seeding
+from moodmill.operators import kmeans, scoring, seeding
 from moodmill.operators.blocks import packed
 from tests.bruteforce import vector
-from tests.helpers import as_dict, tuples, vectors_of, weights_of
+from tests.helpers import as_dict, assert_same_rows, plan_of, tuples, vectors_of, weights_of
 
 (CAT,), (DOG,) = vector("cat"), vector("dog")
 
@@ -70,3 +70,11 @@ def test_a_cluster_that_runs_empty_is_restarted(spark, monkeypatch):
     monkeypatch.setattr(seeding, "draw_starts", equal_starts_once)
     (clustering,) = kmeans.settle(vectors, (3,))
     assert np.sort(clustering.sizes).tolist() == [1, 1, 2]
+
+
+def test_members_are_measured_against_all_centres_in_one_step(spark):
+    vectors = vectors_of(spark, ["cat", "cat dog dog", "", "fish"]).localCheckpoint()
+    centres = weights_of({CAT: 1.0}, {DOG: 0.9}, {CAT: 0.2, DOG: 0.2})
+    members = kmeans.describe_members(vectors, [kmeans.Clustering.starting_at(centres)]).drop("k")
+    assert "UDF" not in plan_of(members)
+    assert_same_rows(members, scoring.assign_clusters(vectors, centres).select(members.columns))
