@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import finite_or_null
 from moodmill.functions.vectors import cells, coordinate_sum
-from moodmill.models import COUNT, Model, Weights, class_scores
-from moodmill.operators import scoring
+from moodmill.models import COUNT, LinearScore, Model, Weights, class_scores
+from moodmill.operators import blocks, scoring
 from moodmill.operators.features import n_buckets
 from moodmill.operators.ranking import preceding, sum_over
 from moodmill.settings import LABELS, NB_SMOOTHING
+from moodmill.storage.reuse import cached
 
 TOTAL = -2
 MASSES = tuple(f"mass_{label}" for label in LABELS)
@@ -131,7 +132,8 @@ def predict_from_other_folds(
 ) -> DataFrame:
     """Predict each labelled post, once per named `alpha`, with the model of the other folds.
 
-    `vectors` is read twice and is worth caching.
+    The models have a row per fold and bucket, however many posts there are, so they are sent to the
+    posts, whose cells are never shuffled. `vectors` is read twice and is worth caching.
     """
     folded = vectors.withColumn("fold", F.pmod("row_id", n_folds).cast("int"))
     all_folds = Window.partitionBy("feature")
@@ -141,11 +143,29 @@ def predict_from_other_folds(
         .withColumns({name: log_odds(n_buckets(vectors), alpha) for name, alpha in alphas.items()})
         .drop(*MASSES)
     )
-    trials = evidence(folded, "row_id", "fold")
-    margins = scoring.join_dot_products(trials, weights, list(alphas), on=["fold"])
+    with cached(weights):
+        tables = (weights.where(F.col("fold") == fold).drop("fold") for fold in range(n_folds))
+        scores = {
+            f"margin_{fold}_{slot}": _margin_score(odds.slots(slot))
+            for fold, odds in enumerate(map(scoring.collect_weights, tables))
+            for slot in range(len(alphas))
+        }
+
+    def margin(slot: int) -> Column:
+        by_fold = F.array(*(f"margin_{fold}_{slot}" for fold in range(n_folds)))
+        return F.coalesce(F.sum(F.get(by_fold, "fold")), F.lit(0.0))
+
+    post = ["row_id", "fold", "label"]
+    posts = blocks.scored(folded.select(*post, "vector"), scores).groupBy(*post)
+    margins = posts.agg(*(margin(slot).alias(name) for slot, name in enumerate(alphas)))
     return scoring.stack_margins(margins, list(alphas), "alpha")
 
 
+def _margin_score(odds: Weights) -> LinearScore:
+    """The margin under the `log_odds` of all features."""
+    return LinearScore(odds.without_tallies(), odds.tally(COUNT).item(), odds.tally(TOTAL).item())
+
+
 def predict_per_variant(
     masses: DataFrame, trials: DataFrame, variant: str, buckets: int | Column
 ) -> DataFrame:

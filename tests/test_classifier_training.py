@@ -15,7 +15,7 @@ from moodmill.sources import tables
 from moodmill.storage.tables import small_table
 from tests import bruteforce as brute
 from tests import odd_tables
-from tests.helpers import as_dict, peak_bytes, posts_of, session_settings, tuples
+from tests.helpers import as_dict, peak_bytes, plan_of, posts_of, session_settings, tuples
 
 BLANKS = [Model.blank(key) for key in classifier_keys()]
 
@@ -193,3 +193,14 @@ def test_learning_a_block_holds_no_number_per_cell_and_hyperplane():
     planes = [rules.PassiveAggressive(0.1)] * n_planes, np.full(n_planes, 4)
     blank = np.zeros((100, n_planes)), np.zeros(n_planes)
     assert peak_bytes(lambda: rules.run_shards(block, *planes, *blank)) < values.nbytes * n_planes
+
+
+def test_other_folds_predict_without_joining_the_cells_of_the_posts(spark):
+    vectors = features.vectorize(batches_of(spark, 40), ())
+    found = bayes.predict_from_other_folds(vectors, 2, {"0.1": 0.1})
+    assert "Join" not in plan_of(found)
+    blank = Model.blank(ModelKey(NB), setting=0.1)
+    model = bayes.partial_fit(blank, vectors.where("row_id % 2 = 1"))
+    expected = bayes.predict(model, vectors.where("row_id % 2 = 0"))
+    margins = dict(tuples(found.where("fold = 0"), "row_id", "margin"))
+    assert margins == approx(dict(tuples(expected, "row_id", "margin")))
