@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from moodmill.models import Model, cluster_key
+from moodmill.models import Model, Weights, cluster_key
 from moodmill.operators import kmeans, scoring, seeding
 from moodmill.operators.blocks import packed
 from tests.bruteforce import vector
@@ -78,3 +78,17 @@ def test_members_are_measured_against_all_centres_in_one_step(spark):
     members = kmeans.describe_members(vectors, [kmeans.Clustering.starting_at(centres)]).drop("k")
     assert "UDF" not in plan_of(members)
     assert_same_rows(members, scoring.assign_clusters(vectors, centres).select(members.columns))
+
+
+def test_a_pass_has_no_more_sums_to_merge_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with packed(vectors_of(spark, ["cat"] * 10 * cores).repartition(3 * cores)) as blocks:
+        assert blocks.table.rdd.getNumPartitions() <= cores
+
+
+def test_centres_that_fill_every_bucket_are_not_joined_to_the_posts(spark):
+    full = (Weights(np.arange(2**18), np.full((2**18, k), 2.0**-9)) for k in (2, 4, 8))
+    clusterings = list(map(kmeans.Clustering.starting_at, full))
+    members = kmeans.describe_members(vectors_of(spark, ["cat"]), clusterings)
+    assert "Join" not in plan_of(members)
+    assert tuples(members) == [(k, 0, 0, approx(2 - 2.0**-8)) for k in (2, 4, 8)]
