@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from moodmill.llm import edit_distance, line_duplicates
 from moodmill.llm.edit_distance import banded_distance, is_within, may_be_within, parity_signature
 from moodmill.llm.line_duplicates import remove_repeated_lines
-from moodmill.storage.staging import workspace
+from moodmill.storage.staging import Workspace, workspace
 from moodmill.storage.tables import small_table
+from tests.helpers import plan_of
 from tests.llm.corpora import (
     documents_of,
     in_order,
@@ -148,6 +149,25 @@ def test_no_placing_of_the_edits_hides_a_line_in_narrow_sharded_zones(spark, mon
         assert postings.select("number").distinct().count() == len(lines)
 
 
+def test_segments_and_probes_share_one_shuffle_of_the_text(spark, monkeypatch):
+    store, shuffles = Workspace.store, []
+
+    def watched(work, frame, purpose):
+        if purpose == "hits":
+            frame.collect()
+            steps = plan_of(frame).partition("== Initial Plan ==")[0].splitlines()
+            shuffles.append(sum("REPARTITION_BY_NUM" in s and "Reused" not in s for s in steps))
+        return store(work, frame, purpose)
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    rows = [(n, "".join(Random(n).choices(LETTERS, k=400)), 400) for n in range(20)]
+    distinct = small_table(spark, rows, "number long, line string, length int")
+    with workspace(spark, "shuffles") as work:
+        distinct = work.store(distinct, "lines")
+        line_duplicates._postings(distinct, line_duplicates._Threshold(2, 32, 5), work)
+    assert set(shuffles) == {1}
+
+
 @pytest.mark.parametrize("lines", [10, 10**6, 10**8])
 def test_no_partition_hashes_more_segments_as_the_lines_grow(lines):
     loads = Counter()
