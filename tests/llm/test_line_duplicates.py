@@ -102,6 +102,12 @@ def test_a_band_per_row_agrees_with_levenshtein(spark, monkeypatch, anchor_chars
         assert found == (levenshtein(a, b) <= edits), (a, b, edits)
 
 
+@pytest.mark.parametrize("anchor_chars", [2, edit_distance.ANCHOR_CHARS])
+def test_the_shortcuts_for_long_lines_agree_with_levenshtein(spark, monkeypatch, anchor_chars):
+    monkeypatch.setattr(edit_distance, "DIRECT_CHARS", 0)
+    test_a_band_per_row_agrees_with_levenshtein(spark, monkeypatch, anchor_chars)
+
+
 def test_long_lines_go_up_to_one_edit_in_twenty_characters(spark):
     # The lines and their corrupted copies are made up for the test.
     random = Random(2)
@@ -133,6 +139,40 @@ def test_lines_that_share_only_a_phrase_are_not_compared(spark):
         assert {row.number for row in postings.collect()} == {0, 200}
 
 
+def test_each_near_copy_is_verified_once_and_no_chance_meeting_is(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    store, verified = Workspace.store, []
+
+    def watched(work, frame, purpose):
+        table = store(work, frame, purpose)
+        verified.append(table.count() if purpose == "candidates" else 0)
+        return table
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    original, *others = ("".join(Random(n).choices(LETTERS, k=400)) for n in range(21))
+    copies = [f"{original[:at]}#{original[at + 1 :]}" for at in range(3, 160, 16)]
+    unrelated = [f"{line[:72]}as it has been said, too{line[96:]}" for line in others]
+    rows = list(enumerate([original, *copies, *unrelated]))
+    found = remove_repeated_lines(documents_of(spark, rows)).where("n_removed > 0")
+    assert rows_of(found, "doc_id") == in_order((n + 1,) for n in range(len(copies)))
+    assert sum(verified) == len(copies)
+
+
+def test_any_two_intact_segments_link_a_pair(spark):
+    # The lines and their corrupted copies are made up for the test.
+    random, texts = Random(5), []
+    for _, _, length, segments, width in line_duplicates._Threshold(2, 32, 5).layouts(200):
+        starts = [n * width for n in range((segments + 1) // 2)]
+        starts += [length - (n + 1) * width for n in range(segments // 2)]
+        for broken, mark in product(combinations(starts, segments - 2), ("#", "")):
+            line = [chr(0x4E00 + code) for code in random.choices(range(2_000), k=length)]
+            places = {start + random.randrange(width) for start in broken}
+            copy = [mark if n in places else character for n, character in enumerate(line)]
+            texts.append("".join([*line, "\n", *copy]))
+    found = remove_repeated_lines(documents_of(spark, list(enumerate(texts))))
+    assert rows_of(found, "n_removed") == [(1,)] * len(texts)
+
+
 def test_no_placing_of_the_edits_hides_a_line_in_narrow_sharded_zones(spark, monkeypatch):
     # The lines and their corrupted copies are made up for the test.
     monkeypatch.setattr(line_duplicates, "PARTITION_SEGMENTS", 4_000)
