@@ -200,7 +200,8 @@ def test_segments_and_probes_share_one_shuffle_of_the_text(spark, monkeypatch):
         return store(work, frame, purpose)
 
     monkeypatch.setattr(Workspace, "store", watched)
-    rows = [(n, "".join(Random(n).choices(LETTERS, k=400)), 400) for n in range(20)]
+    # Lines have to meet, or Spark replaces the plan by an empty table.
+    rows = [(n, "".join(Random(n // 2).choices(LETTERS, k=400)), 400) for n in range(20)]
     distinct = small_table(spark, rows, "number long, line string, length int")
     with workspace(spark, "shuffles") as work:
         distinct = work.store(distinct, "lines")
