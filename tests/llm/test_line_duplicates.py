@@ -251,3 +251,51 @@ def test_awkward_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents_of(spark, [])).count() == 0
+
+
+def variants(random, words, count, most_changes):
+    """Copies of a line with some words replaced, all made up for the test."""
+    for _ in range(count):
+        changed = random.sample(range(len(words)), random.randint(1, most_changes))
+        yield " ".join(
+            "".join(random.choices("stuvwxyz", k=random.randint(1, 4))) if n in changed else word
+            for n, word in enumerate(words)
+        )
+
+
+def short_words(random, count):
+    return ["".join(random.choices("abcdefghé😀", k=random.randint(2, 4))) for _ in range(count)]
+
+
+def test_the_variants_of_one_line_fill_no_lists_and_no_table_of_pairs(spark, monkeypatch):
+    store, sizes = Workspace.store, Counter()
+
+    def watched(work, frame, purpose):
+        table = store(work, frame, purpose)
+        sizes[purpose] += table.count() if purpose in ("entries", "candidates") else 0
+        return table
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    random = Random(6)
+    rows = list(enumerate(variants(random, short_words(random, 60), 200, 6)))
+    found = remove_repeated_lines(documents_of(spark, rows))
+    assert 0 < found.where("n_removed > 0").count() < len(rows) - 20
+    assert sizes["entries"] == 0
+    assert sizes["candidates"] <= 2 * len(rows)
+
+
+def test_families_and_their_outsiders_find_what_all_pairs_find(
+    spark, monkeypatch, either_join_plan
+):
+    # So strict a likeness leaves many variants outside, where the search has to find them.
+    monkeypatch.setattr("moodmill.llm.line_families.MIN_LIKENESS", 0.87)
+    monkeypatch.setattr(line_duplicates, "SHORT_LIST", 8)
+    monkeypatch.setattr(line_duplicates, "FAMILY_TILE_LINES", 5)
+    random = Random(7)
+    lines = [line for n in (14, 20, 28) for line in variants(random, short_words(random, n), 32, 3)]
+    lines += [edited(random, line, 3) for line in lines[::4]]
+    rows = list(enumerate(lines))
+    found = remove_repeated_lines(documents_of(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text, [*map(tuple, row.removed)]) for row in found) == sorted(
+        by_all_pairs(rows, 2, 32)
+    )
