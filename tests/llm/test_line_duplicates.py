@@ -299,3 +299,20 @@ def test_families_and_their_outsiders_find_what_all_pairs_find(
     assert sorted((row.doc_id, row.text, [*map(tuple, row.removed)]) for row in found) == sorted(
         by_all_pairs(rows, 2, 32)
     )
+
+
+def test_unrelated_long_lines_are_ruled_out_without_a_distance(spark, monkeypatch):
+    def refused(a, b, edits):
+        return F.raise_error(F.format_string("compared with a band of %d", edits)).cast("int")
+
+    monkeypatch.setattr(edit_distance, "_capped_distance", refused)
+    # The lines are made up for the test: the same words in another order, and two without spaces.
+    random = Random(8)
+    words = made_up_words(random, 2_000)
+    pairs = [
+        (" ".join(words), " ".join(random.sample(words, len(words)))),
+        tuple("".join(random.choices("abcdefghé😀", k=9_000)) for _ in "ab"),
+    ]
+    a, b = F.col("a"), F.col("b")
+    is_link = is_within(a, b, (F.length(a) / 20).cast("int"))
+    assert small_table(spark, pairs, "a string, b string").where(is_link).isEmpty()
