@@ -10,7 +10,7 @@ from moodmill.llm import packets
 from moodmill.llm.components import connected_components
 from moodmill.llm.tiles import straggler_tiles
 from moodmill.llm.words import shingle_sets, text_chunks
-from moodmill.storage.staging import workspace
+from moodmill.storage.staging import TINY_BYTES, workspace
 from moodmill.storage.tables import small_table
 from tests.llm.corpora import rows_of, shingles_of, smallest_reachable
 
@@ -70,3 +70,13 @@ def test_every_straggler_meets_every_member_in_one_tile(spark):
             *product(range(100, 120), range(120))
         ]
         assert straggler_tiles(members.where("member < 100"), 8, work) is None
+
+
+def test_only_tiny_tables_are_read_as_one_partition(spark):
+    def noise(rows):
+        return spark.range(rows, numPartitions=4).selectExpr("xxhash64(id) AS value")
+
+    with workspace(spark, "test", TINY_BYTES) as work:
+        tiny, large = (work.store(noise(rows), "noise") for rows in (100, TINY_BYTES // 4))
+        assert tiny.selectExpr("spark_partition_id()").distinct().count() == 1
+        assert large.selectExpr("spark_partition_id()").distinct().count() > 1
