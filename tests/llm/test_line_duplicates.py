@@ -316,3 +316,40 @@ def test_unrelated_long_lines_are_ruled_out_without_a_distance(spark, monkeypatc
     a, b = F.col("a"), F.col("b")
     is_link = is_within(a, b, (F.length(a) / 20).cast("int"))
     assert small_table(spark, pairs, "a string, b string").where(is_link).isEmpty()
+
+
+def test_recurring_phrases_do_not_force_long_lines_to_be_compared_whole(spark, monkeypatch):
+    distance = edit_distance._capped_distance
+
+    def of_pieces(a, b, edits):
+        refusal = F.raise_error(F.format_string("compared %d characters", F.length(a)))
+        return F.when(F.length(a) < 3_000, distance(a, b, edits)).otherwise(refusal)
+
+    monkeypatch.setattr(edit_distance, "_capped_distance", of_pieces)
+    # The line and its corrupted copy are made up for the test.
+    random = Random(9)
+    line = "".join(f"{' '.join(short_words(random, 25))}. " * 4 for _ in range(30))
+    pair = small_table(spark, [(line, edited(random, line, 40), 600)], "a string, b string, n int")
+    assert pair.select(is_within(*map(F.col, pair.columns))).first()[0]
+
+
+def test_measuring_a_family_rules_out_most_distant_pairs_and_no_link(spark):
+    # The lines and their corrupted copies are made up for the test.
+    random, threshold = Random(10), line_duplicates._Threshold(2, 32, 5)
+    original = "".join(random.choices(LETTERS, k=100))
+    lines = [edited(random, original, edits) for edits in [*range(12), 20, 40] * 4]
+    lines += [edited(random, line, 5) for line in lines[::3]]
+    members = small_table(
+        spark,
+        [(-1, n, n, 0, 1.0, 1 + (n == 0), line, len(line)) for n, line in enumerate(lines)],
+        "group long, member long, label long, head long, likeness double, copies long, "
+        "line string, length int",
+    )
+    allowed = threshold.edits(F.greatest("x.length", "y.length"))
+    with workspace(spark, "radii") as work:
+        members = work.store(line_duplicates._measured(members, threshold, work), "members")
+        pairs = members.alias("x").join(members.alias("y"), "group").where("x.member < y.member")
+        pairs = pairs.select("x.line", "y.line", allowed, line_duplicates._is_ruled_out(allowed))
+        verdicts = Counter((levenshtein(a, b) > n, is_out) for a, b, n, is_out in pairs.collect())
+    assert verdicts[False, False] > 0 == verdicts[False, True]
+    assert verdicts[True, True] > verdicts[True, False]
