cleaning_ablation: keep the models side by side, one row per bucket

Symptom: cleaning_ablation shuffled every bucket once per cleaning, and on a large vocabulary its weights outgrew the broadcast limit, so all cells of the test posts were shuffled too.
Evidence: on the large input (0.08 GB) it wrote and read 51 MB of shuffle: 28 MB in 1,334,135 rows of partial sums, and 23 MB that spread the test table as it is read. The weights took a 50 MB broadcast.
Fix: sum and apply the cleanings as columns of one row per bucket and one row per test post. The hash width bounds that table, so it stays under the unchanged limit at any data size. hash_width_sweep shares the scoring helper and takes the same layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1722 -> 1038 s, shuffle 3.04 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.72 GB, longest task 74 -> 68 s, peak JVM execution memory of a task 672 -> 67 MB; at 6 GB of input CPU 7658 -> 5088 s, shuffle 19.24 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.34 GB, longest task 109 -> 102 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 1457 -> 1080 s, shuffle 3.04 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.72 GB, longest task 61 -> 75 s, peak JVM execution memory of a task 672 -> 67 MB.

@@ -41,9 +41,15 @@ def value_by_label() -> dict[str, Column]:
     return {name: F.expr(f"if(label = {label}, value, 0D)") for name, label in zip(MASSES, LABELS)}
 
 
-def mass_sums() -> list[Column]:
-    """The aggregates that turn cells of evidence into `MASSES`."""
-    return [F.sum(value).alias(name) for name, value in value_by_label().items()]
+def mass_sums(only: Column | None = None, names: Sequence[str] = MASSES) -> list[Column]:
+    """The aggregates that turn cells of evidence, or `only` some of them, into `MASSES`."""
+    values = (value if only is None else F.when(only, value) for value in value_by_label().values())
+    return [F.sum(value).alias(name) for name, value in zip(names, values)]
+
+
+def masses_of(model: int) -> list[str]:
+    """The names of one model's `MASSES` in a table that holds several side by side."""
+    return [f"{name}_{model}" for name in MASSES]
 
 
 def label_masses(vectors: DataFrame, *by: str) -> DataFrame:
@@ -167,9 +173,17 @@ def _margin_score(odds: Weights) -> LinearScore:
 
 
 def predict_per_variant(
-    masses: DataFrame, trials: DataFrame, variant: str, buckets: int | Column
+    masses: DataFrame, trials: DataFrame, variant: str, buckets: Mapping[int, int]
 ) -> DataFrame:
-    """Predict posts from their `evidence`, each with the masses of its value of `variant`."""
-    weights = masses.select(variant, "feature", log_odds(buckets).alias("margin"))
-    margins = scoring.join_dot_products(trials, weights, ["margin"], [variant], masses.count())
-    return scoring.with_prediction(margins)
+    """Predict posts once per value of `variant`, from their `evidence` under that value.
+
+    `buckets` gives each value's number of buckets. `masses` has one row per feature, with the
+    `masses_of` all values, which are null where a model has not seen the feature.
+    """
+    odds = {str(model): log_odds(n, masses=masses_of(model)) for model, n in buckets.items()}
+    weights = masses.withColumns(odds).select("feature", *odds)
+    margins = scoring.join_dot_products(
+        trials, weights, list(odds), max_rows=masses.count(), variant=variant
+    )
+    predictions = scoring.stack_margins(margins, list(odds), variant)
+    return predictions.withColumn(variant, F.col(variant).cast("int"))

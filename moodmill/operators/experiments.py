@@ -5,7 +5,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,14 +136,16 @@ def hash_width_sweep(
             .drop("bits")
         )
 
-    masses = checkpoint(
-        per_width(bayes.label_masses(_hash_at_widths(train, stop_words, widths), "bits"))
-        .groupBy("feature_bits", "feature")
-        .agg(*(F.sum(name).alias(name) for name in bayes.MASSES))
-    )
-    in_use = masses.groupBy("feature_bits").agg(F.expr("count_if(feature >= 0) AS n_buckets"))
+    sums = [
+        F.sum(F.when(F.col("feature_bits") == bits, F.col(mass))).alias(name)
+        for bits in widths
+        for mass, name in zip(bayes.MASSES, bayes.masses_of(bits))
+    ]
+    learned = bayes.label_masses(_hash_at_widths(train, stop_words, widths), "bits")
+    masses = checkpoint(per_width(learned).groupBy("feature").agg(*sums))
+    in_use = _buckets_in_use(masses, widths)
     trials = per_width(bayes.evidence(_hash_at_widths(test, stop_words, widths), "row_id", "bits"))
-    n_buckets = F.expr("1 << feature_bits")
+    n_buckets = {bits: bucket_count(bits) for bits in widths}
     predictions = bayes.predict_per_variant(masses, trials, "feature_bits", n_buckets)
     return (
         evaluation.for_each_of(in_use, "feature_bits", widths)
@@ -152,6 +154,13 @@ def hash_width_sweep(
     )
 
 
+def _buckets_in_use(masses: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """For each `feature_bits`, the `n_buckets` that have masses at that width."""
+    counts = {bits: F.count(bayes.masses_of(bits)[0]) for bits in widths}
+    by_width = tagged("feature_bits", "n_buckets", counts).alias("by_width")
+    return masses.where("feature >= 0").agg(by_width).select(F.inline("by_width"))
+
+
 def _hash_at_widths(
     posts: DataFrame, stop_words: Collection[str], widths: Sequence[int]
 ) -> DataFrame:
@@ -175,8 +184,12 @@ def _hash_at_widths(
 def cleaning_ablation(
     train: DataFrame, test: DataFrame, cleanings: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """Naive Bayes test results for each named way of turning a text into terms."""
-    names = list(cleanings)
+    """Naive Bayes test results for each named way of turning a text into terms.
+
+    The ways share most of their buckets, so their models are summed side by side, in one row per
+    bucket. The hash width bounds that table: up to nine ways are broadcast at any size of the data.
+    """
+    names, ways = list(cleanings), range(len(cleanings))
     terms = F.array(*(clean(F.col("text")) for clean in cleanings.values()))
 
     def cleaned_every_way(posts: DataFrame) -> DataFrame:
@@ -184,20 +197,29 @@ def cleaning_ablation(
         return features.with_vector(rows)
 
     learned = cleaned_every_way(train).withColumn("n_terms", F.size("terms"))
-    sizes = {"n_train_terms": F.sum("n_terms"), "n_zero_rows": F.expr("count_if(n_terms = 0)")}
+    sizes = {"n_train_terms": F.col("n_terms"), "n_zero_rows": F.expr("int(n_terms = 0)")}
+    # Every post has one `COUNT` cell, so that feature's row holds the sizes of the whole table.
+    is_count = F.col("feature") == COUNT
+
+    def sizes_of(way: int) -> Column:
+        is_counted = is_count & (F.col("way") == way)
+        totals = (F.sum(F.when(is_counted, size)).alias(name) for name, size in sizes.items())
+        return F.struct(F.lit(way).alias("way"), *totals)
+
+    sums = (bayes.mass_sums(F.col("way") == way, bayes.masses_of(way)) for way in ways)
     masses = checkpoint(
         bayes.evidence(learned, "way", "n_terms")
-        .groupBy("way", "feature")
-        .agg(*bayes.mass_sums(), *(size.alias(name) for name, size in sizes.items()))
+        .groupBy("feature")
+        .agg(*chain(*sums), F.when(is_count, F.array(*map(sizes_of, ways))).alias("sizes"))
     )
-    # Every post has one `COUNT` cell, so that feature's row holds the sizes of the whole table.
-    kept = masses.where(F.col("feature") == COUNT).select("way", *sizes)
+    kept = masses.where(is_count).select(F.inline("sizes"))
     trials = bayes.evidence(cleaned_every_way(test), "row_id", "way")
-    predictions = bayes.predict_per_variant(masses, trials, "way", features.n_buckets(learned))
+    n_buckets = dict.fromkeys(ways, features.n_buckets(learned))
+    predictions = bayes.predict_per_variant(masses, trials, "way", n_buckets)
     return (
-        evaluation.for_each_of(kept, "way", range(len(names)))
+        evaluation.for_each_of(kept, "way", ways)
         .fillna(0)
-        .join(_pooled(predictions, "way", range(len(names))), "way")
+        .join(_pooled(predictions, "way", ways), "way")
         .select(F.lit(names)[F.col("way")].alias("cleaning"), "*")
         .drop("way")
     )

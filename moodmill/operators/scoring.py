@@ -49,6 +49,7 @@ def join_dot_products(
     names: Sequence[str],
     on: Sequence[str] = (),
     max_rows: int | None = None,
+    variant: str | None = None,
 ) -> DataFrame:
     """Each post's dot products with the `names` columns of a table keyed by `on` and `feature`.
 
@@ -56,12 +57,20 @@ def join_dot_products(
     This is the form for weights that differ from batch to batch, or that are too many to ship.
     Without `max_rows`, a bound on its size, the table is stored and counted. If it is too large to
     broadcast, the buckets that many posts share are salted.
+
+    If a post has different cells for each of the `names`, the column `variant` tells them apart.
     """
+    weights = {name: F.col(f"`{name}`") for name in names}
     if max_rows is None:
         table = checkpoint(table)
         max_rows = table.count()
-    post = [name for name in cell_rows.columns if name not in ("feature", "value")]
-    products = [F.expr(f"coalesce(sum(value * `{name}`), 0D)").alias(name) for name in names]
+    if variant:
+        weights = {name: F.when(F.col(variant) == name, weight) for name, weight in weights.items()}
+    post = [name for name in cell_rows.columns if name not in ("feature", "value", variant)]
+    products = [
+        F.coalesce(F.sum(F.col("value") * weight), F.lit(0.0)).alias(name)
+        for name, weight in weights.items()
+    ]
     weighted = lookup(cell_rows, table, [*on, "feature"], "row_id", "left", max_rows)
     return weighted.groupBy(*post).agg(*products)
 
