hash_width_sweep: keep buckets that share their low bits together

Symptom: hash_width_sweep shuffled its sums after copying them for every width, and on a large vocabulary its weights outgrew the broadcast limit, so all cells of the test posts were shuffled once per width.
Evidence: on the large input (0.08 GB), with a row per width and bucket, it wrote and read 47 MB of shuffle: 11 MB of partial sums, 13 MB of their copies per width, and 23 MB that spread the test table as it is read. The weights took a 50 MB broadcast.
Fix: deal the sums by their low bits before copying them, then merge the widths and list up to 256 weights in a row without another shuffle. The five widths bound that table, so it stays under the unchanged limit at any data size; it is still measured before it is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 659 s, shuffle 4.61 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.82 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 571 -> 68 MB; at 6 GB of input CPU 6641 -> 2750 s, shuffle 28.03 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.46 GB, longest task 59 -> 53 s, peak JVM execution memory of a task 839 -> 202 MB; with hot keys, at 1 GB of input CPU 1177 -> 625 s, shuffle 4.61 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.82 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 571 -> 68 MB.

@@ -173,17 +173,23 @@ def _margin_score(odds: Weights) -> LinearScore:
 
 
 def predict_per_variant(
-    masses: DataFrame, trials: DataFrame, variant: str, buckets: Mapping[int, int]
+    masses: DataFrame,
+    trials: DataFrame,
+    variant: str,
+    buckets: Mapping[int, int],
+    bundle_by: Sequence[str] = (),
 ) -> DataFrame:
     """Predict posts once per value of `variant`, from their `evidence` under that value.
 
     `buckets` gives each value's number of buckets. `masses` has one row per feature, with the
-    `masses_of` all values, which are null where a model has not seen the feature.
+    `masses_of` all values, which are null where a model has not seen the feature. For `bundle_by`,
+    see `scoring.join_dot_products`.
     """
     odds = {str(model): log_odds(n, masses=masses_of(model)) for model, n in buckets.items()}
-    weights = masses.withColumns(odds).select("feature", *odds)
+    weights = masses.withColumns(odds).select(*bundle_by, "feature", *odds)
+    max_rows = None if bundle_by else masses.count()
     margins = scoring.join_dot_products(
-        trials, weights, list(odds), max_rows=masses.count(), variant=variant
+        trials, weights, list(odds), max_rows=max_rows, variant=variant, bundle_by=bundle_by
     )
     predictions = scoring.stack_margins(margins, list(odds), variant)
     return predictions.withColumn(variant, F.col(variant).cast("int"))

@@ -25,6 +25,11 @@ MODELS_PER_SCAN = 32
 # The hash width of a vector that stands for itself at every width.
 ANY_WIDTH = 0
 
+# A sweep of widths deals its buckets into at most this many lanes, by their low bits. The weights
+# of a lane are broadcast in bundles of so many buckets.
+MAX_LANES = 4096
+BUCKETS_PER_BUNDLE = 256
+
 
 def _pooled(predictions: DataFrame, variant: str, values: Sequence[int | str]) -> DataFrame:
     """Confusion counts and accuracy for each value of `variant`, also without any test post."""
@@ -125,7 +130,16 @@ def hash_width_sweep(
     A post whose terms collide at no width has the same coordinates at all of them, in buckets that
     are the low bits of its widest ones. Nearly all posts are like that, and are hashed and summed
     only once.
+
+    Buckets that merge at a smaller width share a lane, so the sums are shuffled by lane before they
+    are repeated for each width. Merging them and bundling their weights takes no further shuffle.
     """
+    n_buckets = {bits: bucket_count(bits) for bits in widths}
+    n_lanes = min(MAX_LANES, *n_buckets.values())
+    bundle_keys = {
+        "lane": F.col("feature") % n_lanes,
+        "bundle": F.expr(f"int(feature div {n_lanes * BUCKETS_PER_BUNDLE})"),
+    }
 
     def per_width(rows: DataFrame) -> DataFrame:
         applies_to = F.when(F.col("bits") == ANY_WIDTH, F.lit(list(widths)))
@@ -142,11 +156,14 @@ def hash_width_sweep(
         for mass, name in zip(bayes.MASSES, bayes.masses_of(bits))
     ]
     learned = bayes.label_masses(_hash_at_widths(train, stop_words, widths), "bits")
-    masses = checkpoint(per_width(learned).groupBy("feature").agg(*sums))
-    in_use = _buckets_in_use(masses, widths)
+    by_lane = learned.withColumn("lane", bundle_keys["lane"]).repartition("lane")
+    merged = per_width(by_lane).groupBy("lane", "feature").agg(*sums)
     trials = per_width(bayes.evidence(_hash_at_widths(test, stop_words, widths), "row_id", "bits"))
-    n_buckets = {bits: bucket_count(bits) for bits in widths}
-    predictions = bayes.predict_per_variant(masses, trials, "feature_bits", n_buckets)
+    with cached(merged.withColumn("bundle", bundle_keys["bundle"])) as masses:
+        in_use = checkpoint(_buckets_in_use(masses, widths))
+        predictions = bayes.predict_per_variant(
+            masses, trials.withColumns(bundle_keys), "feature_bits", n_buckets, list(bundle_keys)
+        )
     return (
         evaluation.for_each_of(in_use, "feature_bits", widths)
         .fillna(0)

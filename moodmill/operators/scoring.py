@@ -50,6 +50,7 @@ def join_dot_products(
     on: Sequence[str] = (),
     max_rows: int | None = None,
     variant: str | None = None,
+    bundle_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each post's dot products with the `names` columns of a table keyed by `on` and `feature`.
 
@@ -59,22 +60,44 @@ def join_dot_products(
     broadcast, the buckets that many posts share are salted.
 
     If a post has different cells for each of the `names`, the column `variant` tells them apart.
+
+    `bundle_by` names columns of both tables that follow from `feature`. Features that agree in
+    them, which should be a few hundred at most, are joined as one row that lists their weights.
+    That takes a fraction of the room, so that a model of a million buckets can still be broadcast.
     """
     weights = {name: F.col(f"`{name}`") for name in names}
-    if max_rows is None:
+    keys = [*on, *(bundle_by or ["feature"])]
+    if bundle_by:
+        bundles = (_bundle(weight).alias(name) for name, weight in weights.items())
+        table, max_rows = checkpoint(table.groupBy(*keys).agg(*bundles)), None
+        weights = {name: _weight_in(bundle) for name, bundle in weights.items()}
+    elif max_rows is None:
         table = checkpoint(table)
         max_rows = table.count()
     if variant:
         weights = {name: F.when(F.col(variant) == name, weight) for name, weight in weights.items()}
-    post = [name for name in cell_rows.columns if name not in ("feature", "value", variant)]
+    of_cell = ("feature", "value", variant, *bundle_by)
+    post = [name for name in cell_rows.columns if name not in of_cell]
     products = [
         F.coalesce(F.sum(F.col("value") * weight), F.lit(0.0)).alias(name)
         for name, weight in weights.items()
     ]
-    weighted = lookup(cell_rows, table, [*on, "feature"], "row_id", "left", max_rows)
+    weighted = lookup(cell_rows, table, keys, "row_id", "left", max_rows)
     return weighted.groupBy(*post).agg(*products)
 
 
+def _bundle(weight: Column) -> Column:
+    """The aggregate that lists a group's `features` that have a `weight`, and their `weights`."""
+    pairs = F.collect_list(F.when(weight.isNotNull(), F.struct("feature", weight.alias("weight"))))
+    return F.struct(pairs["feature"].alias("features"), pairs["weight"].alias("weights"))
+
+
+def _weight_in(bundle: Column) -> Column:
+    """The weight that a `_bundle` lists for the row's `feature`; null if it has none."""
+    place = F.array_position(bundle["features"], F.col("feature")).cast("int")
+    return F.get(bundle["weights"], place - 1)
+
+
 def with_scores(vectors: DataFrame, scores: Mapping[str, LinearScore]) -> DataFrame:
     """Add one column per score.
 

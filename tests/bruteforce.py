@@ -151,8 +151,9 @@ class Classifier:
 
 
 class NaiveBayes(Classifier):
-    def __init__(self, alpha=1.0):
+    def __init__(self, alpha=1.0, bits=18):
         self.alpha = alpha
+        self.bits = bits
         self.n_docs = Counter()
         self.total = Counter()
         self.mass = defaultdict(Counter)
@@ -163,7 +164,7 @@ class NaiveBayes(Classifier):
         self.mass[label].update(x)
 
     def score(self, x, label):
-        total = self.total[label] + self.alpha * 2**18
+        total = self.total[label] + self.alpha * 2**self.bits
         return math.log(self.n_docs[label] / self.n_docs.total()) + sum(
             value * math.log((self.mass[label][feature] + self.alpha) / total)
             for feature, value in x.items()

@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodmill.functions import text
 from moodmill.functions.labels import is_labelled
-from moodmill.operators import experiments
+from moodmill.operators import experiments, joins
 from moodmill.storage.tables import small_table
 from tests import bruteforce as brute
 from tests import event_log, odd_tables
@@ -45,11 +46,11 @@ def plain_posts(rows, stop_words=(), bits=18):
 
 
 def confusion(model, posts):
-    """The four counts, where test rows of one id and label are the parts of one post."""
-    merged = {}
+    """The four counts. Test rows of one id and label count once, with their margins added up."""
+    margins = Counter()
     for post in posts:
-        merged.setdefault((post.key, post.label), Counter()).update(post.vector)
-    outcomes = Counter((label, model.predict(vector)) for (_, label), vector in merged.items())
+        margins[post.key, post.label] += model.margin(post.vector)
+    outcomes = Counter((label, 4 if margin > 1e-9 else 0) for (_, label), margin in margins.items())
     return [outcomes[label, guess] for label in (0, 4) for guess in (0, 4)]
 
 
@@ -96,3 +97,29 @@ def test_cleanings_shuffle_one_row_per_bucket_and_post_when_most_buckets_are_use
     )
     large_shuffles = [keys for keys in shuffle_keys(steps) if keys != ["way"]]
     assert large_shuffles == [["feature"], ["row_id", "label"]]
+
+
+@pytest.mark.parametrize(
+    "widths, can_broadcast", [((1, 3, 20), True), ((14, 24), True), ((3, 12), False)]
+)
+def test_widths_are_compared_on_odd_rows(spark, monkeypatch, widths, can_broadcast):
+    if not can_broadcast:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    train, test = odd_rows(1), odd_rows(2)
+    expected = []
+    for bits in widths:
+        model = brute.NaiveBayes(bits=bits).learn_all(plain_posts(train, bits=bits))
+        counts = confusion(model, plain_posts(test, bits=bits))
+        expected.append((bits, len(model.mass[0] | model.mass[4]), *counts))
+    tables = labelled_table(spark, train), labelled_table(spark, test)
+    assert tuples(experiments.hash_width_sweep(*tables, (), widths).drop("accuracy")) == expected
+
+
+def test_widths_shuffle_neither_test_cells_nor_a_sum_per_width_when_many_buckets_are_used(spark):
+    tables = posts_of_new_words(spark, 60_000), posts_of_new_words(spark, 300).coalesce(2)
+    steps = executed_steps(
+        spark, "widths", lambda: experiments.hash_width_sweep(*tables, (), (12, 14, 16, 18, 20))
+    )
+    large_shuffles = [keys for keys in shuffle_keys(steps) if keys != ["feature_bits"]]
+    assert set(map(tuple, large_shuffles)) == {("bits", "feature"), ("lane",), ("row_id", "label")}
