@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import metrics
+from moodmill.functions.labels import has_text
 from moodmill.operators import bayes, features, scoring
 from moodmill.operators.ranking import sum_over, with_totals_before
 from moodmill.storage.reuse import cached, checkpoint
+from moodmill.storage.staging import shuffle_partitions
 
 MIN_SEGMENT_ROWS = 10_000
 MAX_SEGMENT_ROWS = 1_000_000
@@ -22,16 +24,26 @@ MAX_SEGMENT_ROWS = 1_000_000
 # Running totals over steps or segments are taken in stretches of 2**STRETCH_BITS of them.
 STRETCH_BITS = 13
 
+# The columns that name, and order, a range of ids within a batch.
+ID_RANGE = ["batch_no", "coarse", "fine"]
+
+# A task sorts the cells of all its posts, so there is a partition for every so many of them.
+ROWS_PER_PARTITION = 50_000
+
 
 def batch_size_sweep(
     labelled: DataFrame, stop_words: Collection[str], batch_sizes: Sequence[int]
 ) -> DataFrame:
     """Per batch size and `step` from 2 on, the accuracy on a batch before it is learned."""
-    segment = F.expr(f"position div {_segment_rows(batch_sizes)}")
-    posts = _with_position(labelled).withColumn("segment", segment).repartition("segment")
-    vectors = features.vectorize(posts, stop_words).select("segment", "position", "label", "vector")
-    with cached(vectors):
-        margins = _margins_by_batch_size(vectors, batch_sizes)
+    segment_rows = _segment_rows(batch_sizes)
+    segment = F.expr(f"position div {segment_rows}")
+    with cached(_vectors_by_range(labelled, stop_words)) as placed:
+        ranges = checkpoint(placed.groupBy(ID_RANGE).count())
+        n_ranges, n_posts = ranges.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+        posts = _with_position(placed, ranges, n_ranges).where("has_text")
+        vectors = posts.select(segment.alias("segment"), "position", "label", "vector")
+        carried = _masses_carried_in(vectors, math.ceil(n_posts / segment_rows))
+        margins = _margins_by_batch_size(vectors, carried, batch_sizes, n_posts)
         steps = checkpoint(
             scoring.stack_margins(margins, [str(size) for size in batch_sizes], "batch_size")
             .withColumn("batch_size", F.col("batch_size").cast("long"))
@@ -43,6 +55,7 @@ def batch_size_sweep(
         group=["batch_size"],
         levels=["stretch", "step"],
         totals={"rows_before": "n_rows", "correct_before": "n_correct"},
+        max_rows=n_posts // min(batch_sizes),
     )
     return pooled.selectExpr(
         "batch_size",
@@ -61,39 +74,55 @@ def _segment_rows(batch_sizes: Sequence[int]) -> int:
     return common * math.ceil(MIN_SEGMENT_ROWS / common)
 
 
-def _with_position(posts: DataFrame) -> DataFrame:
-    """Number the posts from 0 by (batch_no, row_id). Ids are unique, so id ranges are bounded."""
+def _vectors_by_range(posts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Each post's vector and `place` in its `ID_RANGE`. Ids are unique, so ranges are bounded.
+
+    A post without text takes up a place too; `has_text` tells it from the others.
+    """
     helpers = {
         "coarse": F.shiftright("row_id", 38),
         "fine": F.shiftright("row_id", STRETCH_BITS),
         "one": F.lit(1),
     }
-    levels = ["batch_no", "coarse", "fine", "row_id"]
-    numbered = with_totals_before(posts.withColumns(helpers), [], levels, {"position": "one"})
-    return numbered.drop(*helpers)
+    placed = with_totals_before(posts.withColumns(helpers), ID_RANGE, ["row_id"], {"place": "one"})
+    filled = placed.withColumn("has_text", has_text()).fillna({"text": ""})
+    vectors = features.vectorize(filled, stop_words)
+    return vectors.select(*ID_RANGE, "place", "has_text", "label", "vector")
 
 
-def _masses_carried_in(vectors: DataFrame) -> DataFrame:
+def _with_position(placed: DataFrame, ranges: DataFrame, n_ranges: int) -> DataFrame:
+    """Number the posts from 0 by (batch_no, row_id), given the `count` of each of their ranges."""
+    starts = with_totals_before(ranges, [], ID_RANGE, {"start": "count"}, max_rows=n_ranges)
+    return placed.join(starts, ID_RANGE).withColumn("position", F.col("start") + F.col("place"))
+
+
+def _masses_carried_in(vectors: DataFrame, n_segments: int) -> DataFrame:
     """For each segment and feature that it uses, the masses of all earlier segments."""
-    per_segment = checkpoint(bayes.label_masses(vectors, "segment"))
+    per_segment = bayes.label_masses(vectors, "segment")
     earlier = {f"earlier_{name}": name for name in bayes.MASSES}
     totals = with_totals_before(
         per_segment.withColumn("stretch", F.shiftright("segment", STRETCH_BITS)),
         group=["feature"],
         levels=["stretch", "segment"],
         totals=earlier,
+        max_rows=n_segments,
     )
     return totals.select("segment", "feature", *earlier).withColumnsRenamed(earlier)
 
 
-def _margins_by_batch_size(vectors: DataFrame, batch_sizes: Sequence[int]) -> DataFrame:
+def _margins_by_batch_size(
+    vectors: DataFrame, carried: DataFrame, batch_sizes: Sequence[int], n_posts: int
+) -> DataFrame:
     """Per post, a column for each size with its margin under the batches before its own."""
+    # A union of tables that are partitioned alike stays so: posts are shuffled, their cells never.
+    n_partitions = max(shuffle_partitions(vectors.sparkSession), n_posts // ROWS_PER_PARTITION)
+    vectors = vectors.repartition(n_partitions, "segment")
+    carried = carried.repartition(n_partitions, "segment")
     # What is carried in has no position, so it sorts ahead of the segment's first batch.
     rows = (
         bayes.evidence(vectors, "segment", "position")
         .withColumns(bayes.value_by_label())
-        .unionByName(_masses_carried_in(vectors), allowMissingColumns=True)
-        .repartition("segment")
+        .unionByName(carried, allowMissingColumns=True)
     )
     in_order = Window.partitionBy("feature", "segment").orderBy("position")
     earlier_posts = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import text
 from moodmill.functions.labels import is_labelled
-from moodmill.operators import experiments, joins
+from moodmill.operators import experiments, joins, ranking, rebatching
+from moodmill.sources.tables import read_posts
+from moodmill.storage.reuse import checkpoint
 from moodmill.storage.tables import small_table
 from tests import bruteforce as brute
 from tests import event_log, odd_tables
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
+
+POSTS = "row_id long, batch_no long, label int, text string"
 
 STOP_LISTS = {"all": (), "no_good": ("good",), "no_bad": ("bad",)}
 CLEANINGS = {
@@ -30,8 +34,7 @@ def odd_rows(seed):
 
 
 def labelled_table(spark, rows):
-    posts = small_table(spark, rows, "row_id long, batch_no long, label int, text string")
-    return posts.where(is_labelled())
+    return small_table(spark, rows, POSTS).where(is_labelled())
 
 
 def usable(rows):
@@ -123,3 +126,53 @@ def test_widths_shuffle_neither_test_cells_nor_a_sum_per_width_when_many_buckets
     )
     large_shuffles = [keys for keys in shuffle_keys(steps) if keys != ["feature_bits"]]
     assert set(map(tuple, large_shuffles)) == {("bits", "feature"), ("lane",), ("row_id", "label")}
+
+
+@pytest.mark.parametrize("max_sorted_rows", [ranking.MAX_SORTED_ROWS, 1])
+def test_batch_sizes_are_compared_on_odd_rows(spark, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(ranking, "MAX_SORTED_ROWS", max_sorted_rows)
+    monkeypatch.setattr(rebatching, "MIN_SEGMENT_ROWS", 1)
+    monkeypatch.setattr(rebatching, "STRETCH_BITS", 2)
+    far_apart = [(-(2**50), 2, 4, "good"), (7, 2, 0, None), (2**50, 2, 0, "bad"), (0, 3, 4, "")]
+    rows = [row for row in odd_rows(3) + far_apart if row[2] is not None]
+    # A row without id, batch or text has its place in the order, but is neither learned nor scored.
+    rows.sort(key=lambda row: [(key is not None, key) for key in (row[1], row[0])])
+
+    def complete(some):
+        return plain_posts([row for row in some if None not in row])
+
+    expected = []
+    for size in (2, 3):
+        for step, first in enumerate(range(size, len(rows), size), 2):
+            model = brute.NaiveBayes().learn_all(complete(rows[:first]))
+            if batch := complete(rows[first : first + size]):
+                expected.append((size, step, len(batch), model.n_correct(batch)))
+    found = rebatching.batch_size_sweep(small_table(spark, rows[::-1], POSTS), (), (2, 3))
+    assert tuples(found, "batch_size", "step", "n_rows", "n_correct") == expected
+
+
+def test_batch_sizes_read_each_post_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        n_read.add(1)
+        return row
+
+    rows = usable(odd_rows(4))
+    posts = spark.sparkContext.parallelize(rows, 2).map(counted).toDF(POSTS)
+    assert rebatching.batch_size_sweep(posts, (), (10,)).collect()
+    assert n_read.value == len(rows)
+
+
+def test_batch_sizes_shuffle_posts_and_not_their_cells(spark, monkeypatch, handmade_dir):
+    plans = []
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(rebatching, "checkpoint", recorded)
+    posts = read_posts(spark, f"{handmade_dir}/train_tweets.parquet").where(is_labelled())
+    rebatching.batch_size_sweep(posts, (), (10,))
+    above_the_cells, union, _ = plans[-1].partition("Union")
+    assert union and re.findall(r"Exchange \w+\((\w+)", above_the_cells) == ["batch_size"]
